@@ -22,11 +22,17 @@ _SPARK_TYPES = {
 }
 
 
-def duck(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run `sql` with the tables of `data_dir` as views."""
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the tables of `data_dir` as views."""
+    connection = duckdb.connect()
     for name in TABLES:
-        duckdb.sql(f"CREATE OR REPLACE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return duckdb.sql(sql)
+        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
+def duck_rows(data_dir: str, sql: str) -> list[tuple]:
+    with _connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -60,11 +66,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> int:
-    """Check names, types and rows against DuckDB; returns the number of rows."""
-    expected = duck(data_dir, sql)
-    types = [_SPARK_TYPES.get(str(name), str(name)) for name in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} != {types}"
-    rows = expected.fetchall()
-    assert_same_rows(frame, rows)
-    return len(rows)
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+    """Check names, types and rows against DuckDB."""
+    with _connect(data_dir) as connection:
+        expected = connection.sql(sql)
+        types = (_SPARK_TYPES.get(str(name), str(name)) for name in expected.types)
+        columns = list(zip(expected.columns, types))
+        assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
+        assert_same_rows(frame, expected.fetchall())
