@@ -30,15 +30,14 @@ def pooled_mean(count: str, mean: str) -> Column:
     return F.sum(F.col(count) * F.col(mean)) / F.sum(count)
 
 
-def pooled_sd(count: str, mean: str, variance: str) -> Column:
-    """The sample standard deviation over groups, given their population variances too.
+def pooled_sd(count: str, mean: str, variance: str | None = None) -> Column:
+    """The sample standard deviation over groups, given their population variances if they have any.
 
     The spread between the groups comes from covariances. A difference of squared sums would
     lose it to cancellation when the means are large and close together.
     """
-    size, centre = F.col(count), F.col(mean)
-    within = F.sum(size * F.col(variance))
-    between = F.count(centre) * (
-        F.covar_pop(size * centre, centre) - pooled_mean(count, mean) * F.covar_pop(size, centre)
-    )
-    return F.sqrt(F.try_divide(within + F.greatest(between, F.lit(0.0)), F.sum(size) - 1))
+    within = f"sum({count} * {variance})" if variance else "0"
+    centre = f"sum({count} * {mean}) / sum({count})"
+    between = f"covar_pop({count} * {mean}, {mean}) - {centre} * covar_pop({count}, {mean})"
+    squares = f"{within} + count({mean}) * greatest({between}, 0)"
+    return F.expr(f"sqrt(try_divide({squares}, sum({count}) - 1))")

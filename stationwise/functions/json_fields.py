@@ -16,6 +16,7 @@ OBJECT_ID = "object_id"
 DATE = "date"
 OTHER = "other"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The variant types of {"$oid": "..."} and {"$date": "..."}.
 _OBJECT_ID_TYPE = "OBJECT<`$oid`: STRING>"
 _DATE_TYPE = "OBJECT<`$date`: STRING>"
@@ -26,16 +27,17 @@ _LONG_INTEGER_TYPE = r"^DECIMAL\((?:19|[23]\d),0\)"
 def parse_whole(text: Column) -> Column:
     """The text as a variant; null unless all of it is one JSON value.
 
-    `try_parse_json` ignores whatever follows the first value. So the text is read as the first
-    item of an array whose second item, the text's own checksum, must be reached too.
+    Spark's JSON parser ignores whatever follows the first value. So the text is read as the
+    first item of an array whose second item, the text's own checksum, must be reached too.
     """
     mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("[["), text, F.lit(","), mark, F.lit("]]")))
+    marked = F.concat(F.lit("[["), text, F.lit(","), mark, F.lit("]]"))
 
     def first_if_marked(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.get(items, 1).try_cast("long") == mark), items[0])
 
-    return F.get(F.transform(pair.try_cast("array<array<variant>>"), first_if_marked), 0)
+    pairs = F.from_json(marked, "array<array<variant>>", _STANDARD_JSON)
+    return F.get(F.transform(pairs, first_if_marked), 0)
 
 
 def fields_of(document: Column) -> Column:

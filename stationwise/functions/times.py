@@ -7,6 +7,7 @@ the session time zone and go wrong around clock changes, so nothing here uses th
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -54,10 +55,22 @@ def full_hour_of(column: str = "ts") -> Column:
 
 
 def time_of_day(column: str = "ts") -> Column:
-    """The interval since midnight. Cast it to `long` for whole seconds."""
+    """The interval since midnight."""
     return F.col(column) - day_of(column).cast("timestamp_ntz")
 
 
+def falls_on(days: Sequence[date], column: str) -> Column:
+    """Whether the time or date in `column` is on one of `days`."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"CAST({column} AS DATE) IN ({listed})" if days else "false")
+
+
+def slice_number(width: timedelta, column: str = "ts") -> Column:
+    """Which of the successive slices of time of that `width` holds the time."""
+    since_year_one = F.col(column) - wall_clock(datetime.min)
+    return F.call_function("div", since_year_one, F.lit(width))
+
+
 def in_seconds(interval: Column) -> Column:
     return interval.cast("decimal(18,6)").cast("double")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationwise.model import Model
 from stationwise.operators import cadence, catalog, duplicates, gaps, outliers, profiling, quality
 from stationwise.plans.ranking import top
-from stationwise.plans.scratch import materialize
+from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.sequences import consecutive
 from stationwise.plans.together import together
 from stationwise.schemas import INSTANT, READING, SERIES
@@ -47,6 +47,7 @@ _REPORT = (
 )
 
 
+@scratch_scope()
 def run_audit(
     model: Model, folder: str, period: Period = ALL_TIME, thresholds: Thresholds = DEFAULTS
 ) -> dict[str, DataFrame]:
@@ -62,6 +63,7 @@ def run_audit(
         lambda: _profile(model, folder),
         lambda: _check_values(model, folder, thresholds),
         lambda: _check_timing(model, folder, thresholds),
+        lambda: save_all(folder, exact_duplicates=duplicates.exact_duplicates(model.observations)),
     )
     written = {name: rows for branch in branches for name, rows in branch.items()}
     written["station_scores"] = save(_scores(model, written), f"{folder}/station_scores")
@@ -86,14 +88,10 @@ def _profile(model: Model, folder: str) -> dict[str, DataFrame]:
 
 
 def _check_values(model: Model, folder: str, thresholds: Thresholds) -> dict[str, DataFrame]:
-    checks = {
-        "limit_outliers": outliers.limit_outliers(model, thresholds),
-        "iqr_outliers": outliers.series_iqr_outliers(model, thresholds),
-        "exact_duplicates": duplicates.exact_duplicates(model.observations),
-    }
+    checks = {"iqr_outliers": outliers.series_iqr_outliers(model, thresholds)}
     if thresholds.include_zscore:
         checks["zscore_outliers"] = outliers.zscore_outliers(model, thresholds)
-    return save_all(folder, **checks)
+    return save_all(folder, limit_outliers=outliers.limit_outliers(model, thresholds), **checks)
 
 
 def _check_timing(model: Model, folder: str, thresholds: Thresholds) -> dict[str, DataFrame]:

@@ -6,11 +6,13 @@ from functools import partial
 
 from stationwise.model import Model
 from stationwise.operators.catalog import with_parent_names
+from stationwise.plans.scratch import scratch_scope
 from stationwise.plans.together import together
 from stationwise.sources.tables import Table
 from stationwise.sources.text_formats import TEXT_FORMATS
 
 
+@scratch_scope()
 def export_model(model: Model, folder: str) -> dict[tuple[str, str], Table]:
     """Write all six tables, with their parents' names, as JSON lines and as semicolon CSV.
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationwise.plans.sizes import spread
 from stationwise.schemas import DIMENSIONS
 from stationwise.sources import dimension_files, feed_files
 from stationwise.sources.tables import save_all
@@ -14,6 +15,7 @@ from stationwise.sources.tables import save_all
 
 def import_feed(lines: DataFrame, folder: str) -> DataFrame:
     """Write the feed's lines to the tables `staging` and `malformed_lines`; return the first."""
+    lines = spread(lines)
     written = save_all(
         folder,
         staging=feed_files.staged_rows(lines),

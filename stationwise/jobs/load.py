@@ -19,9 +19,8 @@ from stationwise.operators import feed as staged
 from stationwise.operators.catalog import register_views
 from stationwise.operators.trends import month_over_month, station_months
 from stationwise.operators.validation import check_foreign_keys, check_unique_keys
-from stationwise.plans.joins import attach
 from stationwise.plans.ranking import number_in_order, number_uniquely
-from stationwise.plans.scratch import materialize
+from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.together import together
 from stationwise.schemas import DIMENSIONS, INSTANT, RAW_FEED, READING, TABLES, conform
 from stationwise.settings import Period
@@ -65,7 +64,7 @@ def _new_places(described: DataFrame, model: Model) -> Places:
 
     def numbered(rows: DataFrame, place: str, table: DataFrame, order: Sequence[str]) -> DataFrame:
         unseen = staged.unseen_places(rows, place, table, *table.columns[2:])
-        return number_in_order(unseen, f"{place}_id", order, _last_id(table))
+        return materialize(number_in_order(unseen, f"{place}_id", order, _last_id(table)))
 
     departments, zones = together(
         model.spark,
@@ -92,11 +91,10 @@ def _new_dimensions(described: DataFrame, model: Model) -> dict[str, DataFrame]:
     }
 
 
-def _report_faults(feed: DataFrame, described: DataFrame, folder: str) -> None:
+def _report_conflicts(described: DataFrame, folder: str) -> None:
     stations = staged.station_variants(described)
     save_all(
         folder,
-        rejected_rows=staged.rejects(feed),
         station_conflicts=stations.where("descriptions > 1 OR stations_at_point > 1"),
         sensor_conflicts=staged.sensor_variants(described).where("descriptions > 1"),
     )
@@ -109,21 +107,31 @@ def load_feed(feed: DataFrame, folder: str) -> Model:
     always gives the same tables, ids included.
     """
     spark, feed = feed.sparkSession, conform(feed, RAW_FEED)
-    described = materialize(staged.descriptions(feed))
     readings = number_uniquely(staged.distinct_readings(feed), "observation_id")
-    dimensions, observations, _ = together(
-        spark,
-        lambda: save_all(folder, **_new_dimensions(described, _empty_model(spark))),
-        lambda: _table(spark, folder, "observations").overwrite(readings),
-        lambda: _report_faults(feed, described, folder),
-    )
-    model = Model(**dimensions, observations=observations)
-    together(
-        spark,
-        lambda: save(check_unique_keys(model), f"{folder}/key_violations"),
-        lambda: save(check_foreign_keys(model), f"{folder}/orphans"),
-        lambda: register_views(model),
-    )
+
+    def write_dimensions() -> dict[str, DataFrame]:
+        described = materialize(staged.descriptions(feed))
+        dimensions, _ = together(
+            spark,
+            lambda: save_all(folder, **_new_dimensions(described, _empty_model(spark))),
+            lambda: _report_conflicts(described, folder),
+        )
+        return dimensions
+
+    with scratch_scope():
+        dimensions, observations, _ = together(
+            spark,
+            write_dimensions,
+            lambda: _table(spark, folder, "observations").overwrite(readings),
+            lambda: quarantine_rejects(feed, folder),
+        )
+        model = Model(**dimensions, observations=observations)
+        together(
+            spark,
+            lambda: save(check_unique_keys(model), f"{folder}/key_violations"),
+            lambda: save(check_foreign_keys(model), f"{folder}/orphans"),
+        )
+    register_views(model)
     return model
 
 
@@ -136,16 +144,35 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
     """
     spark, feed = feed.sparkSession, conform(feed, RAW_FEED)
     before = read_model(spark, folder)
+    with scratch_scope():
+        unseen, *_ = together(
+            spark,
+            lambda: materialize(_unseen_readings(feed, before.observations)),
+            lambda: _extend_dimensions(feed, before, folder),
+            lambda: quarantine_rejects(feed, folder),
+        )
+        numbered = number_uniquely(unseen, "observation_id", _last_id(before.observations))
+        added = _table(spark, folder, "observations").append(numbered)
+    return before.mark_known(added).selectExpr(
+        *added.columns, "NOT known_station AS new_station", "NOT known_sensor AS new_sensor"
+    )
+
+
+def _unseen_readings(feed: DataFrame, observations: DataFrame) -> DataFrame:
+    """The feed's readings that are not stored, each once, from a single shuffle of both."""
+    offered = staged.loadable(feed).selectExpr(*READING, "false AS stored")
+    both = offered.union(observations.selectExpr(*READING, "true AS stored"))
+    readings = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored"))
+    return readings.where("NOT stored").drop("stored")
+
+
+def _extend_dimensions(feed: DataFrame, before: Model, folder: str) -> None:
     described = materialize(staged.descriptions(feed))
 
-    def extend_model() -> DataFrame:
+    def append_unseen() -> None:
         additions = _new_dimensions(described, before)
         for name in DIMENSIONS:
-            _table(spark, folder, name).append(additions[name])
-        stored = before.observations.select(*READING).distinct()
-        unseen = staged.distinct_readings(feed).join(stored, list(READING), "anti")
-        numbered = number_uniquely(unseen, "observation_id", _last_id(before.observations))
-        return _table(spark, folder, "observations").append(numbered)
+            _table(before.spark, folder, name).append(additions[name])
 
     def report_changes() -> None:
         placed = staged.resolve_places(described, *_places_of(before))
@@ -155,11 +182,8 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
             sensor_changes=staged.departures(described, before.sensors),
         )
 
-    added, *_ = together(
-        spark, extend_model, report_changes, lambda: _report_faults(feed, described, folder)
-    )
-    return before.mark_known(added).selectExpr(
-        *added.columns, "NOT known_station AS new_station", "NOT known_sensor AS new_sensor"
+    together(
+        before.spark, append_unseen, report_changes, lambda: _report_conflicts(described, folder)
     )
 
 
@@ -168,6 +192,7 @@ def quarantine_rejects(feed: DataFrame, folder: str) -> DataFrame:
     return save(staged.rejects(feed), f"{folder}/rejected_rows")
 
 
+@scratch_scope()
 def derive_places(feed: DataFrame, folder: str) -> Places:
     """Write just the departments, zones and municipalities of `feed`, numbered from 1."""
     described = materialize(staged.descriptions(conform(feed, RAW_FEED)))
@@ -175,6 +200,7 @@ def derive_places(feed: DataFrame, folder: str) -> Places:
     return Places(**save_all(folder, **places._asdict()))
 
 
+@scratch_scope()
 def derive_variants(feed: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write every variant of the feed's stations and sensors, and the `sensor_conflicts`."""
     described = materialize(staged.descriptions(conform(feed, RAW_FEED)))
@@ -187,6 +213,7 @@ def derive_variants(feed: DataFrame, folder: str) -> dict[str, DataFrame]:
     )
 
 
+@scratch_scope()
 def resolve_staging(staging: DataFrame, model: Model, path: str) -> DataFrame:
     """Write the staged rows with the model's place ids to `path`, and return them.
 

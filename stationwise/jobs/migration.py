@@ -2,51 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.operators import documents
-from stationwise.plans.scratch import materialize
+from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.settings import Period
 from stationwise.sources.tables import save_all
 
 
-def _keep(judged: DataFrame) -> DataFrame:
-    """Store judged documents, so each is parsed once. Only faulty ones still need their body."""
-    return materialize(judged.withColumn("body", F.when(F.size("faults") > 0, F.col("body"))))
+def _sort_out(judged: DataFrame, collections: Iterable[str]) -> dict[str, DataFrame]:
+    """The valid rows of `collections`, the `measurements` and the `quarantine`, by name.
+
+    The documents are parsed once, into a scratch table with a partition for each destination.
+    """
+    valid = documents.is_valid()
+    destination = F.when(valid, F.col("collection_name")).otherwise("quarantine")
+    routed = judged.withColumns({"body": F.when(~valid, F.col("body")), "destination": destination})
+    stored = materialize(routed, partition_by="destination")
+
+    def bound_for(name: str) -> DataFrame:
+        return stored.where(F.col("destination") == name).drop("destination")
+
+    tables = {name: documents.valid_rows(bound_for(name), name) for name in collections}
+    measurements = documents.nest_measurements(tables["observations"])
+    return tables | {"measurements": measurements, "quarantine": bound_for("quarantine")}
 
 
+@scratch_scope()
 def migrate_documents(imported: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Link, convert and validate imported documents; return the written tables by name.
 
     Writes the six collections, `measurements`, and a `quarantine` with each failing document's
     original body, its fields as far as they could be migrated, and its faults.
     """
-    judged = _keep(documents.migrate(imported, materialize(documents.parent_directory(imported))))
-    collections = {name: documents.valid_rows(judged, name) for name in documents.COLLECTIONS}
-    return save_all(
-        folder,
-        **collections,
-        measurements=documents.nest_measurements(collections["observations"]),
-        quarantine=documents.invalid_documents(judged),
-    )
+    judged = documents.migrate(imported, materialize(documents.parent_directory(imported)))
+    return save_all(folder, **_sort_out(judged, documents.COLLECTIONS))
 
 
-def rebuild_measurements(offered: DataFrame, folder: str) -> dict[str, DataFrame]:
+@scratch_scope()
+def rebuild_measurements(
+    offered: DataFrame, folder: str, keep_flat: bool = False
+) -> dict[str, DataFrame]:
     """Replace the time-series collection from observation documents in migrated shape.
 
-    Writes the valid ones flat as `observations` and nested as `measurements`, and the others as
-    `quarantine`; returns the three by name.
+    Writes the valid ones as `measurements`, with `keep_flat` also as flat `observations`, and the
+    others as `quarantine`. Returns the written tables by name.
     """
     parsed = documents.parse(offered.where("collection_name = 'observations'"))
-    judged = _keep(documents.with_faults(parsed))
-    flat = documents.valid_rows(judged, "observations")
-    return save_all(
-        folder,
-        observations=flat,
-        measurements=documents.nest_measurements(flat),
-        quarantine=documents.invalid_documents(judged),
-    )
+    tables = _sort_out(documents.with_faults(parsed), ["observations"])
+    if not keep_flat:
+        del tables["observations"]
+    return save_all(folder, **tables)
 
 
 def agreed_station_means(flat: DataFrame, nested: DataFrame, period: Period) -> DataFrame:

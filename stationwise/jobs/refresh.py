@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.functions.times import add_months, day_of, midnight, monday
+from stationwise.functions.times import add_months, falls_on, midnight, monday
 from stationwise.operators import rollups
+from stationwise.plans.scratch import scratch_scope
 from stationwise.settings import Period
 from stationwise.sources.tables import Table
 
@@ -100,12 +100,15 @@ class StoredRollup:
     def daily_municipality(
         cls, stations: DataFrame, municipalities: DataFrame, path: str
     ) -> StoredRollup:
-        places = {"stations": stations, "municipalities": municipalities}
-        return cls(stations.sparkSession, path, DAILY, partial(rollups.daily_municipality, **places))
+        def compute(readings: DataFrame) -> DataFrame:
+            return rollups.daily_municipality(readings, stations, municipalities)
+
+        return cls(stations.sparkSession, path, DAILY, compute)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("stored_from")
 
+    @scratch_scope()
     def rebuild(self, readings: DataFrame) -> None:
         """Replace all contents by the rollup of `readings`."""
         self.table.overwrite(self._rows_for(readings))
@@ -114,15 +117,16 @@ class StoredRollup:
         """Recompute the buckets inside the refresh window; all others stay as they are."""
         self.recompute(readings, self.grain.open_buckets(as_of))
 
+    @scratch_scope()
     def recompute(self, readings: DataFrame, buckets: Sequence[date]) -> None:
         """Replace `buckets` from `readings`, which must hold all there is for them."""
         days = self.grain.days_of(buckets)
         if days:
-            readings = readings.where(Period.days(min(days), max(days)).contains())
-        rows = self._rows_for(readings.where(day_of().isin(days)))
+            readings = Period.days(min(days), max(days)).select(readings)
+        rows = self._rows_for(readings.where(falls_on(days, "ts")))
         partitions = set(map(self.grain.partition_of, buckets))
         if self.table.exists():
-            neighbours = ~F.col(self.grain.column).isin(list(buckets))
+            neighbours = ~falls_on(buckets, self.grain.column)
             rows = rows.unionByName(self.table.read(partitions).where(neighbours))
         self.table.replace(partitions, rows)
 

@@ -16,14 +16,15 @@ from stationwise.functions.times import WEEK, add_months, midnight
 from stationwise.model import Model
 from stationwise.operators.arrivals import is_complete
 from stationwise.plans.joins import attach
-from stationwise.plans.scratch import materialize
+from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.together import together
 from stationwise.schemas import INSTANT, READING, SERIES
 from stationwise.settings import Period
-from stationwise.sources.tables import save
+from stationwise.sources.tables import Table, save
 from stationwise.sources.weekly_store import WeeklyStore, weeks_in, with_week
 
 
+@scratch_scope()
 def build_store(model: Model, folder: str, cutoff: datetime) -> WeeklyStore:
     """Store the observations before `cutoff` under the key `(station_id, sensor_id, ts)`.
 
@@ -73,14 +74,15 @@ def _judge_keys(model: Model, observations: DataFrame) -> DataFrame:
 def last_loaded(observations: DataFrame) -> DataFrame:
     """One reading per key: the one with the greatest `observation_id`."""
     newest = F.max(F.struct("observation_id", "value", "unit")).alias("newest")
-    return observations.groupBy(*INSTANT).agg(newest).select(*INSTANT, "newest.value", "newest.unit")
+    keys = observations.groupBy(*INSTANT).agg(newest)
+    return keys.select(*INSTANT, "newest.value", "newest.unit")
 
 
 def upsert(store: WeeklyStore, arrivals: DataFrame, quarantine: str) -> None:
     """Merge `arrivals` into a store with one row per key; the message received last wins.
 
     A merged row remembers its `message` and the `original` reading it replaced, so the result is
-    the same in whatever order, batches and repeats the arrivals come. Incomplete ones are written
+    the same in whatever order, batches and repeats the arrivals come. Incomplete ones are added
     to the table at `quarantine`.
     """
     complete = arrivals.where(is_complete())
@@ -99,10 +101,17 @@ def upsert(store: WeeklyStore, arrivals: DataFrame, quarantine: str) -> None:
     together(
         store.spark,
         lambda: store.replace(weeks, with_week(merged)),
-        lambda: save(arrivals.where(~is_complete()).distinct(), quarantine),
+        lambda: _set_aside(arrivals.where(~is_complete()), Table(store.spark, quarantine)),
     )
 
 
+def _set_aside(messages: DataFrame, quarantine: Table) -> None:
+    messages = messages.distinct()
+    if quarantine.exists():
+        messages = messages.join(quarantine.read(), "arrival_id", "anti")
+    quarantine.append(messages)
+
+
 def _with_merge_history(stored: DataFrame) -> DataFrame:
     if "message" in stored.columns:
         return stored
@@ -157,7 +166,9 @@ def expire(store: WeeklyStore, as_of: datetime, years: int = 3) -> DataFrame:
 
 def _compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
     remaining = after.groupBy("week_start").agg(
-        F.count("*").alias("rows_after"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.count("*").alias("rows_after"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
     counted = before.groupBy("week_start").agg(F.count("*").alias("rows_before"))
     return counted.join(remaining, "week_start", "left").fillna(0, "rows_after")

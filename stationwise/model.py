@@ -48,7 +48,7 @@ class Model:
 
     def during(self, period: Period) -> Model:
         """The same model with only the observations of `period`."""
-        return replace(self, observations=self.observations.where(period.contains()))
+        return replace(self, observations=period.select(self.observations))
 
     def placed_stations(self, *columns: str) -> DataFrame:
         """The stations with a known municipality, with `columns` from either table."""

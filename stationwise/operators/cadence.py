@@ -16,6 +16,7 @@ from stationwise.functions.times import in_minutes, month_of
 from stationwise.model import Model
 from stationwise.plans.distribution import box_statistics, describe, histogram, value_counts
 from stationwise.plans.joins import attach
+from stationwise.plans.scratch import materialize
 from stationwise.plans.sequences import consecutive
 from stationwise.schemas import SERIES
 from stationwise.settings import DEFAULTS, Thresholds
@@ -32,7 +33,7 @@ def interval_counts(
     """Value counts of the interval lengths among `consecutive` pairs."""
     lengths = intervals_among(pairs, thresholds).groupBy(*keys, "step")
     counted = lengths.agg(F.sum("weight").alias("weight"))
-    return counted.select(*keys, in_minutes(F.col("step")).alias("value"), "weight")
+    return materialize(counted.select(*keys, in_minutes(F.col("step")).alias("value"), "weight"))
 
 
 def sampling_intervals(

@@ -67,8 +67,8 @@ def station_catalog(model: Model) -> DataFrame:
     """The stations in reading order: by department, municipality and name. Zones play no part."""
     places = attach(model.municipalities, model.departments, ["department_id"])
     names = ("department_name", "municipality_name", "station_name")
-    listed = attach(model.stations, places, ["municipality_id"])
-    return listed.select("station_id", *names, "latitude", "longitude").orderBy(*names, "station_id")
+    listed = attach(model.stations, places, ["municipality_id"]).orderBy(*names, "station_id")
+    return listed.select("station_id", *names, "latitude", "longitude")
 
 
 def sensor_catalog(model: Model) -> DataFrame:
@@ -99,7 +99,8 @@ def with_parent_names(model: Model) -> Model:
         columns = list(named[link.child].columns)
         columns.insert(columns.index(link.column) + 1, link.name_column)
         parent = tables[link.parent].select(link.column, link.name_column)
-        named[link.child] = attach(named[link.child], parent, [link.column], "left").select(*columns)
+        joined = attach(named[link.child], parent, [link.column], "left")
+        named[link.child] = joined.select(*columns)
     return Model(**named)
 
 

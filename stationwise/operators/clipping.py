@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stationwise.functions.aggregates import pooled_mean, pooled_sd
 from stationwise.functions.rounding import SETTLED_DECIMALS
 from stationwise.operators.outliers import z_score, zscore_side
-from stationwise.plans.distribution import value_counts
+from stationwise.plans.distribution import value_counts, wide_groups
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize
 from stationwise.schemas import SERIES
@@ -24,16 +24,16 @@ _VERDICTS = "station_id string, sensor_id string, value double, flagged_round in
 
 
 def iterated_zscore_outliers(
-    observations: DataFrame, thresholds: Thresholds = DEFAULTS, values_per_task: int = 500_000
+    observations: DataFrame, thresholds: Thresholds = DEFAULTS
 ) -> DataFrame:
     """The flagged readings, with the pass that flagged them and their z-score in it.
 
-    The passes run on value counts. A series with up to `values_per_task` distinct values goes
-    through all its passes inside one task; wider ones take one distributed step per pass.
+    The passes run on value counts. A series with few enough distinct values goes through all its
+    passes inside one task; wider ones take one distributed step per pass.
     """
-    counts = materialize(value_counts(observations, SERIES))
-    wide = counts.groupBy(*SERIES).count().where(F.col("count") > values_per_task).select(*SERIES)
-    if wide.isEmpty():
+    counts = value_counts(observations, SERIES)
+    wide = wide_groups(counts, SERIES)
+    if wide is None:
         verdicts = _clip_within_tasks(counts, thresholds.z_limit)
     else:
         verdicts = _clip_within_tasks(attach(counts, wide, SERIES, "anti"), thresholds.z_limit)
@@ -70,27 +70,18 @@ def _clip_within_tasks(counts: DataFrame, z_limit: float) -> DataFrame:
 def _clip_in_steps(counts: DataFrame, thresholds: Thresholds) -> DataFrame:
     found = []
     while True:
-        spread = pooled_sd("weight", "value", "no_variance")
-        moments = (
-            counts.withColumn("no_variance", F.lit(0.0))
-            .groupBy(*SERIES)
-            .agg(
-                pooled_mean("weight", "value").alias("mean_value"),
-                F.when(F.count("*") > 1, spread).alias("sd_value"),
-            )
+        moments = counts.groupBy(*SERIES).agg(
+            pooled_mean("weight", "value").alias("mean_value"),
+            F.when(F.count("*") > 1, pooled_sd("weight", "value")).alias("sd_value"),
         )
-        judged = materialize(
-            attach(counts, moments, SERIES).select(
-                *counts.columns,
-                z_score().alias("z_score"),
-                zscore_side(thresholds).isNotNull().alias("beyond"),
-            )
-        )
-        flagged = judged.where("beyond").select(
+        score_if_beyond = F.when(zscore_side(thresholds).isNotNull(), z_score()).alias("z_score")
+        with_moments = attach(counts, moments, SERIES)
+        judged = materialize(with_moments.select(*counts.columns, score_if_beyond))
+        flagged = judged.where("z_score IS NOT NULL").select(
             *SERIES, "value", F.lit(len(found) + 1).alias("flagged_round"), "z_score"
         )
         found.append(flagged)
         if flagged.isEmpty():
             return reduce(DataFrame.union, found)
-        remaining = judged.where("NOT beyond").select(*counts.columns)
+        remaining = judged.where("z_score IS NULL").drop("z_score")
         counts = attach(remaining, flagged.select(*SERIES).distinct(), SERIES, "semi")

@@ -18,7 +18,7 @@ def missing_days(observations: DataFrame, first: date, last: date) -> DataFrame:
     """The days from `first` to `last`, both included, on which no station reported."""
     days = observations.sparkSession.range(max((last - first).days + 1, 0), numPartitions=1)
     calendar = days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("obs_day"))
-    inside = observations.where(Period.days(first, last).contains())
+    inside = Period.days(first, last).select(observations)
     return calendar.join(inside.select(day_of().alias("obs_day")).distinct(), "obs_day", "anti")
 
 

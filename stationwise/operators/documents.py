@@ -20,6 +20,7 @@ from stationwise.functions.times import format_zulu_time, parse_iso_time, parse_
 from stationwise.operators.validation import enforce
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import compute_once
+from stationwise.plans.sizes import spread
 from stationwise.schemas import DIMENSIONS, LINKS
 from stationwise.settings import Period
 
@@ -78,7 +79,7 @@ _PARENT_KEY = ("parent", "ref_kind", "old_ref")
 def parse(documents: DataFrame) -> DataFrame:
     """Add the `fields` of each document's `body`."""
     fields = json_fields.fields_of(json_fields.parse_whole(F.col("body")))
-    return compute_once(documents, "fields", fields)
+    return compute_once(spread(documents), "fields", fields)
 
 
 def _of_collection(table: Mapping[str, list], item_type: str) -> Column:
@@ -121,8 +122,9 @@ def with_faults(parsed: DataFrame) -> DataFrame:
         },
         "struct<name:string,expects:string,low:double,high:double>",
     )
-    judged = F.transform(
-        rules, lambda rule: _fault(rule["name"], _broken_rule(fields[rule["name"]], rule))
+    members = F.transform(rules, lambda rule: fields[rule["name"]])
+    judged = F.zip_with(
+        rules, members, lambda rule, member: _fault(rule["name"], _broken_rule(member, rule))
     )
     broken = F.filter(judged, lambda verdict: verdict["broken_rule"].isNotNull())
     unlisted = F.array_except(F.map_keys(fields), rules["name"])
@@ -131,6 +133,10 @@ def with_faults(parsed: DataFrame) -> DataFrame:
     return compute_once(parsed, "faults", F.coalesce(faults, unreadable))
 
 
+def is_valid() -> Column:
+    return F.size("faults") == 0
+
+
 def validate(documents: DataFrame, strict: bool = False) -> DataFrame:
     """One row per broken rule, under the document's first column. `strict` raises on any."""
     faults = with_faults(parse(documents)).select("*", F.inline("faults"))
@@ -147,15 +153,11 @@ def valid_rows(judged: DataFrame, collection: str) -> DataFrame:
             return text.cast("double")
         return parse_zulu_time(text) if rule.expects == "time" else text
 
-    valid = judged.where((F.col("collection_name") == collection) & (F.size("faults") == 0))
+    valid = judged.where((F.col("collection_name") == collection) & is_valid())
     columns = (typed(name, rule).alias(name) for name, rule in COLLECTIONS[collection].items())
     return valid.select(*columns).withColumnRenamed("_id", "doc_id")
 
 
-def invalid_documents(judged: DataFrame) -> DataFrame:
-    return judged.where(F.size("faults") > 0)
-
-
 def parent_directory(imported: DataFrame) -> DataFrame:
     """The document id and name that each old id of each dimension stands for.
 

@@ -41,7 +41,8 @@ def exact_duplicates(observations: DataFrame) -> DataFrame:
 
 
 def _group_figures() -> list[Column]:
-    return [F.count("*").alias("duplicate_groups"), total(F.col("copies") - 1).alias("surplus_rows")]
+    surplus = total(F.col("copies") - 1)
+    return [F.count("*").alias("duplicate_groups"), surplus.alias("surplus_rows")]
 
 
 def duplicate_totals(duplicates: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def key_conflicts(observations: DataFrame) -> DataFrame:
 
 def is_echo(thresholds: Thresholds = DEFAULTS) -> Column:
     """Whether a `consecutive` pair repeats its value within `near_duplicate_minutes`."""
-    return (F.col("value") == F.col("next_value")) & (F.col("step") <= F.lit(thresholds.echo_window))
+    soon = F.col("step") <= F.lit(thresholds.echo_window)
+    return soon & (F.col("value") == F.col("next_value"))
 
 
 def near_duplicates(

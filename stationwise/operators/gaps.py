@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.aggregates import total
 from stationwise.functions.rounding import settled
-from stationwise.functions.times import day_of, in_hours, time_of_day
+from stationwise.functions.times import in_hours, slice_number
 from stationwise.model import Model
 from stationwise.plans.ranking import top
 from stationwise.schemas import SERIES
@@ -19,14 +19,12 @@ from stationwise.settings import DEFAULTS, Thresholds
 def covered_spans(readings: DataFrame, max_gap: timedelta) -> DataFrame:
     """Reduce each series to spans from `first_ts` to `last_ts` that have no gap inside.
 
-    A span holds the readings of one stretch of the day no longer than `max_gap`. The calendar
-    therefore sets their number, not how often the series reports, and a window over a series'
-    spans stays small even for the busiest one.
+    A span holds the readings of one slice of time as long as `max_gap`. The calendar therefore
+    sets their number, not how often the series reports, and a window over a series' spans
+    stays small even for the busiest one.
     """
-    stretch = F.floor(time_of_day().cast("long") / int(max_gap.total_seconds()))
-    stretches = readings.groupBy(*SERIES, day_of().alias("day"), stretch.alias("stretch"))
-    spans = stretches.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    return spans.drop("day", "stretch")
+    slices = readings.groupBy(*SERIES, slice_number(max_gap).alias("slice"))
+    return slices.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).drop("slice")
 
 
 def unbroken_runs(spans: DataFrame, max_gap: timedelta) -> DataFrame:

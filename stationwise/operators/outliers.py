@@ -146,7 +146,7 @@ def _judged_values(observations: DataFrame, thresholds: Thresholds) -> DataFrame
 
     Counting outliers needs no second pass over the readings: equal values share their verdict.
     """
-    counts = materialize(value_counts(observations, SERIES))
+    counts = value_counts(observations, SERIES)
     limits = with_fences(describe(counts, SERIES), thresholds.iqr_factor).select(
         *SERIES, "lower_fence", "upper_fence", "mean_value", "sd_value"
     )

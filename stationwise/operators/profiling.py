@@ -179,11 +179,11 @@ def sensor_statistics(model: Model) -> DataFrame:
 
 
 def latest_readings(observations: DataFrame) -> DataFrame:
-    """The newest reading of each series; at one instant the greatest value, then the greatest id."""
+    """The newest reading of each series; at one instant the greatest value, then id, wins."""
     newest = observations.groupBy(*SERIES).agg(
-        F.max(F.struct("ts", "value", "observation_id", "unit")).alias("newest")
+        F.max(F.struct("ts", "value", "observation_id", "unit")).alias("last")
     )
-    return newest.select(*SERIES, "newest.observation_id", "newest.ts", "newest.value", "newest.unit")
+    return newest.select(*SERIES, "last.observation_id", "last.ts", "last.value", "last.unit")
 
 
 def _normal(observations: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -15,6 +15,7 @@ from stationwise.operators.outliers import outliers_per_series
 from stationwise.plans.distribution import box_statistics, histogram, value_counts
 from stationwise.plans.joins import attach
 from stationwise.plans.sequences import consecutive
+from stationwise.plans.together import together
 from stationwise.schemas import SERIES
 from stationwise.settings import DEFAULTS, Thresholds
 
@@ -30,23 +31,23 @@ POINT_STEPS = {
 QUALITY_CLASSES = {"excellent": 90, "good": 75, "fair": 60, "poor": 0}
 
 
-def findings_per_series(
-    observations: DataFrame, thresholds: Thresholds = DEFAULTS, pairs: DataFrame | None = None
-) -> DataFrame:
+def findings_per_series(observations: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Per series, known or not: its `readings` and its number of findings on each criterion.
 
-    If the thresholds include z-scores, those outliers are added to `iqr_outliers`. Pass the
-    observations' `consecutive` pairs if they are at hand.
+    If the thresholds include z-scores, those outliers are added to `iqr_outliers`.
     """
-    pairs = consecutive(observations) if pairs is None else pairs
+    pairs, outliers = together(
+        observations.sparkSession,
+        lambda: consecutive(observations),
+        lambda: outliers_per_series(observations, thresholds),
+    )
     weight = F.col("weight")
     timing = pairs.groupBy(*SERIES).agg(
         F.sum(F.when(F.col("step") > F.lit(thresholds.max_gap), weight)).alias("gaps"),
         F.sum(F.when(is_echo(thresholds), weight)).alias("near_duplicates"),
     )
     return (
-        outliers_per_series(observations, thresholds)
-        .withColumn("iqr_outliers", F.col("iqr_outliers") + F.col("zscore_outliers"))
+        outliers.withColumn("iqr_outliers", F.col("iqr_outliers") + F.col("zscore_outliers"))
         .join(timing, list(SERIES), "left")
         .select(*SERIES, "readings", *POINT_STEPS)
         .fillna(0)

@@ -36,7 +36,7 @@ def _series_rollup(readings: DataFrame, bucket: Column) -> DataFrame:
 
 
 def hourly_series(readings: DataFrame) -> DataFrame:
-    """Statistics per clock hour and series, with the first and last value in `(ts, value)` order."""
+    """Statistics per hour and series, with the first and last value in `(ts, value)` order."""
     return _series_rollup(readings, full_hour_of().alias("hour_start"))
 
 

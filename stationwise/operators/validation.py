@@ -73,7 +73,8 @@ def check_unique_keys(model: Model, strict: bool = False) -> DataFrame:
         return sharing.select(F.lit(table), F.lit(key_name), _row_id(rows), "copies")
 
     tables = model.tables().items()
-    return _all_of((check(*table) for check in (shared_ids, shared_keys) for table in tables), strict)
+    checks = (check(*table) for check in (shared_ids, shared_keys) for table in tables)
+    return _all_of(checks, strict)
 
 
 def check_foreign_keys(model: Model, strict: bool = False) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationwise.functions.aggregates import total
+from stationwise.functions.aggregates import pooled_mean, pooled_sd, total
 from stationwise.functions.rounding import clearly_below, settled
+from stationwise.plans import sizes
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize
 
@@ -21,81 +22,87 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 # Values fall into ordered cells on a logarithmic scale. A cell is about 0.005 wide at 20, and all
 # finite doubles together fill fewer than six million.
-_CELLS_PER_E_FOLD = 4096
-_CELL = f"CAST(signum(value) * log1p(abs(value)) * {_CELLS_PER_E_FOLD} AS INT)"
-_CELL_EDGE = f"signum(cell) * expm1(abs(cell) / {_CELLS_PER_E_FOLD})"
+_CELL = "CAST(signum(value) * log1p(abs(value)) * 4096 AS INT)"
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str = "value") -> DataFrame:
-    """How often each value of `column` occurs in each group. Nulls are left out."""
-    present = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, column))
-    grouped = rows.where(present).groupBy(*keys, F.col(column).cast("double").alias("value"))
-    return grouped.agg(F.count("*").alias("weight"))
+    """How often each value of `column` occurs in each group, as a scratch table. Skips nulls."""
+    value = F.col(column).cast("double")
+    grouped = rows.where(value.isNotNull()).groupBy(*keys, value.alias("value"))
+    return materialize(grouped.agg(F.count("*").alias("weight")))
 
 
 def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: `readings`, `min_value`, `max_value`, `mean_value`, `sd_value` and the quartiles.
 
-    `q1`, `median_value` and `q3` are exact, interpolated at position `p * (n - 1)`. Running totals
-    over the cells show which cells hold those positions, and only their values are put in order.
-    Without `keys` there is always one row.
+    `q1`, `median_value` and `q3` are exact, interpolated at position `p * (n - 1)`. Spark's own
+    `percentile` gives them for groups with few enough distinct values to hold in memory, and
+    wider groups go through a distributed selection. Without `keys` there is always one row.
     """
-    celled = counts.selectExpr(*keys, "value", "weight", f"coalesce({_CELL}, 0) AS cell")
-    celled = celled.repartition(*keys, "cell")
-    holds_quartile = " OR ".join(
-        f"(before <= ceil({position}) AND floor({position}) < before + size)"
-        for position in map(_position, QUARTILES.values())
+    moments = (
+        total("weight").alias("readings"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        pooled_mean("weight", "value").alias("mean_value"),
+        pooled_sd("weight", "value").alias("sd_value"),
     )
-    wanted_cells = _summarize_cells(celled, keys).where(holds_quartile)
-
-    in_cell = f"PARTITION BY {', '.join([*keys, 'cell'])} ORDER BY value"
-    ranked = celled.join(wanted_cells.hint("shuffle_hash"), [*keys, "cell"]).selectExpr(
-        "*", f"before + sum(weight) OVER ({in_cell} ROWS UNBOUNDED PRECEDING) - weight AS rank"
+    in_memory = F.expr(f"percentile(value, array{tuple(QUARTILES.values())}, weight)")
+    quartiles = [in_memory[index].alias(name) for index, name in enumerate(QUARTILES)]
+
+    wide = wide_groups(counts, keys)
+    if wide is None:
+        return counts.groupBy(*keys).agg(*moments, *quartiles)
+    if not keys:
+        return _beside(counts.agg(*moments), _select_quartiles(counts, keys))
+    narrow_counts, wide_counts = (attach(counts, wide, keys, how) for how in ("anti", "semi"))
+    selected = _select_quartiles(wide_counts, keys)
+    described = wide_counts.groupBy(*keys).agg(*moments).join(selected.hint("merge"), list(keys))
+    return described.union(narrow_counts.groupBy(*keys).agg(*moments, *quartiles))
+
+
+def wide_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups with more distinct values than one task should hold; None if there are none."""
+    if sizes.fits_broadcast(counts):
+        return None
+    wide = counts.groupBy(*keys).count().where(F.col("count") > sizes.VALUES_PER_GROUP)
+    return None if wide.isEmpty() else materialize(wide)
+
+
+def _select_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the cells that hold the quartiles from running totals, and rank only their values."""
+    positions = {name: share * (F.col("readings") - 1) for name, share in QUARTILES.items()}
+    celled = counts.withColumn("cell", F.expr(_CELL))
+    group = Window.partitionBy(*keys)
+    cells = (
+        celled.groupBy(*keys, "cell")
+        .agg(F.sum("weight").alias("size"))
+        .withColumn("readings", F.sum("size").over(group))
+        .withColumn("before", F.sum("size").over(group.orderBy("cell")) - F.col("size"))
     )
-    moments = ("min_value", "max_value", "mean_value", "sd_value")
-    return ranked.groupBy(*keys).agg(
-        F.expr("coalesce(max(readings), 0) AS readings"),
-        *(F.max(name).alias(name) for name in moments),
-        *(_interpolate(_position(share)).alias(name) for name, share in QUARTILES.items()),
+    holds_quartile = F.lit(False)
+    for position in positions.values():
+        offset = position - F.col("before")
+        holds_quartile |= (offset > -1) & (offset < F.col("size"))
+
+    in_cell = Window.partitionBy(*keys, "cell").orderBy("value")
+    ranked = attach(celled, cells.where(holds_quartile), [*keys, "cell"]).withColumn(
+        "rank", F.col("before") + F.sum("weight").over(in_cell) - F.col("weight")
     )
 
+    def value_at(position: Column) -> Column:
+        below, above = (
+            F.max(F.when(F.col("rank") <= rank, F.col("value")))
+            for rank in (F.floor(position), F.ceil(position))
+        )
+        return below + (above - below) * F.max(position % 1)
 
-def _summarize_cells(celled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per cell: its `size`, the weight `before` it, and the figures of its whole group."""
-    # Squares are taken from the cell's edge and then moved to the mean, to avoid cancellation.
-    offset = f"(value - {_CELL_EDGE})"
-    shift = f"({_CELL_EDGE} - mean_value)"
-    cells = celled.groupBy(*keys, "cell").agg(
-        F.expr("sum(weight) AS size"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-        F.expr("sum(weight * value) AS mass"),
-        F.expr(f"sum(weight * {offset}) AS offsets"),
-        F.expr(f"sum(weight * {offset} * {offset}) AS squares"),
-    )
-    in_group = (f"PARTITION BY {', '.join(keys)} " if keys else "") + "ORDER BY cell"
-    whole_group = f"OVER ({in_group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    placed = cells.selectExpr(
-        "*",
-        f"sum(size) OVER ({in_group} ROWS UNBOUNDED PRECEDING) - size AS before",
-        f"sum(size) {whole_group} AS readings",
-        f"min(low) {whole_group} AS min_value",
-        f"max(high) {whole_group} AS max_value",
-        f"sum(mass) {whole_group} / sum(size) {whole_group} AS mean_value",
-    )
-    squares = f"sum(squares + 2 * {shift} * offsets + size * {shift} * {shift}) {whole_group}"
-    spread = f"if(min_value = max_value, 0, greatest({squares}, 0))"
-    return placed.selectExpr("*", f"sqrt(try_divide({spread}, readings - 1)) AS sd_value")
-
-
-def _position(share: float) -> str:
-    return f"{share}D * (readings - 1)"
+    return ranked.groupBy(*keys).agg(*(value_at(at).alias(name) for name, at in positions.items()))
 
 
-def _interpolate(position: str) -> Column:
-    below = f"max(if(rank <= floor({position}), value, NULL))"
-    above = f"max(if(rank <= ceil({position}), value, NULL))"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
+def _beside(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row, by a scalar subquery."""
+    figures = one_row.select(F.array(F.struct("*"))).scalar()
+    return rows.withColumn("figures", figures).select(*rows.columns, F.inline("figures"))
 
 
 def with_fences(described: DataFrame, factor: float) -> DataFrame:
@@ -120,13 +127,8 @@ def box_statistics(counts: DataFrame, keys: Sequence[str], factor: float = 1.5)
     `whisker_low` and `whisker_high` are the furthest values within the fences, and
     `beyond_whiskers` counts the rest.
     """
-    counts = materialize(counts)
     fenced = with_fences(describe(counts, keys), factor)
-    if keys:
-        values = attach(counts, fenced, keys)
-    else:
-        figures = fenced.select(F.array(F.struct("*"))).scalar()
-        values = counts.withColumn("figures", figures).select("*", F.inline("figures"))
+    values = attach(counts, fenced, keys) if keys else _beside(counts, fenced)
     values = values.withColumn("inside", fence_side().isNull())
     carried = ("min_value", "max_value", "mean_value", "sd_value", *QUARTILES)
     return values.groupBy(*keys).agg(
@@ -145,7 +147,6 @@ def histogram(counts: DataFrame, bins: int, count_name: str) -> DataFrame:
     The last bin includes its upper edge. A single distinct value gets a range of one around it,
     and no values give no bins.
     """
-    counts = materialize(counts)
     low, high = counts.agg(F.min("value"), F.max("value")).first()
     if low is None:
         low, high, bins = 0.0, 0.0, 0

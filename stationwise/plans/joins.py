@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationwise.plans import sizes
 from stationwise.plans.scratch import materialize
 
-ROWS_PER_SHARD = 200_000
-MAX_SHARDS = 10_000
-# A key that is not among this many busiest ones holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+_KEY_BUCKETS = 16_384
 
 
 def attach(
@@ -25,54 +25,36 @@ def attach(
     """Join `rows` to `lookup`, which has one row per key; `how` is inner, left, semi or anti.
 
     A lookup that is measured to be small is broadcast, so `rows` are not shuffled at all. A larger
-    one is joined by shuffle, with each hot key of `rows` spread over several tasks. That takes a
-    second pass over `rows`; say that they are `costly` to have them stored for it.
+    one is joined by shuffle, with each hot key of `rows` spread over several tasks. Finding those
+    takes a second pass over `rows`; say that they are `costly` to have them stored for it.
     """
     on = list(on)
-    if not fits_broadcast(lookup):
+    if not sizes.fits_broadcast(lookup):
         # The summary of a large table may well be small. Writing it out tells.
         lookup = materialize(lookup)
-        if not fits_broadcast(lookup):
+        if not sizes.fits_broadcast(lookup):
             return _salted_join(materialize(rows) if costly else rows, lookup, on, how)
     return rows.join(F.broadcast(lookup), on, how)
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether all that `lookup` reads is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    Spark's size estimates for joins and aggregates are guesses, whereas the sources are measured,
-    and a lookup has no more rows than its sources.
-    """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    shards = _shards_per_key(rows, on)
+    # The salt follows from the row's contents, so a retried task sends it to the same place.
+    contents = F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
+    salted = rows.withColumn("_salt", F.pmod(contents, shards))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and the number of `_shards` each needs.
+def _shards_per_key(rows: DataFrame, on: list[str]) -> Column:
+    """Over how many tasks the rows of each key should be spread; 1 for all but the hot ones.
 
-    The list is marked for broadcast, as it has at most `MAX_HOT_KEYS` rows. It only decides how
-    work is divided: a key that is not on it is processed whole.
+    Keys are counted in a fixed number of hash buckets, so the count is small however many keys
+    there are. A shard is at least twice the average bucket, which keeps the copies that the
+    lookup needs below half its size.
     """
-    crowded = rows.groupBy(*keys).count().where(f"count > {ROWS_PER_SHARD}")
-    busiest = crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    shards = f"least(ceil(count / {ROWS_PER_SHARD}), {MAX_SHARDS}) AS _shards"
-    return F.broadcast(busiest.selectExpr(*keys, shards))
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    # Keys are told apart by checksum, so that a crowd of null keys is spread out too.
-    checksum = F.xxhash64(*on)
-    hot = hot_keys(rows.select(checksum.alias("_key")), ["_key"])
-    shards = F.coalesce("_shards", F.lit(1))
-
-    def with_shards(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", checksum).join(hot, "_key", "left").drop("_key")
-
-    # The salt follows from the row's contents, so a retried task sends it to the same place.
-    contents = F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
-    salted = with_shards(rows).withColumn("_salt", F.pmod(contents, shards))
-    copies = with_shards(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    joined = salted.drop("_shards").join(copies.drop("_shards").hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS)).cast("int")
+    counts = dict(rows.groupBy(bucket).count().collect())
+    shard_size = max(sizes.ROWS_PER_GROUP, 2 * sum(counts.values()) / _KEY_BUCKETS)
+    shards = [math.ceil(counts.get(index, 1) / shard_size) for index in range(_KEY_BUCKETS)]
+    return F.from_json(F.lit(json.dumps(shards)), "array<bigint>")[bucket]

@@ -26,7 +26,8 @@ def number_in_order(rows: DataFrame, name: str, order: Sequence[str], after: int
 
     Each range of the order is numbered on its own, then shifted by the sizes of those before it.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     # One row per shuffle partition.
     sizes = sorted(ranged.groupBy("_range").count().collect())
     starts = []

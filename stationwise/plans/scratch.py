@@ -6,12 +6,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationwise.sources.folders import NewFolder
+
+_made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under `spark.checkpoint.dir`.
@@ -35,12 +42,31 @@ def _temporary_root() -> str:
     return f"file://{Path(made).as_posix()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts their lineage and gives them a size."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = scratch_folder(spark, "step")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(NewFolder(spark, path))
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` made inside. Also works as a decorator.
+
+    Write or collect results before leaving: a DataFrame that still depends on those tables cannot
+    be read afterwards. Outside any scope, scratch tables stay.
+    """
+    made: list[NewFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def compute_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.functions.times import SECONDS_PER_DAY, day_of, time_of_day
-from stationwise.plans.joins import hot_keys
+from stationwise.functions.times import slice_number
+from stationwise.plans import sizes
+from stationwise.plans.joins import attach
+from stationwise.plans.scratch import materialize
 from stationwise.schemas import SERIES
 
+# Each width divides the one before it. The last is a single instant.
+_SLICE_WIDTHS = (
+    timedelta(days=1),
+    timedelta(minutes=1),
+    timedelta(milliseconds=10),
+    timedelta(microseconds=1),
+)
+
 
 def consecutive(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row for each two neighbouring instants at which a group has readings.
@@ -18,40 +29,46 @@ def consecutive(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     Gives `keys`, `ts`, `next_ts`, the `step` between them, and a `weight` of 1. `value` is the
     greatest value at `ts` and `next_value` the smallest at `next_ts`: the two readings that
     follow each other in `(ts, value)` order.
+    """
+    pairs = _pairs(readings.select(*keys, "ts", "value"), keys, keys, _SLICE_WIDTHS)
+    return pairs.where("next_ts > ts").selectExpr("*", "next_ts - ts AS step", "1L AS weight")
+
 
-    Copies of an instant are merged before the shuffle. Each group is then cut into days, and
-    crowded days into shorter slices. Pairs inside a slice come from a window over the slice, and
-    pairs across slices from a window over just the slices' ends.
+def _pairs(
+    readings: DataFrame, keys: Sequence[str], group: Sequence[str], widths: Sequence[timedelta]
+) -> DataFrame:
+    """The neighbours within each `group`, found by cutting it into slices of time.
+
+    Pairs inside a slice come from a window over the slice, and pairs across slices from a window
+    over just their ends. A slice that is still too crowded for a window is cut again, unless it
+    is all one instant and so has no pairs inside. Every reading is shuffled once.
     """
-    slice_keys = [*keys, "_day", "_slice"]
-    crowded_days = hot_keys(readings.withColumn("_day", day_of()), [*keys, "_day"])
-    slice_of_day = F.floor(F.col("_shards") * time_of_day().cast("long") / SECONDS_PER_DAY)
-    instants = (
-        readings.groupBy(*keys, "ts")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("_day", day_of())
-        .join(crowded_days, [*keys, "_day"], "left")
-        .withColumn("_slice", slice_of_day)
-        .repartition(*slice_keys)
-    )
-    slice_ends = instants.groupBy(*slice_keys).agg(
-        F.min("ts").alias("first_ts"),
-        F.min_by("low", "ts").alias("low"),
-        F.max("ts").alias("ts"),
-        F.max_by("high", "ts").alias("high"),
+    slice_keys = [*group, f"_slice{len(widths)}"]
+    sliced = readings.withColumn(slice_keys[-1], slice_number(widths[0]))
+    slices = materialize(
+        sliced.groupBy(*slice_keys).agg(
+            F.count("*").alias("size"),
+            F.expr("min(struct(ts, value)) AS first"),
+            F.expr("max(struct(ts, value)) AS last"),
+        )
     )
+    pairs = _neighbours(slices.select("*", "last.*"), keys, group, start="first.")
 
-    def paired(rows: DataFrame, group: Sequence[str], start: str) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy("ts")
-        return rows.select(
-            *keys,
-            "ts",
-            F.lead(start).over(in_order).alias("next_ts"),
-            F.col("high").alias("value"),
-            F.lead("low").over(in_order).alias("next_value"),
-        )
+    crowded = slices.where(F.col("size") > sizes.ROWS_PER_GROUP)
+    divisible = F.expr("first.ts < last.ts")
+    crowded_count, divisible_count = crowded.agg(F.count("*"), F.count_if(divisible)).first()
+    if divisible_count:
+        crowd = attach(sliced, crowded.where(divisible).select(*slice_keys), slice_keys, "semi")
+        pairs = pairs.union(_pairs(materialize(crowd), keys, slice_keys, widths[1:]))
+    if crowded_count:
+        sliced = attach(sliced, crowded.select(*slice_keys), slice_keys, "anti")
+    return pairs.union(_neighbours(sliced, keys, slice_keys))
 
-    pairs = paired(instants, slice_keys, "ts").union(paired(slice_ends, keys, "first_ts"))
-    return pairs.where("next_ts IS NOT NULL").selectExpr(
-        "*", "next_ts - ts AS step", "1L AS weight"
-    )
+
+def _neighbours(
+    rows: DataFrame, keys: Sequence[str], group: Sequence[str], start: str = ""
+) -> DataFrame:
+    """Each row's `ts` and `value`, and those at the `start` of the next row of its `group`."""
+    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY ts, value)"
+    following = (f"lead({start}{name}) {in_order} AS next_{name}" for name in ("ts", "value"))
+    return rows.selectExpr(*keys, "ts", "value", *following)

@@ -42,8 +42,7 @@ MONTHLY_COVERAGE_SQL = f"""
 
 def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's readings and reporting stations for each of the 24 hours of the day."""
-    in_year = Period.year(YEAR).contains()
-    return coverage.hourly_coverage(all_observations(spark, data_dir).where(in_year))
+    return coverage.hourly_coverage(Period.year(YEAR).select(all_observations(spark, data_dir)))
 
 
 HOURLY_COVERAGE_SQL = f"""

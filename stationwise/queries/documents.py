@@ -12,9 +12,9 @@ from stationwise.settings import Period
 from stationwise.sources.inputs import read_input
 
 
-def _rebuilt(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _rebuilt(spark: SparkSession, data_dir: str, keep_flat: bool = False) -> dict[str, DataFrame]:
     offered = read_input(spark, data_dir, "store_docs")
-    return migration.rebuild_measurements(offered, scratch_folder(spark, "collections"))
+    return migration.rebuild_measurements(offered, scratch_folder(spark, "collections"), keep_flat)
 
 
 def document_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +41,5 @@ def measurements_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_mean_in_range(spark: SparkSession, data_dir: str, period: Period = MAY) -> DataFrame:
     """Each station's mean temperature in a period, on which both document layouts must agree."""
-    written = _rebuilt(spark, data_dir)
+    written = _rebuilt(spark, data_dir, keep_flat=True)
     return migration.agreed_station_means(written["observations"], written["measurements"], period)

@@ -118,7 +118,8 @@ def coldest_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLDEST_SERIES_SQL = f"""
-    SELECT row_number() OVER (ORDER BY {exact("mean_value")}, station_id, sensor_id)::INT AS ranking,
+    SELECT row_number() OVER (ORDER BY {exact("mean_value")}, station_id, sensor_id)::INT
+               AS ranking,
            station_id, sensor_id, station_name, readings, mean_value, min_value, q1, median_value,
            q3, max_value
     FROM ({SERIES_STATISTICS_SQL}) QUALIFY ranking <= 10"""

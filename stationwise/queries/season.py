@@ -29,4 +29,4 @@ def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audited_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_observations(spark, data_dir).where(AUDIT_PERIOD.contains())
+    return AUDIT_PERIOD.select(all_observations(spark, data_dir))

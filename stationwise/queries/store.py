@@ -112,4 +112,5 @@ def period_extract(spark: SparkSession, data_dir: str, period: Period = MAY) ->
 
 
 PERIOD_EXTRACT_SQL = f"""
-    SELECT *, {WEEK} AS week_start FROM observations WHERE ts >= '2025-05-01' AND ts < '2025-06-01'"""
+    SELECT *, {WEEK} AS week_start
+    FROM observations WHERE ts >= '2025-05-01' AND ts < '2025-06-01'"""

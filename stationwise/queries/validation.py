@@ -76,6 +76,7 @@ CHECK_COLUMNS_SQL = f"""
            if(cell IS NULL, 'not_null', 'max_length') AS broken_rule,
            length(cell)::INT AS text_length
     FROM ({_CELLS})
-    WHERE cell IS NULL OR length(cell) > CASE WHEN ends_with(column_name, '_name') THEN 100
-                                              WHEN column_name = 'station_id' THEN 10
-                                              WHEN column_name IN ('sensor_id', 'unit') THEN 4 END"""
+    WHERE cell IS NULL
+       OR length(cell) > CASE WHEN ends_with(column_name, '_name') THEN 100
+                              WHEN column_name = 'station_id' THEN 10
+                              WHEN column_name IN ('sensor_id', 'unit') THEN 4 END"""

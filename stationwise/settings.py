@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.functions.times import midnight, wall_clock
+from stationwise.functions.times import midnight, monday, wall_clock
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,14 @@ class Period:
             inside &= (ts <= end) if self.end_inclusive else (ts < end)
         return inside
 
+    def select(self, readings: DataFrame) -> DataFrame:
+        """The readings of the period. If they are stored by week, other weeks are not read."""
+        if "week_start" in readings.columns:
+            first = monday(self.start.date()) if self.start else date.min
+            last = self.end.date() if self.end else date.max
+            readings = readings.where(f"week_start BETWEEN DATE '{first}' AND DATE '{last}'")
+        return readings.where(self.contains())
+
     def overlaps(self, start: datetime, length: timedelta) -> bool:
         """Whether the period shares an instant with the `length` of time from `start`."""
         if self.start is not None and self.start - start >= length:
@@ -66,8 +74,8 @@ class Thresholds:
     def __post_init__(self) -> None:
         if not self.absolute_min <= self.normal_min <= self.normal_max <= self.absolute_max:
             raise ValueError("The normal range must lie inside the absolute range")
-        if self.max_gap < timedelta(seconds=1):
-            raise ValueError("max_gap_hours must be at least one second")
+        if self.max_gap <= timedelta(0):
+            raise ValueError("max_gap_hours must be positive")
 
     @property
     def max_gap(self) -> timedelta:

@@ -18,12 +18,12 @@ from stationwise.plans.scratch import compute_once
 from stationwise.schemas import DIMENSIONS, TABLES
 
 
-def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One row per file at `path`, all holding `table`. The extension tells the format."""
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file at `path`. A name like `stations_07.csv` tells its table and format."""
     name = F.col("_metadata.file_name")
     return spark.read.text(path, wholetext=True).select(
         name.alias("file_name"),
-        F.lit(table).alias("table_name"),
+        F.regexp_extract(name, "^[a-z]*", 0).alias("table_name"),
         F.lower(F.substring_index(name, ".", -1)).alias("file_format"),
         F.col("value").alias("content"),
     )

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from stationwise.functions.csv_lines import BYTE_ORDER_MARK, is_readable, read_fields
 from stationwise.schemas import RAW_FEED
 
+_LINE = ("_metadata.file_name", "value AS line_text")
 # Files are joined end to end, so a header can stand anywhere.
 _BLANK_OR_HEADER = rf'^{BYTE_ORDER_MARK}?(?:\s*+\z|(?:station_id|"station_id")(?:,|\z))'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name` and `line_text` of every line of the files at `path`."""
-    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
+    return spark.read.text(path).selectExpr(*_LINE)
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_lines`, but as a stream of the files that land in the folder."""
+    return spark.readStream.text(path).selectExpr(*_LINE)
 
 
 def line_status() -> Column:
@@ -25,9 +31,9 @@ def line_status() -> Column:
 
 
 def staged_rows(lines: DataFrame) -> DataFrame:
-    """The good lines in the feed's twelve columns. Works on streams too."""
-    fields = read_fields(F.col("line_text"), RAW_FEED, ",")
-    return lines.where(line_status() == "good").select(F.inline(F.array(fields))).select(RAW_FEED.names)
+    """The good lines in the feed's twelve columns."""
+    fields = F.inline(F.array(read_fields(F.col("line_text"), RAW_FEED, ",")))
+    return lines.where(line_status() == "good").select(fields).select(*RAW_FEED.names)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

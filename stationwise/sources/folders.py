@@ -47,3 +47,15 @@ class Folder:
 
     def _class(self, name: str):
         return getattr(self._jvm, name)
+
+
+class NewFolder(Folder):
+    """A folder that did not exist before, which is the only kind the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._files.exists(self._path):
+            raise FileExistsError(path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)

@@ -51,6 +51,7 @@ class Part:
 class _Version:
     number: int
     schema: StructType | None
+    partition_by: str | None
     parts: Sequence[Part]
 
 
@@ -108,16 +109,14 @@ class Table:
     def replace(self, partitions: Iterable[object], rows: DataFrame) -> DataFrame:
         """Drop `partitions` and add `rows` in one step, and return the rows as written."""
         version = self._current()
-        self._require_columns(version, rows)
+        self._require_fit(version, rows)
         written = self._write(self._arrange(rows))
         self._commit(version, rows.schema, [*_without(version.parts, partitions), *written])
         return self._load(written, rows.schema)
 
     def drop(self, partitions: Iterable[object]) -> None:
         version = self._current()
-        kept = _without(version.parts, partitions)
-        if len(kept) < len(version.parts):
-            self._commit(version, version.schema, kept)
+        self._commit(version, version.schema, _without(version.parts, partitions))
 
     def compact(self, partitions: Sequence[object], order: Sequence[object]) -> None:
         """Rewrite `partitions` with stronger compression, sorted by `order` across their files."""
@@ -132,12 +131,11 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished writes. Ask while no job is writing."""
         used = {part.folder for part in self.parts()}
-        used_writes = {folder.partition("/")[0] for folder in used}
-        unused = []
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = []
         for write in Folder(self.spark, self._data).names():
-            found = self._parts_of(write) if write in used_writes else [Part(write)]
-            unused += [part for part in found if part.folder not in used]
-        return self._paths(unused)
+            found += self._partitions_in(write) if write in partly_used else [Part(write)]
+        return self._paths([part for part in found if part.folder not in used])
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self._partition_by is None:
@@ -152,11 +150,9 @@ class Table:
         if compacted:
             writer = writer.option("compression", "zstd")
         writer.save(f"{self._data}/{write}", partitionBy=self._partition_by)
-        return self._parts_of(write, compacted)
+        return self._partitions_in(write, compacted) if self._partition_by else [Part(write)]
 
-    def _parts_of(self, write: str, compacted: bool = False) -> list[Part]:
-        if self._partition_by is None:
-            return [Part(write)]
+    def _partitions_in(self, write: str, compacted: bool = False) -> list[Part]:
         names = Folder(self.spark, f"{self._data}/{write}").names()
         return [Part(f"{write}/{name}", name.partition("=")[2], compacted) for name in names]
 
@@ -170,11 +166,13 @@ class Table:
     def _paths(self, parts: Sequence[Part]) -> list[str]:
         return [f"{self._data}/{part.folder}" for part in parts]
 
-    def _require_columns(self, version: _Version, rows: DataFrame) -> None:
+    def _require_fit(self, version: _Version, rows: DataFrame) -> None:
         """New rows may add columns, which are null in older files, but not lose or retype any."""
         stored = {(column.name, column.dataType.simpleString()) for column in version.schema or ()}
         if lost := stored - set(rows.dtypes):
             raise ValueError(f"Rows for {self.path} lack the stored columns {sorted(lost)}")
+        if version.number and version.partition_by != self._partition_by:
+            raise ValueError(f"{self.path} is partitioned by {version.partition_by}")
 
     def _has_version(self, number: int) -> bool:
         return self._versions.has(_version_file(number))
@@ -186,13 +184,20 @@ class Table:
             beyond *= 2
         number = bisect_left(range(1, beyond), True, key=lambda n: not self._has_version(n))
         if number == 0:
-            return _Version(0, None, [])
+            return _Version(0, None, None, [])
         listed = json.loads(self._versions.read_text(_version_file(number)))
         parts = [Part(**part) for part in listed["parts"]]
-        return _Version(number, StructType.fromJson(listed["schema"]), parts)
+        schema = StructType.fromJson(listed["schema"])
+        return _Version(number, schema, listed["partition_by"], parts)
 
     def _commit(self, after: _Version, schema: StructType, parts: Sequence[Part]) -> None:
-        listed = {"schema": schema.jsonValue(), "parts": list(map(asdict, parts))}
+        if (schema, parts) == (after.schema, after.parts):
+            return
+        listed = {
+            "schema": schema.jsonValue(),
+            "partition_by": self._partition_by,
+            "parts": list(map(asdict, parts)),
+        }
         self._versions.create_text(_version_file(after.number + 1), json.dumps(listed))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise.functions.times import WEEK, midnight, week_of
-from stationwise.plans.joins import fits_broadcast
+from stationwise.plans.sizes import fits_broadcast
 from stationwise.schemas import INSTANT
 from stationwise.settings import Period
 from stationwise.sources.tables import Table
@@ -44,14 +44,14 @@ class WeeklyStore(Table):
         overlapping = [week for week in self.weeks() if period.overlaps(midnight(week), WEEK)]
         return self.read(overlapping).where(period.contains())
 
-    def append_unseen(self, readings: DataFrame, key: Sequence[str], weeks: Sequence[date]) -> None:
-        """Append the `readings`, which lie in `weeks`, unless their `key` is stored already.
+    def append_unseen(self, readings: DataFrame, key: Sequence[str]) -> None:
+        """Append those of `readings`, one per `key`, whose key is not stored already.
 
-        Rows with one key must have one `ts`, so that only those weeks need searching. Doing the
-        same append twice changes nothing, however much time lies between.
+        Rows with one key must have one `ts`, so that only their own weeks need searching. Doing
+        the same append twice changes nothing, however much time lies between.
         """
         if self.exists():
-            stored, offered = self.read(weeks).select(*key), readings.select(*key)
+            stored, offered = self.read(weeks_in(readings)).select(*key), readings.select(*key)
             if fits_broadcast(offered):
                 # Then the stored weeks are only scanned, and just the matches are shuffled.
                 stored = stored.join(F.broadcast(offered), list(key), "semi")

@@ -9,10 +9,11 @@ from stationwise.operators.arrivals import is_complete
 from stationwise.operators.outliers import fences, limit_kind
 from stationwise.plans.distribution import fence_side
 from stationwise.plans.joins import attach
+from stationwise.plans.scratch import materialize
 from stationwise.schemas import ARRIVALS, SERIES, conform
 from stationwise.settings import DEFAULTS, Thresholds
 from stationwise.sources.tables import Table
-from stationwise.sources.weekly_store import WeeklyStore, weeks_in
+from stationwise.sources.weekly_store import WeeklyStore
 from stationwise.streaming.batches import start
 
 
@@ -49,7 +50,8 @@ def watch_outliers(
         alerts = judged.select("arrival_id", *SERIES, "ts", "value", *kinds).where(
             "limit_kind IS NOT NULL OR iqr_kind IS NOT NULL"
         )
-        store = _alerts(batch.sparkSession, folder)
-        store.append_unseen(alerts.distinct(), ["arrival_id"], weeks_in(alerts))
+        _alerts(batch.sparkSession, folder).append_unseen(
+            materialize(alerts.distinct()), ["arrival_id"]
+        )
 
     return start(conform(arrivals, ARRIVALS), folder, handle, every)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationwise.plans.scratch import scratch_scope
 from stationwise.sources.tables import Table
 
 
@@ -24,24 +25,12 @@ def start(
     `every` is the time between batches, such as "1 hour". Without it the query works off what
     has arrived and then ends.
     """
-
-    def handle_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, number)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(scratch_scope()(handle)).trigger(**trigger)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/quarantine", partition_by="batch")
-
-
-def set_aside(rows: DataFrame, folder: str, number: int) -> None:
-    """Put the unusable `rows` of one batch in `<folder>/quarantine`, once however often it runs."""
+def set_aside(rows: DataFrame, path: str, number: int) -> None:
+    """Add the unusable `rows` of one batch to the table at `path`, once however often it runs."""
     numbered = rows.withColumn("batch", F.lit(number).cast("long"))
-    quarantine_table(rows.sparkSession, folder).replace([number], numbered)
+    Table(rows.sparkSession, path, partition_by="batch").replace([number], numbered)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwise.operators.feed import loadable, rejects
+from stationwise.plans.scratch import materialize
 from stationwise.plans.together import together
 from stationwise.schemas import INSTANT, RAW_FEED, conform
-from stationwise.sources.weekly_store import WeeklyStore, weeks_in
+from stationwise.sources.feed_files import malformed_lines, staged_rows
+from stationwise.sources.weekly_store import WeeklyStore
 from stationwise.streaming.batches import set_aside, start
 
 
@@ -22,18 +26,26 @@ def ingest_feed(feed: DataFrame, folder: str, every: str | None = None) -> Strea
     """Store one reading per station, sensor and instant from a stream of feed rows.
 
     The first batch to bring a key decides its reading, and within a batch the smallest value.
-    Rows that are not loadable go to the quarantine.
+    Rows that are not loadable go to the table `quarantine`.
     """
+    return start(conform(feed, RAW_FEED), folder, partial(_ingest, folder), every)
+
+
+def ingest_feed_lines(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """As `ingest_feed`, from the lines of the feed's CSV files. Keeps the `malformed_lines` too."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        rows = loadable(batch)
-        first = rows.groupBy(*INSTANT).agg(F.min(F.struct("value", "unit")).alias("first"))
-        readings = first.select(*INSTANT, "first.*")
-        store = ingested(batch.sparkSession, folder)
-        together(
-            batch.sparkSession,
-            lambda: store.append_unseen(readings, INSTANT, weeks_in(rows)),
-            lambda: set_aside(rejects(batch), folder, number),
-        )
-
-    return start(conform(feed, RAW_FEED), folder, handle, every)
+        set_aside(malformed_lines(batch), f"{folder}/malformed_lines", number)
+        _ingest(folder, materialize(staged_rows(batch)), number)
+
+    return start(lines, folder, handle, every)
+
+
+def _ingest(folder: str, batch: DataFrame, number: int) -> None:
+    first = loadable(batch).groupBy(*INSTANT).agg(F.expr("min(struct(value, unit)) AS first"))
+    readings = first.select(*INSTANT, "first.*")
+    together(
+        batch.sparkSession,
+        lambda: ingested(batch.sparkSession, folder).append_unseen(materialize(readings), INSTANT),
+        lambda: set_aside(rejects(batch), f"{folder}/quarantine", number),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationwise.functions.times import day_of, monday
 from stationwise.jobs.refresh import StoredRollup
 from stationwise.operators.arrivals import is_complete, is_within
+from stationwise.plans.scratch import materialize
 from stationwise.plans.together import together
 from stationwise.schemas import ARRIVALS, conform
 from stationwise.sources.weekly_store import WeeklyStore
@@ -22,7 +23,7 @@ def maintain_rollup(
 
     Accepted messages are kept, each once, in the weekly store `<folder>/accepted`. Recomputing
     from there keeps medians and distinct counts exact. Messages that are incomplete, or that come
-    later than the rollup's buckets stay open, go to the quarantine.
+    later than the rollup's buckets stay open, go to `<folder>/quarantine`.
     """
     grain = rollup.grain
     accepted = WeeklyStore(arrivals.sparkSession, f"{folder}/accepted")
@@ -30,16 +31,21 @@ def maintain_rollup(
     reason = F.when(is_complete(), "too_late").otherwise("incomplete")
 
     def roll_up(messages: DataFrame) -> None:
-        days = [day for (day,) in messages.select(day_of()).distinct().collect()]
-        accepted.append_unseen(messages.distinct(), ["arrival_id"], list(map(monday, days)))
-        buckets = sorted(set(map(grain.bucket_of, days)))
+        messages = materialize(messages.distinct())
+        days, _ = together(
+            messages.sparkSession,
+            messages.select(day_of()).distinct().collect,
+            lambda: accepted.append_unseen(messages, ["arrival_id"]),
+        )
+        buckets = sorted({grain.bucket_of(day) for (day,) in days})
         rollup.recompute(accepted.read(map(monday, grain.days_of(buckets))), buckets)
 
     def handle(batch: DataFrame, number: int) -> None:
+        unusable = batch.where(~usable).withColumn("reason", reason)
         together(
             batch.sparkSession,
             lambda: roll_up(batch.where(usable)),
-            lambda: set_aside(batch.where(~usable).withColumn("reason", reason), folder, number),
+            lambda: set_aside(unusable, f"{folder}/quarantine", number),
         )
 
     return start(conform(arrivals, ARRIVALS), folder, handle, every)

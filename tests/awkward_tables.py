@@ -10,11 +10,10 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from stationwise.schemas import TABLES
+from tests.builders import arrow_table
 
 TICK = timedelta(microseconds=1)
 
@@ -119,10 +118,8 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every table to `folder`; those missing from `tables` are empty."""
-    for name, schema in TABLES.items():
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name in TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -227,7 +224,8 @@ _ODD_VALUES = [
     *({"$date": "2025-05-01T00:00:00"}, {"$date": "2025-05-01T24:00:00Z"}),
     *("2025-02-30 00:00:00", "2025-05-01T25:00:00Z", "2025-05-01", "2025-05-01 00:00:00 "),
 ]
-_NO_OBJECTS = ["", "null", "[]", "5", '"{}"', "{} x", "{}{}", "{},{}", "{}]]", "{'a':1}", '{"a":NaN}']
+_NO_OBJECTS = ["", "null", "[]", "5", '"{}"', "{} x", "{}{}", "{},{}", "{}]]"]
+_NO_OBJECTS += ["{'a':1}", '{"a":NaN}']
 
 
 def _spoilt(chance: random.Random, document: dict) -> dict:
@@ -307,7 +305,8 @@ def _store_docs(chance: random.Random) -> list[tuple]:
 
 
 def _export_files(chance: random.Random) -> list[tuple]:
-    kinds = {"zones": "tt", "sensors": "tt", "municipalities": "ttii", "stations": "ttidd", "?": "tt"}
+    kinds = {"zones": "tt", "sensors": "tt", "municipalities": "ttii", "stations": "ttidd"}
+    kinds["no such table"] = "tt"
     files = []
     for table, fields in kinds.items():
         for newline in ("\n", "\r\n"):

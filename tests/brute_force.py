@@ -202,7 +202,8 @@ def station_mean_in_range(data_dir: str) -> Iterator[tuple]:
             stations[station].append((name, value))
     for station, readings in stations.items():
         names, values = zip(*readings)
-        mean = Decimal(f"{sum(values) / len(values):.9f}").quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+        settled = Decimal(f"{sum(values) / len(values):.9f}")
+        mean = settled.quantize(Decimal("0.01"), ROUND_HALF_EVEN)
         yield station, min(names), len(values), float(mean)
 
 

@@ -17,6 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            # Any join that turns into a cross product fails.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with clock changes, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -138,7 +138,7 @@ def assert_good_clusters(result: DataFrame, profiles: dict[str, np.ndarray]) ->
         at_home += distances[cluster] <= min(distances.values()) + 1e-9
     assert at_home >= 0.95 * len(rows)
 
-    ordered = [profiles[station] for station in sorted(profiles, key=lambda s: (profiles[s].mean(), s))]
+    ordered = sorted((profiles[station] for station in sorted(profiles)), key=np.mean)
     equal_groups = [group for group in np.array_split(np.array(ordered), 4) if len(group)]
     simple_split = sum(((group - group.mean(axis=0)) ** 2).sum() for group in equal_groups)
     assert sum(row[3] ** 2 for row in rows) <= simple_split + 1e-6

@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from stationwise.plans import joins
+from stationwise.plans import sizes
 from stationwise.queries import all_queries, equivalent_sql
 from tests import brute_force, open_results
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -23,7 +23,7 @@ SETTINGS = {
 }
 
 
-def check_query(name: str, spark: SparkSession, data_dir: str, needs_rows: bool = True) -> None:
+def check_query(name: str, spark: SparkSession, data_dir: str, needs_rows: bool) -> None:
     result = all_queries()[name](spark, data_dir)
     if sql := equivalent_sql().get(name):
         assert_matches_sql(result, data_dir, sql)
@@ -45,9 +45,10 @@ def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
     ]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         if request.param == "crowded":
-            patch.setattr(joins, "ROWS_PER_SHARD", 5)
-        needs_rows = request.param != "empty"
-        yield {name: pool.submit(check_query, name, spark, data_dir, needs_rows) for name in selected}
+            patch.setattr(sizes, "ROWS_PER_GROUP", 5)
+            patch.setattr(sizes, "VALUES_PER_GROUP", 5)
+        setting = (spark, data_dir, request.param != "empty")
+        yield {name: pool.submit(check_query, name, *setting) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
