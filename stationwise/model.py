@@ -52,7 +52,7 @@ class Model:
 
     def placed_stations(self, *columns: str) -> DataFrame:
         """The stations with a known municipality, with `columns` from either table."""
-        placed = self.stations.join(self.municipalities, "municipality_id")
+        placed = attach(self.stations, self.municipalities, ["municipality_id"])
         return placed.select("station_id", *columns)
 
     def name_stations(self, summary: DataFrame) -> DataFrame:

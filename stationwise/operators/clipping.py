@@ -68,20 +68,24 @@ def _clip_within_tasks(counts: DataFrame, z_limit: float) -> DataFrame:
 
 
 def _clip_in_steps(counts: DataFrame, thresholds: Thresholds) -> DataFrame:
-    found = []
-    while True:
-        moments = counts.groupBy(*SERIES).agg(
+    """What survives a pass is a range of values, so only that range and its moments are kept."""
+    in_range = F.col("value").between(F.col("low"), F.col("high"))
+    beyond = zscore_side(thresholds).isNotNull()
+
+    def start_pass(values: DataFrame, number: int, *carried: Column) -> DataFrame:
+        return values.groupBy(*SERIES, *carried).agg(
+            F.lit(number).alias("flagged_round"),
+            F.count("*").alias("size"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
             pooled_mean("weight", "value").alias("mean_value"),
-            F.when(F.count("*") > 1, pooled_sd("weight", "value")).alias("sd_value"),
+            pooled_sd("weight", "value").alias("sd_value"),
         )
-        score_if_beyond = F.when(zscore_side(thresholds).isNotNull(), z_score()).alias("z_score")
-        with_moments = attach(counts, moments, SERIES)
-        judged = materialize(with_moments.select(*counts.columns, score_if_beyond))
-        flagged = judged.where("z_score IS NOT NULL").select(
-            *SERIES, "value", F.lit(len(found) + 1).alias("flagged_round"), "z_score"
-        )
-        found.append(flagged)
-        if flagged.isEmpty():
-            return reduce(DataFrame.union, found)
-        remaining = judged.where("z_score IS NULL").drop("z_score")
-        counts = attach(remaining, flagged.select(*SERIES).distinct(), SERIES, "semi")
+
+    passes = [materialize(start_pass(counts, 1))]
+    while not passes[-1].isEmpty():
+        survivors = attach(counts, passes[-1], SERIES).where(in_range & ~beyond)
+        following = start_pass(survivors, len(passes) + 1, F.col("size").alias("size_before"))
+        passes.append(materialize(following.where("size < size_before").drop("size_before")))
+    judged = attach(counts, reduce(DataFrame.union, passes), SERIES).where(in_range & beyond)
+    return judged.select(*SERIES, "value", "flagged_round", z_score().alias("z_score"))

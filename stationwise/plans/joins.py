@@ -22,7 +22,7 @@ def attach(
     how: str = "inner",
     costly: bool = False,
 ) -> DataFrame:
-    """Join `rows` to `lookup`, which has one row per key; `how` is inner, left, semi or anti.
+    """Join `rows` to `lookup`, which has few rows per key; `how` is inner, left, semi or anti.
 
     A lookup that is measured to be small is broadcast, so `rows` are not shuffled at all. A larger
     one is joined by shuffle, with each hot key of `rows` spread over several tasks. Finding those
