@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationwise.functions.times import day_of, falls_on
 from stationwise.model import Model
 from stationwise.operators import feed as staged
 from stationwise.operators.catalog import register_views
@@ -159,9 +160,14 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
 
 
 def _unseen_readings(feed: DataFrame, observations: DataFrame) -> DataFrame:
-    """The feed's readings that are not stored, each once, from a single shuffle of both."""
-    offered = staged.loadable(feed).selectExpr(*READING, "false AS stored")
-    both = offered.union(observations.selectExpr(*READING, "true AS stored"))
+    """The feed's readings that are not stored, each once.
+
+    They go through one shuffle, together with the stored readings of just the days they fall on.
+    """
+    offered = materialize(staged.loadable(feed).selectExpr(*READING, "false AS stored"))
+    days = [day for (day,) in offered.select(day_of()).distinct().collect()]
+    overlapping = observations.where(falls_on(days, "ts"))
+    both = offered.union(overlapping.selectExpr(*READING, "true AS stored"))
     readings = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored"))
     return readings.where("NOT stored").drop("stored")
 

@@ -5,6 +5,7 @@ Run `refresh` from a scheduler, say hourly for daily rollups and twice a day for
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -25,7 +26,7 @@ class Grain:
 
     column: str
     bucket_of: Callable[[date], date]
-    next_bucket: Callable[[date], date]
+    days_in: Callable[[date], int]
     # Buckets are stored together by "week" or "month".
     stored_by: str
     partition_of: Callable[[date], date]
@@ -37,25 +38,22 @@ class Grain:
     def open_buckets(self, as_of: datetime) -> list[date]:
         """The buckets that lie wholly inside the refresh window."""
         start = add_months(as_of, -self.open_months) - timedelta(days=self.open_days)
+        end = as_of - self.margin
         buckets, bucket = [], self.bucket_of(start.date())
-        while midnight(self.next_bucket(bucket)) <= as_of - self.margin:
+        while midnight(following := bucket + timedelta(self.days_in(bucket))) <= end:
             if midnight(bucket) >= start:
                 buckets.append(bucket)
-            bucket = self.next_bucket(bucket)
+            bucket = following
         return buckets
 
     def days_of(self, buckets: Sequence[date]) -> list[date]:
-        return [
-            bucket + timedelta(days=offset)
-            for bucket in buckets
-            for offset in range((self.next_bucket(bucket) - bucket).days)
-        ]
+        return [bucket + timedelta(n) for bucket in buckets for n in range(self.days_in(bucket))]
 
 
 DAILY = Grain(
     column="obs_day",
     bucket_of=lambda day: day,
-    next_bucket=lambda day: day + timedelta(days=1),
+    days_in=lambda day: 1,
     stored_by="week",
     partition_of=monday,
     open_months=0,
@@ -65,7 +63,7 @@ DAILY = Grain(
 MONTHLY = Grain(
     column="obs_month",
     bucket_of=lambda day: day.replace(day=1),
-    next_bucket=lambda month: add_months(midnight(month), 1).date(),
+    days_in=lambda month: calendar.monthrange(month.year, month.month)[1],
     stored_by="month",
     partition_of=lambda month: month,
     open_months=3,

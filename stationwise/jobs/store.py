@@ -18,7 +18,7 @@ from stationwise.operators.arrivals import is_complete
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.together import together
-from stationwise.schemas import INSTANT, READING, SERIES
+from stationwise.schemas import ARRIVALS, INSTANT, READING, SERIES, conform
 from stationwise.settings import Period
 from stationwise.sources.tables import Table, save
 from stationwise.sources.weekly_store import WeeklyStore, weeks_in, with_week
@@ -78,31 +78,44 @@ def last_loaded(observations: DataFrame) -> DataFrame:
     return keys.select(*INSTANT, "newest.value", "newest.unit")
 
 
+@scratch_scope()
 def upsert(store: WeeklyStore, arrivals: DataFrame, quarantine: str) -> None:
     """Merge `arrivals` into a store with one row per key; the message received last wins.
 
     A merged row remembers its `message` and the `original` reading it replaced, so the result is
-    the same in whatever order, batches and repeats the arrivals come. Incomplete ones are added
-    to the table at `quarantine`.
+    the same in whatever order, batches and repeats the arrivals come. New keys are appended, and
+    only weeks in which a row is replaced are rewritten. Incomplete arrivals are added to the table
+    at `quarantine`.
     """
-    complete = arrivals.where(is_complete())
-    weeks = weeks_in(complete)
-    stored = _with_merge_history(store.read(weeks))
-    offers = complete.groupBy(*INSTANT).agg(
-        F.expr("max(struct(struct(received_at, arrival_id) AS message, value, unit)) AS offer")
-    )
-    wins = "(offer IS NOT NULL AND (message IS NULL OR offer.message > message))"
-    first_replacement = f"{wins} AND message IS NULL AND value IS NOT NULL"
-    merged = stored.join(offers, list(INSTANT), "full").selectExpr(
-        *INSTANT,
-        *(f"if({wins}, offer.{name}, {name}) AS {name}" for name in ("value", "unit", "message")),
-        f"if({first_replacement}, struct(value, unit), original) AS original",
-    )
-    together(
+    arrivals = conform(arrivals, ARRIVALS)
+    changes, _ = together(
         store.spark,
-        lambda: store.replace(weeks, with_week(merged)),
+        lambda: materialize(_winning_arrivals(store, arrivals.where(is_complete()))),
         lambda: _set_aside(arrivals.where(~is_complete()), Table(store.spark, quarantine)),
     )
+    replaced = changes.where("replaces").select(*INSTANT)
+    weeks = weeks_in(replaced)
+    kept = attach(_with_merge_history(store.read(weeks)), replaced, INSTANT, "anti")
+    store.replace(weeks, with_week(changes.drop("replaces")).unionByName(kept))
+
+
+def _winning_arrivals(store: WeeklyStore, arrivals: DataFrame) -> DataFrame:
+    """The rows to store, and whether each `replaces` a stored one."""
+    latest = F.expr("max(struct(struct(received_at, arrival_id) AS message, value, unit)) AS offer")
+    offers = materialize(arrivals.groupBy(*INSTANT).agg(latest))
+    stored = _with_merge_history(store.candidates_for(offers, INSTANT))
+    return (
+        offers.join(stored, list(INSTANT), "left")
+        .where("message IS NULL OR offer.message > message")
+        .selectExpr(
+            *INSTANT,
+            "offer.value",
+            "offer.unit",
+            "offer.message",
+            "if(message IS NULL AND value IS NOT NULL, struct(value, unit), original) AS original",
+            "value IS NOT NULL AS replaces",
+        )
+    )
 
 
 def _set_aside(messages: DataFrame, quarantine: Table) -> None:

@@ -39,9 +39,10 @@ def attach(
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     shards = _shards_per_key(rows, on)
-    # The salt follows from the row's contents, so a retried task sends it to the same place.
-    contents = F.xxhash64(*(name for name, data_type in rows.dtypes if "map<" not in data_type))
-    salted = rows.withColumn("_salt", F.pmod(contents, shards))
+    # The salt follows from a row's contents and partition, not from the order of the rows, so a
+    # retried task sends it to the same place. The partition keeps exact copies spread out.
+    contents = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *contents), shards))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

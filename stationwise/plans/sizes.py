@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 ROWS_PER_GROUP = 200_000
 # Likewise for the distinct values of a group, which an exact percentile holds in memory.
 VALUES_PER_GROUP = 30_000
+# The most keys of readings that are broadcast to search stored weeks with.
+KEYS_PER_SEARCH = 1_000_000
 
 
 def source_bytes(rows: DataFrame) -> int:

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.functions.times import WEEK, midnight, week_of
-from stationwise.plans.sizes import fits_broadcast
+from stationwise.functions.times import WEEK, falls_on, midnight, week_of
+from stationwise.plans import sizes
 from stationwise.schemas import INSTANT
 from stationwise.settings import Period
 from stationwise.sources.tables import Table
@@ -44,16 +44,28 @@ class WeeklyStore(Table):
         overlapping = [week for week in self.weeks() if period.overlaps(midnight(week), WEEK)]
         return self.read(overlapping).where(period.contains())
 
+    def candidates_for(self, readings: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Stored rows among which are all that share their `key` with one of `readings`.
+
+        Rows with one key must have one `ts`, so only the readings' own weeks are opened. Late
+        readings touch many weeks with a few rows each. Those weeks are sifted with a broadcast of
+        the few keys, so that they do not go into the caller's join whole.
+        """
+        busy, quiet, keys = [], [], 0
+        offered = with_week(readings)
+        counts = dict(offered.groupBy("week_start").count().collect())
+        for week in sorted(counts, key=counts.get):
+            keys += counts[week]
+            (quiet if keys <= sizes.KEYS_PER_SEARCH else busy).append(week)
+        few_keys = F.broadcast(offered.where(falls_on(quiet, "week_start")).select(*key))
+        return self.read(busy).unionByName(self.read(quiet).join(few_keys, list(key), "semi"))
+
     def append_unseen(self, readings: DataFrame, key: Sequence[str]) -> None:
         """Append those of `readings`, one per `key`, whose key is not stored already.
 
-        Rows with one key must have one `ts`, so that only their own weeks need searching. Doing
-        the same append twice changes nothing, however much time lies between.
+        Doing the same append twice changes nothing, however much time lies between.
         """
         if self.exists():
-            stored, offered = self.read(weeks_in(readings)).select(*key), readings.select(*key)
-            if fits_broadcast(offered):
-                # Then the stored weeks are only scanned, and just the matches are shuffled.
-                stored = stored.join(F.broadcast(offered), list(key), "semi")
+            stored = self.candidates_for(readings, key)
             readings = readings.join(stored, list(key), "anti").select(*readings.columns)
         self.append(with_week(readings))

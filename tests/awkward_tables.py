@@ -79,6 +79,8 @@ FEED_TIMES = [
     "2025 Nov 01 12:00:00 AM",
     "2025 Dec 31 11:59:59 PM",
     "2024 Feb 29 12:00:00 PM",
+    "1582 Oct 10 12:00:00 PM",
+    "9999 Dec 31 11:59:59 PM",
 ]
 BAD_FEED_TIMES = [
     "",
@@ -161,6 +163,9 @@ def _arrivals(chance: random.Random, observations: list[tuple]) -> list[tuple]:
     # Three months before the last of May is the last of February.
     for ts in (datetime(2025, 2, 28, 9), datetime(2025, 2, 28, 9) - TICK):
         messages.append((datetime(2025, 5, 31, 9), "newcomer", "7", ts, 50.0, "°C"))
+    # Clocks that are stuck at either end of the calendar.
+    for ts in (datetime.min, datetime.max):
+        messages.append((EDGES[-2], "stuck", "7", ts, 50.0, "°C"))
     numbered = [(index, *message) for index, message in enumerate(messages)]
     numbered += chance.choices(numbered, k=120)
     chance.shuffle(numbered)

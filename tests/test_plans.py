@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -31,8 +32,9 @@ def plan_of(frame):
 
 def largest_share(frame):
     """The share of the rows that the busiest task of the last stage holds."""
-    counts = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(counts) / sum(counts)
+    # All columns are fetched, or the optimizer would drop the steps that only add one.
+    tasks = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
 
 
 @pytest.fixture
@@ -66,6 +68,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(many_tasks, monkeypatch):
     assert largest_share(rows.join(lookup, "key", "left")) >= 1 / 3
 
 
+def test_exact_copies_are_spread_over_tasks(many_tasks, monkeypatch):
+    monkeypatch.setattr(sizes, "ROWS_PER_GROUP", 50)
+    copies = many_tasks.range(6000, numPartitions=20).selectExpr("id DIV 6000 AS key")
+    _, lookup = skewed_join_sides(many_tasks)
+    assert largest_share(attach(copies, lookup, ["key"])) <= 0.25
+
+
 def test_a_small_summary_of_a_large_table_is_broadcast(spark):
     large = spark.range(3_000_000).selectExpr("id % 5 AS key")
     summary = large.groupBy("key").count()

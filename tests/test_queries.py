@@ -45,8 +45,8 @@ def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
     ]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         if request.param == "crowded":
-            patch.setattr(sizes, "ROWS_PER_GROUP", 5)
-            patch.setattr(sizes, "VALUES_PER_GROUP", 5)
+            for limit in ("ROWS_PER_GROUP", "VALUES_PER_GROUP", "KEYS_PER_SEARCH"):
+                patch.setattr(sizes, limit, 5)
         setting = (spark, data_dir, request.param != "empty")
         yield {name: pool.submit(check_query, name, *setting) for name in selected}
         pool.shutdown(cancel_futures=True)

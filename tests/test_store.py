@@ -60,13 +60,15 @@ def test_upserts_agree_in_any_order_and_batching(spark, awkward_dir, folder):
     assert_same_rows(stored(spark, folder, "quarantine"), arrivals.subtract(arrivals.dropna()))
 
 
-def test_an_upsert_leaves_other_weeks_alone(spark, store, folder):
-    untouched = sorted(store.read(WEEKS[1:]).inputFiles())
-    correction = table(spark, "arrivals", [(1, START, "042", "0007", START, 9.5, "°C")])
-    jobs.upsert(store, correction, f"{folder}/quarantine")
-    assert sorted(store.read(WEEKS[1:]).inputFiles()) == untouched
+def test_an_upsert_rewrites_only_weeks_with_a_correction(spark, store, folder):
+    second, third = (set(store.read([week]).inputFiles()) for week in WEEKS[1:])
+    correction = (1, START, "042", "0007", START, 9.5, "°C")
+    latecomer = (2, START, "042", "0007", datetime(2025, 6, 10, 6), 8.5, "°C")
+    jobs.upsert(store, table(spark, "arrivals", [correction, latecomer]), f"{folder}/quarantine")
+    assert set(store.read([WEEKS[1]]).inputFiles()) > second
+    assert set(store.read([WEEKS[2]]).inputFiles()) == third
     changed = jobs.upsert_outcomes(store).where("outcome != 'unchanged'")
-    assert rows_of(changed, "value", "outcome") == [(9.5, "updated")]
+    assert rows_of(changed, "value", "outcome") == [(8.5, "inserted"), (9.5, "updated")]
 
 
 def test_trimming_rewrites_only_the_week_of_the_cutoff(store):
