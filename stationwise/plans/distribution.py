@@ -2,12 +2,14 @@
 
 Everything starts from *value counts*: one row per group and distinct `value`, with its `weight`.
 Thermometers report few distinct values, so counting before the shuffle removes most of the data.
-Nothing relies on that, though: no step gathers all the values of a group in one task.
+Nothing relies on that, though: a group with many distinct values never meets in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +21,8 @@ from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
-
-# Values fall into ordered cells on a logarithmic scale. A cell is about 0.005 wide at 20, and all
-# finite doubles together fill fewer than six million.
-_CELL = "CAST(signum(value) * log1p(abs(value)) * 4096 AS INT)"
+_MOMENTS = ("readings", "min_value", "max_value", "mean_value", "sd_value")
+_CELLS = 16_384
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str = "value") -> DataFrame:
@@ -39,55 +39,69 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     `percentile` gives them for groups with few enough distinct values to hold in memory, and
     wider groups go through a distributed selection. Without `keys` there is always one row.
     """
-    moments = (
-        total("weight").alias("readings"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        pooled_mean("weight", "value").alias("mean_value"),
-        pooled_sd("weight", "value").alias("sd_value"),
-    )
     in_memory = F.expr(f"percentile(value, array{tuple(QUARTILES.values())}, weight)")
     quartiles = [in_memory[index].alias(name) for index, name in enumerate(QUARTILES)]
-
     wide = wide_groups(counts, keys)
     if wide is None:
-        return counts.groupBy(*keys).agg(*moments, *quartiles)
+        return counts.groupBy(*keys).agg(*_moments(), *quartiles)
+    described = _select_quartiles(_with_figures(counts, wide, keys), keys)
     if not keys:
-        return _beside(counts.agg(*moments), _select_quartiles(counts, keys))
-    narrow_counts, wide_counts = (attach(counts, wide, keys, how) for how in ("anti", "semi"))
-    selected = _select_quartiles(wide_counts, keys)
-    described = wide_counts.groupBy(*keys).agg(*moments).join(selected.hint("merge"), list(keys))
-    return described.union(narrow_counts.groupBy(*keys).agg(*moments, *quartiles))
+        return described
+    narrow = attach(counts, wide, keys, "anti")
+    return described.union(narrow.groupBy(*keys).agg(*_moments(), *quartiles))
+
+
+def _moments() -> list[Column]:
+    figures = (
+        total("weight"),
+        F.min("value"),
+        F.max("value"),
+        pooled_mean("weight", "value"),
+        pooled_sd("weight", "value"),
+    )
+    return [figure.alias(name) for figure, name in zip(figures, _MOMENTS)]
 
 
 def wide_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups with more distinct values than one task should hold; None if there are none."""
+    """The groups with more distinct values than one task should hold; None if there are none.
+
+    They come with all the figures of `describe` but the quartiles.
+    """
     if sizes.fits_broadcast(counts):
         return None
-    wide = counts.groupBy(*keys).count().where(F.col("count") > sizes.VALUES_PER_GROUP)
-    return None if wide.isEmpty() else materialize(wide)
+    groups = counts.groupBy(*keys).agg(*_moments(), F.count("*").alias("width"))
+    wide = materialize(groups.where(F.col("width") > sizes.VALUES_PER_GROUP).drop("width"))
+    return None if wide.isEmpty() else wide
+
 
+def _select_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Close in on the quartiles of value counts that carry their group's moments.
 
-def _select_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Find the cells that hold the quartiles from running totals, and rank only their values."""
+    A range of values is cut into cells, and running totals show which cells hold a quartile. Those
+    become the new ranges, until each is narrow enough to sort. A range is known by the weight that
+    lies `before` it, and most values drop out in the first pass.
+    """
     positions = {name: share * (F.col("readings") - 1) for name, share in QUARTILES.items()}
-    celled = counts.withColumn("cell", F.expr(_CELL))
-    group = Window.partitionBy(*keys)
-    cells = (
-        celled.groupBy(*keys, "cell")
-        .agg(F.sum("weight").alias("size"))
-        .withColumn("readings", F.sum("size").over(group))
-        .withColumn("before", F.sum("size").over(group.orderBy("cell")) - F.col("size"))
-    )
-    holds_quartile = F.lit(False)
-    for position in positions.values():
-        offset = position - F.col("before")
-        holds_quartile |= (offset > -1) & (offset < F.col("size"))
-
-    in_cell = Window.partitionBy(*keys, "cell").orderBy("value")
-    ranked = attach(celled, cells.where(holds_quartile), [*keys, "cell"]).withColumn(
-        "rank", F.col("before") + F.sum("weight").over(in_cell) - F.col("weight")
-    )
+    offsets = [position - F.col("start") for position in positions.values()]
+    holds_quartile = reduce(or_, ((at > -1) & (at < F.col("size")) for at in offsets))
+    in_range = Window.partitionBy(*keys, "before")
+    cell = F.expr(f"if(low < high, width_bucket(value, low, high, {_CELLS}), 0)")
+
+    values = values.selectExpr("*", "0L AS before", "min_value AS low", "max_value AS high")
+    while True:
+        celled = values.withColumn("cell", cell)
+        cells = celled.groupBy(*keys, "readings", "before", "cell").agg(
+            F.sum("weight").alias("size"),
+            F.count("*").alias("width"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        start = F.col("before") + F.sum("size").over(in_range.orderBy("cell")) - F.col("size")
+        wanted = materialize(cells.withColumn("start", start).where(holds_quartile))
+        inside = attach(celled.drop("low", "high"), wanted, [*keys, "readings", "before", "cell"])
+        values = materialize(inside.withColumn("before", F.col("start")).select(*values.columns))
+        if wanted.where(F.col("width") > sizes.VALUES_PER_GROUP).isEmpty():
+            break
 
     def value_at(position: Column) -> Column:
         below, above = (
@@ -96,12 +110,16 @@ def _select_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         return below + (above - below) * F.max(position % 1)
 
-    return ranked.groupBy(*keys).agg(*(value_at(at).alias(name) for name, at in positions.items()))
+    rank = F.col("before") + F.sum("weight").over(in_range.orderBy("value")) - F.col("weight")
+    groups = values.withColumn("rank", rank).groupBy(*keys, *_MOMENTS)
+    return groups.agg(*(value_at(position).alias(name) for name, position in positions.items()))
 
 
-def _beside(rows: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row, by a scalar subquery."""
-    figures = one_row.select(F.array(F.struct("*"))).scalar()
+def _with_figures(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add its group's row of `summary` to each row; without keys, by a scalar subquery."""
+    if keys:
+        return attach(rows, summary, keys)
+    figures = summary.select(F.array(F.struct("*"))).scalar()
     return rows.withColumn("figures", figures).select(*rows.columns, F.inline("figures"))
 
 
@@ -128,9 +146,8 @@ def box_statistics(counts: DataFrame, keys: Sequence[str], factor: float = 1.5)
     `beyond_whiskers` counts the rest.
     """
     fenced = with_fences(describe(counts, keys), factor)
-    values = attach(counts, fenced, keys) if keys else _beside(counts, fenced)
-    values = values.withColumn("inside", fence_side().isNull())
-    carried = ("min_value", "max_value", "mean_value", "sd_value", *QUARTILES)
+    values = _with_figures(counts, fenced, keys).withColumn("inside", fence_side().isNull())
+    carried = (*_MOMENTS[1:], *QUARTILES)
     return values.groupBy(*keys).agg(
         total("weight").alias("readings"),
         *(F.max(name).alias(name) for name in carried),

@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.leafNodeDefaultParallelism": "2",
             # Any join that turns into a cross product fails.
             "spark.sql.crossJoin.enabled": "false",
-            # A zone with clock changes, which no result may notice.
+            # Two different zones, one with clock changes, which no result may notice.
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Kolkata",
             "spark.sql.session.timeZone": "America/New_York",
         }
     )

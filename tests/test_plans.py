@@ -101,7 +101,7 @@ def test_one_crowded_day_of_one_series_is_spread_over_tasks(many_tasks, monkeypa
     assert largest_share(consecutive(one_series(many_tasks, readings).observations)) < 0.15
 
 
-@pytest.mark.parametrize("widest", [0, 20, 10_000], ids=["all wide", "some wide", "none wide"])
+@pytest.mark.parametrize("widest", [1, 20, 10_000], ids=["all wide", "some wide", "none wide"])
 def test_quartiles_are_exact(without_broadcast, monkeypatch, widest):
     monkeypatch.setattr(sizes, "VALUES_PER_GROUP", widest)
     chance = np.random.default_rng(3)
