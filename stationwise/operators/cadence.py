@@ -61,7 +61,8 @@ def cadence_check(intervals: DataFrame, thresholds: Thresholds = DEFAULTS) -> Da
     Every series weighs the same, however many readings it has.
     """
     figures = intervals.unpivot([], ["mean_minutes", "median_minutes", "sd_minutes"], "of", "value")
-    described = describe(value_counts(figures, ["of"]), ["of"])
+    # Stored first: a retried task could sum in another order and shuffle a figure elsewhere.
+    described = describe(value_counts(materialize(figures), ["of"]), ["of"])
     check = described.selectExpr(
         "coalesce(max(readings), 0) AS series",
         "max(mean_value) FILTER (WHERE of = 'mean_minutes') AS mean_of_means",

@@ -99,6 +99,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, tolerance: float =
     lies nearer to another cluster's mean. Clusters are numbered from 1, coldest first; there are
     fewer only if there are fewer distinct profiles.
     """
+    profiles = materialize(profiles)
     ranked = materialize(number_in_order(profiles, "rank", ["profile_mean", "station_id"]))
     stations, distinct = ranked.agg(F.count("*"), F.count_distinct("profile")).first()
     if not stations:

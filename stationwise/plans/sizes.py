@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 ROWS_PER_GROUP = 200_000
 # Likewise for the distinct values of a group, which an exact percentile holds in memory.
 VALUES_PER_GROUP = 30_000
-# The most keys of readings that are broadcast to search stored weeks with.
-KEYS_PER_SEARCH = 1_000_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -34,6 +32,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return source_bytes(lookup) <= _settings(lookup).autoBroadcastJoinThreshold()
 
 
+def broadcast_rows(keys: DataFrame) -> int:
+    """How many rows of short key columns stay within the same limit."""
+    return _settings(keys).autoBroadcastJoinThreshold() // (24 * len(keys.columns))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out to all cores before costly parsing, if they come from just one split.
 

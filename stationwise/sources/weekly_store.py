@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise.functions.times import WEEK, falls_on, midnight, week_of
-from stationwise.plans import sizes
+from stationwise.plans.sizes import broadcast_rows
 from stationwise.schemas import INSTANT
 from stationwise.settings import Period
 from stationwise.sources.tables import Table
@@ -51,12 +51,12 @@ class WeeklyStore(Table):
         readings touch many weeks with a few rows each. Those weeks are sifted with a broadcast of
         the few keys, so that they do not go into the caller's join whole.
         """
-        busy, quiet, keys = [], [], 0
+        busy, quiet, room = [], [], broadcast_rows(readings.select(*key))
         offered = with_week(readings)
         counts = dict(offered.groupBy("week_start").count().collect())
         for week in sorted(counts, key=counts.get):
-            keys += counts[week]
-            (quiet if keys <= sizes.KEYS_PER_SEARCH else busy).append(week)
+            room -= counts[week]
+            (quiet if room >= 0 else busy).append(week)
         few_keys = F.broadcast(offered.where(falls_on(quiet, "week_start")).select(*key))
         return self.read(busy).unionByName(self.read(quiet).join(few_keys, list(key), "semi"))
 
