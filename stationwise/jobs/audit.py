@@ -12,6 +12,7 @@ from stationwise.operators import cadence, catalog, duplicates, gaps, outliers,
 from stationwise.plans.ranking import top
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.sequences import consecutive
+from stationwise.plans.sizes import gather
 from stationwise.plans.together import together
 from stationwise.schemas import INSTANT, READING, SERIES
 from stationwise.settings import ALL_TIME, DEFAULTS, Period, Thresholds
@@ -88,10 +89,13 @@ def _profile(model: Model, folder: str) -> dict[str, DataFrame]:
 
 
 def _check_values(model: Model, folder: str, thresholds: Thresholds) -> dict[str, DataFrame]:
-    checks = {"iqr_outliers": outliers.series_iqr_outliers(model, thresholds)}
+    checks = {
+        "limit_outliers": outliers.limit_outliers(model, thresholds),
+        "iqr_outliers": outliers.series_iqr_outliers(model, thresholds),
+    }
     if thresholds.include_zscore:
         checks["zscore_outliers"] = outliers.zscore_outliers(model, thresholds)
-    return save_all(folder, limit_outliers=outliers.limit_outliers(model, thresholds), **checks)
+    return save_all(folder, **{name: gather(found) for name, found in checks.items()})
 
 
 def _check_timing(model: Model, folder: str, thresholds: Thresholds) -> dict[str, DataFrame]:

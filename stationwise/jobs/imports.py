@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.plans.sizes import spread
+from stationwise.plans.sizes import gather, spread
 from stationwise.schemas import DIMENSIONS
 from stationwise.sources import dimension_files, feed_files
 from stationwise.sources.tables import save_all
@@ -19,7 +19,7 @@ def import_feed(lines: DataFrame, folder: str) -> DataFrame:
     written = save_all(
         folder,
         staging=feed_files.staged_rows(lines),
-        malformed_lines=feed_files.malformed_lines(lines),
+        malformed_lines=gather(feed_files.malformed_lines(lines)),
     )
     return written["staging"]
 

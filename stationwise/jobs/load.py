@@ -22,6 +22,7 @@ from stationwise.operators.trends import month_over_month, station_months
 from stationwise.operators.validation import check_foreign_keys, check_unique_keys
 from stationwise.plans.ranking import number_in_order, number_uniquely
 from stationwise.plans.scratch import materialize, scratch_scope
+from stationwise.plans.sizes import gather
 from stationwise.plans.together import together
 from stationwise.schemas import DIMENSIONS, INSTANT, RAW_FEED, READING, TABLES, conform
 from stationwise.settings import Period
@@ -195,7 +196,7 @@ def _extend_dimensions(feed: DataFrame, before: Model, folder: str) -> None:
 
 def quarantine_rejects(feed: DataFrame, folder: str) -> DataFrame:
     """Write the rows that are not loadable to `rejected_rows`, and return them."""
-    return save(staged.rejects(feed), f"{folder}/rejected_rows")
+    return save(gather(staged.rejects(feed)), f"{folder}/rejected_rows")
 
 
 @scratch_scope()
@@ -237,6 +238,10 @@ def zone_trends_from_feed(feed: DataFrame, folder: str, year: int) -> DataFrame:
     basin = ["department_key", "zone_key"]
     in_year = staged.loadable(feed).where(Period.year(year).contains())
     readings = in_year.select(staged.name_key("department"), staged.name_key("zone"), *READING)
-    written = save_all(folder, readings=readings.distinct(), rejected_rows=staged.rejects(feed))
-    trends = month_over_month(station_months(written["readings"], *basin), basin)
+    written, _ = together(
+        feed.sparkSession,
+        lambda: save(readings.distinct(), f"{folder}/readings"),
+        lambda: quarantine_rejects(feed, folder),
+    )
+    trends = month_over_month(station_months(written, *basin), basin)
     return save(trends.drop("previous_mean"), f"{folder}/trends")

@@ -122,11 +122,12 @@ class StoredRollup:
         if days:
             readings = Period.days(min(days), max(days)).select(readings)
         rows = self._rows_for(readings.where(falls_on(days, "ts")))
-        partitions = set(map(self.grain.partition_of, buckets))
         if self.table.exists():
             neighbours = ~falls_on(buckets, self.grain.column)
-            rows = rows.unionByName(self.table.read(partitions).where(neighbours))
-        self.table.replace(partitions, rows)
+            partitions = set(map(self.grain.partition_of, buckets))
+            self.table.rewrite(partitions, lambda old: rows.unionByName(old.where(neighbours)))
+        else:
+            self.table.append(rows)
 
     def _rows_for(self, readings: DataFrame) -> DataFrame:
         partition = F.trunc(self.grain.column, self.grain.stored_by)

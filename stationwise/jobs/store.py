@@ -17,6 +17,7 @@ from stationwise.model import Model
 from stationwise.operators.arrivals import is_complete
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize, scratch_scope
+from stationwise.plans.sizes import gather
 from stationwise.plans.together import together
 from stationwise.schemas import ARRIVALS, INSTANT, READING, SERIES, conform
 from stationwise.settings import Period
@@ -50,7 +51,7 @@ def build_store(model: Model, folder: str, cutoff: datetime) -> WeeklyStore:
     together(
         model.spark,
         lambda: store.overwrite(with_week(sound.select(*READING))),
-        lambda: save(attach(observations, refused, INSTANT), f"{folder}/quarantine"),
+        lambda: save(gather(attach(observations, refused, INSTANT)), f"{folder}/quarantine"),
         lambda: save(report, f"{folder}/report"),
     )
     return store
@@ -94,9 +95,12 @@ def upsert(store: WeeklyStore, arrivals: DataFrame, quarantine: str) -> None:
         lambda: _set_aside(arrivals.where(~is_complete()), Table(store.spark, quarantine)),
     )
     replaced = changes.where("replaces").select(*INSTANT)
-    weeks = weeks_in(replaced)
-    kept = attach(_with_merge_history(store.read(weeks)), replaced, INSTANT, "anti")
-    store.replace(weeks, with_week(changes.drop("replaces")).unionByName(kept))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        kept = attach(_with_merge_history(stored), replaced, INSTANT, "anti")
+        return with_week(changes.drop("replaces")).unionByName(kept)
+
+    store.rewrite(weeks_in(replaced), merged)
 
 
 def _winning_arrivals(store: WeeklyStore, arrivals: DataFrame) -> DataFrame:
@@ -151,10 +155,8 @@ def trim_from(store: WeeklyStore, cutoff: datetime) -> DataFrame:
     """
     before = store.read()
     kept, deleted = Period(end=cutoff), Period(start=cutoff)
-    affected = [week for week in store.weeks() if deleted.overlaps(midnight(week), WEEK)]
     if not store.read_period(deleted).isEmpty():
-        straddling = [week for week in affected if kept.overlaps(midnight(week), WEEK)]
-        store.replace(affected, store.read(straddling).where(kept.contains()))
+        store.rewrite(store.weeks(deleted), kept.select)
     return _compare_weeks(before, store.read()).selectExpr(
         "week_start",
         "rows_before",

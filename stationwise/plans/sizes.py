@@ -37,6 +37,11 @@ def broadcast_rows(keys: DataFrame) -> int:
     return _settings(keys).autoBroadcastJoinThreshold() // (24 * len(keys.columns))
 
 
+def gather(picked: DataFrame) -> DataFrame:
+    """Bring together the few rows picked from a large scan, or each task writes a tiny file."""
+    return picked.hint("rebalance")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out to all cores before costly parsing, if they come from just one split.
 

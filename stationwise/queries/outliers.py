@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationwise.model import Model
 from stationwise.operators import clipping, outliers
 from stationwise.plans.scratch import scratch_folder
+from stationwise.plans.sizes import gather
 from stationwise.queries.season import YEAR, audited_model, audited_observations
 from stationwise.queries.sql_parts import (
     AUDITED,
@@ -52,7 +53,7 @@ SERIES_IQR_OUTLIERS_SQL = f"""
 def monthly_iqr_outliers(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """A stored snapshot of the year's readings beyond the fences of their station and month."""
     found = outliers.monthly_iqr_outliers(Model.read(spark, data_dir).during(Period.year(year)))
-    return save(found, scratch_folder(spark, "monthly_outliers"))
+    return save(gather(found), scratch_folder(spark, "monthly_outliers"))
 
 
 MONTHLY_IQR_OUTLIERS_SQL = f"""

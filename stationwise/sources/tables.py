@@ -16,11 +16,11 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,14 @@ class _Version:
     partition_by: str | None
     parts: Sequence[Part]
 
+    def split(self, partitions: Iterable[object]) -> tuple[list[Part], list[Part]]:
+        """The parts that belong to `partitions`, and the others."""
+        names = set(map(str, partitions))
+        return (
+            [part for part in self.parts if part.partition in names],
+            [part for part in self.parts if part.partition not in names],
+        )
+
 
 class Table:
     """A stored table, optionally partitioned by one date or integer column."""
@@ -78,7 +86,7 @@ class Table:
         return self._has_version(1)
 
     def parts(self) -> Sequence[Part]:
-        return self._current().parts
+        return self._existing().parts
 
     def folders(self) -> list[str]:
         """Where the current files are, for tools that read them directly."""
@@ -86,13 +94,8 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. Given `partitions`, no other folder is even listed."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        parts = version.parts
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            parts = [part for part in parts if part.partition in wanted]
+        version = self._existing()
+        parts = version.parts if partitions is None else version.split(partitions)[0]
         return self._load(parts, version.schema)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
@@ -104,29 +107,36 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
-        return self.replace([], rows)
+        return self._swap(self._current(), [], rows)
 
-    def replace(self, partitions: Iterable[object], rows: DataFrame) -> DataFrame:
-        """Drop `partitions` and add `rows` in one step, and return the rows as written."""
-        version = self._current()
-        self._require_fit(version, rows)
-        written = self._write(self._arrange(rows))
-        self._commit(version, rows.schema, [*_without(version.parts, partitions), *written])
-        return self._load(written, rows.schema)
+    def replace(self, partitions: Iterable[object], rows: DataFrame) -> None:
+        """Drop `partitions` and add `rows` in one step."""
+        self._swap(self._current(), partitions, rows)
+
+    def rewrite(
+        self, partitions: Collection[object], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace `partitions` by what `change` makes of their rows.
+
+        If the table is written to in the meantime, this raises rather than lose that write.
+        """
+        version = self._existing()
+        chosen, _ = version.split(partitions)
+        self._swap(version, partitions, change(self._load(chosen, version.schema)))
 
     def drop(self, partitions: Iterable[object]) -> None:
-        version = self._current()
-        self._commit(version, version.schema, _without(version.parts, partitions))
+        version = self._existing()
+        self._commit(version, version.schema, version.split(partitions)[1])
 
-    def compact(self, partitions: Sequence[object], order: Sequence[object]) -> None:
+    def compact(self, partitions: Iterable[object], order: Sequence[Column | str]) -> None:
         """Rewrite `partitions` with stronger compression, sorted by `order` across their files."""
-        version = self._current()
-        rows = self.read(partitions)
+        version = self._existing()
+        chosen, others = version.split(partitions)
+        rows = self._load(chosen, version.schema)
         # The checksum lets a long run of rows that tie in `order` spread over several tasks.
         ranged = rows.repartitionByRange(self._partition_by, *order, F.xxhash64(*rows.columns))
         ordered = ranged.sortWithinPartitions(self._partition_by, *order)
-        written = self._write(ordered, compacted=True)
-        self._commit(version, version.schema, [*_without(version.parts, partitions), *written])
+        self._commit(version, version.schema, others + self._write(ordered, compacted=True))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished writes. Ask while no job is writing."""
@@ -137,6 +147,12 @@ class Table:
             found += self._partitions_in(write) if write in partly_used else [Part(write)]
         return self._paths([part for part in found if part.folder not in used])
 
+    def _swap(self, version: _Version, partitions: Iterable[object], rows: DataFrame) -> DataFrame:
+        self._require_fit(version, rows)
+        written = self._write(self._arrange(rows))
+        self._commit(version, rows.schema, version.split(partitions)[1] + written)
+        return self._load(written, rows.schema)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self._partition_by is None:
             return rows.sortWithinPartitions(*self._order_by) if self._order_by else rows
@@ -177,6 +193,12 @@ class Table:
     def _has_version(self, number: int) -> bool:
         return self._versions.has(_version_file(number))
 
+    def _existing(self) -> _Version:
+        version = self._current()
+        if version.number == 0:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return version
+
     def _current(self) -> _Version:
         # Versions count up from 1, so the last is found without listing the many a stream leaves.
         beyond = 1
@@ -205,11 +227,6 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _without(parts: Sequence[Part], partitions: Iterable[object]) -> list[Part]:
-    dropped = set(map(str, partitions))
-    return [part for part in parts if part.partition not in dropped]
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

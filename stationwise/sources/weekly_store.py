@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationwise.functions.times import WEEK, falls_on, midnight, week_of
 from stationwise.plans.sizes import broadcast_rows
 from stationwise.schemas import INSTANT
-from stationwise.settings import Period
+from stationwise.settings import ALL_TIME, Period
 from stationwise.sources.tables import Table
 
 
@@ -30,9 +30,10 @@ class WeeklyStore(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, partition_by="week_start", order_by=INSTANT)
 
-    def weeks(self) -> list[date]:
-        """The weeks that hold rows."""
-        return sorted({date.fromisoformat(part.partition) for part in self.parts()})
+    def weeks(self, period: Period = ALL_TIME) -> list[date]:
+        """The weeks that hold rows and overlap `period`."""
+        held = {date.fromisoformat(part.partition) for part in self.parts()}
+        return sorted(week for week in held if period.overlaps(midnight(week), WEEK))
 
     def loose_weeks(self) -> list[date]:
         """The weeks that were never compacted, or were written to since."""
@@ -41,8 +42,7 @@ class WeeklyStore(Table):
 
     def read_period(self, period: Period) -> DataFrame:
         """The readings of `period`. Only the weeks that overlap it are opened."""
-        overlapping = [week for week in self.weeks() if period.overlaps(midnight(week), WEEK)]
-        return self.read(overlapping).where(period.contains())
+        return self.read(self.weeks(period)).where(period.contains())
 
     def candidates_for(self, readings: DataFrame, key: Sequence[str]) -> DataFrame:
         """Stored rows among which are all that share their `key` with one of `readings`.

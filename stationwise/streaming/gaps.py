@@ -40,17 +40,19 @@ def watch_gaps(
 ) -> StreamingQuery:
     """Update the stored gaps after each batch, closing or splitting those that it fills."""
 
+    def as_runs(spans: DataFrame) -> DataFrame:
+        runs = with_next_span(unbroken_runs(spans, thresholds.max_gap))
+        return runs.withColumn("resumes_in", F.coalesce(month_of("next_ts"), F.lit(_NOT_YET)))
+
     def handle(batch: DataFrame, _: int) -> None:
         table = _runs(batch.sparkSession, folder)
         readings = batch.where(is_complete())
         spans = covered_spans(readings, thresholds.max_gap)
-        # A gap that ended before the batch's oldest reading cannot change.
-        oldest = readings.agg(F.min(month_of())).first()[0] or _NOT_YET
-        reachable = {part.partition for part in table.parts() if part.partition >= str(oldest)}
-        if reachable:
-            spans = spans.unionByName(table.read(reachable).select(*spans.columns))
-        runs = with_next_span(unbroken_runs(spans, thresholds.max_gap))
-        resumes_in = F.coalesce(month_of("next_ts"), F.lit(_NOT_YET))
-        table.replace(reachable, runs.withColumn("resumes_in", resumes_in))
+        if not table.exists():
+            table.append(as_runs(spans))
+        elif oldest := readings.agg(F.min(month_of())).first()[0]:
+            # A gap that ended before the batch's oldest reading cannot change.
+            reachable = {part.partition for part in table.parts() if part.partition >= str(oldest)}
+            table.rewrite(reachable, lambda old: as_runs(spans.union(old.select(*spans.columns))))
 
     return start(conform(arrivals, ARRIVALS), folder, handle, every)

@@ -72,9 +72,20 @@ def test_appends_must_keep_the_partitioning(spark, numbers):
         Table(spark, numbers.path).append(numbers.read())
 
 
-def test_reading_an_unwritten_table_is_an_error(spark, folder):
+def test_a_rewrite_does_not_lose_rows_that_were_appended_meanwhile(numbers):
+    def interrupted(rows):
+        numbers.append(rows)
+        return rows
+
+    with pytest.raises(FileExistsError):
+        numbers.rewrite([0], interrupted)
+    assert numbers.read([0]).count() == 2
+
+
+@pytest.mark.parametrize("use", [Table.read, Table.parts, Table.unused_folders])
+def test_an_unwritten_table_does_not_pass_for_an_empty_one(spark, folder, use):
     with pytest.raises(FileNotFoundError):
-        Table(spark, folder).read()
+        use(Table(spark, folder))
 
 
 def test_existing_files_and_folders_are_never_taken_over(spark, folder):
