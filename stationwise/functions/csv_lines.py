@@ -7,38 +7,44 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
 BYTE_ORDER_MARK = "\ufeff"
+# Inner quotes are doubled. Without the second option, a NUL beside a quote would be lost.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _NUMBERS = {
     LongType(): r"[+-]?\d++",
     DoubleType(): r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
 }
-_MAYBE_TOO_LARGE = r"\d{19}|[eE]\+?\d{3}"
+# Numbers that are too short to overflow, so that the line need not be read to find out.
+_SHORT_NUMBERS = {LongType(): r"-?\d{1,18}+", DoubleType(): r"-?\d{1,18}+(?:\.\d++)?"}
 _UNREAD = "_unread"
 
 
 def is_readable(line: Column, schema: StructType, separator: str) -> Column:
     """Whether quotes are balanced, the field count is right and numbers are plain or empty."""
-    # Possessive quantifiers keep the match linear on very long junk lines.
-    text = rf'(?:"(?:[^"]++|"")*+"|[^"{re.escape(separator)}]*+)'
+    # Possessive quantifiers keep the match linear on very long junk lines. The non-character
+    # U+FFFF is refused, because `from_csv` takes it for the end of the line.
+    text = rf'(?:"(?:[^"\uffff]++|"")*+"|[^"\uffff{re.escape(separator)}]*+)'
 
-    def field(number: str | None) -> str:
-        return rf'(?:"(?:{number})?"|(?:{number})?)' if number else text
+    def matches(numbers: Mapping[DataType, str]) -> Column:
+        patterns = (numbers.get(column.dataType) for column in schema)
+        fields = (rf'(?:"(?:{number})?"|(?:{number})?)' if number else text for number in patterns)
+        return line.rlike(rf"^{re.escape(separator).join(fields)}\z")
 
-    pattern = re.escape(separator).join(field(_NUMBERS.get(column.dataType)) for column in schema)
     fit = _numbers_fit(read_fields(line, schema, separator), schema)
-    return line.rlike(rf"^{pattern}\z") & (~line.rlike(_MAYBE_TOO_LARGE) | fit)
+    return matches(_SHORT_NUMBERS) | (matches(_NUMBERS) & fit)
 
 
 def read_fields(line: Column, schema: StructType, separator: str) -> Column:
     """The line as a struct. Empty fields are null, and text stays as written."""
     columns = [f"{column.name} {column.dataType.simpleString()}" for column in schema]
-    options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": _UNREAD}
+    options = {"sep": separator, "columnNameOfCorruptRecord": _UNREAD, **DOUBLED_QUOTES}
     return F.from_csv(line, ", ".join([*columns, f"{_UNREAD} string"]), options)
 
 

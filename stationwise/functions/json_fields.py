@@ -21,7 +21,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _OBJECT_ID_TYPE = "OBJECT<`$oid`: STRING>"
 _DATE_TYPE = "OBJECT<`$date`: STRING>"
 # Whole numbers too long for a bigint come back as decimals without a fraction.
-_LONG_INTEGER_TYPE = r"^DECIMAL\((?:19|[23]\d),0\)"
+_INTEGER_TYPE = r"^(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))"
 
 
 def parse_whole(text: Column) -> Column:
@@ -52,13 +52,13 @@ def fields_of(document: Column) -> Column:
 
 def _describe(variant_type: Column, value: Column) -> Column:
     text = value.try_cast("string")
-    wrapped = F.map_values(value.try_cast("map<string,string>"))[0]
+    object_id, date = (F.try_variant_get(value, f"$.${key}", "string") for key in ("oid", "date"))
     return (
         F.when(variant_type == "STRING", field(STRING, text))
-        .when(variant_type == _OBJECT_ID_TYPE, field(OBJECT_ID, wrapped))
-        .when(variant_type == _DATE_TYPE, field(DATE, wrapped))
-        .when(variant_type.rlike(f"^BIGINT|{_LONG_INTEGER_TYPE}"), field(INTEGER, text))
-        .when(variant_type.rlike("^DECIMAL|^DOUBLE"), field(FRACTION, text))
+        .when(variant_type == _OBJECT_ID_TYPE, field(OBJECT_ID, object_id))
+        .when(variant_type == _DATE_TYPE, field(DATE, date))
+        .when(variant_type.rlike(_INTEGER_TYPE), field(INTEGER, text))
+        .when(variant_type.rlike("^(?:DECIMAL|DOUBLE)"), field(FRACTION, text))
         .otherwise(field(OTHER, text))
     )
 

@@ -17,11 +17,8 @@ WEEK = timedelta(days=7)
 SECONDS_PER_DAY = 86_400
 
 # The feed writes times like "2025 Jan 05 12:30:00 AM", with English month names.
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-_FEED_TIME = (
-    rf"(?i)^(?!0000)\d{{4}} (?:{'|'.join(_MONTHS)}) \d\d? "
-    r"(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [ap]m\z"
-)
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_FEED_TIME = r"^(?!0000)\d{4} \w{3} \d\d?+ (?:1[0-2]|0?[1-9]):\d\d:[0-5]\d [AaPp][Mm]\z"
 
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 _ISO_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
@@ -95,11 +92,15 @@ def parse_feed_time(text: Column) -> Column:
     """
     text = F.trim(text)
 
+    def part(position: int, length: int) -> Column:
+        # Cutting bytes spares a walk through the characters.
+        return F.substring(text.cast("binary"), position, length).cast("string")
+
     def number(position: int, length: int) -> Column:
-        return F.substring(text, position, length).try_cast("int")
+        return part(position, length).try_cast("int")
 
-    month = F.find_in_set(F.lower(F.substring(text, 6, 3)), F.lit(",".join(_MONTHS)))
-    afternoon = F.substring(text, -2, 1).isin("P", "p").cast("int")
+    month = F.find_in_set(F.lower(part(6, 3)), F.lit(_MONTHS))
+    afternoon = part(-2, 1).isin("P", "p").cast("int")
     hour = number(-11, 2) % 12 + 12 * afternoon
     moment = F.try_make_timestamp_ntz(
         number(1, 4), month, number(10, 2), hour, number(-8, 2), number(-5, 2)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from stationwise.plans.sizes import gather
 from stationwise.plans.together import together
 from stationwise.schemas import INSTANT, READING, SERIES
 from stationwise.settings import ALL_TIME, DEFAULTS, Period, Thresholds
-from stationwise.sources.tables import save, save_all
+from stationwise.sources.tables import save_all
 
 FINDINGS_LISTED = 20
 
@@ -59,46 +60,55 @@ def run_audit(
     A step that fails raises, and the earlier report stays in place.
     """
     model = model.during(period)
-    branches = together(
-        model.spark,
-        lambda: _profile(model, folder),
-        lambda: _check_values(model, folder, thresholds),
-        lambda: _check_timing(model, folder, thresholds),
-        lambda: save_all(folder, exact_duplicates=duplicates.exact_duplicates(model.observations)),
-    )
-    written = {name: rows for branch in branches for name, rows in branch.items()}
-    written["station_scores"] = save(_scores(model, written), f"{folder}/station_scores")
-    written |= save_all(
-        folder,
-        station_problems=quality.station_problems(written["station_scores"]),
-        **_first_findings(written),
+    written: dict[str, DataFrame] = {}
+
+    def stage(*steps: Callable[[], dict[str, DataFrame]]) -> None:
+        for tables in together(model.spark, *(partial(_write, folder, step) for step in steps)):
+            written.update(tables)
+
+    stage(
+        lambda: _profile(model),
+        lambda: _check_values(model, thresholds),
+        lambda: _check_timing(model, thresholds),
+        lambda: {"exact_duplicates": duplicates.exact_duplicates(model.observations)},
     )
-    return written | {"report": save(_report(model, written, thresholds), f"{folder}/report")}
-
-
-def _profile(model: Model, folder: str) -> dict[str, DataFrame]:
-    return save_all(
-        folder,
-        table_counts=catalog.table_counts(model),
-        geographic_distribution=catalog.geographic_distribution(model),
-        station_catalog=catalog.station_catalog(model),
-        sensor_catalog=catalog.sensor_catalog(model),
-        period_summary=profiling.period_summary(model.observations),
-        series_volume=model.observations.groupBy(*SERIES).agg(F.count("*").alias("readings")),
+    # From here on only the written findings are read, not the observations.
+    stage(
+        lambda: _scores(model, written),
+        lambda: _first_findings(written),
+        lambda: {"gap_summary": gaps.gap_summary(model, written["gaps"])},
+        lambda: {"cadence_check": cadence.cadence_check(written["sampling_intervals"], thresholds)},
     )
+    stage(lambda: {"report": _report(model, written)})
+    return written
+
+
+def _write(folder: str, step: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    return save_all(folder, **step())
+
+
+def _profile(model: Model) -> dict[str, DataFrame]:
+    return {
+        "table_counts": catalog.table_counts(model),
+        "geographic_distribution": catalog.geographic_distribution(model),
+        "station_catalog": catalog.station_catalog(model),
+        "sensor_catalog": catalog.sensor_catalog(model),
+        "period_summary": profiling.period_summary(model.observations),
+        "series_volume": model.observations.groupBy(*SERIES).agg(F.count("*").alias("readings")),
+    }
 
 
-def _check_values(model: Model, folder: str, thresholds: Thresholds) -> dict[str, DataFrame]:
+def _check_values(model: Model, thresholds: Thresholds) -> dict[str, DataFrame]:
     checks = {
         "limit_outliers": outliers.limit_outliers(model, thresholds),
         "iqr_outliers": outliers.series_iqr_outliers(model, thresholds),
     }
     if thresholds.include_zscore:
         checks["zscore_outliers"] = outliers.zscore_outliers(model, thresholds)
-    return save_all(folder, **{name: gather(found) for name, found in checks.items()})
+    return {name: gather(found) for name, found in checks.items()}
 
 
-def _check_timing(model: Model, folder: str, thresholds: Thresholds) -> dict[str, DataFrame]:
+def _check_timing(model: Model, thresholds: Thresholds) -> dict[str, DataFrame]:
     """Gaps, near-duplicates and intervals, from a single walk through the series."""
     # Findings keep their times and values; all other pairs shrink to a count per step length.
     finding = (F.col("step") > F.lit(thresholds.max_gap)) | duplicates.is_echo(thresholds)
@@ -108,16 +118,14 @@ def _check_timing(model: Model, folder: str, thresholds: Thresholds) -> dict[str
         .groupBy(*SERIES, "step", *(F.when(finding, F.col(name)).alias(name) for name in details))
         .agg(F.count("*").alias("weight"))
     )
-    return save_all(
-        folder,
-        gaps=gaps.gaps_after(pairs.withColumnRenamed("ts", "last_ts"), thresholds.max_gap),
-        near_duplicates=duplicates.near_duplicates(model, thresholds, pairs),
-        sampling_intervals=cadence.sampling_intervals(model, thresholds, pairs),
-    )
+    return {
+        "gaps": gaps.gaps_after(pairs.withColumnRenamed("ts", "last_ts"), thresholds.max_gap),
+        "near_duplicates": duplicates.near_duplicates(model, thresholds, pairs),
+        "sampling_intervals": cadence.sampling_intervals(model, thresholds, pairs),
+    }
 
 
-def _scores(model: Model, written: dict[str, DataFrame]) -> DataFrame:
-    """Score the stations from the written findings, without another pass over the readings."""
+def _scores(model: Model, written: dict[str, DataFrame]) -> dict[str, DataFrame]:
     criteria = {name: name for name in quality.POINT_STEPS} | {"zscore_outliers": "iqr_outliers"}
     findings = (
         written[check].selectExpr(*SERIES, f"1L AS {criterion}")
@@ -126,7 +134,8 @@ def _scores(model: Model, written: dict[str, DataFrame]) -> DataFrame:
     )
     counts = (F.sum(name).alias(name) for name in ("readings", *quality.POINT_STEPS))
     per_series = _stack(written["series_volume"], *findings).groupBy(*SERIES).agg(*counts)
-    return quality.station_scores(model, per_series)
+    scores = materialize(quality.station_scores(model, per_series))
+    return {"station_scores": scores, "station_problems": quality.station_problems(scores)}
 
 
 def _first_findings(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -145,7 +154,7 @@ def _first_findings(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _report(model: Model, written: dict[str, DataFrame], thresholds: Thresholds) -> DataFrame:
+def _report(model: Model, written: dict[str, DataFrame]) -> DataFrame:
     counted = {"stations": model.stations, "sensors": model.sensors} | {
         check: written[check]
         for check in ("limit_outliers", "iqr_outliers", "exact_duplicates", "near_duplicates")
@@ -159,8 +168,8 @@ def _report(model: Model, written: dict[str, DataFrame], thresholds: Thresholds)
     one_row_parts = _stack(
         *(rows.selectExpr(f"count(*) AS {name}") for name, rows in counted.items()),
         written["period_summary"].select("first_ts", "last_ts", "readings", "days_with_data"),
-        gaps.gap_totals(gaps.gap_summary(model, written["gaps"])),
-        cadence.cadence_check(written["sampling_intervals"], thresholds),
+        gaps.gap_totals(written["gap_summary"]),
+        written["cadence_check"],
         quality.score_summary(written["station_scores"]).select("mean_score", "median_score"),
         written["station_scores"].selectExpr(
             *(

@@ -24,7 +24,15 @@ from stationwise.plans.ranking import number_in_order, number_uniquely
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.sizes import gather
 from stationwise.plans.together import together
-from stationwise.schemas import DIMENSIONS, INSTANT, RAW_FEED, READING, TABLES, conform
+from stationwise.schemas import (
+    DIMENSIONS,
+    INSTANT,
+    MODEL_TABLES,
+    RAW_FEED,
+    READING,
+    TABLES,
+    conform,
+)
 from stationwise.settings import Period
 from stationwise.sources.tables import Table, no_rows, save, save_all
 
@@ -45,16 +53,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> Table:
 
 def read_model(spark: SparkSession, folder: str) -> Model:
     """The model stored in `folder`, as it is now."""
-    return Model.of(lambda name: _table(spark, folder, name).read())
+    return Model.of(**{name: _table(spark, folder, name).read() for name in MODEL_TABLES})
 
 
 def store_model(model: Model, folder: str) -> Model:
     """Store a model that comes from elsewhere, so that feeds can be merged into it."""
-    return Model(**save_all(folder, **model.tables()))
+    return Model.of(**save_all(folder, **model.tables()))
 
 
 def _empty_model(spark: SparkSession) -> Model:
-    return Model.of(lambda name: no_rows(spark, TABLES[name]))
+    return Model(lambda name: no_rows(spark, TABLES[name]))
 
 
 def _last_id(table: DataFrame) -> int:
@@ -82,7 +90,7 @@ def _new_places(described: DataFrame, model: Model) -> Places:
 def _new_dimensions(described: DataFrame, model: Model) -> dict[str, DataFrame]:
     """The rows of all five dimensions that `model` lacks."""
     places = _new_places(described, model)._asdict()
-    all_places = (model.tables()[name].union(rows) for name, rows in places.items())
+    all_places = (model.table(name).union(rows) for name, rows in places.items())
 
     def unseen(rows: DataFrame, table: DataFrame) -> DataFrame:
         return staged.prevailing(rows, *table.columns).join(table, table.columns[0], "anti")
@@ -127,7 +135,7 @@ def load_feed(feed: DataFrame, folder: str) -> Model:
             lambda: _table(spark, folder, "observations").overwrite(readings),
             lambda: quarantine_rejects(feed, folder),
         )
-        model = Model(**dimensions, observations=observations)
+        model = Model.of(**dimensions, observations=observations)
         together(
             spark,
             lambda: save(check_unique_keys(model), f"{folder}/key_violations"),

@@ -3,52 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, fields, replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.plans.joins import attach
+from stationwise.schemas import MODEL_TABLES
 from stationwise.settings import Period
 from stationwise.sources.inputs import read_input
 
 
-@dataclass(frozen=True)
+def _table(name: str) -> property:
+    return property(lambda model: model.table(name))
+
+
 class Model:
-    """Six tables, each keyed by its first column.
+    """Six tables, each keyed by its first column and opened when it is first needed.
 
     A municipality lies in a department and a zone (a river basin), a station in a municipality,
     and an observation names a station and a sensor type. A link may point to nothing; a station,
-    sensor or place is *known* when its id is in its table.
+    sensor or place is *known* when its id is in its table, and a station is *placed* when its
+    municipality is known.
     """
 
-    departments: DataFrame
-    zones: DataFrame
-    municipalities: DataFrame
-    stations: DataFrame
-    sensors: DataFrame
-    observations: DataFrame
+    departments = _table("departments")
+    zones = _table("zones")
+    municipalities = _table("municipalities")
+    stations = _table("stations")
+    sensors = _table("sensors")
+    observations = _table("observations")
+
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self.table = cache(open_table)
 
     @classmethod
-    def of(cls, table: Callable[[str], DataFrame]) -> Model:
-        """Build the model from a function that gives each table by name."""
-        return cls(*(table(field.name) for field in fields(cls)))
+    def of(cls, **tables: DataFrame) -> Model:
+        """A model of these DataFrames. Tables that no operator asks for may be left out."""
+        return cls(tables.__getitem__)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Model:
-        """Open `<folder>/<table>.parquet` for each of the six tables."""
-        return cls.of(lambda name: read_input(spark, folder, name))
+        """The model whose tables are `<folder>/<table>.parquet`."""
+        return cls(lambda name: read_input(spark, folder, name))
 
     @property
     def spark(self) -> SparkSession:
         return self.observations.sparkSession
 
     def tables(self) -> dict[str, DataFrame]:
-        """The tables by name, parents before their children."""
-        return {field.name: getattr(self, field.name) for field in fields(self)}
+        """All tables by name, parents before their children."""
+        return {name: self.table(name) for name in MODEL_TABLES}
+
+    def replace(self, **tables: DataFrame) -> Model:
+        return Model(lambda name: tables[name] if name in tables else self.table(name))
 
     def during(self, period: Period) -> Model:
         """The same model with only the observations of `period`."""
-        return replace(self, observations=period.select(self.observations))
+        return self.replace(observations=period.select(self.observations))
 
     def placed_stations(self, *columns: str) -> DataFrame:
         """The stations with a known municipality, with `columns` from either table."""

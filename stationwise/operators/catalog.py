@@ -93,15 +93,14 @@ def observation_locations(model: Model) -> DataFrame:
 
 def with_parent_names(model: Model) -> Model:
     """The model with each parent's name beside the link to it; null where the parent is unknown."""
-    tables = model.tables()
-    named = dict(tables)
+    named = model.tables()
     for link in LINKS:
         columns = list(named[link.child].columns)
         columns.insert(columns.index(link.column) + 1, link.name_column)
-        parent = tables[link.parent].select(link.column, link.name_column)
+        parent = model.table(link.parent).select(link.column, link.name_column)
         joined = attach(named[link.child], parent, [link.column], "left")
         named[link.child] = joined.select(*columns)
-    return Model(**named)
+    return Model.of(**named)
 
 
 def register_views(model: Model, prefix: str = "model_") -> None:

@@ -79,12 +79,11 @@ def check_unique_keys(model: Model, strict: bool = False) -> DataFrame:
 
 def check_foreign_keys(model: Model, strict: bool = False) -> DataFrame:
     """Every link to a parent that does not exist. The child of an orphan is not an orphan."""
-    tables = model.tables()
     checks = []
     for link in LINKS:
-        children = tables[link.child]
+        children, parents = model.table(link.child), model.table(link.parent)
         links = children.select(children.columns[0], link.column)
-        orphans = attach(links, tables[link.parent].select(link.column), [link.column], "anti")
+        orphans = attach(links, parents.select(link.column), [link.column], "anti")
         checks.append(
             orphans.select(
                 F.lit(link.child).alias("table_name"),

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 DIMENSIONS = ("departments", "zones", "municipalities", "stations", "sensors")
+MODEL_TABLES = (*DIMENSIONS, "observations")
 
 # A series is what one sensor type records at one station.
 SERIES = ("station_id", "sensor_id")

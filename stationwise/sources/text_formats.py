@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+from stationwise.functions.csv_lines import DOUBLED_QUOTES
 from stationwise.sources.tables import FileFormat
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_CSV = {"header": "true", "sep": ";", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_CSV = {"header": "true", "sep": ";", "lineSep": "\n", "encoding": "UTF-8", **DOUBLED_QUOTES}
 
 JSON_LINES = FileFormat("json", _MICROSECONDS, {"mode": "FAILFAST"})
 

@@ -37,7 +37,7 @@ STATIONS = [
     ("00000000007", "back\\slash\\", 3, 1.0, 2.0),
     ("Ñ", "#null", 4, 3.0, 4.0),
     ("lost-zone", "\\N", 5, 5.0, 6.0),
-    ("lost-dept", '"', 7, 7.0, 8.0),
+    ("lost-dept", '"\0', 7, 7.0, 8.0),
     ("orphan", "\ufeffOrphan\t", 404, 9.0, 10.0),
     ("silent", "Silent", 1, 11.0, 12.0),
     ("silent-2", "Silent", 2, 13.0, 14.0),
@@ -192,6 +192,7 @@ def _raw_feed(chance: random.Random) -> list[tuple]:
 
 
 _TEXT_FIELDS = ["0042", " a b ", "", '""', '"a,b;c"', '"say ""hi"""', '""""', "a\\", '"\\"', "#é"]
+_TEXT_FIELDS += ['"\0"""', '"a\rb"']
 _BROKEN_FIELDS = ['a"b', '"a"b', '"open', ' "a"', "a,b;c"]
 _INTEGERS = ["7", "-3", "+4", "007", '"12"', "", '""', "9223372036854775807"]
 _DECIMALS = [*_INTEGERS, "-3.5", "1e-05", "2.5E+3", ".5", "5.", '"19.5"']

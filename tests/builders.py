@@ -40,7 +40,7 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
 def one_series(spark: SparkSession, readings: Iterable[tuple[datetime, float]]) -> Model:
     """A sound model with a single station and sensor, which took these `(ts, value)` readings."""
     rows = [(n, "042", "0007", ts, float(value), "°C") for n, (ts, value) in enumerate(readings)]
-    return Model.of(lambda name: table(spark, name, _ONE_STATION.get(name, rows)))
+    return Model(lambda name: table(spark, name, _ONE_STATION.get(name, rows)))
 
 
 def hourly(values: Iterable[float]) -> list[tuple[datetime, float]]:

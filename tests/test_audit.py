@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +53,6 @@ def test_a_failed_step_does_not_pass_as_no_findings(spark, folder):
     model = one_series(spark, hourly([20, 21]))
     unreadable = model.observations.withColumn("unit", F.raise_error("disk gone").cast("string"))
     with pytest.raises(Exception, match="disk gone"):
-        run_audit(replace(model, observations=unreadable), folder)
+        run_audit(model.replace(observations=unreadable), folder)
     with pytest.raises(FileNotFoundError):
         stored(spark, folder, "report")

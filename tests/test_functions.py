@@ -13,8 +13,10 @@ from stationwise.functions import json_fields, times
 from stationwise.functions.aggregates import pooled_sd
 from stationwise.functions.rounding import round_half_away, round_half_even
 from stationwise.schemas import RAW_FEED, conform
+from stationwise.sources import feed_files
 from tests.awkward_tables import BAD_FEED_TIMES
 from tests.builders import feed_row, table
+from tests.compare import rows_of
 
 
 def apply(spark, function, inputs):
@@ -110,6 +112,13 @@ def test_json_fields_keep_their_written_type(spark):
     assert unreadable == [None] * 4
 
 
+def test_a_non_character_spoils_only_its_own_line(spark):
+    texts = [code + "," * 11 for code in ("a\uffffb", "042")]
+    lines = table(spark, "feed_lines", [(n, "feed.csv", text) for n, text in enumerate(texts)])
+    assert rows_of(feed_files.staged_rows(lines.coalesce(1)), "station_id") == [("042",)]
+    assert rows_of(feed_files.malformed_lines(lines), "line_id") == [(0,)]
+
+
 def test_a_feed_with_the_wrong_columns_is_refused(spark):
     feed = table(spark, "raw_feed", [feed_row()])
     assert conform(feed.withColumn("note", F.lit(1)), RAW_FEED).columns == RAW_FEED.names

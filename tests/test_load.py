@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 
 from stationwise.jobs import load
@@ -85,5 +83,5 @@ def test_resolving_again_fills_only_the_missing_ids(spark, folder):
     assert rows_of(first, "zone_id", "municipality_id") == [(None, None), (1, 1)]
 
     zones = table(spark, "zones", [(0, "RÍO CLARO"), (5, "río nuevo")])
-    second = load.resolve_staging(first, replace(model, zones=zones), folder)
+    second = load.resolve_staging(first, model.replace(zones=zones), folder)
     assert rows_of(second, "zone_id", "municipality_id") == [(1, 1), (5, None)]

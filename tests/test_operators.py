@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -177,7 +176,7 @@ def test_strict_checks_raise_only_on_a_fault(spark, awkward_dir, check):
 def test_a_repeated_id_is_reported(spark):
     model = one_series(spark, [])
     twice = model.zones.union(model.zones.selectExpr("zone_id", "'Otro'"))
-    assert rows_of(validation.check_unique_keys(replace(model, zones=twice))) == [
+    assert rows_of(validation.check_unique_keys(model.replace(zones=twice))) == [
         ("zones", "id", "1", 2)
     ]
 
