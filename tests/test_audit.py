@@ -19,6 +19,8 @@ SAME_AS = {
     "geographic_distribution": "geographic_distribution",
     "station_catalog": "station_catalog",
     "gaps": "find_gaps",
+    "gap_summary": "gap_summary",
+    "cadence_check": "cadence_check",
     "limit_outliers": "limit_outliers",
     "iqr_outliers": "series_iqr_outliers",
     "exact_duplicates": "exact_duplicates",

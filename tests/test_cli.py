@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import csv
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from stationwise.cli import main
+from stationwise.jobs.load import store_model
 from stationwise.operators.validation import ValidationError
 from stationwise.schemas import RAW_FEED
-from tests.builders import feed_row, stored
+from tests.builders import START, feed_row, hourly, one_series, stored, table
 from tests.compare import rows_of
 
 
@@ -112,6 +114,28 @@ def test_csv_files_stream_into_the_store(spark, run, tmp_path, folder):
     assert {name: stored(spark, folder, name).count() for name in expected} == expected
 
 
+def test_arrivals_reach_the_store_the_rollup_the_alerts_and_the_gaps(spark, run, folder):
+    store_model(one_series(spark, hourly([20, 21, 22, 23])), f"{folder}/model")
+    later = START + timedelta(hours=7)
+    messages = [(1, START, "042", "0007", START, 30.0, "°C")]
+    messages += [(2, later, "042", "0007", later, 21.0, "°C")]
+    table(spark, "arrivals", messages).write.parquet(f"{folder}/inbox")
+
+    run("build-store @/model @/store --cutoff 2026-01-01")
+    run("upsert @/store/readings @/inbox @/store/incomplete")
+    assert rows_of(stored(spark, folder, "store/readings"), "ts", "value")[0] == (START, 30)
+    run("stream-rollup monthly-series @/inbox @/months")
+    assert rows_of(stored(spark, folder, "months/rollup"), "median_value") == [(25.5,)]
+    run("stream-alerts @/inbox @/model @/watch --normal-max 29")
+    alerts = stored(spark, folder, "watch/alerts")
+    assert rows_of(alerts, "limit_kind", "iqr_kind") == [("above_normal", "high")]
+    assert " 7.0|" in run("stream-gaps @/inbox @/gaps")
+
+
+def test_documents_are_migrated(run, awkward_dir):
+    assert "metadata" in run(f"migrate {awkward_dir}/import_docs.parquet @")
+
+
 def test_the_audit_takes_thresholds(run, awkward_dir):
     printed = run(f"audit {awkward_dir} @ --start 2025-01-01 --max-gap-hours 99999")
     assert ["gaps", "|", "0"] in [line.split() for line in printed.splitlines()]

@@ -12,6 +12,7 @@ from stationwise import Model, Period
 from stationwise.jobs import store as jobs
 from stationwise.queries.season import CUTOFF
 from stationwise.queries.store import TIMESERIES_UPSERT_SQL
+from stationwise.schemas import INSTANT
 from stationwise.sources.inputs import read_input
 from stationwise.sources.weekly_store import WeeklyStore, with_week
 from tests.builders import START, one_series, stopped_before_commit, stored, table
@@ -71,6 +72,15 @@ def test_an_upsert_rewrites_only_weeks_with_a_correction(spark, store, folder):
     assert rows_of(changed, "value", "outcome") == [(8.5, "inserted"), (9.5, "updated")]
 
 
+def test_weeks_with_few_late_readings_are_sifted_before_a_join(spark, store):
+    room_for_two_keys = spark.newSession()
+    room_for_two_keys.conf.set("spark.sql.autoBroadcastJoinThreshold", "150")
+    offered = [(START + timedelta(days=day), 0) for day in (1, 14, 15, 16)]
+    readings = one_series(room_for_two_keys, offered).observations
+    found = WeeklyStore(room_for_two_keys, store.path).candidates_for(readings, INSTANT)
+    assert [day for (day,) in rows_of(found, "value")] == [1, *range(14, 21)]
+
+
 def test_trimming_rewrites_only_the_week_of_the_cutoff(store):
     cutoff, untouched = datetime(2025, 6, 11), store.read(WEEKS[:1]).inputFiles()
     with stopped_before_commit("readings"):
