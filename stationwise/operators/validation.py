@@ -60,7 +60,10 @@ def _row_id(rows: DataFrame) -> Column:
 
 
 def check_unique_keys(model: Model, strict: bool = False) -> DataFrame:
-    """Every row that shares a primary or unique key with another, and the size of its group."""
+    """Every row that shares a primary or unique key with another, and the size of its group.
+
+    Rows that share their id cannot be told apart by it, so that id is listed once.
+    """
 
     def shared_ids(table: str, rows: DataFrame) -> DataFrame:
         return repeated(rows, rows.columns[0]).select(
