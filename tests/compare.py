@@ -22,10 +22,10 @@ _SPARK_TYPES = {
 }
 
 
-def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def _connect(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of `data_dir` as views."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
@@ -66,9 +66,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(
+    frame: DataFrame, data_dir: str, sql: str, tables: Iterable[str] = TABLES
+) -> None:
     """Check names, types and rows against DuckDB."""
-    with _connect(data_dir) as connection:
+    with _connect(data_dir, tables) as connection:
         expected = connection.sql(sql)
         types = (_SPARK_TYPES.get(str(name), str(name)) for name in expected.types)
         columns = list(zip(expected.columns, types))
