@@ -170,7 +170,7 @@ def _vectors(texts: Texts, features: np.ndarray) -> _Sparse:
     known = columns >= 0
     cells, counts = np.unique(rows[known] << 32 | columns[known], return_counts=True)
     row, column = cells >> 32, cells & (2**32 - 1)
-    return _Sparse(row, column, np.log1p(counts) / (1 + words[row] / 500) ** 0.25, len(words))
+    return _Sparse(row, column, np.log1p(counts) / np.sqrt(1 + words[row] / 100), len(words))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
