@@ -46,19 +46,20 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | Path) -> Vocabulary:
-        """Read a JSON file of the `tokenizers` library; raises if it asks for more than is done here."""
+        """Read a JSON file of the `tokenizers` library; raises on options that are not done."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec)
-        ids = spec["model"]["vocab"]
+        ids, listed_merges = spec["model"]["vocab"], spec["model"]["merges"]
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         # The file spells a visible byte as itself, and the others as the characters from U+0100 on.
         hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]
         spelled = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
         to_bytes = {ord(char): byte for byte, char in enumerate(spelled)}
-        by_id = {id_: token.translate(to_bytes).encode("latin-1") for token, id_ in ids.items() if token not in added}
+        learnt = ids.keys() - added.keys()
+        by_id = {ids[token]: token.translate(to_bytes).encode("latin-1") for token in learnt}
         by_id |= {id_: token.encode() for token, id_ in added.items()}
         tokens = pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 1)])
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed_merges)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         byte_ids = np.array([ids[char] for char in spelled])
         return cls(Texts.of(tokens), byte_ids, np.array(merges, np.int32).reshape(-1, 3), added)

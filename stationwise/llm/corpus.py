@@ -41,7 +41,8 @@ def row_text() -> Column:
 
 def with_results(rows: DataFrame, /, **results: Column) -> DataFrame:
     """The original columns of `keyed` rows and `results`, which replace those of their names."""
-    given = {name.lower(): rows["row"][name].alias(name) for name in rows.schema["row"].dataType.names}
+    names = rows.schema["row"].dataType.names
+    given = {name.lower(): rows["row"][name].alias(name) for name in names}
     added = {name: column.alias(name) for name, column in results.items()}
     return rows.select(*(given | added).values())
 

@@ -80,7 +80,7 @@ def _chance() -> Column:
 
 
 def _rank() -> Column:
-    """The ratio of random odds to inclusion odds, as `ratio / (1 + ratio)` to lie within 0 and 1."""
+    """Random odds over inclusion odds, as `ratio / (1 + ratio)` so as to lie within 0 and 1."""
     uniform = (F.shiftrightunsigned(F.xxhash64("ticket", "draw"), 12) + 0.5) / 2.0**52
     against, in_favour = uniform * (1 - _chance()), (1 - uniform) * _chance()
     return against / (against + in_favour)
@@ -112,9 +112,9 @@ def _plan(
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """Each source's `source_size` and `target`. Every pass caps more sources, until none is over."""
+    """Each source's `source_size` and `target`. Passes cap more sources until none is over."""
     weights = weights.select(F.struct("source").alias("row"), F.col("weight").cast("double"))
-    weights = weights.where("weight > 0").groupBy(_source_key()).agg(F.max("weight").alias("weight"))
+    weights = weights.where("weight > 0").groupBy(_source_key()).max("weight").toDF("key", "weight")
     sources = sizes.groupBy("key").agg(F.sum("words").alias("source_size"))
     sources = store(sources.join(weights, "key", "left").fillna({"weight": 0.0}))
     cap = max_copies * F.col("source_size")

@@ -131,7 +131,7 @@ def _repeated_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _banded_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each paragraph's place, `size` in shingles, MinHash `bands`, and `node`: a hash of its words."""
+    """Each paragraph's place, `size` in shingles, MinHash `bands`, and `node`: its words' hash."""
     bands, band_rows = similarity.banding()
     width = similarity.shingle_words
     factors = mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -143,7 +143,8 @@ def _banded_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for factor in own:
                 key = mix(key + np.minimum.reduceat(shingles * factor, offsets[:-1]))
             keys[:, band] = key
-        return pa.ListArray.from_arrays(np.arange(len(offsets)) * bands, keys.view(np.int64).ravel())
+        edges = np.arange(len(offsets)) * bands
+        return pa.ListArray.from_arrays(edges, keys.view(np.int64).ravel())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +204,8 @@ def _verified_links(texts: DataFrame, paragraphs: DataFrame, similarity: Similar
     pairs = attach(store(pairs), shingles.toDF("other", "others"), ["other"]).join(shingles, "node")
     common = F.size(F.array_intersect("shingles", "others"))
     jaccard = common / (F.size("shingles") + F.size("others") - common)
-    verdicts = store(pairs.select("node", "other", (jaccard >= similarity.min_jaccard).alias("near")))
+    near = (jaccard >= similarity.min_jaccard).alias("near")
+    verdicts = store(pairs.select("node", "other", near))
 
     rest = members.where("members > 2").join(verdicts, ["node", "other"])
     more = _links_in_blocks(store(rest), shingles, similarity.min_jaccard)
@@ -219,7 +221,8 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                 wanted = batch["wanted"][rows]
                 node, start, end = wanted.flatten().flatten()
                 base = part.offsets[owners(wanted.offsets.to_numpy())]
-                words, hashes = _hashed_words(part.cut(base + start.to_numpy(), base + end.to_numpy()))
+                paragraphs = part.cut(base + start.to_numpy(), base + end.to_numpy())
+                words, hashes = _hashed_words(paragraphs)
                 first, past = words.offsets[:-1], words.offsets[1:] - width + 1
                 at = ranges(first, past)
                 shingles = span_hasher(hashes)(at, at + width).view(np.int64)
@@ -286,7 +289,8 @@ def _repeated_excerpts(texts: DataFrame, passage_words: int) -> DataFrame:
             first = first[run_heads(first)]
             past = first + length
             row = np.searchsorted(words.offsets, first, "right") - 1
-            start, end = (at - part.offsets[row] for at in (words.starts[first], words.ends[past - 1]))
+            base = part.offsets[row]
+            start, end = words.starts[first] - base, words.ends[past - 1] - base
             document = (batch[name].to_numpy()[rows][row] for name in DOCUMENT)
             key = high(first, past)
             yield key, key, low(first, past), *document, start, end

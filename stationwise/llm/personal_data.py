@@ -175,7 +175,8 @@ def _street(text: str, start: int, end: int, floor: int) -> Reading:
 def _handle(text: str, start: int, end: int, floor: int) -> Reading:
     past = _right(text, end, _ALNUM + "_")
     alone = start == 0 or text[start - 1].isspace()
-    return start, past, alone and 3 <= past - end <= 30 and text[end].isalpha() and not _is(text, past, "(@")
+    named = 3 <= past - end <= 30 and text[end].isalpha()
+    return start, past, alone and named and not _is(text, past, "(@")
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> Reading:
@@ -230,7 +231,7 @@ _RULES = (
     ("account", _handle, ["@"]),
     ("account", _iban, _cues("iban")),
     ("account", _account_number, _cues("account", "account no", "account number", "acct", "ssn")),
-    ("secret", _assigned_secret, _cues("password", "passwd", "secret", "token", "api_key", "apikey")),
+    ("secret", _assigned_secret, _cues("password", "passwd", "secret", "token", "api_key")),
     ("secret", _prefixed_key, ["AKIA", "ghp_", "xoxb-", "sk_live_"]),
 )
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _RULES))

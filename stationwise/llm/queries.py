@@ -197,4 +197,4 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _removed_bytes() -> Column:
-    return F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start)")

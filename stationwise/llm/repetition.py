@@ -47,7 +47,8 @@ def judge_repetition(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     schema = ", ".join(f"{name} long" for name in _COUNTS)
-    rows = compute_once(keyed(docs), "counts", per_text(partial(_count, min_words), schema, row_text()))
+    measured = per_text(partial(_count, min_words), schema, row_text())
+    rows = compute_once(keyed(docs), "counts", measured)
     counts = {name: F.col("counts")[name] for name in _COUNTS}
     fraction = counts["repeat_chars"] / F.greatest(counts["word_chars"], F.lit(1))
     kept = (fraction <= max_fraction) & (counts["longest_repeat"] <= max_repeat_words)

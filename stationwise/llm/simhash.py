@@ -159,7 +159,8 @@ def _close_pairs(buckets: pa.ListArray, max_distance: int) -> Iterator[np.ndarra
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Every row's identity and `fingerprint`, and the identity of the `first` of its group."""
     hashed = fingerprint(row_text(), shingle_words).alias("fingerprint")
-    rows = store(keyed(docs).select(*DOCUMENT, F.col("row.doc_id").cast("long").alias("doc_id"), hashed))
+    doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
+    rows = store(keyed(docs).select(*DOCUMENT, doc_id, hashed))
     # Copies share a fingerprint, so from here on a group of them is a single node.
     identity = F.struct(*DOCUMENT, "doc_id")
     nodes = store(rows.groupBy("fingerprint").agg(F.min(identity).alias("first")))

@@ -38,7 +38,7 @@ def unite(spans: DataFrame, per: Sequence[str], **figures: Column) -> DataFrame:
 
 
 def cut_out(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The `keyed` documents with their united `runs` as `removed`, and the bytes that are `kept`."""
+    """The `keyed` documents with their united `runs` as `removed`, and the bytes `kept`."""
 
     def remainder(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         kept = []

@@ -219,7 +219,8 @@ def _worth_indexing(docs: DataFrame, depth: int) -> DataFrame:
     columns = {"id": "long", "start": "int", "end": "int"}
     expected = 4 * total_bytes(texts) / depth
     shared = store(unite(colliding(texts.drop("version"), minimizers, columns, expected), ["id"]))
-    return texts.join(shared, "id").mapInArrow(cut, "id long, version long, start long, text binary")
+    schema = "id long, version long, start long, text binary"
+    return texts.join(shared, "id").mapInArrow(cut, schema)
 
 
 def _pieces(stretches: DataFrame, depth: int) -> DataFrame:

@@ -36,7 +36,7 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    Both tables have a `vec_id` and a `vector` of integers of either sign; other columns are ignored.
+    Both tables have a `vec_id` and a `vector` of signed integers; other columns are ignored.
     Ties go to the smaller `vec_id`. With `skip_own`, a query never finds its own id.
 
     Rows with a null id, vector or component take no part. Shorter vectors, empty ones too, count as
@@ -71,10 +71,9 @@ def top_inner_products(
 
 
 def _dealt(rows: DataFrame, name: str, values: int, least: int = 1) -> tuple[DataFrame, int]:
-    """The usable vectors, each in a part with about `values` components, and the number of parts."""
-    rows = compute_once(
-        rows.select(F.col("vec_id").cast("long"), "vector"), "vector", F.col("vector").cast("array<long>")
-    )
+    """The usable vectors, dealt into parts of about `values` components, and how many parts."""
+    rows = rows.select(F.col("vec_id").cast("long"), "vector")
+    rows = compute_once(rows, "vector", F.col("vector").cast("array<long>"))
     usable = rows.where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
     usable = store(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     total = usable.select(F.sum(F.size("vector") + 1)).first()[0] or 0

@@ -118,7 +118,7 @@ def fit_severity(
 
         def to_rows(texts: Texts) -> pa.Array:
             cells = _vectors(texts, features)
-            pairs = {"column": cells.column.astype(np.int32), "value": cells.value.astype(np.float32)}
+            pairs = {"column": np.int32(cells.column), "value": np.float32(cells.value)}
             offsets = offsets_of(np.bincount(cells.row, minlength=cells.rows))
             return pa.ListArray.from_arrays(offsets, pa.record_batch(pairs).to_struct_array())
 
@@ -194,7 +194,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
                 codes, feature = pd.factorize(hashes)
                 cells = pd.unique(row << 32 | codes)
                 toxic, codes = batch["grade"].to_numpy()[rows][cells >> 32] > 0, cells & (2**32 - 1)
-                seen, bad = (np.bincount(at, minlength=len(feature)) for at in (codes, codes[toxic]))
+                seen, bad = np.bincount(codes), np.bincount(codes[toxic], minlength=len(feature))
                 yield pa.record_batch({"feature": feature, "seen": seen, "toxic": bad})
 
     total, toxic = examples.select(F.count("*"), F.count_if(F.col("grade") > 0)).first()

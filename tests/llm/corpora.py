@@ -24,7 +24,8 @@ def frame(spark: SparkSession, docs: Iterable[tuple], more: str = "") -> DataFra
     """Documents with `doc_id`, `text`, and a string column named `more` if one is given."""
     fields = [("doc_id", pa.int64()), ("text", pa.string())] + [(more, pa.string())] * bool(more)
     schema = pa.schema(fields)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, doc)) for doc in docs], schema))
+    records = [dict(zip(schema.names, doc)) for doc in docs]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def in_any_order(rows: Iterable) -> list:
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = ["ta", "mi", "ro", "Ke", "su", "ñe", "lo", "van", "dé", "pu", "shi", "or"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    picks = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, picks))
 
 
 def edited(text: str, *places: int, word: str = "changed") -> str:
@@ -82,7 +84,7 @@ def odd_docs() -> list[Doc]:
         (9, ""),
         (10, " \n\t\x0b\x0c\r "),
         (11, "one"),
-        (12, "\x00" * 70 + " 😀  \u0085İß " * 20),
+        (12, "\x00" * 70 + " 😀\xa0\u2028\u0085İß " * 20),
         (13, "\x00" * 55 + "é" * 40),
         (14, "again " * 3_000),
         (15, f"{prose(6, 90_000)}\n{shared}"),

@@ -17,7 +17,9 @@ from stationwise.llm.arrays import Texts
 from tests.llm import corpora
 from tests.llm.corpora import frame
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'.<1é中😀࢏", "  ", "'s", "'ll", "the", "aaa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.<1é中😀\u088f"]
+FRAGMENTS += ["  ", "'s", "'ll", "the", "aaa", "<|endoftext|>"]
+ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -36,13 +38,13 @@ def assert_encodes_alike(encoder, library, texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(ANY_TEXT, min_size=1))
 def test_any_text_is_encoded_as_the_library_does(encoder, library, texts):
     assert_encodes_alike(encoder, library, texts)
 
 
 def test_every_character_falls_into_the_same_word(encoder, library):
-    chars = [chr(code) for code in range(0x3400)] + [chr(code) for code in range(0xE000, 0x32000, 37)]
+    chars = map(chr, [*range(0x3400), *range(0xE000, 0x32000, 37)])
     assert_encodes_alike(encoder, library, [f"the{char}re  {char}'s {char}" for char in chars])
 
 
@@ -54,7 +56,8 @@ def test_ties_merge_leftmost_first_in_long_and_short_words(encoder, library):
 def test_odd_rows(spark, encoder, library):
     docs = corpora.with_clashes(frame(spark, corpora.odd_docs()))
     encoded = bpe.tokenize(docs, encoder.vocabulary)
-    rows = encoded.withColumn("decoded", bpe.decode(F.col("token_ids"), encoder.vocabulary)).collect()
+    decoded = bpe.decode(F.col("token_ids"), encoder.vocabulary)
+    rows = encoded.withColumn("decoded", decoded).collect()
     assert len(rows) == len(corpora.odd_docs())
     for row in rows:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
@@ -64,9 +67,11 @@ def test_odd_rows(spark, encoder, library):
 
 def test_ids_that_no_text_gives_are_decoded_as_the_library_does(spark, encoder, library):
     lists = [[], [127], [172, 253, 64], [50_256, 99_999, 64], list(range(50_257))]
-    given_ids = spark.createDataFrame(enumerate([*lists, None, [None, -1, 64]]), "n int, ids array<int>")
+    numbered = enumerate([*lists, None, [None, -1, 64]])
+    given_ids = spark.createDataFrame(numbered, "n int, ids array<int>")
     rows = sorted(given_ids.select("n", bpe.decode(F.col("ids"), encoder.vocabulary)).collect())
-    assert [row[1] for row in rows] == [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
+    wanted = library.decode_batch(lists, skip_special_tokens=False)
+    assert [row[1] for row in rows] == [*wanted, "", "a"]
 
 
 def test_another_kind_of_vocabulary_is_refused():
@@ -79,5 +84,6 @@ def test_the_query_on_the_sample(spark, sample_dir, library):
     for doc_id, text in sorted(corpora.read_sample(sample_dir)):
         ids = library.encode(text, add_special_tokens=False).ids
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
-        wanted.append((doc_id, len(ids), *(hashlib.sha256(part).hexdigest() for part in (packed, decoded))))
+        digests = (hashlib.sha256(part).hexdigest() for part in (packed, decoded))
+        wanted.append((doc_id, len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, sample_dir).collect()) == wanted

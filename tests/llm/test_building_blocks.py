@@ -58,7 +58,8 @@ def test_colliding_finds_all_entries_of_shared_keys_even_of_a_hot_one(spark, mon
             part = batch[first : first + 700]
             yield part["key"].to_numpy().view(np.uint64), part["id"].to_numpy()
 
-    found = Counter(row.id for row in collisions.colliding(rows, entries, {"id": "long"}, 30_000).collect())
+    shared = collisions.colliding(rows, entries, {"id": "long"}, 30_000)
+    found = Counter(row.id for row in shared.collect())
     given_rows = rows.collect()
     counts = Counter(row.key for row in given_rows)
     wanted = {row.id for row in given_rows if counts[row.key] > 1}

@@ -43,7 +43,8 @@ def by_source(rows):
 def test_a_sample_has_its_fixed_size_and_follows_the_chances(without_broadcast, monkeypatch):
     monkeypatch.setattr(mixing, "RANK_BINS", 8)
     sizes = random.Random(0).choices([2, 5, 11, 90], [40, 30, 25, 1], k=6_000)
-    docs = frame(without_broadcast, [(n, "word " * size, "web") for n, size in enumerate(sizes)], "source")
+    texts = [(n, "word " * size, "web") for n, size in enumerate(sizes)]
+    docs = frame(without_broadcast, texts, "source")
     weights = without_broadcast.createDataFrame([("web", 1.0)], WEIGHTS)
     rows = sorted(allocate(docs, weights, budget=1.55).collect())
     chances = plain_chances(sizes, 0.55 * sum(sizes))
@@ -78,7 +79,7 @@ def test_odd_rows(spark):
 
 def test_a_budget_beyond_reach_fills_the_weighted_sources_and_leaves_out_the_others(spark):
     docs = frame(spark, [(n, "two words", source) for n, source in enumerate("aabcde")], "source")
-    weights = spark.createDataFrame([("a", 1.0), ("b", 0.1), ("c", 0.0), ("d", None), ("x", 9.0)], WEIGHTS)
+    weights = spark.createDataFrame(zip("abcdx", [1.0, 0.1, 0.0, None, 9.0]), WEIGHTS)
     mixed = mix_sources(docs, weights, budget=50, max_copies=3)
     assert Counter(row.source for row in mixed.collect()) == {"a": 6, "b": 3}
 
@@ -89,6 +90,6 @@ def test_the_query_comes_near_every_target(spark, sample_dir):
     weights = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(sources))}
     for source, target in plain_targets(sizes, weights, 1.5).items():
         own = sources[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(row[2:4] == (sizes[source], pytest.approx(target)) for row in own)
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2

@@ -18,7 +18,8 @@ def brute_force(docs):
     """Each row's id, remaining text and keepers, from all pairs that have a shingle in common."""
 
     def paragraphs(text):
-        return [(line, tuple(line.encode().lower().split())) for line in re.split("(?<=\n)", text or "")]
+        lines = re.split("(?<=\n)", text or "")
+        return [(line, tuple(line.encode().lower().split())) for line in lines]
 
     holders, having = defaultdict(set), defaultdict(set)
     for doc_id, text in docs:
@@ -32,7 +33,9 @@ def brute_force(docs):
             having[shingle].add(number)
     pairs = {pair for group in having.values() for pair in combinations(group, 2)}
     roots = smallest_reachable(
-        (a, b) for a, b in pairs if 5 * len(shingles[a] & shingles[b]) >= 4 * len(shingles[a] | shingles[b])
+        (a, b)
+        for a, b in pairs
+        if 5 * len(shingles[a] & shingles[b]) >= 4 * len(shingles[a] | shingles[b])
     )
     ids = defaultdict(set)
     for words, number in node.items():

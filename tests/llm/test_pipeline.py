@@ -69,7 +69,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
 
 def test_odd_rows_pass_through_all_stages(spark, sample_dir):
     docs = [(*doc, [None, "web"][n % 2]) for n, doc in enumerate(corpora.odd_docs())]
-    *_, mixed, tokens = through_stages(spark, corpora.with_clashes(frame(spark, docs, "source")), sample_dir)
+    given = corpora.with_clashes(frame(spark, docs, "source"))
+    *_, mixed, tokens = through_stages(spark, given, sample_dir)
     assert len(tokens) == len(mixed) > 0
     corpora.assert_passed_through(mixed)
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import permutations
 from os.path import commonprefix
 
 import numpy as np
@@ -31,7 +32,7 @@ def plain_counts(doc_id, text):
 def plain_repeats(words):
     """The runs of five or more words that start twice and lie in no longer such run."""
     starts = range(len(words))
-    runs = [(a, a + len(commonprefix([words[a:], words[b:]]))) for a in starts for b in starts if a != b]
+    runs = [(a, a + len(commonprefix([words[a:], words[b:]]))) for a, b in permutations(starts, 2)]
     runs = {(start, end) for start, end in runs if end - start >= 5}
     return [run for run in runs if not any(a <= run[0] and run[1] <= b for a, b in runs - {run})]
 
@@ -77,7 +78,9 @@ def test_odd_rows(spark):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     rows = sorted(queries.repetition_quality(spark, sample_dir).collect())
-    assert [row[:6] for row in rows] == sorted(plain_counts(*doc) for doc in corpora.read_sample(sample_dir))
+    docs = corpora.read_sample(sample_dir)
+    assert [row[:6] for row in rows] == sorted(plain_counts(*doc) for doc in docs)
     for row in rows:
         assert row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words)
-        assert row.kept == (not row.base_failed and row.repeat_fraction <= 0.2 and row.longest_repeat <= 100)
+        within_limits = row.repeat_fraction <= 0.2 and row.longest_repeat <= 100
+        assert row.kept == (within_limits and not row.base_failed)

@@ -19,7 +19,8 @@ def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 3, 1) if words else 0)
     hashes = [f"{xxhash.xxh64_intdigest(b' '.join(words[at : at + 4]), 42):064b}" for at in starts]
-    return int("0" + "".join(str(int(2 * bits.count("1") > len(hashes))) for bits in zip(*hashes)), 2)
+    majorities = ("01"[2 * bits.count("1") > len(hashes)] for bits in zip(*hashes))
+    return int("0" + "".join(majorities), 2)
 
 
 def close_pairs(fingerprints, max_distance):
@@ -74,7 +75,8 @@ def test_odd_rows(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = corpora.odd_docs()
     rows = simhash.drop_near_duplicates(corpora.with_clashes(frame(spark, docs))).collect()
-    assert sorted(rank(row.doc_id) for row in rows) == [-3, 5, 5, 8, *range(11, 16), 2**62, rank(None)]
+    firsts = [-3, 5, 5, 8, *range(11, 16), 2**62, None]
+    assert sorted((row.doc_id for row in rows), key=rank) == firsts
     assert {(row.doc_id, row.text) for row in rows} <= set(docs)
     corpora.assert_passed_through(rows)
 

@@ -29,7 +29,7 @@ def brute_force(docs, length):
 
 
 def outcomes(rows):
-    return in_any_order((row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
+    return in_any_order((row.doc_id, [*map(tuple, row.removed)], bytes(row.kept)) for row in rows)
 
 
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
@@ -60,7 +60,10 @@ def test_boilerplate_and_copies_with_tiny_shards_and_batches(spark, monkeypatch)
     assert outcomes(rows) == in_any_order(brute_force(docs, 17))
 
 
-@given(st.lists(st.tuples(st.integers(0, 9), st.text("a\0", min_size=5)), min_size=1), st.integers(1, 4))
+@given(
+    st.lists(st.tuples(st.integers(0, 9), st.text("a\0", min_size=5)), min_size=1),
+    st.integers(1, 4),
+)
 def test_the_index_family_matches_across_batches_and_keeps_few_levels(pieces, per_batch):
     pieces, family, first = sorted(pieces), IndexFamily(5), {}
     for start in range(0, len(pieces), per_batch):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(asked, vectors, k, skip_own=True):
     for query_id, query in asked:
-        others = ((vec_id, vector) for vec_id, vector in vectors if not skip_own or vec_id != query_id)
-        ranked = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
-        yield from ((query_id, n + 1, vec_id, -score) for n, (score, vec_id) in enumerate(ranked[:k]))
+        others = (row for row in vectors if not skip_own or row[0] != query_id)
+        ranked = sorted((-sum(map(mul, query, vector)), vec_id) for vec_id, vector in others)
+        for place, (negated, vec_id) in enumerate(ranked[:k], start=1):
+            yield query_id, place, vec_id, -negated
 
 
 def random_vectors(seed, count, low, high, density):
@@ -44,7 +46,7 @@ def test_pruning_loses_no_hit_and_no_tie(low, high, density):
 def test_terms_of_little_weight_are_probed_for_few_rows(monkeypatch):
     index, probed = index_of(random_vectors(0, 5_000, 0, 100, 1.0)), []
     probe = index._probe
-    monkeypatch.setattr(index, "_probe", lambda term, rows: probed.append(len(rows)) or probe(term, rows))
+    monkeypatch.setattr(index, "_probe", lambda *at: probed.append(len(at[1])) or probe(*at))
     index.search(np.array([90, 80, 70, *[1] * 9]), 5)
     assert len(probed) >= 9 and max(probed) < 100
 
@@ -71,7 +73,8 @@ def test_odd_rows(spark):
     odd = [(1, [3, -2]), (4, [-8]), (None, [9, 9]), (5, None), (6, [9, None])]
     given = spark.createDataFrame(usable + odd, VECTORS)
     given = given.withColumns(dict.fromkeys(("shard", "block", "score", "rank"), F.lit("other")))
-    assert sorted(top_inner_products(given, given).collect()) == list(brute_force(usable, usable, 10))
+    found = top_inner_products(given, given)
+    assert sorted(found.collect()) == list(brute_force(usable, usable, 10))
 
 
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):

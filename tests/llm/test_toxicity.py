@@ -6,7 +6,6 @@ import random
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from stationwise.llm import queries
 from stationwise.llm.toxicity import SeverityModel, drop_toxic, fit_severity, score_severity
@@ -31,7 +30,8 @@ def model(spark):
     labels = [(doc_id, grade) for doc_id, _, grade in docs[:600]]
     labels += [*labels[:9], (None, 3), (700, None), (701, -1), (99_999, 3)]
     texts = [doc[:2] for doc in docs] + [(None, "stray"), docs[0][:2], (601, None)]
-    return fit_severity(corpora.with_clashes(frame(spark, texts)), spark.createDataFrame(labels, LABELS))
+    given = corpora.with_clashes(frame(spark, texts))
+    return fit_severity(given, spark.createDataFrame(labels, LABELS))
 
 
 def test_held_out_texts_get_their_grades(spark, model):
