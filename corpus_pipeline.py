@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to the smallest `doc_id`. Every row stays, even if it ends up empty."""
+    """Leave each shared line to the smallest `doc_id`. Every row stays, even if left empty."""
     cleaned = line_dedup.drop_common_lines(keyed(docs).select("row", "row.doc_id", "row.text"))
     return with_results(cleaned, text=cleaned["text"])
 
