@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,13 +24,15 @@ _NUMBERS = {
 # Numbers that are too short to overflow, so that the line need not be read to find out.
 _SHORT_NUMBERS = {LongType(): r"-?\d{1,18}+", DoubleType(): r"-?\d{1,18}+(?:\.\d++)?"}
 _UNREAD = "_unread"
+# `from_csv` takes the non-character U+FFFF for the end of the line, so it gets past in disguise.
+_END_MARK = "\uffff"
+_DISGUISES = (("%", "%0"), (_END_MARK, "%1"))
 
 
 def is_readable(line: Column, schema: StructType, separator: str) -> Column:
     """Whether quotes are balanced, the field count is right and numbers are plain or empty."""
-    # Possessive quantifiers keep the match linear on very long junk lines. The non-character
-    # U+FFFF is refused, because `from_csv` takes it for the end of the line.
-    text = rf'(?:"(?:[^"\uffff]++|"")*+"|[^"\uffff{re.escape(separator)}]*+)'
+    # Possessive quantifiers keep the match linear on very long junk lines.
+    text = rf'(?:"(?:[^"]++|"")*+"|[^"{re.escape(separator)}]*+)'
 
     def matches(numbers: Mapping[DataType, str]) -> Column:
         patterns = (numbers.get(column.dataType) for column in schema)
@@ -45,7 +47,26 @@ def read_fields(line: Column, schema: StructType, separator: str) -> Column:
     """The line as a struct. Empty fields are null, and text stays as written."""
     columns = [f"{column.name} {column.dataType.simpleString()}" for column in schema]
     options = {"sep": separator, "columnNameOfCorruptRecord": _UNREAD, **DOUBLED_QUOTES}
-    return F.from_csv(line, ", ".join([*columns, f"{_UNREAD} string"]), options)
+
+    def read(text: Column) -> Column:
+        return F.from_csv(text, ", ".join([*columns, f"{_UNREAD} string"]), options)
+
+    def restored(fields: Column) -> Column:
+        undo = [(disguise, plain) for plain, disguise in reversed(_DISGUISES)]
+        cells = {name: fields[name] for name in [*schema.names, _UNREAD]}
+        for column in schema:
+            if column.dataType not in _NUMBERS:
+                cells[column.name] = _replaced(cells[column.name], undo)
+        return F.struct(*(cell.alias(name) for name, cell in cells.items()))
+
+    detour = F.transform(F.array(read(_replaced(line, _DISGUISES))), restored)[0]
+    return F.when(line.contains(_END_MARK), detour).otherwise(read(line))
+
+
+def _replaced(text: Column, changes: Iterable[tuple[str, str]]) -> Column:
+    for old, new in changes:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _numbers_fit(fields: Column, schema: StructType) -> Column:

@@ -2,13 +2,21 @@
 
 A typed read turns `5` into `"5"` and hides the fault. These functions go through Spark's variant
 type and describe each top-level field by its `kind` and its `text`.
+
+Spark's parser refuses some valid JSON: repeated keys, and values that are very long or deeply
+nested. So whatever it refuses is read once more by Python's, where the last of repeated keys wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationwise.plans.scratch import compute_once
+
 STRING = "string"
 INTEGER = "integer"
 FRACTION = "fraction"
@@ -22,24 +30,89 @@ _OBJECT_ID_TYPE = "OBJECT<`$oid`: STRING>"
 _DATE_TYPE = "OBJECT<`$date`: STRING>"
 # Whole numbers too long for a bigint come back as decimals without a fraction.
 _INTEGER_TYPE = r"^(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))"
+_OBJECTS = "array<map<string, struct<kind: string, text: string>>>"
+
+
+def with_fields(rows: DataFrame, text: Column, name: Column) -> DataFrame:
+    """Add the `fields` of `text`; null unless it is one JSON object. An error cites `name`."""
+    parsed = compute_once(rows, "fields", fields_of(parse_whole(text)))
+    refused = F.when(F.col("fields").isNull(), text)
+    again = F.get(_read_again(refused, name, is_array=False), 0)
+    return compute_once(parsed, "fields", F.coalesce("fields", again))
 
 
-def parse_whole(text: Column) -> Column:
-    """The text as a variant; null unless all of it is one JSON value.
+def with_objects(rows: DataFrame, text: Column, name: Column) -> DataFrame:
+    """Add `objects`, the fields of each item; null unless `text` is one JSON array of objects."""
+    objects = F.transform(parse_whole(text, "array<variant>"), fields_of)
+    parsed = compute_once(rows, "objects", objects)
+    refused = F.when(F.col("objects").isNull(), text)
+    all_objects = F.when(~F.exists("objects", F.isnull), F.col("objects"))
+    again = _read_again(refused, name, is_array=True)
+    return compute_once(parsed, "objects", F.coalesce(all_objects, again))
+
+
+def parse_whole(text: Column, schema: str = "variant") -> Column:
+    """The text as a variant or an array of them; null unless all of it is one such JSON value.
 
     Spark's JSON parser ignores whatever follows the first value. So the text is read as the
     first item of an array whose second item, the text's own checksum, must be reached too.
     """
     mark = F.xxhash64(text)
-    marked = F.concat(F.lit("[["), text, F.lit(","), mark, F.lit("]]"))
+    marked = F.concat(F.lit("[["), text, F.lit(",["), mark, F.lit("]]]"))
 
     def first_if_marked(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1).try_cast("long") == mark), items[0])
+        reached = F.get(items, 1).try_cast("array<long>") == F.array(mark)
+        return F.when((F.size(items) == 2) & reached, items[0])
 
-    pairs = F.from_json(marked, "array<array<variant>>", _STANDARD_JSON)
+    pairs = F.from_json(marked, f"array<array<{schema}>>", _STANDARD_JSON)
     return F.get(F.transform(pairs, first_if_marked), 0)
 
 
+def _read_again(text: Column, name: Column, is_array: bool) -> Column:
+    """The fields of the object that `text` is, or of those in the array that it is."""
+    wrappers = {"$oid": OBJECT_ID, "$date": DATE}
+
+    # Nested, so that executors need Arrow but not this package.
+    def described(value: object) -> tuple[str, str | None]:
+        if isinstance(value, dict) and len(value) == 1:
+            [(key, inner)] = value.items()
+            if key in wrappers and isinstance(inner, str):
+                return wrappers[key], encodable(inner)
+        if isinstance(value, str):
+            return STRING, encodable(value)
+        return value if isinstance(value, tuple) else (OTHER, None)
+
+    def encodable(string: str) -> str:
+        return string.encode(errors="replace").decode()
+
+    def objects_in(text: bytes, name: str) -> list[dict] | None:
+        try:
+            value = json.loads(
+                text.decode(),
+                parse_int=lambda digits: (INTEGER, digits.replace("-0", "0")),
+                parse_float=lambda digits: (FRACTION, digits),
+                # NaN and Infinity are no JSON, and `int` refuses them.
+                parse_constant=int,
+            )
+        except ValueError:
+            return None
+        except RecursionError:
+            raise RecursionError(f"The JSON of {name} is nested too deeply to be read") from None
+        items = value if is_array else [value]
+        if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+            return None
+        return [{encodable(key): described(item[key]) for key in item} for item in items]
+
+    def read(texts: pa.Array, names: pa.Array) -> pa.Array:
+        member = pa.struct([("kind", pa.string()), ("text", pa.string())])
+        found = [None] * len(texts)
+        for row in texts.is_valid().to_numpy(zero_copy_only=False).nonzero()[0]:
+            found[row] = objects_in(texts[row].as_py(), names[row].as_py())
+        return pa.array(found, pa.list_(pa.map_(pa.string(), member)))
+
+    return F.arrow_udf(read, _OBJECTS)(text.cast("binary"), name)
+
+
 def fields_of(document: Column) -> Column:
     """A map from field name to `(kind, text)`; null unless the variant is a JSON object."""
     members = document.try_cast("map<string,variant>")

@@ -73,13 +73,14 @@ COLLECTIONS = {
 METADATA = ("station_id", "station_name", "sensor_id", "sensor_name")
 
 _LINKS_OF = {name: [link for link in LINKS if link.child == name] for name in COLLECTIONS}
+# The kind of the ids that the migration puts in. They are valid whatever they look like.
+_ASSIGNED_ID = "assigned_id"
 _PARENT_KEY = ("parent", "ref_kind", "old_ref")
 
 
 def parse(documents: DataFrame) -> DataFrame:
     """Add the `fields` of each document's `body`."""
-    fields = json_fields.fields_of(json_fields.parse_whole(F.col("body")))
-    return compute_once(spread(documents), "fields", fields)
+    return json_fields.with_fields(spread(documents), F.col("body"), F.col(documents.columns[0]))
 
 
 def _of_collection(table: Mapping[str, list], item_type: str) -> Column:
@@ -91,7 +92,7 @@ def _of_collection(table: Mapping[str, list], item_type: str) -> Column:
 def _broken_rule(member: Column, rule: Column) -> Column:
     """What is wrong with one required field; null if nothing is."""
     expects, kind, text = rule["expects"], member["kind"], member["text"]
-    object_id = (kind == OBJECT_ID) & text.rlike(r"^\p{XDigit}{24}\z")
+    object_id = (kind == _ASSIGNED_ID) | ((kind == OBJECT_ID) & text.rlike(r"^\p{XDigit}{24}\z"))
     number = number_in(member)
     well_typed = (
         F.when(expects == "text", kind == STRING)
@@ -226,12 +227,12 @@ def migrate(imported: DataFrame, directory: DataFrame) -> DataFrame:
         return F.struct(name.alias("name"), json_fields.field(kind, text).alias("member"))
 
     utc = format_zulu_time(parse_iso_time(text_if(fields["ts"], STRING)))
-    own = F.array(change(F.lit("_id"), OBJECT_ID, F.col("doc_id")), change(F.lit("ts"), DATE, utc))
-    documents = parse(imported).withColumn("changes", own)
+    own = (change(F.lit("_id"), _ASSIGNED_ID, F.col("doc_id")), change(F.lit("ts"), DATE, utc))
+    documents = parse(imported).withColumn("changes", F.array(*own))
     for index in range(max(map(len, _LINKS_OF.values()))):
         pointing = documents.withColumn("link", F.get(_links(), index)).select("*", *_link_target())
         inherited = F.array(
-            change(F.col("link.column"), OBJECT_ID, F.col("parent_id")),
+            change(F.col("link.column"), _ASSIGNED_ID, F.col("parent_id")),
             change(F.col("link.name_column"), STRING, F.col("parent_name")),
         )
         documents = attach(pointing, directory, _PARENT_KEY, "left", costly=True).select(

@@ -14,7 +14,6 @@ from pyspark.sql.types import StringType, StructType
 from stationwise.functions import json_fields
 from stationwise.functions.csv_lines import BYTE_ORDER_MARK, is_readable, read_fields
 from stationwise.functions.json_fields import INTEGER, OBJECT_ID, STRING, number_in, text_if
-from stationwise.plans.scratch import compute_once
 from stationwise.schemas import DIMENSIONS, TABLES
 
 
@@ -62,17 +61,15 @@ def malformed_csv_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _json_arrays(files: DataFrame) -> DataFrame:
-    """The JSON files with their `objects`, marked `readable` if they hold an array of objects."""
+def json_arrays(files: DataFrame) -> DataFrame:
+    """The JSON files with their `objects`, which are null unless a file is one array of objects."""
     text = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
-    items = json_fields.parse_whole(text).try_cast("array<variant>")
-    objects = F.transform(items, json_fields.fields_of)
-    parsed = compute_once(files.where("file_format = 'json'"), "objects", objects)
-    return parsed.selectExpr("*", "forall(objects, o -> o IS NOT NULL) <=> true AS readable")
+    parsed = json_fields.with_objects(files.where("file_format = 'json'"), text, F.col("file_name"))
+    return parsed.select("file_name", "table_name", "objects")
 
 
-def json_records(files: DataFrame) -> DataFrame:
-    """One row per object of the readable JSON files. Ids may be plain or wrapped as object ids."""
+def json_records(arrays: DataFrame) -> DataFrame:
+    """One row per object of the `json_arrays`. Ids may be plain or wrapped as object ids."""
     fields = F.col("fields")
     ids = {
         "doc_id": "_id",
@@ -85,7 +82,7 @@ def json_records(files: DataFrame) -> DataFrame:
         text_if(fields[name], OBJECT_ID, STRING, INTEGER).alias(column)
         for column, name in ids.items()
     )
-    objects = _json_arrays(files).where("readable").withColumn("fields", F.explode("objects"))
+    objects = arrays.withColumn("fields", F.explode("objects"))
     return objects.select(
         "file_name",
         "table_name",
@@ -97,6 +94,6 @@ def json_records(files: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_json_files(files: DataFrame) -> DataFrame:
-    """The JSON files that are cut off or hold anything but one array of objects."""
-    return _json_arrays(files).where("NOT readable").select("file_name", "table_name")
+def unreadable_json_files(arrays: DataFrame) -> DataFrame:
+    """The `json_arrays` that are cut off or hold anything but one array of objects."""
+    return arrays.where("objects IS NULL").select("file_name", "table_name")

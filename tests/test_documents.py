@@ -12,6 +12,7 @@ from stationwise import Period
 from stationwise.jobs import migration
 from stationwise.operators import documents
 from stationwise.operators.validation import ValidationError
+from stationwise.sources import dimension_files
 from stationwise.sources.inputs import read_input
 from tests.builders import stopped_before_commit, stored, table
 from tests.compare import rows_of
@@ -85,3 +86,43 @@ def test_strict_validation_raises_only_on_a_fault(spark):
     assert documents.validate(zone("Río"), strict=True).isEmpty()
     with pytest.raises(ValidationError, match="length"):
         documents.validate(zone("Rí"), strict=True)
+
+
+def test_the_ids_that_the_migration_puts_in_may_look_like_anything(spark, folder):
+    rows = [(f"doc-{n}", name, json.dumps(body)) for n, (name, body) in enumerate(IMPORTED)]
+    written = migration.migrate_documents(table(spark, "import_docs", rows), folder)
+    assert rows_of(written["measurements"], "doc_id", "metadata.station_id") == [("doc-5", "doc-3")]
+
+
+@pytest.mark.parametrize(
+    "extra",
+    ['{"a": 1, "a": 2}', "[" * 1_100 + "]" * 1_100, f'"{"x" * 21_000_000}"', "9" * 5_000],
+    ids=["repeated key", "deep", "long text", "long number"],
+)
+def test_valid_json_is_read_whatever_its_extra_field_holds(spark, extra):
+    body = f'{{"_id": {{"$oid": "{IDS[0]}"}}, "name": 1, "x": {extra}, "name": "R\\u00edo"}}'
+    offered = table(spark, "store_docs", [(1, "zones", body), (2, "zones", body[:-1])])
+    assert rows_of(documents.validate(offered), "write_id", "field_name", "broken_rule") == [
+        (1, "x", "extra"),
+        (2, "", "unreadable"),
+    ]
+    content = f'[{body}, {{"id": -7, "latitude": 6.50}}]'
+    files = table(spark, "export_files", [("zones.json", "zones", "json", content)])
+    found = dimension_files.json_records(dimension_files.json_arrays(files))
+    records = rows_of(found, "legacy_id", "latitude", "doc_id", "record_name")
+    assert records == [(None, None, IDS[0], "Río"), ("-7", 6.5, None, None)]
+
+
+def test_an_array_of_140_megabytes_gives_all_its_objects(spark):
+    item = F.concat(F.lit('{"id": 1, "note": "'), F.repeat(F.lit("x"), "id"), F.lit('"},'))
+    content = F.concat(F.lit("["), F.repeat(item, 140), F.lit("{}]")).alias("content")
+    names = (F.lit("json").alias(name) for name in ("file_name", "table_name", "file_format"))
+    files = spark.range(10**6, 10**6 + 1).select(*names, content)
+    assert dimension_files.json_records(dimension_files.json_arrays(files)).count() == 141
+
+
+def test_nesting_beyond_any_parser_is_an_error_that_names_the_file(spark):
+    content = '[{"x": ' + "[" * 200_000 + "]" * 200_000 + "}]"
+    files = table(spark, "export_files", [("deep.json", "zones", "json", content)])
+    with pytest.raises(Exception, match="deep.json is nested too deeply"):
+        dimension_files.json_arrays(files).collect()
