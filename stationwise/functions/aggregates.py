@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -30,14 +32,21 @@ def pooled_mean(count: str, mean: str) -> Column:
     return F.sum(F.col(count) * F.col(mean)) / F.sum(count)
 
 
+def centre_over(keys: Sequence[str], count: str, mean: str) -> Column:
+    """The `pooled_mean` of the rows that share `keys`, as `centre`. They meet in one task."""
+    group = Window.partitionBy(*keys)
+    weighted = F.sum(F.col(count) * F.col(mean)).over(group)
+    return (weighted / F.sum(count).over(group)).alias("centre")
+
+
 def pooled_sd(count: str, mean: str, variance: str | None = None) -> Column:
     """The sample standard deviation over groups, given their population variances if they have any.
 
-    The spread between the groups comes from covariances. A difference of squared sums would
-    lose it to cancellation when the means are large and close together.
+    The rows need a common `centre` near their pooled mean. Measuring from there keeps all digits,
+    even when the means are large and close together or one group outweighs the rest.
     """
     within = f"sum({count} * {variance})" if variance else "0"
-    centre = f"sum({count} * {mean}) / sum({count})"
-    between = f"covar_pop({count} * {mean}, {mean}) - {centre} * covar_pop({count}, {mean})"
-    squares = f"{within} + count({mean}) * greatest({between}, 0)"
+    moment = f"{count} * ({mean} - centre)"
+    between = f"sum({moment} * ({mean} - centre)) - pow(sum({moment}), 2) / sum({count})"
+    squares = f"{within} + if(min({mean}) < max({mean}), greatest({between}, 0), 0)"
     return F.expr(f"sqrt(try_divide({squares}, sum({count}) - 1))")

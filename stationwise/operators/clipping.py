@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.aggregates import pooled_mean, pooled_sd
-from stationwise.functions.rounding import SETTLED_DECIMALS
-from stationwise.operators.outliers import z_score, zscore_side
+from stationwise.functions.rounding import SETTLED_DECIMALS, clearly_below
 from stationwise.plans.distribution import value_counts, wide_groups
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize
@@ -37,7 +36,8 @@ def iterated_zscore_outliers(
         verdicts = _clip_within_tasks(counts, thresholds.z_limit)
     else:
         verdicts = _clip_within_tasks(attach(counts, wide, SERIES, "anti"), thresholds.z_limit)
-        verdicts = verdicts.union(_clip_in_steps(attach(counts, wide, SERIES, "semi"), thresholds))
+        wide_counts = materialize(attach(counts, wide, SERIES, "semi"))
+        verdicts = verdicts.union(_clip_in_steps(wide_counts, thresholds.z_limit))
     flagged = attach(observations, verdicts, [*SERIES, "value"])
     return flagged.select("observation_id", *SERIES, "ts", "value", "flagged_round", "z_score")
 
@@ -55,6 +55,7 @@ def _clip_within_tasks(counts: DataFrame, z_limit: float) -> DataFrame:
         left = np.argsort(values)
         while len(left) > 1:
             offsets = values[left] - np.average(values[left], weights=weights[left])
+            offsets -= np.average(offsets, weights=weights[left])
             z = offsets / np.sqrt(weights[left] @ offsets**2 / (weights[left].sum() - 1))
             beyond = np.round(np.abs(z), decimals) > z_limit
             if not beyond.any():
@@ -67,25 +68,30 @@ def _clip_within_tasks(counts: DataFrame, z_limit: float) -> DataFrame:
     return counts.groupBy(*SERIES).applyInArrow(clip, _VERDICTS)
 
 
-def _clip_in_steps(counts: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """What survives a pass is a range of values, so only that range and its moments are kept."""
-    in_range = F.col("value").between(F.col("low"), F.col("high"))
-    beyond = zscore_side(thresholds).isNotNull()
+def _clip_in_steps(counts: DataFrame, z_limit: float) -> DataFrame:
+    """What survives a pass is a range of values, so only that range and what it flags are kept.
 
-    def start_pass(values: DataFrame, number: int, *carried: Column) -> DataFrame:
-        return values.groupBy(*SERIES, *carried).agg(
-            F.lit(number).alias("flagged_round"),
-            F.count("*").alias("size"),
+    As within a task, the mean is taken in two steps: a `centre`, and the `rest` that rounding left.
+    """
+    beyond = clearly_below(F.lit(z_limit), F.abs("z_score"))
+    survivors, flagged = counts, []
+    while True:
+        ranges = survivors.groupBy(*SERIES).agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-            pooled_mean("weight", "value").alias("mean_value"),
-            pooled_sd("weight", "value").alias("sd_value"),
+            pooled_mean("weight", "value").alias("centre"),
         )
-
-    passes = [materialize(start_pass(counts, 1))]
-    while not passes[-1].isEmpty():
-        survivors = attach(counts, passes[-1], SERIES).where(in_range & ~beyond)
-        following = start_pass(survivors, len(passes) + 1, F.col("size").alias("size_before"))
-        passes.append(materialize(following.where("size < size_before").drop("size_before")))
-    judged = attach(counts, reduce(DataFrame.union, passes), SERIES).where(in_range & beyond)
-    return judged.select(*SERIES, "value", "flagged_round", z_score().alias("z_score"))
+        tested = attach(counts, materialize(ranges), SERIES).where("value BETWEEN low AND high")
+        tested = tested.withColumn("offset", F.col("value") - F.col("centre"))
+        moments = tested.groupBy(*SERIES).agg(
+            pooled_mean("weight", "offset").alias("rest"), pooled_sd("weight", "value").alias("sd")
+        )
+        z_score = F.try_divide(F.col("offset") - F.col("rest"), "sd")
+        judged = attach(tested, materialize(moments), SERIES).withColumn("z_score", z_score)
+        number = F.lit(len(flagged) + 1).alias("flagged_round")
+        found = judged.where(beyond).select(*SERIES, "value", number, "z_score")
+        flagged.append(materialize(found))
+        if flagged[-1].isEmpty():
+            return reduce(DataFrame.union, flagged)
+        unsettled = flagged[-1].select(*SERIES).distinct()
+        survivors = attach(judged.where(~beyond), unsettled, SERIES, "semi")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.functions.aggregates import pooled_mean, pooled_sd
+from stationwise.functions.aggregates import centre_over, pooled_mean, pooled_sd
 from stationwise.functions.rounding import round_half_away
 from stationwise.functions.times import day_of, full_hour_of, month_of
 from stationwise.operators.outliers import fences
@@ -86,6 +86,7 @@ def daily_municipality(
     )
     rollup = (
         station_days.join(stations, "station_id")
+        .select("*", centre_over(["obs_day", "municipality_id"], "size", "mean"))
         .groupBy("obs_day", "municipality_id")
         .agg(
             F.sum("size").alias("readings"),

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationwise.functions.aggregates import pooled_mean, pooled_sd, total
+from stationwise.functions.aggregates import centre_over, pooled_mean, pooled_sd, total
 from stationwise.functions.rounding import clearly_below, settled
 from stationwise.plans import sizes
 from stationwise.plans.joins import attach
@@ -41,14 +41,17 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     in_memory = F.expr(f"percentile(value, array{tuple(QUARTILES.values())}, weight)")
     quartiles = [in_memory[index].alias(name) for index, name in enumerate(QUARTILES)]
+
+    def within_tasks(narrow: DataFrame) -> DataFrame:
+        centred = narrow.select("*", centre_over(keys, "weight", "value"))
+        return centred.groupBy(*keys).agg(*_moments(), *quartiles)
+
     wide = wide_groups(counts, keys)
     if wide is None:
-        return counts.groupBy(*keys).agg(*_moments(), *quartiles)
-    described = _select_quartiles(_with_figures(counts, wide, keys), keys)
-    if not keys:
-        return described
-    narrow = attach(counts, wide, keys, "anti")
-    return described.union(narrow.groupBy(*keys).agg(*_moments(), *quartiles))
+        return within_tasks(counts)
+    moments = materialize(_with_figures(counts, wide, keys).groupBy(*keys).agg(*_moments()))
+    described = _select_quartiles(_with_figures(counts, moments, keys), keys)
+    return described.union(within_tasks(attach(counts, wide, keys, "anti"))) if keys else described
 
 
 def _moments() -> list[Column]:
@@ -65,13 +68,13 @@ def _moments() -> list[Column]:
 def wide_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The groups with more distinct values than one task should hold; None if there are none.
 
-    They come with all the figures of `describe` but the quartiles.
+    They come with their `centre`, the mean.
     """
-    if sizes.fits_broadcast(counts):
-        return None
-    groups = counts.groupBy(*keys).agg(*_moments(), F.count("*").alias("width"))
-    wide = materialize(groups.where(F.col("width") > sizes.VALUES_PER_GROUP).drop("width"))
-    return None if wide.isEmpty() else wide
+    groups = counts.groupBy(*keys).agg(
+        pooled_mean("weight", "value").alias("centre"), F.count("*").alias("width")
+    )
+    wide = groups.where(F.col("width") > sizes.VALUES_PER_GROUP).drop("width")
+    return None if wide.isEmpty() else materialize(wide)
 
 
 def _select_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwise.plans.scratch import materialize
+from stationwise.plans.sizes import fits_broadcast
 
 _ID_BLOCKS = 65_536
 
@@ -25,7 +26,11 @@ def number_in_order(rows: DataFrame, name: str, order: Sequence[str], after: int
     """Number the rows in `order` without holes, starting above `after`.
 
     Each range of the order is numbered on its own, then shifted by the sizes of those before it.
+    Rows that are measured to be few enough to broadcast make just one range.
     """
+    if fits_broadcast(rows):
+        place = F.row_number().over(Window.orderBy(*order)).cast("long")
+        return rows.select((after + place).alias(name), *rows.columns)
     in_ranges = rows.repartitionByRange(*order)
     ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     # One row per shuffle partition.

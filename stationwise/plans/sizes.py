@@ -2,22 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A key or slice with more rows than this is split over several tasks. Results never depend on it.
 ROWS_PER_GROUP = 200_000
 # Likewise for the distinct values of a group, which an exact percentile holds in memory.
 VALUES_PER_GROUP = 30_000
 
+# Decoded sizes by file names and stored size, so that a lookup is measured only once.
+_measured: dict[tuple, int] = {}
+_MEASURES_KEPT = 1_000
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of all the files that `rows` reads. A source of unknown size counts as huge.
 
     Spark's estimates for the output of joins and aggregates are guesses; this is measured.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes)
+    return sum(map(_stored_bytes, _sources(rows)))
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _stored_bytes(source) -> int:
+    return int(str(source.computeStats().sizeInBytes()))
+
+
+def _decoded_bytes(spark: SparkSession, source) -> int:
+    """What the rows of a small source take in memory, which compression can hide a hundredfold."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    rows = DataFrame(datasets.ofRows(spark._jsparkSession, source), spark)
+    files = tuple(rows.inputFiles())
+    key = (files, _stored_bytes(source))
+    if not files or (size := _measured.get(key)) is None:
+        cells = " + ".join(_cell_bytes(f"`{name}`", kind) for name, kind in rows.dtypes) or "0"
+        size = rows.coalesce(1).selectExpr(f"sum({cells})").collect()[0][0] or 0
+        if len(_measured) >= _MEASURES_KEPT:
+            _measured.clear()
+        _measured[key] = size
+    return size
+
+
+def _cell_bytes(column: str, kind: str) -> str:
+    if kind in ("string", "binary") or "<" in kind:
+        return f"8L + coalesce(octet_length(CAST({column} AS STRING)), 0)"
+    return "8L"
 
 
 def _settings(rows: DataFrame):
@@ -27,9 +59,13 @@ def _settings(rows: DataFrame):
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a table with no more rows than its sources may be broadcast.
 
-    The limit is the session's `spark.sql.autoBroadcastJoinThreshold`.
+    The limit is the session's `spark.sql.autoBroadcastJoinThreshold`. Sources whose files are
+    within it are read, to see whether their decoded rows are too.
     """
-    return source_bytes(lookup) <= _settings(lookup).autoBroadcastJoinThreshold()
+    limit, sources = _settings(lookup).autoBroadcastJoinThreshold(), _sources(lookup)
+    if sum(map(_stored_bytes, sources)) > limit:
+        return False
+    return sum(_decoded_bytes(lookup.sparkSession, source) for source in sources) <= limit
 
 
 def broadcast_rows(keys: DataFrame) -> int:
@@ -42,11 +78,16 @@ def gather(picked: DataFrame) -> DataFrame:
     return picked.hint("rebalance")
 
 
+def is_one_split(rows: DataFrame) -> bool:
+    """Whether all that `rows` read is no more than Spark gives to one task."""
+    return source_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out to all cores before costly parsing, if they come from just one split.
 
     Larger inputs are read in parallel anyway and are not shuffled.
     """
-    if rows.isStreaming or source_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
+    if rows.isStreaming or not is_one_split(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

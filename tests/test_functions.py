@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import statistics
 from datetime import UTC, date, datetime, timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationwise import Period, Thresholds
 from stationwise.functions import json_fields, times
-from stationwise.functions.aggregates import pooled_sd
+from stationwise.functions.aggregates import centre_over, pooled_sd
 from stationwise.functions.rounding import round_half_away, round_half_even
 from stationwise.schemas import RAW_FEED, conform
 from stationwise.sources import feed_files
@@ -87,11 +87,22 @@ def test_halves_round_alike_whatever_their_last_bit(spark):
     assert even == [1.0, 1.0, -1.0, 1.02, 1.0, 1e300]
 
 
-def test_pooled_deviation_survives_a_large_mean(spark):
-    groups = [(3, 1e8 + 0.25), (1, 1e8), (5, 1e8 + 0.5)]
-    pooled = spark.createDataFrame(groups, "size long, mean double").agg(pooled_sd("size", "mean"))
-    values = [mean for size, mean in groups for _ in range(size)]
-    assert pooled.first()[0] == pytest.approx(statistics.stdev(values), rel=1e-6)
+@pytest.mark.parametrize(
+    "groups",
+    [
+        [(3, 1e8 + 0.25), (1, 1e8), (5, 1e8 + 0.5)],
+        [(10**9, 999.9), (1, 999.8)],
+        [(10**6, 23.7), (1, 23.7 + 1e-12)],
+        [(3, 0.1), (7, 0.1)],
+    ],
+)
+def test_pooled_deviation_survives_a_large_mean_and_uneven_weights(spark, groups):
+    rows = spark.createDataFrame(groups, "size long, mean double")
+    pooled = rows.select("*", centre_over([], "size", "mean")).agg(pooled_sd("size", "mean"))
+    count = sum(size for size, _ in groups)
+    centre = sum(size * Fraction(mean) for size, mean in groups) / count
+    variance = sum(size * (Fraction(mean) - centre) ** 2 for size, mean in groups) / (count - 1)
+    assert pooled.first()[0] == pytest.approx(float(variance) ** 0.5, rel=1e-11, abs=0)
 
 
 def test_json_fields_keep_their_written_type(spark):
@@ -99,7 +110,7 @@ def test_json_fields_keep_their_written_type(spark):
     [fields, *unreadable] = apply(
         spark,
         lambda body: json_fields.fields_of(json_fields.parse_whole(body)),
-        [text, text + " x", text[:-1], f"[{text}]", '{"a": 1, "a": 2}'],
+        [text, text + " x", text[:-1], f"[{text}]", f"{text},[0]]]"],
     )
     assert {name: tuple(member) for name, member in fields.items()} == {
         "a": ("integer", "5"),
@@ -112,11 +123,13 @@ def test_json_fields_keep_their_written_type(spark):
     assert unreadable == [None] * 4
 
 
-def test_a_non_character_spoils_only_its_own_line(spark):
-    texts = [code + "," * 11 for code in ("a\uffffb", "042")]
+def test_a_non_character_is_read_like_any_other(spark):
+    codes = ["%1", "042", "a\uffffb", "\uffff%1%0%\uffff"]
+    texts = [f'{code},"{code}",,1.5' + "," * 8 for code in codes]
     lines = table(spark, "feed_lines", [(n, "feed.csv", text) for n, text in enumerate(texts)])
-    assert rows_of(feed_files.staged_rows(lines.coalesce(1)), "station_id") == [("042",)]
-    assert rows_of(feed_files.malformed_lines(lines), "line_id") == [(0,)]
+    staged = feed_files.staged_rows(lines.coalesce(1))
+    assert rows_of(staged, "station_id", "sensor_id", "value") == [(c, c, 1.5) for c in codes]
+    assert feed_files.malformed_lines(lines).isEmpty()
 
 
 def test_a_feed_with_the_wrong_columns_is_refused(spark):
