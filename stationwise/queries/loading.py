@@ -15,7 +15,7 @@ from stationwise.sources.inputs import read_input
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "raw_feed", verify=True)
+    return read_input(spark, data_dir, "raw_feed")
 
 
 def relational_load(spark: SparkSession, data_dir: str) -> DataFrame:

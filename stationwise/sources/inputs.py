@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stationwise.schemas import TABLES, conform
 
 
-def read_input(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
-    """Open `<folder>/<name>.parquet` with the table's declared schema.
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open `<folder>/<name>.parquet`, holding the file's own schema against the declared one.
 
-    With `verify`, the file's own schema is read and held against the declared one, so that a
-    missing column is an error rather than a column of nulls.
+    A missing column is an error rather than a column of nulls, in which no check finds a fault.
     """
-    path = f"{folder}/{name}.parquet"
-    if verify:
-        return conform(spark.read.parquet(path), TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return conform(spark.read.parquet(f"{folder}/{name}.parquet"), TABLES[name])
