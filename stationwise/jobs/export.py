@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from stationwise.model import Model
 from stationwise.operators.catalog import with_parent_names
 from stationwise.plans.scratch import scratch_scope
 from stationwise.plans.together import together
-from stationwise.sources.tables import Table
+from stationwise.sources.outputs import save
 from stationwise.sources.text_formats import TEXT_FORMATS
 
 
 @scratch_scope()
-def export_model(model: Model, folder: str) -> dict[tuple[str, str], Table]:
+def export_model(model: Model, folder: str) -> dict[tuple[str, str], DataFrame]:
     """Write all six tables, with their parents' names, as JSON lines and as semicolon CSV.
 
-    Each goes to `<folder>/<format>/<table>` and replaces the export before it. Returns the
-    exports by `(format, table)`; `Table.folders` tells the other store where the files are.
+    Each goes to the plain folder `<folder>/<format>/<table>`, in place of the export before it.
+    Returns the rows as read back, by `(format, table)`.
     """
     tables = with_parent_names(model).tables()
-    exports = {
-        (name, table): Table(model.spark, f"{folder}/{name}/{table}", file_format=file_format)
+    writes = {
+        (name, table): partial(save, rows, f"{folder}/{name}/{table}", file_format)
         for name, file_format in TEXT_FORMATS.items()
-        for table in tables
+        for table, rows in tables.items()
     }
-    writes = (partial(export.overwrite, tables[table]) for (_, table), export in exports.items())
-    together(model.spark, *writes)
-    return exports
+    return dict(zip(writes, together(model.spark, *writes.values())))

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.sizes import gather, spread
 from stationwise.schemas import DIMENSIONS
 from stationwise.sources import dimension_files, feed_files
-from stationwise.sources.tables import save_all
+from stationwise.sources.outputs import save_all
 
 
 def import_feed(lines: DataFrame, folder: str) -> DataFrame:
@@ -26,6 +27,7 @@ def import_feed(lines: DataFrame, folder: str) -> DataFrame:
 
 def import_dimension_csv(files: DataFrame, folder: str) -> DataFrame:
     """Write one table per dimension and `malformed_lines`; return the records of all dimensions."""
+    files = spread(files)
     written = save_all(
         folder,
         **{table: dimension_files.csv_records(files, table) for table in DIMENSIONS},
@@ -37,6 +39,7 @@ def import_dimension_csv(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def import_json_arrays(files: DataFrame, folder: str) -> DataFrame:
     """Write one table per collection and `unreadable_files`; return all records.
 
@@ -45,10 +48,11 @@ def import_json_arrays(files: DataFrame, folder: str) -> DataFrame:
     collection = F.col("table_name")
     belongs = {name: collection == name for name in DIMENSIONS}
     belongs["other"] = ~collection.isin(*DIMENSIONS)
-    records = dimension_files.json_records(files)
+    arrays = materialize(dimension_files.json_arrays(spread(files)))
+    records = dimension_files.json_records(arrays)
     written = save_all(
         folder,
         **{name: records.where(condition) for name, condition in belongs.items()},
-        unreadable_files=dimension_files.unreadable_json_files(files),
+        unreadable_files=dimension_files.unreadable_json_files(arrays),
     )
     return reduce(DataFrame.union, (written[name] for name in belongs))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationwise.operators import documents
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.settings import Period
-from stationwise.sources.tables import save_all
+from stationwise.sources.outputs import save_all
 
 
 def _sort_out(judged: DataFrame, collections: Iterable[str]) -> dict[str, DataFrame]:

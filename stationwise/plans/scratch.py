@@ -15,13 +15,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.sources.folders import NewFolder
+from stationwise.sources.folders import NO_MARKER, NewFolder
 
 _made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("made_in_scope", default=None)
+# The folder that this process has made in each scratch root.
+_own_folders: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under `spark.checkpoint.dir`.
+    """The path of a new folder under `spark.checkpoint.dir`, which lasts until the process ends.
 
     Where that is unset, a local session falls back to a temporary folder. A cluster must name a
     shared one.
@@ -32,7 +34,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = _temporary_root()
-    return f"{root.rstrip('/')}/stationwise-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark, root)}/{label}-{uuid.uuid4().hex}"
+
+
+def _own_folder(spark: SparkSession, root: str) -> str:
+    if root not in _own_folders:
+        path = f"{root.rstrip('/')}/stationwise-{uuid.uuid4().hex}"
+        NewFolder(spark, path).discard_at_exit()
+        _own_folders.setdefault(root, path)
+    return _own_folders[root]
 
 
 @cache
@@ -48,7 +58,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(spark, "step")
     if (made := _made_in_scope.get()) is not None:
         made.append(NewFolder(spark, path))
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**NO_MARKER).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,7 +67,7 @@ def scratch_scope() -> Iterator[None]:
     """On leaving, remove the tables that `materialize` made inside. Also works as a decorator.
 
     Write or collect results before leaving: a DataFrame that still depends on those tables cannot
-    be read afterwards. Outside any scope, scratch tables stay.
+    be read afterwards. Outside any scope, scratch tables stay until the process ends.
     """
     made: list[NewFolder] = []
     token = _made_in_scope.set(made)

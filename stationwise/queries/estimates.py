@@ -8,7 +8,7 @@ from stationwise.model import Model
 from stationwise.operators import daily_profiles, sketches
 from stationwise.plans.scratch import scratch_folder
 from stationwise.queries.season import audited_observations
-from stationwise.sources.tables import save, save_all
+from stationwise.sources.outputs import save, save_all
 
 
 def approx_series_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the model as JSON and CSV, and return the observations read back from both."""
     exports = export_model(Model.read(spark, data_dir), scratch_folder(spark, "export"))
     read_back = (
-        exports[name, "observations"].read().select(F.lit(name).alias("file_format"), "*")
+        exports[name, "observations"].select(F.lit(name).alias("file_format"), "*")
         for name in TEXT_FORMATS
     )
     return reduce(DataFrame.union, read_back)

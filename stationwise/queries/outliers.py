@@ -21,7 +21,7 @@ from stationwise.queries.sql_parts import (
     half_away,
 )
 from stationwise.settings import Period
-from stationwise.sources.tables import save
+from stationwise.sources.outputs import save
 
 
 def _rounded(decimals: int, *columns: str) -> str:

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spares the `_SUCCESS` file where something else tells that a write is complete.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
@@ -35,16 +38,25 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises if the name is taken."""
-        draft = self._new_path(self._path, f".{name}.{uuid.uuid4().hex}")
-        target = self._new_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._new_path(self._path, draft), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name. Raises if that is taken."""
+        target = self._new_path(self._path, new_name)
+        if self.has(new_name) or not self._files.rename(self._new_path(self._path, name), target):
             raise FileExistsError(target.toString())
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        exists = self._files.exists(self._path)
+        return self._files.getContentSummary(self._path).getLength() if exists else 0
+
     def _class(self, name: str):
         return getattr(self._jvm, name)
 
@@ -57,5 +69,11 @@ class NewFolder(Folder):
         if self._files.exists(self._path):
             raise FileExistsError(path)
 
-    def discard(self) -> None:
-        self._files.delete(self._path, True)
+    def discard(self, entry: str | None = None) -> None:
+        """Remove the folder, or just one `entry` of it."""
+        self._files.delete(self._new_path(self._path, entry) if entry else self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Make the folder now, and have it removed when the application's process ends."""
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

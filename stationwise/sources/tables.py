@@ -1,4 +1,4 @@
-"""Output tables that change in one step.
+"""Tables that jobs add to and change in part, each time in one step.
 
 Overwriting a plain folder deletes the old files before the new ones are in place, so a stop in
 between loses rows. Here Spark writes every change to a new folder, and the change takes effect
@@ -7,8 +7,9 @@ when a small JSON file lists the folders that now make up the table:
     <table>/data/write=<id>/[<partition column>=<value>/]part-*
     <table>/versions/0000000007.json
 
-A DataFrame read earlier keeps showing the table as it was. No file is ever deleted;
-`unused_folders` names what the owner of the storage may reclaim. One job writes at a time.
+A DataFrame read earlier keeps showing the table as it was, until `reclaim` frees the superseded
+folders that this process wrote. Those of other runs are never deleted; `unused_folders` names them
+for the owner of the storage. One job writes at a time.
 """
 
 from __future__ import annotations
@@ -16,26 +17,19 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationwise.plans.together import together
-from stationwise.sources.folders import Folder
+from stationwise.plans.sizes import is_one_split
+from stationwise.sources.folders import NO_MARKER, Folder, NewFolder
 
-
-@dataclass(frozen=True)
-class FileFormat:
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
+# The folders that this process has written, by their table's data folder and their name.
+_own_writes: defaultdict[str, dict[str, NewFolder]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
@@ -72,13 +66,11 @@ class Table:
         path: str,
         partition_by: str | None = None,
         order_by: Sequence[str] = (),
-        file_format: FileFormat = PARQUET,
     ) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
         self._order_by = order_by
-        self._format = file_format
         self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
 
@@ -132,10 +124,7 @@ class Table:
         """Rewrite `partitions` with stronger compression, sorted by `order` across their files."""
         version = self._existing()
         chosen, others = version.split(partitions)
-        rows = self._load(chosen, version.schema)
-        # The checksum lets a long run of rows that tie in `order` spread over several tasks.
-        ranged = rows.repartitionByRange(self._partition_by, *order, F.xxhash64(*rows.columns))
-        ordered = ranged.sortWithinPartitions(self._partition_by, *order)
+        ordered = self._in_ranges(self._load(chosen, version.schema), order)
         self._commit(version, version.schema, others + self._write(ordered, compacted=True))
 
     def unused_folders(self) -> list[str]:
@@ -147,6 +136,28 @@ class Table:
             found += self._partitions_in(write) if write in partly_used else [Part(write)]
         return self._paths([part for part in found if part.folder not in used])
 
+    def reclaim(self) -> None:
+        """Delete the unused folders that this process wrote. Call it while no job is writing."""
+        used = {part.folder for part in self._current().parts}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        own = _own_writes[self._data]
+        for write in own.keys() - used:
+            if write not in partly_used:
+                own.pop(write).discard()
+                continue
+            for name in own[write].names():
+                if f"{write}/{name}" not in used:
+                    own[write].discard(name)
+
+    def read_files(self) -> DataFrame:
+        """The rows of every data file, whether or not the table still uses it."""
+        writes = [Part(write) for write in Folder(self.spark, self._data).names()]
+        return self._load(writes, self._existing().schema)
+
+    def file_bytes(self) -> int:
+        """The space that those files take."""
+        return Folder(self.spark, self._data).size()
+
     def _swap(self, version: _Version, partitions: Iterable[object], rows: DataFrame) -> DataFrame:
         self._require_fit(version, rows)
         written = self._write(self._arrange(rows))
@@ -156,16 +167,23 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self._partition_by is None:
             return rows.sortWithinPartitions(*self._order_by) if self._order_by else rows
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.hint("rebalance", self._partition_by)
-        return balanced.sortWithinPartitions(self._partition_by, *self._order_by)
+        if is_one_split(rows):
+            gathered = rows.hint("rebalance", self._partition_by)
+            return gathered.sortWithinPartitions(self._partition_by, *self._order_by)
+        return self._in_ranges(rows, self._order_by)
+
+    def _in_ranges(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        # The checksum lets a long run of rows that tie in `order` spread over several tasks.
+        ranged = rows.repartitionByRange(self._partition_by, *order, F.xxhash64(*rows.columns))
+        return ranged.sortWithinPartitions(self._partition_by, *order)
 
     def _write(self, rows: DataFrame, compacted: bool = False) -> list[Part]:
         write = f"write=w{uuid.uuid4().hex}"
-        writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        _own_writes[self._data][write] = NewFolder(self.spark, f"{self._data}/{write}")
+        writer = rows.write.options(**NO_MARKER)
         if compacted:
             writer = writer.option("compression", "zstd")
-        writer.save(f"{self._data}/{write}", partitionBy=self._partition_by)
+        writer.parquet(f"{self._data}/{write}", partitionBy=self._partition_by)
         return self._partitions_in(write, compacted) if self._partition_by else [Part(write)]
 
     def _partitions_in(self, write: str, compacted: bool = False) -> list[Part]:
@@ -175,8 +193,7 @@ class Table:
     def _load(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         if not parts:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self._format.name).schema(schema)
-        reader = reader.options(basePath=self._data, **self._format.read_options)
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", self._data)
         return reader.load(self._paths(parts)).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _paths(self, parts: Sequence[Part]) -> list[str]:
@@ -231,15 +248,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).select(*nulls).limit(0)
-
-
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Store a result in place of any earlier one, and return it as written."""
-    return Table(rows.sparkSession, path).overwrite(rows)
-
-
-def save_all(folder: str, **results: DataFrame) -> dict[str, DataFrame]:
-    """Store independent results side by side, each under its name in `folder`."""
-    spark = next(iter(results.values())).sparkSession
-    steps = [partial(save, rows, f"{folder}/{name}") for name, rows in results.items()]
-    return dict(zip(results, together(spark, *steps)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from stationwise.functions.csv_lines import DOUBLED_QUOTES
-from stationwise.sources.tables import FileFormat
+from stationwise.sources.outputs import FileFormat
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV = {"header": "true", "sep": ";", "lineSep": "\n", "encoding": "UTF-8", **DOUBLED_QUOTES}

@@ -6,14 +6,18 @@ import itertools
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stationwise import Model
 from stationwise.schemas import TABLES
+from stationwise.sources import outputs
 from stationwise.sources.tables import Table
 
 START = datetime(2025, 6, 2)
@@ -55,7 +59,7 @@ def feed_row(**changes: object) -> tuple:
 
 
 def stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return Table(spark, f"{folder}/{name}").read()
+    return outputs.open_output(spark, f"{folder}/{name}")
 
 
 @contextmanager
@@ -64,13 +68,34 @@ def stopped_before_commit(name: str, after: int = 0) -> Iterator[None]:
 
     The first `after` commits to that table go through.
     """
-    commit, attempts = Table._commit, itertools.count()
+    commit, publish, attempts = Table._commit, outputs._publish, itertools.count()
 
-    def failing(self: Table, *arguments: object) -> None:
-        if self.path.endswith(name) and next(attempts) >= after:
+    def stop_at(path: str) -> None:
+        if path.endswith(name) and next(attempts) >= after:
             raise RuntimeError("simulated stop")
-        commit(self, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(Table, "_commit", failing)
+        patch.setattr(Table, "_commit", lambda *given: stop_at(given[0].path) or commit(*given))
+        patch.setattr(outputs, "_publish", lambda *given: stop_at(given[-1]) or publish(*given))
         yield
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them Spark has read so far."""
+    count = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            count.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), count
+
+
+def spoil(rows: DataFrame) -> None:
+    """Zero the data in the Parquet files of `rows`, so that only their footers can be read."""
+    for path in (Path(urlparse(file).path) for file in rows.inputFiles()):
+        content = path.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from stationwise.sources.folders import Folder, NewFolder
+from stationwise.sources.outputs import save
 from stationwise.sources.tables import Table
 from tests.builders import stopped_before_commit
 from tests.compare import rows_of
@@ -95,3 +96,20 @@ def test_existing_files_and_folders_are_never_taken_over(spark, folder):
     with pytest.raises(FileExistsError):
         NewFolder(spark, folder)
     assert Folder(spark, folder).read_text("version") == "first"
+
+
+def test_a_saved_result_replaces_the_last_for_plain_readers_without_deleting_it(spark, tmp_path):
+    path = f"{tmp_path}/result"
+    save(spark.range(3), path)
+    with stopped_before_commit("result"):
+        save(spark.range(9), path)
+    save(spark.read.parquet(path).where("id > 0"), path)
+    assert rows_of(spark.read.parquet(path)) == [(1,), (2,)]
+    [earlier] = set(tmp_path.iterdir()) - {Path(path)}
+    assert spark.read.parquet(*map(str, earlier.glob("part-*"))).count() == 3
+
+
+def test_a_result_is_not_saved_over_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        save(spark.range(3), str(tmp_path))
