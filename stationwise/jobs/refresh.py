@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.functions.times import add_months, falls_on, midnight, monday
+from stationwise.functions.times import add_months, day_of, falls_on, midnight, monday, month_of
 from stationwise.operators import rollups
+from stationwise.plans.joins import attach, with_keys
 from stationwise.plans.scratch import scratch_scope
+from stationwise.schemas import SERIES
 from stationwise.settings import Period
 from stationwise.sources.tables import Table
 
@@ -25,6 +27,7 @@ class Grain:
     """The buckets of a rollup: how they are found, stored and kept open for late readings."""
 
     column: str
+    of_reading: Callable[[], Column]
     bucket_of: Callable[[date], date]
     days_in: Callable[[date], int]
     # Buckets are stored together by "week" or "month".
@@ -52,6 +55,7 @@ class Grain:
 
 DAILY = Grain(
     column="obs_day",
+    of_reading=day_of,
     bucket_of=lambda day: day,
     days_in=lambda day: 1,
     stored_by="week",
@@ -62,6 +66,7 @@ DAILY = Grain(
 )
 MONTHLY = Grain(
     column="obs_month",
+    of_reading=month_of,
     bucket_of=lambda day: day.replace(day=1),
     days_in=lambda month: calendar.monthrange(month.year, month.month)[1],
     stored_by="month",
@@ -73,7 +78,10 @@ MONTHLY = Grain(
 
 
 class StoredRollup:
-    """A rollup kept as a table. `compute` turns readings into its rows."""
+    """A rollup kept as a table. `compute` turns readings into its rows.
+
+    A bucket has a row per series or, if the `stations` are given, per municipality.
+    """
 
     def __init__(
         self,
@@ -81,10 +89,12 @@ class StoredRollup:
         path: str,
         grain: Grain,
         compute: Callable[[DataFrame], DataFrame],
+        stations: DataFrame | None = None,
     ) -> None:
         self.grain = grain
         self.table = Table(spark, path, partition_by="stored_from")
         self._compute = compute
+        self._stations = stations
 
     @classmethod
     def daily_series(cls, spark: SparkSession, path: str) -> StoredRollup:
@@ -101,7 +111,7 @@ class StoredRollup:
         def compute(readings: DataFrame) -> DataFrame:
             return rollups.daily_municipality(readings, stations, municipalities)
 
-        return cls(stations.sparkSession, path, DAILY, compute)
+        return cls(stations.sparkSession, path, DAILY, compute, stations)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("stored_from")
@@ -118,14 +128,43 @@ class StoredRollup:
     @scratch_scope()
     def recompute(self, readings: DataFrame, buckets: Sequence[date]) -> None:
         """Replace `buckets` from `readings`, which must hold all there is for them."""
+        neighbours = ~falls_on(buckets, self.grain.column)
+        self._replace(readings, buckets, lambda old: old.where(neighbours))
+
+    @scratch_scope()
+    def update(self, readings: DataFrame, buckets: Sequence[date], added: DataFrame) -> None:
+        """As `recompute`, but only for the rows of the rollup that the `added` readings go into."""
+        bucket = self.grain.of_reading().alias(self.grain.column)
+        touched = sources = added.select(*SERIES, bucket)
+        if self._stations is not None:
+            placed = self._stations.select("station_id", "municipality_id")
+            touched = attach(touched, placed, ["station_id"]).drop(*SERIES).distinct()
+            sources = attach(placed, touched, ["municipality_id"]).drop("municipality_id")
+
+        def untouched(old: DataFrame) -> DataFrame:
+            return attach(old, touched.distinct(), touched.columns, "anti")
+
+        self._replace(with_keys(readings.select("*", bucket), sources), buckets, untouched)
+
+    def latest(self, count: int, *order: str) -> DataFrame:
+        """The `count` newest rows, then by `order`. Older partitions are opened only if needed."""
+        stored = sorted({part.partition for part in self.table.parts()}, reverse=True)
+        opened = 1
+        while opened < len(stored) and self.table.read(stored[:opened]).count() < count:
+            opened *= 2
+        newest = self.table.read(stored[:opened]).drop("stored_from")
+        return newest.orderBy(F.desc(self.grain.column), *order).limit(count)
+
+    def _replace(
+        self, readings: DataFrame, buckets: Sequence[date], kept: Callable[[DataFrame], DataFrame]
+    ) -> None:
         days = self.grain.days_of(buckets)
         if days:
             readings = Period.days(min(days), max(days)).select(readings)
         rows = self._rows_for(readings.where(falls_on(days, "ts")))
         if self.table.exists():
-            neighbours = ~falls_on(buckets, self.grain.column)
             partitions = set(map(self.grain.partition_of, buckets))
-            self.table.rewrite(partitions, lambda old: rows.unionByName(old.where(neighbours)))
+            self.table.rewrite(partitions, lambda old: rows.unionByName(kept(old)))
         else:
             self.table.append(rows)
 

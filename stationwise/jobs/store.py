@@ -7,12 +7,13 @@ in one step, so a stop loses and doubles nothing, and weeks it has no business w
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.aggregates import total
-from stationwise.functions.times import WEEK, add_months, midnight
+from stationwise.functions.times import WEEK, add_months, falls_on, midnight
 from stationwise.model import Model
 from stationwise.operators.arrivals import is_complete
 from stationwise.plans.joins import attach
@@ -21,7 +22,8 @@ from stationwise.plans.sizes import gather
 from stationwise.plans.together import together
 from stationwise.schemas import ARRIVALS, INSTANT, READING, SERIES, conform
 from stationwise.settings import Period
-from stationwise.sources.tables import Table, save
+from stationwise.sources.outputs import save
+from stationwise.sources.tables import Table
 from stationwise.sources.weekly_store import WeeklyStore, weeks_in, with_week
 
 
@@ -85,40 +87,61 @@ def upsert(store: WeeklyStore, arrivals: DataFrame, quarantine: str) -> None:
 
     A merged row remembers its `message` and the `original` reading it replaced, so the result is
     the same in whatever order, batches and repeats the arrivals come. New keys are appended, and
-    only weeks in which a row is replaced are rewritten. Incomplete arrivals are added to the table
-    at `quarantine`.
+    only weeks in which a value or unit changes are rewritten: a message that just confirms what is
+    stored is noted beside the store. Incomplete arrivals are added to the table at `quarantine`.
     """
     arrivals = conform(arrivals, ARRIVALS)
-    changes, _ = together(
+    winners, _ = together(
         store.spark,
         lambda: materialize(_winning_arrivals(store, arrivals.where(is_complete()))),
         lambda: _set_aside(arrivals.where(~is_complete()), Table(store.spark, quarantine)),
     )
+    changes = winners.where("NOT confirms").drop("confirms")
     replaced = changes.where("replaces").select(*INSTANT)
+    confirming = with_week(winners.where("confirms").select(*READING, "message"))
 
     def merged(stored: DataFrame) -> DataFrame:
         kept = attach(_with_merge_history(stored), replaced, INSTANT, "anti")
         return with_week(changes.drop("replaces")).unionByName(kept)
 
-    store.rewrite(weeks_in(replaced), merged)
+    together(
+        store.spark,
+        lambda: store.rewrite(weeks_in(replaced), merged),
+        lambda: _confirmations(store).append(confirming),
+    )
+
+
+def _confirmations(store: WeeklyStore) -> WeeklyStore:
+    """The messages that repeated a stored reading, which no earlier message may then change."""
+    return WeeklyStore(store.spark, f"{store.path}/confirmations")
+
+
+def _with_confirmations(store: WeeklyStore) -> list[WeeklyStore]:
+    return [store, *filter(WeeklyStore.exists, [_confirmations(store)])]
 
 
 def _winning_arrivals(store: WeeklyStore, arrivals: DataFrame) -> DataFrame:
-    """The rows to store, and whether each `replaces` a stored one."""
+    """The latest word on each key, and whether it `replaces` a stored row or even `confirms` it."""
     latest = F.expr("max(struct(struct(received_at, arrival_id) AS message, value, unit)) AS offer")
     offers = materialize(arrivals.groupBy(*INSTANT).agg(latest))
-    stored = _with_merge_history(store.candidates_for(offers, INSTANT))
-    return (
-        offers.join(stored, list(INSTANT), "left")
-        .where("message IS NULL OR offer.message > message")
-        .selectExpr(
-            *INSTANT,
-            "offer.value",
-            "offer.unit",
-            "offer.message",
-            "if(message IS NULL AND value IS NOT NULL, struct(value, unit), original) AS original",
-            "value IS NOT NULL AS replaces",
-        )
+    stored, *noted = (
+        _with_merge_history(table.candidates_for(offers, INSTANT))
+        for table in _with_confirmations(store)
+    )
+    newer = offers.join(stored, list(INSTANT), "left")
+    newer = newer.where("message IS NULL OR offer.message > message")
+    for confirmed in noted:
+        confirmed = confirmed.groupBy(*READING).agg(F.max("message").alias("confirmed"))
+        newer = newer.join(confirmed, list(READING), "left")
+        newer = newer.where("confirmed IS NULL OR offer.message > confirmed")
+    return newer.selectExpr(
+        *INSTANT,
+        "offer.value",
+        "offer.unit",
+        "offer.message",
+        "if(message IS NULL AND value IS NOT NULL, struct(value, unit), original) AS original",
+        "value IS NOT NULL AS replaces",
+        "value <=> offer.value AND unit <=> offer.unit AS confirms",
     )
 
 
@@ -154,9 +177,7 @@ def trim_from(store: WeeklyStore, cutoff: datetime) -> DataFrame:
     Later weeks are dropped whole; only the week that holds the cutoff is rewritten.
     """
     before = store.read()
-    kept, deleted = Period(end=cutoff), Period(start=cutoff)
-    if not store.read_period(deleted).isEmpty():
-        store.rewrite(store.weeks(deleted), kept.select)
+    _trim(store, cutoff)
     return _compare_weeks(before, store.read()).selectExpr(
         "week_start",
         "rows_before",
@@ -172,13 +193,25 @@ def expire(store: WeeklyStore, as_of: datetime, years: int = 3) -> DataFrame:
     The week that straddles the horizon stays whole.
     """
     before = store.read()
-    horizon = add_months(as_of, -12 * years)
-    store.drop(week for week in store.weeks() if horizon - midnight(week) >= WEEK)
+    _drop_expired(store, as_of, years)
     return _compare_weeks(before, store.read()).selectExpr(
         "week_start", "rows_after = 0 AS expired", "rows_before", "rows_after", "first_ts"
     )
 
 
+def _trim(store: WeeklyStore, cutoff: datetime) -> None:
+    kept, deleted = Period(end=cutoff), Period(start=cutoff)
+    for table in _with_confirmations(store):
+        if not table.read_period(deleted).isEmpty():
+            table.rewrite(table.weeks(deleted), kept.select)
+
+
+def _drop_expired(store: WeeklyStore, as_of: datetime, years: int) -> None:
+    horizon = add_months(as_of, -12 * years)
+    for table in _with_confirmations(store):
+        table.drop(week for week in table.weeks() if horizon - midnight(week) >= WEEK)
+
+
 def _compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
     remaining = after.groupBy("week_start").agg(
         F.count("*").alias("rows_after"),
@@ -201,12 +234,48 @@ def compact(store: WeeklyStore, as_of: datetime, age: timedelta = timedelta(days
     return len(due)
 
 
+class SpaceReport(NamedTuple):
+    """What a store's files held before and after `maintain`, and the folders it could not free."""
+
+    rows_before: int
+    bytes_before: int
+    rows_after: int
+    bytes_after: int
+    left_to_owner: list[str]
+
+
+def maintain(
+    store: WeeklyStore,
+    cutoff: datetime,
+    as_of: datetime,
+    years: int = 3,
+    age: timedelta = timedelta(days=7),
+) -> SpaceReport:
+    """Trim, expire and compact a store, then free the space that this has made unused.
+
+    Only folders that this process wrote are deleted. Unused ones from other runs are reported.
+    """
+    before = store.read_files().count(), store.file_bytes()
+    _trim(store, cutoff)
+    _drop_expired(store, as_of, years)
+    for table in _with_confirmations(store):
+        compact(table, as_of, age)
+        table.reclaim()
+    left = [folder for table in _with_confirmations(store) for folder in table.unused_folders()]
+    return SpaceReport(*before, store.read_files().count(), store.file_bytes(), left)
+
+
+def is_compacted(store: WeeklyStore) -> Column:
+    """Whether the stored week `week_start` is `compacted`."""
+    return (~falls_on(store.loose_weeks(), "week_start")).alias("compacted")
+
+
 def inventory(store: WeeklyStore) -> DataFrame:
     """Each stored week with its state, its size and its first and last time."""
     weeks = store.read().groupBy("week_start")
     return weeks.agg(
         F.date_add("week_start", WEEK.days).alias("week_end"),
-        (~F.col("week_start").isin(store.loose_weeks())).alias("compacted"),
+        is_compacted(store),
         F.count("*").alias("readings"),
         F.count_distinct(*SERIES).alias("series"),
         F.min("ts").alias("first_ts"),

@@ -13,6 +13,7 @@ from stationwise.plans import sizes
 from stationwise.plans.scratch import materialize
 
 _KEY_BUCKETS = 16_384
+_LISTED_VALUES = 100
 
 
 def attach(
@@ -37,6 +38,19 @@ def attach(
     return rows.join(F.broadcast(lookup), on, how)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that match a row of `keys` in all its columns.
+
+    If the first key column has few values, the scan is told them, so that it can skip most of any
+    file that is sorted by that column.
+    """
+    leading = keys.columns[0]
+    few = keys.select(leading).distinct().take(_LISTED_VALUES + 1)
+    if len(few) <= _LISTED_VALUES:
+        rows = rows.where(F.col(leading).isin([value for (value,) in few]))
+    return attach(rows, keys.distinct(), keys.columns, "semi")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     shards = _shards_per_key(rows, on)
     # The salt follows from a row's contents and partition, not from the order of the rows, so a

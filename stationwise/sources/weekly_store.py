@@ -68,4 +68,6 @@ class WeeklyStore(Table):
         if self.exists():
             stored = self.candidates_for(readings, key)
             readings = readings.join(stored, list(key), "anti").select(*readings.columns)
+            # Columns that other jobs have added to the store, such as an upsert's, stay null.
+            readings = readings.unionByName(self.read([]), allowMissingColumns=True)
         self.append(with_week(readings))

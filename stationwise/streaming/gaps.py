@@ -7,27 +7,35 @@ replayed batches need no bookkeeping.
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwise.functions.times import month_of
 from stationwise.operators.arrivals import is_complete
 from stationwise.operators.gaps import covered_spans, gaps_after, unbroken_runs, with_next_span
-from stationwise.schemas import ARRIVALS, conform
+from stationwise.plans.joins import attach, with_keys
+from stationwise.plans.scratch import materialize
+from stationwise.schemas import ARRIVALS, SERIES, conform
 from stationwise.settings import DEFAULTS, Thresholds
 from stationwise.sources.tables import Table
 from stationwise.streaming.batches import start
 
-# Runs are partitioned by the month in which the series resumes after them. A series' last run has
-# none and is filed under this one.
+# Runs are partitioned by their station's shard and by the month in which the series resumes after
+# them. A series' last run has no such month and is filed under this one.
 _NOT_YET = date(9999, 12, 1)
+_SHARDS = 8
 
 
 def _runs(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/runs", partition_by="resumes_in")
+    return Table(spark, f"{folder}/runs", partition_by="filed_under", order_by=SERIES)
+
+
+def _filed_under(month: Column) -> Column:
+    return F.unix_date(month) * _SHARDS + F.pmod(F.hash("station_id"), F.lit(_SHARDS))
 
 
 def read_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,21 +46,34 @@ def read_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def watch_gaps(
     arrivals: DataFrame, folder: str, thresholds: Thresholds = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
-    """Update the stored gaps after each batch, closing or splitting those that it fills."""
+    """Update the stored gaps after each batch, closing or splitting those that it fills.
+
+    Only the batch's own series are looked at again. Files that this run wrote and superseded are
+    freed one batch later.
+    """
 
     def as_runs(spans: DataFrame) -> DataFrame:
         runs = with_next_span(unbroken_runs(spans, thresholds.max_gap))
-        return runs.withColumn("resumes_in", F.coalesce(month_of("next_ts"), F.lit(_NOT_YET)))
+        resumes_in = F.coalesce(month_of("next_ts"), F.lit(_NOT_YET))
+        return runs.withColumn("filed_under", _filed_under(resumes_in))
 
     def handle(batch: DataFrame, _: int) -> None:
         table = _runs(batch.sparkSession, folder)
-        readings = batch.where(is_complete())
-        spans = covered_spans(readings, thresholds.max_gap)
+        spans = materialize(covered_spans(batch.where(is_complete()), thresholds.max_gap))
+        series = spans.select(*SERIES)
+
+        def merged(old: DataFrame) -> DataFrame:
+            renewed = as_runs(spans.union(with_keys(old, series).select(*spans.columns)))
+            return renewed.unionByName(attach(old, series.distinct(), SERIES, "anti"))
+
         if not table.exists():
             table.append(as_runs(spans))
-        elif oldest := readings.agg(F.min(month_of())).first()[0]:
-            # A gap that ended before the batch's oldest reading cannot change.
-            reachable = {part.partition for part in table.parts() if part.partition >= str(oldest)}
-            table.rewrite(reachable, lambda old: as_runs(spans.union(old.select(*spans.columns))))
+            return
+        # A gap that ended before the batch's oldest reading in its shard cannot change.
+        places = spans.select(_filed_under(month_of("first_ts")).alias("place"))
+        oldest = dict(places.groupBy(F.pmod("place", F.lit(_SHARDS))).min("place").collect())
+        held = {int(part.partition) for part in table.parts()}
+        table.reclaim()
+        table.rewrite({at for at in held if at >= oldest.get(at % _SHARDS, math.inf)}, merged)
 
     return start(conform(arrivals, ARRIVALS), folder, handle, every)

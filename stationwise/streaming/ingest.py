@@ -22,30 +22,37 @@ def ingested(spark: SparkSession, folder: str) -> WeeklyStore:
     return WeeklyStore(spark, f"{folder}/readings")
 
 
-def ingest_feed(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def ingest_feed(
+    feed: DataFrame, folder: str, every: str | None = None, store: WeeklyStore | None = None
+) -> StreamingQuery:
     """Store one reading per station, sensor and instant from a stream of feed rows.
 
     The first batch to bring a key decides its reading, and within a batch the smallest value.
-    Rows that are not loadable go to the table `quarantine`.
+    Rows that are not loadable go to the table `quarantine`. Pass a `store` to fill one that other
+    jobs share, in turn.
     """
-    return start(conform(feed, RAW_FEED), folder, partial(_ingest, folder), every)
+    store = store or ingested(feed.sparkSession, folder)
+    return start(conform(feed, RAW_FEED), folder, partial(_ingest, store, folder), every)
 
 
-def ingest_feed_lines(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def ingest_feed_lines(
+    lines: DataFrame, folder: str, every: str | None = None, store: WeeklyStore | None = None
+) -> StreamingQuery:
     """As `ingest_feed`, from the lines of the feed's CSV files. Keeps the `malformed_lines` too."""
+    store = store or ingested(lines.sparkSession, folder)
 
     def handle(batch: DataFrame, number: int) -> None:
         set_aside(malformed_lines(batch), f"{folder}/malformed_lines", number)
-        _ingest(folder, materialize(staged_rows(batch)), number)
+        _ingest(store, folder, materialize(staged_rows(batch)), number)
 
     return start(lines, folder, handle, every)
 
 
-def _ingest(folder: str, batch: DataFrame, number: int) -> None:
+def _ingest(store: WeeklyStore, folder: str, batch: DataFrame, number: int) -> None:
     first = loadable(batch).groupBy(*INSTANT).agg(F.expr("min(struct(value, unit)) AS first"))
     readings = first.select(*INSTANT, "first.*")
     together(
         batch.sparkSession,
-        lambda: ingested(batch.sparkSession, folder).append_unseen(materialize(readings), INSTANT),
+        lambda: store.append_unseen(materialize(readings), INSTANT),
         lambda: set_aside(rejects(batch), f"{folder}/quarantine", number),
     )

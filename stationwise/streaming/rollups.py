@@ -19,11 +19,12 @@ from stationwise.streaming.batches import set_aside, start
 def maintain_rollup(
     arrivals: DataFrame, rollup: StoredRollup, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch of `arrivals`, recompute the buckets of `rollup` that it touches.
+    """After each batch of `arrivals`, recompute the rows of `rollup` that it touches.
 
     Accepted messages are kept, each once, in the weekly store `<folder>/accepted`. Recomputing
     from there keeps medians and distinct counts exact. Messages that are incomplete, or that come
-    later than the rollup's buckets stay open, go to `<folder>/quarantine`.
+    later than the rollup's buckets stay open, go to `<folder>/quarantine`. Rollup files that this
+    run wrote and superseded are freed one batch later, so a reader has until then.
     """
     grain = rollup.grain
     accepted = WeeklyStore(arrivals.sparkSession, f"{folder}/accepted")
@@ -38,7 +39,8 @@ def maintain_rollup(
             lambda: accepted.append_unseen(messages, ["arrival_id"]),
         )
         buckets = sorted({grain.bucket_of(day) for (day,) in days})
-        rollup.recompute(accepted.read(map(monday, grain.days_of(buckets))), buckets)
+        rollup.table.reclaim()
+        rollup.update(accepted.read(map(monday, grain.days_of(buckets))), buckets, messages)
 
     def handle(batch: DataFrame, number: int) -> None:
         unusable = batch.where(~usable).withColumn("reason", reason)

@@ -13,6 +13,7 @@ from stationwise.jobs import store as jobs
 from stationwise.queries.season import CUTOFF
 from stationwise.queries.store import TIMESERIES_UPSERT_SQL
 from stationwise.schemas import INSTANT
+from stationwise.sources import tables
 from stationwise.sources.inputs import read_input
 from stationwise.sources.weekly_store import WeeklyStore, with_week
 from tests.builders import START, one_series, stopped_before_commit, stored, table
@@ -72,6 +73,37 @@ def test_an_upsert_rewrites_only_weeks_with_a_correction(spark, store, folder):
     assert rows_of(changed, "value", "outcome") == [(8.5, "inserted"), (9.5, "updated")]
 
 
+def test_an_unchanged_resend_rewrites_nothing_yet_outranks_earlier_messages(spark, store, folder):
+    def send(number, value):
+        message = (number, START, "042", "0007", START, value, "°C")
+        jobs.upsert(store, table(spark, "arrivals", [message]), f"{folder}/quarantine")
+        return rows_of(store.read(), "ts", "value")[0][1]
+
+    parts = store.parts()
+    assert [send(5, 0.0), send(4, 7.0)] == [0, 0]
+    assert store.parts() == parts
+    assert [send(6, 8.0), send(5, 0.0), send(9, 8.0), send(7, 0.0)] == [8, 8, 8, 8]
+
+
+def test_maintenance_leaves_only_the_live_rows_in_the_files(store):
+    dates = {"cutoff": datetime(2025, 6, 18), "as_of": datetime(2028, 6, 10)}
+    with stopped_before_commit("readings", after=2):
+        jobs.maintain(store, **dates)
+    report = jobs.maintain(store, **dates)
+    assert rows_of(store.read_files(), "value") == [(day,) for day in range(7, 16)]
+    assert (report.rows_after, report.left_to_owner) == (9, [])
+    assert report.rows_before > 21 and report.bytes_before > report.bytes_after
+    assert jobs.maintain(store, **dates) == (*report[2:4], *report[2:])
+
+
+def test_maintenance_reports_but_never_deletes_what_another_run_wrote(store, monkeypatch):
+    monkeypatch.setitem(tables._own_writes, f"{store.path}/data", {})
+    earlier = store.folders()
+    report = jobs.maintain(store, datetime(2025, 6, 18), datetime(2028, 6, 10))
+    assert report.left_to_owner == earlier
+    assert (report.rows_after, store.read().count()) == (21 + 9, 9)
+
+
 def test_weeks_with_few_late_readings_are_sifted_before_a_join(spark, store):
     room_for_two_keys = spark.newSession()
     room_for_two_keys.conf.set("spark.sql.autoBroadcastJoinThreshold", "150")

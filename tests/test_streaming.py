@@ -6,10 +6,14 @@ from datetime import timedelta
 
 import pytest
 
-from stationwise.jobs.refresh import StoredRollup
+from stationwise.jobs.lifecycle import catch_up
+from stationwise.jobs.refresh import MONTHLY, StoredRollup
+from stationwise.jobs.store import is_compacted
 from stationwise.operators.feed import rejects
+from stationwise.operators.rollups import monthly_series
 from stationwise.queries import streams
-from stationwise.schemas import ARRIVALS, RAW_FEED
+from stationwise.queries.season import AS_OF
+from stationwise.schemas import ARRIVALS, RAW_FEED, READING
 from stationwise.sources.inputs import read_input
 from stationwise.streaming.alerts import read_alerts, watch_outliers
 from stationwise.streaming.gaps import read_gaps, watch_gaps
@@ -95,3 +99,50 @@ def test_late_readings_split_and_then_close_a_gap(spark, folder):
     assert gaps_after(2010) == [10, 2000]
     assert gaps_after(4) == [4, 6, 2000]
     assert gaps_after(2, 7, -1000) == [1000, 2000]
+
+
+def test_a_message_recomputes_only_its_own_series_and_keeps_no_old_copies(spark, folder):
+    computed = []
+
+    def compute(readings):
+        computed.append(rows_of(readings, "arrival_id"))
+        return monthly_series(readings)
+
+    def deliver(*messages):
+        rows = [(number, START, *series, START, 20.0, "°C") for number, *series in messages]
+        table(spark, "arrivals", rows).write.parquet(f"{folder}/inbox", mode="append")
+        stream = spark.readStream.schema(ARRIVALS).parquet(f"{folder}/inbox")
+        maintain_rollup(stream, rollup, folder).awaitTermination()
+
+    rollup = StoredRollup(spark, f"{folder}/rollup", MONTHLY, compute)
+    deliver((1, "a", "x"), (2, "a", "y"), (3, "b", "x"))
+    deliver((4, "a", "x"))
+    deliver((5, "b", "x"))
+    assert computed[1:] == [[(1,), (4,)], [(3,), (5,)]]
+    counts = rows_of(rollup.read(), "station_id", "sensor_id", "readings")
+    assert counts == [("a", "x", 2), ("a", "y", 1), ("b", "x", 2)]
+    assert len(rollup.table.unused_folders()) == 1
+
+
+def test_a_message_rewrites_only_the_runs_of_its_stations_shard(spark, folder):
+    def parts_after(stations, ts):
+        messages = [(0, ts, str(station), "0007", ts, 20.0, "°C") for station in stations]
+        table(spark, "arrivals", messages).write.parquet(f"{folder}/inbox", mode="append")
+        stream = spark.readStream.schema(ARRIVALS).parquet(f"{folder}/inbox")
+        watch_gaps(stream, folder).awaitTermination()
+        return set(stored(spark, folder, "runs").inputFiles())
+
+    before = parts_after(range(100), START)
+    assert len(before) > 1 and len(before - parts_after([7], START + timedelta(hours=9))) == 1
+    assert rows_of(read_gaps(spark, folder), "station_id", "gap_hours") == [("7", 9)]
+
+
+def test_jobs_that_share_a_store_resume_and_can_be_replayed(spark, arrivals, awkward_dir, folder):
+    feed = replay(read_input(spark, awkward_dir, "raw_feed"))
+    lines = replay(read_input(spark, awkward_dir, "feed_lines"))
+    with stopped_before_commit("incomplete_arrivals"):
+        catch_up(feed, arrivals, lines, folder, AS_OF)
+    store = catch_up(feed, arrivals, lines, folder, AS_OF)
+    ingest_feed(feed, f"{folder}/again", store=store).awaitTermination()
+    result = store.read().select(*READING, "week_start", is_compacted(store))
+    open_results.shared_store_lifecycle(result, awkward_dir)
