@@ -1,8 +1,8 @@
 """Load the staged feed into the relational model.
 
-A stored model is a folder with one table per model table. The jobs add reports beside them:
-`rejected_rows`, and `station_conflicts` and `sensor_conflicts` for codes that the feed describes
-in several ways. Such a code is stored once, as most of its rows describe it.
+A stored model is a folder with one table per model table, the observations by week. The jobs add
+reports beside them: `rejected_rows`, and `station_conflicts` and `sensor_conflicts` for codes that
+the feed describes in several ways. Such a code is stored once, as most of its rows describe it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.functions.times import day_of, falls_on
+from stationwise.functions.times import day_of, falls_on, monday
 from stationwise.model import Model
 from stationwise.operators import feed as staged
 from stationwise.operators.catalog import register_views
@@ -24,17 +24,11 @@ from stationwise.plans.ranking import number_in_order, number_uniquely
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.sizes import gather
 from stationwise.plans.together import together
-from stationwise.schemas import (
-    DIMENSIONS,
-    INSTANT,
-    MODEL_TABLES,
-    RAW_FEED,
-    READING,
-    TABLES,
-    conform,
-)
-from stationwise.settings import Period
-from stationwise.sources.tables import Table, no_rows, save, save_all
+from stationwise.schemas import DIMENSIONS, RAW_FEED, READING, TABLES, conform
+from stationwise.settings import ALL_TIME, Period
+from stationwise.sources.outputs import save, save_all
+from stationwise.sources.tables import Table, no_rows
+from stationwise.sources.weekly_store import WeeklyStore, with_week
 
 
 class Places(NamedTuple):
@@ -47,18 +41,30 @@ def _places_of(model: Model) -> Places:
     return Places(model.departments, model.zones, model.municipalities)
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> Table:
-    return Table(spark, f"{folder}/{name}", order_by=INSTANT if name == "observations" else ())
+def _observations(spark: SparkSession, folder: str) -> WeeklyStore:
+    return WeeklyStore(spark, f"{folder}/observations")
 
 
-def read_model(spark: SparkSession, folder: str) -> Model:
-    """The model stored in `folder`, as it is now."""
-    return Model.of(**{name: _table(spark, folder, name).read() for name in MODEL_TABLES})
+def read_model(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> Model:
+    """The model stored in `folder`, as it is now. Only the weeks of `period` are opened."""
+    dimensions = {name: Table(spark, f"{folder}/{name}").read() for name in DIMENSIONS}
+    observations = _observations(spark, folder).read_period(period).drop("week_start")
+    return Model.of(**dimensions, observations=observations)
 
 
 def store_model(model: Model, folder: str) -> Model:
     """Store a model that comes from elsewhere, so that feeds can be merged into it."""
-    return Model.of(**save_all(folder, **model.tables()))
+    return Model.of(**_overwrite(model.spark, folder, **model.tables()))
+
+
+def _overwrite(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        if name == "observations":
+            written = _observations(spark, folder).overwrite(with_week(tables[name]))
+            return written.drop("week_start")
+        return Table(spark, f"{folder}/{name}").overwrite(tables[name])
+
+    return dict(zip(tables, together(spark, *(partial(write, name) for name in tables))))
 
 
 def _empty_model(spark: SparkSession) -> Model:
@@ -69,6 +75,15 @@ def _last_id(table: DataFrame) -> int:
     return table.agg(F.max(table.columns[0])).first()[0] or 0
 
 
+def _last_observation_id(stored: WeeklyStore) -> int:
+    """Read from the statistics in the files' footers, which takes a session of its own."""
+    spark = stored.spark.newSession()
+    spark.conf.set("spark.sql.sources.useV1SourceList", "")
+    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    files = spark.read.schema("observation_id long").option("recursiveFileLookup", "true")
+    return _last_id(files.parquet(*folders)) if (folders := stored.folders()) else 0
+
+
 def _new_places(described: DataFrame, model: Model) -> Places:
     """The places that `model` lacks, numbered on from its own."""
 
@@ -116,29 +131,30 @@ def load_feed(feed: DataFrame, folder: str) -> Model:
     Also writes `key_violations` and `orphans`, and registers the model's SQL views. The same feed
     always gives the same tables, ids included.
     """
-    spark, feed = feed.sparkSession, conform(feed, RAW_FEED)
-    readings = number_uniquely(staged.distinct_readings(feed), "observation_id")
+    spark = feed.sparkSession
 
     def write_dimensions() -> dict[str, DataFrame]:
         described = materialize(staged.descriptions(feed))
         dimensions, _ = together(
             spark,
-            lambda: save_all(folder, **_new_dimensions(described, _empty_model(spark))),
+            lambda: _overwrite(spark, folder, **_new_dimensions(described, _empty_model(spark))),
             lambda: _report_conflicts(described, folder),
         )
         return dimensions
 
+    def write_observations() -> dict[str, DataFrame]:
+        readings = number_uniquely(staged.distinct_readings(feed), "observation_id")
+        return _overwrite(spark, folder, observations=readings)
+
     with scratch_scope():
+        feed = materialize(staged.parsed(conform(feed, RAW_FEED)))
         dimensions, observations, _ = together(
-            spark,
-            write_dimensions,
-            lambda: _table(spark, folder, "observations").overwrite(readings),
-            lambda: quarantine_rejects(feed, folder),
+            spark, write_dimensions, write_observations, lambda: quarantine_rejects(feed, folder)
         )
-        model = Model.of(**dimensions, observations=observations)
+        model = Model.of(**dimensions, **observations)
         together(
             spark,
-            lambda: save(check_unique_keys(model), f"{folder}/key_violations"),
+            lambda: save(check_unique_keys(model, ids=False), f"{folder}/key_violations"),
             lambda: save(check_foreign_keys(model), f"{folder}/orphans"),
         )
     register_views(model)
@@ -152,30 +168,31 @@ def merge_feed(feed: DataFrame, folder: str) -> DataFrame:
     differently, that goes to the reports `station_changes` and `sensor_changes`. Parents are
     written before their children, so a stop leaves no orphans and a rerun adds just the rest.
     """
-    spark, feed = feed.sparkSession, conform(feed, RAW_FEED)
-    before = read_model(spark, folder)
+    spark = feed.sparkSession
+    before, stored = read_model(spark, folder), _observations(spark, folder)
     with scratch_scope():
+        feed = materialize(staged.parsed(conform(feed, RAW_FEED)))
         unseen, *_ = together(
             spark,
-            lambda: materialize(_unseen_readings(feed, before.observations)),
+            lambda: materialize(_unseen_readings(feed, stored)),
             lambda: _extend_dimensions(feed, before, folder),
             lambda: quarantine_rejects(feed, folder),
         )
-        numbered = number_uniquely(unseen, "observation_id", _last_id(before.observations))
-        added = _table(spark, folder, "observations").append(numbered)
+        numbered = number_uniquely(unseen, "observation_id", _last_observation_id(stored))
+        added = stored.append(with_week(numbered)).drop("week_start")
     return before.mark_known(added).selectExpr(
         *added.columns, "NOT known_station AS new_station", "NOT known_sensor AS new_sensor"
     )
 
 
-def _unseen_readings(feed: DataFrame, observations: DataFrame) -> DataFrame:
+def _unseen_readings(feed: DataFrame, stored: WeeklyStore) -> DataFrame:
     """The feed's readings that are not stored, each once.
 
     They go through one shuffle, together with the stored readings of just the days they fall on.
     """
     offered = materialize(staged.loadable(feed).selectExpr(*READING, "false AS stored"))
     days = [day for (day,) in offered.select(day_of()).distinct().collect()]
-    overlapping = observations.where(falls_on(days, "ts"))
+    overlapping = stored.read(map(monday, days)).where(falls_on(days, "ts"))
     both = offered.union(overlapping.selectExpr(*READING, "true AS stored"))
     readings = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored"))
     return readings.where("NOT stored").drop("stored")
@@ -187,7 +204,7 @@ def _extend_dimensions(feed: DataFrame, before: Model, folder: str) -> None:
     def append_unseen() -> None:
         additions = _new_dimensions(described, before)
         for name in DIMENSIONS:
-            _table(before.spark, folder, name).append(additions[name])
+            Table(before.spark, f"{folder}/{name}").append(additions[name])
 
     def report_changes() -> None:
         placed = staged.resolve_places(described, *_places_of(before))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from stationwise.functions.aggregates import total
 from stationwise.model import Model
 from stationwise.plans.joins import attach
-from stationwise.schemas import LINKS
+from stationwise.plans.ranking import number_in_order
+from stationwise.schemas import LINKS, MODEL_TABLES
 
 _LOCATION = (
     "station_id",
@@ -24,11 +26,11 @@ _LOCATION = (
 )
 
 
-def table_counts(model: Model) -> DataFrame:
-    """The number of rows in each of the six tables."""
+def table_counts(model: Model, tables: Sequence[str] = MODEL_TABLES) -> DataFrame:
+    """The number of rows in each of the `tables`."""
     counts = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in model.tables().items()
+        model.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in tables
     )
     return reduce(DataFrame.union, counts)
 
@@ -72,23 +74,24 @@ def station_catalog(model: Model) -> DataFrame:
 
 
 def sensor_catalog(model: Model) -> DataFrame:
-    """The sensor types by name."""
-    return model.sensors.orderBy("sensor_name", "sensor_id")
+    """The sensor types with their `ranking` by name, then by code."""
+    ranked = number_in_order(model.sensors, "ranking", ["sensor_name", "sensor_id"])
+    return ranked.select("sensor_id", "sensor_name", F.col("ranking").cast("int"))
 
 
-def station_locations(model: Model) -> DataFrame:
+def station_locations(model: Model, join: Callable[..., DataFrame] = attach) -> DataFrame:
     """Each station whose municipality, zone and department are all known, with its position."""
-    places = attach(model.municipalities, model.zones, ["zone_id"])
-    places = attach(places, model.departments, ["department_id"])
-    located = attach(model.stations, places, ["municipality_id"])
+    places = join(model.municipalities, model.zones, ["zone_id"])
+    places = join(places, model.departments, ["department_id"])
+    located = join(model.stations, places, ["municipality_id"])
     return located.select(*_LOCATION, "latitude", "longitude")
 
 
-def observation_locations(model: Model) -> DataFrame:
+def observation_locations(model: Model, join: Callable[..., DataFrame] = attach) -> DataFrame:
     """Where each observation was made, for the stations of `station_locations`."""
     observations = model.observations.select("observation_id", "station_id")
-    locations = station_locations(model).select(*_LOCATION)
-    return attach(observations, locations, ["station_id"]).select("observation_id", *_LOCATION)
+    locations = station_locations(model, join).select(*_LOCATION)
+    return join(observations, locations, ["station_id"]).select("observation_id", *_LOCATION)
 
 
 def with_parent_names(model: Model) -> Model:
@@ -104,10 +107,13 @@ def with_parent_names(model: Model) -> Model:
 
 
 def register_views(model: Model, prefix: str = "model_") -> None:
-    """Offer the six tables and the two location views to SQL, as temporary views."""
+    """Offer the six tables and the two location views to SQL, as temporary views.
+
+    Nothing is read until a view is used, so their joins are plain ones that Spark plans then.
+    """
     views = model.tables() | {
-        "station_locations": station_locations(model),
-        "observation_locations": observation_locations(model),
+        "station_locations": station_locations(model, DataFrame.join),
+        "observation_locations": observation_locations(model, DataFrame.join),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(prefix + name)

@@ -18,6 +18,7 @@ from stationwise.schemas import RAW_FEED, READING
 
 PLACE_NAMES = ("department_name", "zone_name", "municipality_name")
 PLACE_IDS = ("department_id", "zone_id", "municipality_id")
+_PARSED = "_parsed_time"
 _POSITION = ("latitude", "longitude")
 _CONTROL_TOTALS = ("staged_rows", "rejected_rows", "duplicate_rows", "loaded_rows")
 
@@ -27,10 +28,15 @@ def _first_null_column() -> Column:
     return F.expr(f"CASE {cases} END")
 
 
+def parsed(feed: DataFrame) -> DataFrame:
+    """The feed with its times read. Store that, and the functions here need not read them again."""
+    ts = F.when(_first_null_column().isNull(), parse_feed_time(F.col("ts_text")))
+    return feed if _PARSED in feed.columns else compute_once(feed, _PARSED, ts)
+
+
 def _with_time(feed: DataFrame) -> DataFrame:
     """Add `ts`, which is null exactly for the rows that are not loadable."""
-    ts = F.when(_first_null_column().isNull(), parse_feed_time(F.col("ts_text")))
-    return compute_once(feed, "ts", ts)
+    return parsed(feed).drop("ts").withColumnRenamed(_PARSED, "ts")
 
 
 def loadable(feed: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def rejects(feed: DataFrame) -> DataFrame:
     missing = _first_null_column()
     rejected = _with_time(feed).where("ts IS NULL")
     return rejected.select(
-        *feed.columns,
+        *feed.drop(_PARSED).columns,
         F.when(missing.isNull(), "bad_time").otherwise("missing_field").alias("reason"),
         F.coalesce(missing, F.lit("ts_text")).alias("bad_column"),
     )

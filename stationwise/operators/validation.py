@@ -59,10 +59,11 @@ def _row_id(rows: DataFrame) -> Column:
     return F.col(rows.columns[0]).cast("string").alias("row_id")
 
 
-def check_unique_keys(model: Model, strict: bool = False) -> DataFrame:
+def check_unique_keys(model: Model, strict: bool = False, ids: bool = True) -> DataFrame:
     """Every row that shares a primary or unique key with another, and the size of its group.
 
-    Rows that share their id cannot be told apart by it, so that id is listed once.
+    Rows that share their id cannot be told apart by it, so that id is listed once. Set `ids` to
+    false where they are unique by construction.
     """
 
     def shared_ids(table: str, rows: DataFrame) -> DataFrame:
@@ -76,8 +77,8 @@ def check_unique_keys(model: Model, strict: bool = False) -> DataFrame:
         return sharing.select(F.lit(table), F.lit(key_name), _row_id(rows), "copies")
 
     tables = model.tables().items()
-    checks = (check(*table) for check in (shared_ids, shared_keys) for table in tables)
-    return _all_of(checks, strict)
+    checks = (shared_ids, shared_keys) if ids else (shared_keys,)
+    return _all_of((check(*table) for check in checks for table in tables), strict)
 
 
 def check_foreign_keys(model: Model, strict: bool = False) -> DataFrame:

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from stationwise.jobs import load
 from stationwise.operators.validation import check_foreign_keys
 from stationwise.sources.inputs import read_input
-from tests.builders import START, feed_row, one_series, stopped_before_commit, stored, table
+from stationwise.sources.weekly_store import WeeklyStore
+from tests.builders import (
+    START,
+    counted,
+    feed_row,
+    one_series,
+    spoil,
+    stopped_before_commit,
+    stored,
+    table,
+)
 from tests.compare import rows_of
 
 NEWER_FEED = [
@@ -77,6 +89,20 @@ def test_a_merge_keeps_old_rows_and_adds_new_ones_once(spark, folder, stop_at):
     assert contents(load.read_model(spark, folder)) == after
 
 
+def test_a_load_reads_the_feed_once(spark, folder):
+    feed, read = counted(table(spark, "raw_feed", NEWER_FEED))
+    load.load_feed(feed, folder)
+    assert read.value == len(NEWER_FEED)
+
+
+def test_a_merge_reads_no_rows_but_those_of_the_feeds_weeks(spark, folder):
+    weeks = [START + timedelta(weeks=week) for week in range(4)]
+    load.store_model(one_series(spark, [(week, 20) for week in weeks]), folder)
+    spoil(WeeklyStore(spark, f"{folder}/observations").read(week.date() for week in weeks[1:]))
+    added = load.merge_feed(table(spark, "raw_feed", NEWER_FEED), folder)
+    assert rows_of(added.selectExpr("value", "observation_id > 3")) == [(20, True), (21, True)]
+
+
 def test_resolving_again_fills_only_the_missing_ids(spark, folder):
     model = one_series(spark, [])
     first = load.resolve_staging(table(spark, "raw_feed", NEWER_FEED[1:3]), model, folder)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import random
+import subprocess
+import sys
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -14,8 +16,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationwise import Model
+from stationwise.operators import clipping
+from stationwise.operators.catalog import register_views
 from stationwise.plans import sizes
-from stationwise.plans.distribution import box_statistics, describe, histogram, value_counts
+from stationwise.plans.distribution import (
+    box_statistics,
+    describe,
+    histogram,
+    value_counts,
+    wide_groups,
+)
 from stationwise.plans.joins import attach
 from stationwise.plans.ranking import number_in_order, number_uniquely, repeatable_sample
 from stationwise.plans.scratch import materialize, scratch_folder, scratch_scope
@@ -83,6 +94,37 @@ def test_a_small_summary_of_a_large_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    lookup = materialize(spark.range(20_000).selectExpr("id", "repeat('x', 1000) AS name"))
+    assert sizes.source_bytes(lookup) < 1_000_000
+    assert "Broadcast" not in plan_of(attach(spark.range(5), lookup, ["id"]))
+
+
+def test_a_wide_group_is_found_however_small_its_files(spark):
+    rows = spark.range(sizes.VALUES_PER_GROUP + 2).selectExpr("id > 0 AS wide", "id AS value")
+    assert rows_of(wide_groups(value_counts(rows, ["wide"]), ["wide"]), "wide") == [(True,)]
+
+
+def test_both_ways_of_repeating_the_zscore_test_agree(spark):
+    series = {
+        "stuck": [(23.7, 10**6), (23.700001, 1), (999.9, 1)],
+        "barely moved": [(23.7, 10**6), (23.7 + 1e-12, 1)],
+        "constant": [(0.1, 3)],
+    }
+    rows = [(name, "0007", *count) for name, counts in series.items() for count in counts]
+    counts = spark.createDataFrame(rows, ["station_id", "sensor_id", "value", "weight"])
+    within_tasks = clipping._clip_within_tasks(counts, 3.0)
+    assert_same_rows(clipping._clip_in_steps(counts, 3.0), within_tasks)
+    assert [z for (z,) in rows_of(within_tasks, "z_score")][:2] == [pytest.approx(999.9995)] * 2
+
+
+def test_registering_views_starts_no_job(without_broadcast, awkward_dir):
+    model = Model.of(**Model.read(without_broadcast, awkward_dir).tables())
+    context = without_broadcast.sparkContext
+    together(without_broadcast, lambda: context.setJobGroup("views", "") or register_views(model))
+    assert context.statusTracker().getJobIdsForGroup("views") == []
+
+
 def test_neighbours_are_found_across_every_cut(spark, monkeypatch):
     monkeypatch.setattr(sizes, "ROWS_PER_GROUP", 3)
     chance = random.Random(5)
@@ -172,6 +214,19 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_scratch_tables_outside_any_scope_go_when_the_process_ends(tmp_path):
+    (tmp_path / "not ours").touch()
+    script = f"""
+from stationwise.plans.scratch import materialize
+from stationwise.session import local_session
+assert materialize(local_session(1, {{"spark.checkpoint.dir": "{tmp_path}"}}).range(3)).count() == 3
+"""
+    # The pipes close only when Spark's own process has ended too.
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True, capture_output=True)
+    assert (tmp_path / "not ours").exists() and not list(tmp_path.glob("stationwise-*"))
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
