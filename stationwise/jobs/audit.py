@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationwise.functions.aggregates import total
+from stationwise.jobs.load import load_feed
+from stationwise.jobs.store import build_store
 from stationwise.model import Model
 from stationwise.operators import cadence, catalog, duplicates, gaps, outliers, profiling, quality
-from stationwise.plans.ranking import top
+from stationwise.operators.findings import first_findings
+from stationwise.plans.distribution import describe, value_counts
 from stationwise.plans.scratch import materialize, scratch_scope
-from stationwise.plans.sequences import consecutive
-from stationwise.plans.sizes import gather
+from stationwise.plans.sequences import walk
 from stationwise.plans.together import together
-from stationwise.schemas import INSTANT, READING, SERIES
+from stationwise.schemas import DIMENSIONS, SERIES
 from stationwise.settings import ALL_TIME, DEFAULTS, Period, Thresholds
-from stationwise.sources.tables import save_all
-
-FINDINGS_LISTED = 20
+from stationwise.sources.outputs import save_all
 
+_LISTED_CHECKS = (
+    "limit_outliers",
+    "iqr_outliers",
+    "zscore_outliers",
+    "exact_duplicates",
+    "near_duplicates",
+)
 _REPORT = (
     "first_ts",
     "last_ts",
@@ -55,9 +64,11 @@ def run_audit(
 ) -> dict[str, DataFrame]:
     """Audit the observations of `period`; return the tables written to `folder`, by name.
 
-    They hold the network's profile, every finding in full, the first few findings of each check
-    (`first_<check>`), the station scores with their problems, and last the one-row `report`.
+    They hold the profile of the network and its readings, every finding in full, the first few of
+    each check, the problems of stations and sensors, the scores, and last the one-row `report`.
     A step that fails raises, and the earlier report stays in place.
+
+    The observations are scanned five times; all else derives from summaries and findings.
     """
     model = model.during(period)
     written: dict[str, DataFrame] = {}
@@ -66,16 +77,26 @@ def run_audit(
         for tables in together(model.spark, *(partial(_write, folder, step) for step in steps)):
             written.update(tables)
 
-    stage(
-        lambda: _profile(model),
-        lambda: _check_values(model, thresholds),
-        lambda: _check_timing(model, thresholds),
-        lambda: {"exact_duplicates": duplicates.exact_duplicates(model.observations)},
-    )
-    # From here on only the written findings are read, not the observations.
+    def check_values() -> None:
+        counts = value_counts(model.observations, SERIES)
+        stage(
+            lambda: _check_series(model, counts, thresholds),
+            lambda: {"sensor_statistics": profiling.sensor_statistics(model, counts)},
+        )
+
+    def check_times() -> None:
+        pairs, days = walk(model.observations, SERIES, *profiling.day_figures())
+        stage(lambda: _check_timing(model, pairs, thresholds), lambda: _volumes(model, days))
+
+    def check_copies() -> dict[str, DataFrame]:
+        return {"exact_duplicates": duplicates.exact_duplicates(model.observations)}
+
+    others = partial(stage, check_copies, partial(_network, model))
+    together(model.spark, check_values, check_times, others)
+    listed = {name: written[name] for name in _LISTED_CHECKS if name in written}
     stage(
         lambda: _scores(model, written),
-        lambda: _first_findings(written),
+        lambda: {"first_findings": first_findings(listed)},
         lambda: {"gap_summary": gaps.gap_summary(model, written["gaps"])},
         lambda: {"cadence_check": cadence.cadence_check(written["sampling_intervals"], thresholds)},
     )
@@ -83,41 +104,62 @@ def run_audit(
     return written
 
 
+def audit_feed(
+    feed: DataFrame, folder: str, period: Period = ALL_TIME, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Load `feed`, store its readings before the period's end by week, and audit that store.
+
+    Writes `model`, `store` and `audit` in `folder`. Returns each station's activity, findings and
+    score. Stored readings are known by series and time, so findings have no `observation_id`.
+    """
+    model = load_feed(feed, f"{folder}/model")
+    readings = build_store(model, f"{folder}/store", period.end or datetime.max).read()
+    stored = model.replace(observations=readings.selectExpr("BIGINT(NULL) AS observation_id", "*"))
+    written = run_audit(stored, f"{folder}/audit", period, thresholds)
+    activity = written["station_activity"].drop("station_name")
+    stations = written["station_scores"].join(activity, "station_id", "left")
+    return stations.fillna(0, ["sensors", "readings", "days_with_data"]).select(
+        *("station_id", "station_name", "sensors", "readings", "first_ts", "last_ts"),
+        *("days_with_data", *quality.POINT_STEPS, "score", "quality_class"),
+    )
+
+
 def _write(folder: str, step: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
     return save_all(folder, **step())
 
 
-def _profile(model: Model) -> dict[str, DataFrame]:
+def _network(model: Model) -> dict[str, DataFrame]:
     return {
-        "table_counts": catalog.table_counts(model),
         "geographic_distribution": catalog.geographic_distribution(model),
         "station_catalog": catalog.station_catalog(model),
         "sensor_catalog": catalog.sensor_catalog(model),
-        "period_summary": profiling.period_summary(model.observations),
-        "series_volume": model.observations.groupBy(*SERIES).agg(F.count("*").alias("readings")),
     }
 
 
-def _check_values(model: Model, thresholds: Thresholds) -> dict[str, DataFrame]:
-    checks = {
-        "limit_outliers": outliers.limit_outliers(model, thresholds),
-        "iqr_outliers": outliers.series_iqr_outliers(model, thresholds),
+def _volumes(model: Model, days: DataFrame) -> dict[str, DataFrame]:
+    observations = days.select(F.lit("observations"), total("readings"))
+    return {
+        "table_counts": catalog.table_counts(model, DIMENSIONS).union(observations),
+        "period_summary": profiling.period_summary(days),
+        "monthly_volume": profiling.monthly_volume(days),
+        "station_activity": profiling.station_activity(model, days),
+        "series_volume": days.groupBy(*SERIES).agg(F.sum("readings").alias("readings")),
     }
-    if thresholds.include_zscore:
-        checks["zscore_outliers"] = outliers.zscore_outliers(model, thresholds)
-    return {name: gather(found) for name, found in checks.items()}
 
 
-def _check_timing(model: Model, thresholds: Thresholds) -> dict[str, DataFrame]:
+def _check_series(model: Model, counts: DataFrame, thresholds: Thresholds) -> dict[str, DataFrame]:
+    described = materialize(describe(counts, SERIES))
+    statistics = profiling.series_statistics(model, described)
+    return {"series_statistics": statistics} | outliers.all_outliers(model, described, thresholds)
+
+
+def _check_timing(model: Model, pairs: DataFrame, thresholds: Thresholds) -> dict[str, DataFrame]:
     """Gaps, near-duplicates and intervals, from a single walk through the series."""
     # Findings keep their times and values; all other pairs shrink to a count per step length.
     finding = (F.col("step") > F.lit(thresholds.max_gap)) | duplicates.is_echo(thresholds)
     details = ("ts", "next_ts", "value", "next_value")
-    pairs = materialize(
-        consecutive(model.observations)
-        .groupBy(*SERIES, "step", *(F.when(finding, F.col(name)).alias(name) for name in details))
-        .agg(F.count("*").alias("weight"))
-    )
+    kept = (F.when(finding, F.col(name)).alias(name) for name in details)
+    pairs = materialize(pairs.groupBy(*SERIES, "step", *kept).agg(F.count("*").alias("weight")))
     return {
         "gaps": gaps.gaps_after(pairs.withColumnRenamed("ts", "last_ts"), thresholds.max_gap),
         "near_duplicates": duplicates.near_duplicates(model, thresholds, pairs),
@@ -135,22 +177,10 @@ def _scores(model: Model, written: dict[str, DataFrame]) -> dict[str, DataFrame]
     counts = (F.sum(name).alias(name) for name in ("readings", *quality.POINT_STEPS))
     per_series = _stack(written["series_volume"], *findings).groupBy(*SERIES).agg(*counts)
     scores = materialize(quality.station_scores(model, per_series))
-    return {"station_scores": scores, "station_problems": quality.station_problems(scores)}
-
-
-def _first_findings(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    hottest_first = (F.desc("value"), "observation_id")
-    orders = {
-        "limit_outliers": hottest_first,
-        "iqr_outliers": hottest_first,
-        "zscore_outliers": hottest_first,
-        "exact_duplicates": (F.desc("copies"), F.desc("ts"), *READING),
-        "near_duplicates": ("minutes_apart", "station_name", *INSTANT),
-    }
     return {
-        f"first_{check}": top(written[check], FINDINGS_LISTED, *order)
-        for check, order in orders.items()
-        if check in written
+        "station_scores": scores,
+        "station_problems": quality.station_problems(scores),
+        "sensor_problems": quality.sensor_problems(model, per_series),
     }
 
 

@@ -20,6 +20,7 @@ from stationwise.plans.distribution import describe, fence_side, value_counts, w
 from stationwise.plans.joins import attach
 from stationwise.plans.ranking import top
 from stationwise.plans.scratch import materialize
+from stationwise.plans.sizes import gather
 from stationwise.schemas import NAMED_SERIES, SERIES
 from stationwise.settings import DEFAULTS, Thresholds
 
@@ -65,19 +66,52 @@ def _rounded(decimals: int, *columns: str) -> list[Column]:
     return [round_half_away(name, decimals).alias(name) for name in columns]
 
 
+def _is_abnormal(thresholds: Thresholds) -> Column:
+    return ~F.col("value").between(thresholds.normal_min, thresholds.normal_max)
+
+
 def limit_outliers(model: Model, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Readings of known series that lie outside the normal range."""
-    abnormal = ~F.col("value").between(thresholds.normal_min, thresholds.normal_max)
-    named = model.name_findings(model.observations.where(abnormal))
-    return named.select(*_FINDING, limit_kind(thresholds).alias("kind"))
+    abnormal = model.observations.where(_is_abnormal(thresholds))
+    return _limit_findings(model.name_findings(abnormal), thresholds)
 
 
 def series_iqr_outliers(model: Model, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Readings of known series that lie outside the fences of their own series."""
     found = _outside_fences(model.observations, SERIES, thresholds.iqr_factor, "q1", "q3")
-    named = model.name_findings(found).withColumn("iqr", F.col("q3") - F.col("q1"))
+    return _iqr_findings(model.name_findings(found))
+
+
+def all_outliers(
+    model: Model, described: DataFrame, thresholds: Thresholds
+) -> dict[str, DataFrame]:
+    """The findings of every method in use from one scan, given `describe` of the series."""
+    by_limits, by_fences = _is_abnormal(thresholds), fence_side().isNotNull()
+    by_zscore = zscore_side(thresholds).isNotNull() & F.lit(thresholds.include_zscore)
+    judged = attach(model.observations, with_fences(described, thresholds.iqr_factor), SERIES)
+    flagged = judged.where(by_limits | by_fences | by_zscore)
+    named = materialize(gather(model.name_findings(flagged)))
+    found = {
+        "limit_outliers": _limit_findings(named.where(by_limits), thresholds),
+        "iqr_outliers": _iqr_findings(named.where(by_fences)),
+    }
+    if thresholds.include_zscore:
+        found["zscore_outliers"] = _zscore_findings(named.where(by_zscore))
+    return found
+
+
+def _limit_findings(named: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return named.select(*_FINDING, limit_kind(thresholds).alias("kind"))
+
+
+def _iqr_findings(named: DataFrame) -> DataFrame:
     figures = _rounded(2, "q1", "q3", "iqr", "lower_fence", "upper_fence")
-    return named.select(*_FINDING, "kind", *figures)
+    named = named.withColumn("iqr", F.col("q3") - F.col("q1"))
+    return named.select(*_FINDING, fence_side().alias("kind"), *figures)
+
+
+def _zscore_findings(named: DataFrame) -> DataFrame:
+    return named.select(*_FINDING, "mean_value", "sd_value", z_score().alias("z_score"))
 
 
 def monthly_iqr_outliers(model: Model, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -136,9 +170,7 @@ def zscore_outliers(model: Model, thresholds: Thresholds = DEFAULTS) -> DataFram
         F.when(F.min("value") < F.max("value"), F.stddev_samp("value")).alias("sd_value"),
     )
     found = attach(model.observations, moments, SERIES).where(zscore_side(thresholds).isNotNull())
-    return model.name_findings(found).select(
-        *_FINDING, "mean_value", "sd_value", z_score().alias("z_score")
-    )
+    return _zscore_findings(model.name_findings(found))
 
 
 def _judged_values(observations: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.aggregates import bit_set, total
@@ -11,27 +11,34 @@ from stationwise.functions.times import day_of, in_hours, in_seconds, month_of
 from stationwise.model import Model
 from stationwise.plans.distribution import describe, histogram, value_counts
 from stationwise.plans.ranking import repeatable_sample, top
+from stationwise.plans.scratch import materialize
 from stationwise.schemas import SERIES
 from stationwise.settings import DEFAULTS, Thresholds
 
 _STATION = ("station_id", "station_name", "municipality_name")
 
 
-def _series_days(observations: DataFrame) -> DataFrame:
-    """One mergeable row per series and day, so that distinct counts run over few rows."""
-    return observations.groupBy(*SERIES, day_of().alias("obs_day")).agg(
+def day_figures() -> list[Column]:
+    """The mergeable figures that `series_days` gives."""
+    return [
+        F.min(day_of()).alias("obs_day"),
         F.count("*").alias("readings"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.sum("value").alias("value_sum"),
-    )
+    ]
+
 
+def series_days(observations: DataFrame) -> DataFrame:
+    """One row per series and day, so that distinct counts run over few rows."""
+    return observations.groupBy(*SERIES, day_of().alias("day")).agg(*day_figures()).drop("day")
 
-def period_summary(observations: DataFrame) -> DataFrame:
-    """One row with the time span, the volume and the readings per day that has any."""
-    summary = _series_days(observations).agg(
+
+def period_summary(days: DataFrame) -> DataFrame:
+    """One row from `series_days`: the time span, the volume and the readings per day with any."""
+    summary = days.agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         in_seconds(F.max("last_ts") - F.min("first_ts")).alias("span_seconds"),
@@ -51,20 +58,16 @@ def station_counts(model: Model) -> DataFrame:
     return model.name_stations(counted).select(*_STATION, "readings", "first_ts", "last_ts")
 
 
-def monthly_volume(observations: DataFrame) -> DataFrame:
-    """Volume, active stations and sensors, and the temperature range of each month."""
-    return (
-        _series_days(observations)
-        .groupBy(month_of("obs_day").alias("obs_month"))
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.count_distinct("station_id").alias("stations"),
-            F.count_distinct("sensor_id").alias("sensors"),
-            F.bit_count(bit_set(F.dayofmonth("obs_day"))).cast("long").alias("days_with_data"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            (F.sum("value_sum") / F.sum("readings")).alias("mean_value"),
-        )
+def monthly_volume(days: DataFrame) -> DataFrame:
+    """Each month's volume, active stations and sensors, and temperatures, from `series_days`."""
+    return days.groupBy(month_of("obs_day").alias("obs_month")).agg(
+        F.sum("readings").alias("readings"),
+        F.count_distinct("station_id").alias("stations"),
+        F.count_distinct("sensor_id").alias("sensors"),
+        F.bit_count(bit_set(F.dayofmonth("obs_day"))).cast("long").alias("days_with_data"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        (F.sum("value_sum") / F.sum("readings")).alias("mean_value"),
     )
 
 
@@ -80,19 +83,15 @@ def monthly_volume_totals(volume: DataFrame) -> DataFrame:
     )
 
 
-def station_activity(model: Model) -> DataFrame:
-    """How long and how much each placed station reported. Silent stations are left out."""
-    activity = (
-        _series_days(model.observations)
-        .groupBy("station_id")
-        .agg(
-            F.count_distinct("sensor_id").alias("sensors"),
-            F.sum("readings").alias("readings"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            in_hours(F.max("last_ts") - F.min("first_ts")).alias("operating_hours"),
-            F.count_distinct("obs_day").alias("days_with_data"),
-        )
+def station_activity(model: Model, days: DataFrame) -> DataFrame:
+    """How long and how much each placed station in `series_days` reported."""
+    activity = days.groupBy("station_id").agg(
+        F.count_distinct("sensor_id").alias("sensors"),
+        F.sum("readings").alias("readings"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        in_hours(F.max("last_ts") - F.min("first_ts")).alias("operating_hours"),
+        F.count_distinct("obs_day").alias("days_with_data"),
     )
     return model.name_stations(activity).select(*_STATION, *activity.columns[1:])
 
@@ -110,9 +109,13 @@ def station_activity_totals(activity: DataFrame) -> DataFrame:
     )
 
 
-def series_statistics(model: Model) -> DataFrame:
-    """Temperature statistics with exact quartiles for each series of a known station and sensor."""
-    described = describe(value_counts(model.observations, SERIES), SERIES)
+def series_statistics(model: Model, described: DataFrame | None = None) -> DataFrame:
+    """Temperature statistics with exact quartiles for each series of a known station and sensor.
+
+    Pass what `describe` says of the series if that is at hand.
+    """
+    if described is None:
+        described = describe(value_counts(model.observations, SERIES), SERIES)
     return model.name_series(described).select(
         *SERIES,
         "station_name",
@@ -156,10 +159,15 @@ def coldest_series(statistics: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def sensor_statistics(model: Model) -> DataFrame:
-    """Reach, volume and temperature statistics of each known sensor type that has data."""
-    described = describe(value_counts(model.observations, ["sensor_id"]), ["sensor_id"])
-    series = model.observations.select(*SERIES).distinct()
+def sensor_statistics(model: Model, counts: DataFrame | None = None) -> DataFrame:
+    """Reach, volume and temperature statistics of each known sensor type that has data.
+
+    Pass the series' `value_counts` if they are at hand.
+    """
+    counts = value_counts(model.observations, SERIES) if counts is None else counts
+    per_sensor = counts.groupBy("sensor_id", "value").agg(F.sum("weight").alias("weight"))
+    described = describe(materialize(per_sensor), ["sensor_id"])
+    series = counts.select(*SERIES).distinct()
     reach = series.groupBy("sensor_id").agg(F.count("*").alias("stations"))
     return (
         described.join(reach, "sensor_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.times import slice_number
@@ -30,14 +30,27 @@ def consecutive(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     greatest value at `ts` and `next_value` the smallest at `next_ts`: the two readings that
     follow each other in `(ts, value)` order.
     """
-    pairs = _pairs(readings.select(*keys, "ts", "value"), keys, keys, _SLICE_WIDTHS)
-    return pairs.where("next_ts > ts").selectExpr("*", "next_ts - ts AS step", "1L AS weight")
+    return walk(readings, keys)[0]
+
+
+def walk(
+    readings: DataFrame, keys: Sequence[str] = SERIES, *figures: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The `consecutive` pairs and, from the same scans, aggregate `figures` per group and day."""
+    readings = readings.select(*keys, "ts", "value")
+    pairs, days = _pairs(readings, keys, keys, _SLICE_WIDTHS, *figures)
+    pairs = pairs.where("next_ts > ts").selectExpr("*", "next_ts - ts AS step", "1L AS weight")
+    return pairs, days
 
 
 def _pairs(
-    readings: DataFrame, keys: Sequence[str], group: Sequence[str], widths: Sequence[timedelta]
-) -> DataFrame:
-    """The neighbours within each `group`, found by cutting it into slices of time.
+    readings: DataFrame,
+    keys: Sequence[str],
+    group: Sequence[str],
+    widths: Sequence[timedelta],
+    *figures: Column,
+) -> tuple[DataFrame, DataFrame]:
+    """The neighbours within each `group`, and the slices of time that it was cut into for them.
 
     Pairs inside a slice come from a window over the slice, and pairs across slices from a window
     over just their ends. A slice that is still too crowded for a window is cut again, unless it
@@ -50,6 +63,7 @@ def _pairs(
             F.count("*").alias("size"),
             F.expr("min(struct(ts, value)) AS first"),
             F.expr("max(struct(ts, value)) AS last"),
+            *figures,
         )
     )
     pairs = _neighbours(slices.select("*", "last.*"), keys, group, start="first.")
@@ -59,10 +73,10 @@ def _pairs(
     crowded_count, divisible_count = crowded.agg(F.count("*"), F.count_if(divisible)).first()
     if divisible_count:
         crowd = attach(sliced, crowded.where(divisible).select(*slice_keys), slice_keys, "semi")
-        pairs = pairs.union(_pairs(materialize(crowd), keys, slice_keys, widths[1:]))
+        pairs = pairs.union(_pairs(materialize(crowd), keys, slice_keys, widths[1:])[0])
     if crowded_count:
         sliced = attach(sliced, crowded.select(*slice_keys), slice_keys, "anti")
-    return pairs.union(_neighbours(sliced, keys, slice_keys))
+    return pairs.union(_neighbours(sliced, keys, slice_keys)), slices
 
 
 def _neighbours(

@@ -12,7 +12,7 @@ from stationwise.queries.sql_parts import AUDITED, MONTH, NAMED, NAMES, PLACED,
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span and volume of the audit period's readings, in one row."""
-    return profiling.period_summary(audited_observations(spark, data_dir))
+    return profiling.period_summary(profiling.series_days(audited_observations(spark, data_dir)))
 
 
 PERIOD_SUMMARY_SQL = f"""
@@ -37,7 +37,7 @@ STATION_COUNTS_SQL = f"""
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, active stations and the temperature range in each audited month."""
-    return profiling.monthly_volume(audited_observations(spark, data_dir))
+    return profiling.monthly_volume(profiling.series_days(audited_observations(spark, data_dir)))
 
 
 MONTHLY_VOLUME_SQL = f"""
@@ -63,7 +63,8 @@ MONTHLY_VOLUME_TOTALS_SQL = f"""
 
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how long, on how many days and how often each station reported in the audit period."""
-    return profiling.station_activity(audited_model(spark, data_dir))
+    model = audited_model(spark, data_dir)
+    return profiling.station_activity(model, profiling.series_days(model.observations))
 
 
 STATION_ACTIVITY_SQL = f"""

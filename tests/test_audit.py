@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from stationwise import Model, Thresholds
 from stationwise.jobs.audit import run_audit
 from stationwise.operators import quality
 from stationwise.queries import equivalent_sql
+from stationwise.queries.quality import first_findings
 from stationwise.queries.season import AUDIT_PERIOD
-from tests.builders import hourly, one_series, stored
+from tests.builders import counted, hourly, one_series, stored
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 # The audit's tables, and the query that gives the same rows.
@@ -18,6 +21,13 @@ SAME_AS = {
     "table_counts": "table_counts",
     "geographic_distribution": "geographic_distribution",
     "station_catalog": "station_catalog",
+    "sensor_catalog": "sensor_catalog",
+    "period_summary": "period_summary",
+    "monthly_volume": "monthly_volume",
+    "station_activity": "station_activity",
+    "series_statistics": "series_statistics",
+    "sensor_statistics": "sensor_statistics",
+    "sensor_problems": "sensor_problems",
     "gaps": "find_gaps",
     "gap_summary": "gap_summary",
     "cadence_check": "cadence_check",
@@ -37,9 +47,32 @@ def test_the_audit_writes_every_finding_and_a_rerun_replaces_them(spark, awkward
     for name, query in SAME_AS.items():
         assert_matches_sql(stored(spark, folder, name), awkward_dir, equivalent_sql()[query])
 
-    hottest = [value for (value,) in rows_of(written["limit_outliers"], "value")][::-1]
-    listed = rows_of(written["first_limit_outliers"], "ranking", "value")
-    assert listed == list(enumerate(hottest[:20], start=1))
+    listed = first_findings(spark, awkward_dir).drop("check_name")
+    assert_same_rows(written["first_findings"].select(*listed.columns), listed)
+
+
+def test_the_short_lists_come_from_five_scans(spark, folder):
+    readings = hourly([20, 21, 22, 23, 24, 25, 1, 99])
+    readings += [readings[0], readings[0], readings[1], readings[2]]
+    for (ts, value), seconds in ((readings[3], 30), (readings[4], 6)):
+        readings.append((ts + timedelta(seconds=seconds), value))
+    model = one_series(spark, readings)
+    observations, read = counted(model.observations)
+    written = run_audit(model.replace(observations=observations), folder)
+    assert read.value == 5 * len(readings)
+    assert rows_of(written["first_findings"], "check_name", "ranking", "findings", "value") == [
+        *(("exact_duplicates", *place) for place in [(1, 3, 20), (2, 3, 22), (3, 3, 21)]),
+        *(("iqr_outliers", *place) for place in [(1, 2, 99), (2, 2, 1)]),
+        *(("limit_outliers", *place) for place in [(1, 2, 99), (2, 2, 1)]),
+        *(("near_duplicates", *place) for place in [(1, 2, 24), (2, 2, 23)]),
+    ]
+
+
+def test_a_missing_column_does_not_pass_as_clean_data(spark, folder):
+    for name, rows in one_series(spark, hourly([99])).tables().items():
+        rows.withColumnRenamed("value", "reading").write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(ValueError, match="value should be double but is absent"):
+        run_audit(Model.read(spark, folder), f"{folder}/audit")
 
 
 def test_other_thresholds_reach_the_scores(spark, awkward_dir, folder):
@@ -48,7 +81,7 @@ def test_other_thresholds_reach_the_scores(spark, awkward_dir, folder):
     findings = quality.findings_per_series(model.observations, thresholds)
     written = run_audit(model, folder, thresholds=thresholds)
     assert_same_rows(written["station_scores"], quality.station_scores(model, findings))
-    assert not written["first_zscore_outliers"].isEmpty()
+    assert not written["first_findings"].where("check_name = 'zscore_outliers'").isEmpty()
 
 
 def test_a_failed_step_does_not_pass_as_no_findings(spark, folder):
@@ -56,5 +89,5 @@ def test_a_failed_step_does_not_pass_as_no_findings(spark, folder):
     unreadable = model.observations.withColumn("unit", F.raise_error("disk gone").cast("string"))
     with pytest.raises(Exception, match="disk gone"):
         run_audit(model.replace(observations=unreadable), folder)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         stored(spark, folder, "report")
