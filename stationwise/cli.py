@@ -10,22 +10,24 @@ import inspect
 import os
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from datetime import datetime
+from dataclasses import asdict, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.jobs import audit, export, imports, load, migration, store
+from stationwise.jobs import audit, comparison, export, imports, load, migration, store
 from stationwise.jobs.refresh import StoredRollup
 from stationwise.model import Model
-from stationwise.operators import catalog, validation
+from stationwise.operators import catalog, documents, validation
 from stationwise.plans.scratch import scratch_scope
 from stationwise.queries import all_queries
-from stationwise.schemas import ARRIVALS
+from stationwise.schemas import ARRIVALS, SERIES
 from stationwise.session import local_session
-from stationwise.settings import DEFAULTS, Period, Thresholds
+from stationwise.settings import ALL_TIME, DEFAULTS, Period, Thresholds
 from stationwise.sources import dimension_files, feed_files
-from stationwise.sources.tables import Table, save
+from stationwise.sources.database import Database, read_database
+from stationwise.sources.outputs import open_output, save
+from stationwise.sources.tables import Table
 from stationwise.sources.weekly_store import WeeklyStore
 from stationwise.streaming.alerts import watch_outliers
 from stationwise.streaming.gaps import read_gaps, watch_gaps
@@ -54,25 +56,30 @@ def _session() -> SparkSession:
     return spark
 
 
-def _open_table(spark: SparkSession, path: str) -> DataFrame:
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
-
-
-def _open_model(spark: SparkSession, folder: str) -> Model:
-    stored = Table(spark, f"{folder}/observations").exists()
-    return load.read_model(spark, folder) if stored else Model.read(spark, folder)
+def _open_model(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> Model:
+    if Table(spark, f"{folder}/observations").exists():
+        return load.read_model(spark, folder, period)
+    return Model.read(spark, folder).during(period)
 
 
 def _open_rollup(spark: SparkSession, options: Namespace, path: str) -> StoredRollup:
     if options.kind == "daily-series":
-        return StoredRollup.daily_series(spark, path)
-    if options.kind == "monthly-series":
-        return StoredRollup.monthly_series(spark, path)
-    if options.model is None:
+        rollup = StoredRollup.daily_series(spark, path)
+    elif options.kind == "monthly-series":
+        rollup = StoredRollup.monthly_series(spark, path)
+    elif options.model is None:
         raise SystemExit(f"{options.kind} needs --model")
-    model = _open_model(spark, options.model)
-    return StoredRollup.daily_municipality(model.stations, model.municipalities, path)
+    else:
+        model = _open_model(spark, options.model)
+        rollup = StoredRollup.daily_municipality(model.stations, model.municipalities, path)
+    window = {name: vars(options).get(name) for name in ("open_months", "open_days", "margin")}
+    given = {name: value for name, value in window.items() if value is not None}
+    rollup.grain = replace(rollup.grain, **given)
+    return rollup
+
+
+def _period(options: Namespace) -> Period:
+    return Period(options.start, options.end, end_inclusive=True)
 
 
 def _arrivals(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -103,7 +110,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Print the first rows of a table."""
-    return _open_table(spark, options.table)
+    return open_output(spark, options.table)
 
 
 def _folders(spark: SparkSession, options: Namespace) -> None:
@@ -127,12 +134,12 @@ def _import_dimensions(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build a model from the staged feed, replacing any that is there."""
-    return catalog.table_counts(load.load_feed(_open_table(spark, options.staging), options.model))
+    return catalog.table_counts(load.load_feed(open_output(spark, options.staging), options.model))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add what is new in the staged feed to a stored model."""
-    added = load.merge_feed(_open_table(spark, options.staging), options.model)
+    added = load.merge_feed(open_output(spark, options.staging), options.model)
     return added.selectExpr("count(*) AS observations_added")
 
 
@@ -146,32 +153,57 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Audit a model's data quality; both ends of the period are included."""
-    period = Period(options.start, options.end, end_inclusive=True)
-    model = _open_model(spark, options.model)
-    return audit.run_audit(model, options.out, period, _thresholds(options))["report"]
+    model = _open_model(spark, options.model, _period(options))
+    return audit.run_audit(model, options.out, thresholds=_thresholds(options))["report"]
+
+
+def _audit_feed(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load the staged feed, store it by week and audit that store."""
+    feed = open_output(spark, options.staging)
+    return audit.audit_feed(feed, options.out, _period(options), _thresholds(options))
+
+
+def _compare_models(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show what the time-series and document models leave out of a relational one."""
+    return comparison.compare_models(_open_model(spark, options.model), options.out, options.cutoff)
+
+
+def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy a database table over JDBC; the login comes from JDBC_USER and JDBC_PASSWORD."""
+    login = {name: os.environ.get(f"JDBC_{name.upper()}") for name in ("user", "password")}
+    database = Database(options.url, {name: value for name, value in login.items() if value})
+    rows = read_database(
+        spark, database, table=options.table, period=_period(options), split_by=options.split_by
+    )
+    return save(rows, options.out)
+
+
+def _validate_documents(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the rules that a table of documents breaks, or with --strict fail on any."""
+    return documents.validate(open_output(spark, options.documents), options.strict)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export a model as JSON and CSV, and print where the files are."""
-    for table in export.export_model(_open_model(spark, options.model), options.out).values():
-        print(*table.folders())
+    for file_format, table in export.export_model(_open_model(spark, options.model), options.out):
+        print(f"{options.out}/{file_format}/{table}")
 
 
 def _migrate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn imported documents into linked, validated collections."""
-    imported = _open_table(spark, options.documents)
+    imported = open_output(spark, options.documents)
     return migration.migrate_documents(imported, options.out)["measurements"]
 
 
 def _build_store(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the weekly store <out>/readings from a model."""
     store.build_store(_open_model(spark, options.model), options.out, options.cutoff)
-    return _open_table(spark, f"{options.out}/report")
+    return open_output(spark, f"{options.out}/report")
 
 
 def _upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge a table of arrivals into a weekly store."""
-    arrivals = _open_table(spark, options.arrivals)
+    arrivals = open_output(spark, options.arrivals)
     store.upsert(WeeklyStore(spark, options.store), arrivals, options.quarantine)
 
 
@@ -181,8 +213,18 @@ def _trim(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Compress the weeks of a store that are over seven days old."""
-    print(store.compact(WeeklyStore(spark, options.store), options.as_of), "weeks compacted")
+    """Compress the weeks of a store that are old enough."""
+    weeks = store.compact(WeeklyStore(spark, options.store), options.as_of, options.age)
+    print(weeks, "weeks compacted")
+
+
+def _maintain(spark: SparkSession, options: Namespace) -> None:
+    """Trim, expire and compact a store, and list the folders that its owner may then delete."""
+    readings = WeeklyStore(spark, options.store)
+    report = store.maintain(readings, options.cutoff, options.as_of, options.years, options.age)
+    print(f"{report.rows_before} rows in {report.bytes_before} bytes before")
+    print(f"{report.rows_after} rows in {report.bytes_after} bytes after")
+    print(*report.left_to_owner, sep="\n")
 
 
 def _expire(spark: SparkSession, options: Namespace) -> None:
@@ -198,13 +240,19 @@ def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
 def _rollup(spark: SparkSession, options: Namespace) -> None:
     """Build a rollup from a table of readings, or with --as-of refresh its recent buckets."""
     rollup = _open_rollup(spark, options, options.out)
-    readings = _open_table(spark, options.readings)
+    readings = open_output(spark, options.readings)
     if options.as_of:
         rollup.refresh(readings, options.as_of)
     else:
         rollup.rebuild(readings)
 
 
+def _latest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Print the newest rows of a stored rollup."""
+    order = ["municipality_id"] if options.kind == "daily-municipality" else SERIES
+    return _open_rollup(spark, options, options.rollup).latest(options.rows, *order)
+
+
 def _stream_feed(spark: SparkSession, options: Namespace) -> None:
     """Ingest the feed's CSV files into <out>/readings as they land in the inbox."""
     lines = feed_files.stream_lines(spark, options.inbox)
@@ -250,6 +298,20 @@ def _parser() -> ArgumentParser:
     needed_time = {**time, "required": True}
     every = {"help": 'keep running with a batch this often, such as "1 hour"'}
     places = {"help": "the model that places the stations, for daily-municipality"}
+    years = {"type": int, "default": 3, "help": "how long weeks are kept; default: 3"}
+    age = {
+        "type": lambda days: timedelta(days=float(days)),
+        "default": "7",
+        "help": "days after its end at which a week is compacted; default: 7",
+    }
+    window = {
+        "open_months": {"type": int, "help": "months for which buckets stay open"},
+        "open_days": {"type": int, "help": "further days for which buckets stay open"},
+    }
+    margin = {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "help": "hours before --as-of at which a refresh ends",
+    }
     limits = {
         name: {"default": default, "help": "default: %(default)s"}
         | ({"action": BooleanOptionalAction} if isinstance(default, bool) else {"type": float})
@@ -267,17 +329,25 @@ def _parser() -> ArgumentParser:
     command("merge", _merge, "staging model")
     command("check", _check, "model")
     command("audit", _audit, "model out", start=time, end=time, **limits)
+    command("audit-feed", _audit_feed, "staging out", start=time, end=time, **limits)
+    command("compare-models", _compare_models, "model out", cutoff=needed_time)
+    command("extract", _extract, "url table out", start=time, end=time, split_by={})
+    command("validate-documents", _validate_documents, "documents", strict={"action": "store_true"})
     command("export", _export, "model out")
     command("migrate", _migrate, "documents out")
     command("build-store", _build_store, "model out", cutoff=needed_time)
     command("upsert", _upsert, "store arrivals quarantine")
     command("trim", _trim, "store", cutoff=needed_time)
-    command("compact", _compact, "store", as_of=needed_time)
-    command("expire", _expire, "store", as_of=needed_time, years={"type": int, "default": 3})
+    command("compact", _compact, "store", as_of=needed_time, age=age)
+    command("expire", _expire, "store", as_of=needed_time, years=years)
+    dates = {"cutoff": needed_time, "as_of": needed_time}
+    command("maintain", _maintain, "store", **dates, years=years, age=age)
     command("inventory", _inventory, "store")
-    command("rollup", _rollup, "kind readings out", as_of=time, model=places)
+    refresh = {"as_of": time, "margin": margin, **window}
+    command("rollup", _rollup, "kind readings out", model=places, **refresh)
+    command("latest", _latest, "kind rollup", model=places)
     command("stream-feed", _stream_feed, "inbox out", every=every)
-    command("stream-rollup", _stream_rollup, "kind inbox out", model=places, every=every)
+    command("stream-rollup", _stream_rollup, "kind inbox out", model=places, every=every, **window)
     command("stream-alerts", _stream_alerts, "inbox model out", every=every, **limits)
     command("stream-gaps", _stream_gaps, "inbox out", every=every, **limits)
     return parser

@@ -94,3 +94,12 @@ def named_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 NAMED_OBSERVATIONS_SQL = """
     SELECT observation_id, station_id, station_name, sensor_id, sensor_name, ts, value, unit
     FROM observations LEFT JOIN stations USING (station_id) LEFT JOIN sensors USING (sensor_id)"""
+
+
+def sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor type with its place in the order of names."""
+    return catalog.sensor_catalog(Model.read(spark, data_dir))
+
+
+SENSOR_CATALOG_SQL = """
+    SELECT *, (row_number() OVER (ORDER BY sensor_name, sensor_id))::INT AS ranking FROM sensors"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.operators import coverage, gaps
+from stationwise.operators import absences, coverage, gaps
 from stationwise.queries.season import (
     EXPECTED_DAYS,
     YEAR,
@@ -123,3 +123,33 @@ TOP_GAP_STATIONS_SQL = " UNION ALL ".join(
          FROM ({GAP_SUMMARY_SQL}) QUALIFY ranking <= 10)"""
     for figure in ("gaps", "hours_lost")
 )
+
+
+def absence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the day at which each station's readings fail, and who else was silent."""
+    return absences.absence_patterns(audited_observations(spark, data_dir))
+
+
+ABSENCE_PATTERNS_SQL = f"""
+    WITH heard AS (
+        SELECT DISTINCT station_id, sensor_id, date_trunc('hour', ts) AS slot FROM {AUDITED}
+    ), slots AS (
+        SELECT station_id, sensor_id,
+               unnest(generate_series(min(slot), max(slot), INTERVAL 1 HOUR)) AS slot
+        FROM heard GROUP BY station_id, sensor_id
+    ), judged AS (
+        SELECT station_id, slot,
+               CASE WHEN network IS NULL THEN 'network' WHEN station IS NULL THEN 'station'
+                    WHEN sensor IS NULL THEN 'sensor' END AS silent
+        FROM slots
+        LEFT JOIN (SELECT *, 1 AS sensor FROM heard) USING (station_id, sensor_id, slot)
+        LEFT JOIN (SELECT DISTINCT station_id, slot, 1 AS station FROM heard)
+            USING (station_id, slot)
+        LEFT JOIN (SELECT DISTINCT slot, 1 AS network FROM heard) USING (slot)
+    )
+    SELECT station_id, hour(slot)::INT AS hour_of_day, count(*) AS slots,
+           count(silent) AS missing_slots, count(*) FILTER (silent = 'network') AS network_silent,
+           count(*) FILTER (silent = 'station') AS station_silent,
+           count(*) FILTER (silent = 'sensor') AS sensor_silent,
+           100 * count(silent) / count(*) AS missing_pct
+    FROM judged GROUP BY 1, 2"""

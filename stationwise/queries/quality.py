@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.jobs.audit import run_audit
+from stationwise.jobs.audit import audit_feed, run_audit
 from stationwise.model import Model
-from stationwise.operators import quality
-from stationwise.plans.scratch import scratch_folder
+from stationwise.operators import duplicates, findings, outliers, peers, quality
+from stationwise.plans.scratch import materialize, scratch_folder
+from stationwise.plans.together import together
 from stationwise.queries.cadence import CADENCE_CHECK_SQL
 from stationwise.queries.coverage import FIND_GAPS_SQL, GAP_SUMMARY_TOTALS_SQL
 from stationwise.queries.duplicates import EXACT_DUPLICATES_SQL, NEAR_DUPLICATES_SQL
 from stationwise.queries.outliers import LIMIT_OUTLIERS_SQL, SERIES_IQR_OUTLIERS_SQL
 from stationwise.queries.profiling import PERIOD_SUMMARY_SQL, SENSOR_STATISTICS_SQL
 from stationwise.queries.season import AUDIT_PERIOD, audited_model
-from stationwise.queries.sql_parts import AUDITED, PLACED, equal_bins, fenced
+from stationwise.queries.sql_parts import (
+    AUDITED,
+    LOADABLE,
+    PLACED,
+    equal_bins,
+    exact,
+    fenced,
+    half_away,
+)
+from stationwise.schemas import NAMED_SERIES
+from stationwise.sources.inputs import read_input
+
+_LISTED = (
+    *("check_name", "ranking", "findings", "observation_id", *NAMED_SERIES, "ts", "value"),
+    *("kind", "lower_fence", "upper_fence", "unit", "copies", "next_ts", "minutes_apart"),
+)
 
 
 def _count_of(findings: str, key: str) -> str:
@@ -154,3 +173,85 @@ QUALITY_AUDIT_SQL = f"""
          (SELECT count(*) AS sensors_with_data,
                  first(sensor_id ORDER BY readings DESC, sensor_id) AS busiest_sensor_id
           FROM ({SENSOR_STATISTICS_SQL})) sensor_use"""
+
+
+def first_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most striking findings of each outlier and duplicate check, and each check's total."""
+    model = audited_model(spark, data_dir)
+
+    def stored(check: Callable[[Model], DataFrame]) -> DataFrame:
+        return materialize(check(model))
+
+    checks = {
+        "limit_outliers": outliers.limit_outliers,
+        "series_iqr_outliers": outliers.series_iqr_outliers,
+        "exact_duplicates": lambda model: duplicates.exact_duplicates(model.observations),
+        "near_duplicates": duplicates.near_duplicates,
+    }
+    found = together(spark, *(partial(stored, check) for check in checks.values()))
+    return findings.first_findings(dict(zip(checks, found))).select(*_LISTED)
+
+
+def _ranked(name: str, found: str, order: str) -> str:
+    return f"""
+        SELECT '{name}' AS check_name, (row_number() OVER (ORDER BY {order}))::INT AS ranking,
+               count(*) OVER () AS findings, * FROM ({found})"""
+
+
+_HOTTEST = "value DESC, station_id, sensor_id, ts, observation_id"
+_MOST_COPIED = "copies DESC, ts DESC, station_id, sensor_id, value, unit"
+_CLOSEST = "next_ts - ts, station_name, station_id, sensor_id, ts"
+FIRST_FINDINGS_SQL = f"""
+    SELECT {", ".join(_LISTED)}
+    FROM ({_ranked("limit_outliers", LIMIT_OUTLIERS_SQL, _HOTTEST)}
+          UNION ALL BY NAME {_ranked("series_iqr_outliers", SERIES_IQR_OUTLIERS_SQL, _HOTTEST)}
+          UNION ALL BY NAME {_ranked("exact_duplicates", EXACT_DUPLICATES_SQL, _MOST_COPIED)}
+          UNION ALL BY NAME {_ranked("near_duplicates", NEAR_DUPLICATES_SQL, _CLOSEST)})
+    WHERE ranking <= 20"""
+
+
+def feed_to_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, store and audit the feed in one run; return each station's activity and score."""
+    feed = read_input(spark, data_dir, "raw_feed")
+    return audit_feed(feed, scratch_folder(spark, "audit"), AUDIT_PERIOD)
+
+
+# The result of `feed_to_quality_audit` without the station's name, which the feed leaves open.
+FEED_STATION_SCORES_SQL = f"""
+    WITH loaded AS {LOADABLE}, observations AS (
+        SELECT 0 AS observation_id, station_id, sensor_id, ts, min(value) AS value
+        FROM loaded l WHERE ts < '2025-11-01' GROUP BY station_id, sensor_id, ts
+        HAVING count(DISTINCT l.value) = 1 AND count(DISTINCT l.unit) = 1
+    ),
+    stations AS (SELECT DISTINCT station_id, '' AS station_name, 1 AS municipality_id FROM loaded),
+    municipalities AS (SELECT 1 AS municipality_id, '' AS municipality_name),
+    sensors AS (SELECT DISTINCT sensor_id, '' AS sensor_name FROM loaded)
+    SELECT station_id, count(DISTINCT sensor_id) AS sensors, count(ts) AS readings,
+           min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts::DATE) AS days_with_data,
+           gaps, limit_outliers, iqr_outliers, near_duplicates, score, quality_class
+    FROM ({STATION_QUALITY_SCORE_SQL}) LEFT JOIN {AUDITED} USING (station_id) GROUP BY ALL"""
+
+
+def station_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station, hour by hour, against those of the other municipalities in its river basin."""
+    return peers.peer_comparison(audited_model(spark, data_dir))
+
+
+STATION_PEER_COMPARISON_SQL = f"""
+    WITH hours AS (
+        SELECT station_id, municipality_id, zone_id, date_trunc('hour', ts) AS slot,
+               avg(value) AS own
+        FROM {AUDITED} JOIN {PLACED} USING (station_id) WHERE value BETWEEN 0 AND 40 GROUP BY ALL
+    ), paired AS (
+        SELECT a.*, avg(b.own) AS peer
+        FROM hours a LEFT JOIN hours b
+          ON a.zone_id = b.zone_id AND a.slot = b.slot AND a.municipality_id != b.municipality_id
+        GROUP BY ALL
+    )
+    SELECT station_id, municipality_id, zone_id, count(peer) AS shared_hours,
+           {half_away("avg(own - peer)", 3)} AS mean_difference,
+           {half_away("avg(abs(own - peer))", 3)} AS mean_abs_difference,
+           CASE WHEN count(DISTINCT {exact("peer")}) > 1
+                 AND count(DISTINCT {exact("own")}) FILTER (peer IS NOT NULL) > 1
+                THEN {half_away("corr(own, peer)", 3)} END AS correlation
+    FROM paired GROUP BY 1, 2, 3"""

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.jobs import store as jobs
+from stationwise.jobs.comparison import compare_models
 from stationwise.model import Model
 from stationwise.plans.scratch import scratch_folder
 from stationwise.queries.season import AS_OF, CUTOFF, MAY, all_observations
-from stationwise.queries.sql_parts import MESSAGES, WEEK
+from stationwise.queries.sql_parts import MESSAGES, MONTH, WEEK, half_away
 from stationwise.settings import Period
 from stationwise.sources.inputs import read_input
 from stationwise.sources.weekly_store import WeeklyStore, with_week
@@ -114,3 +115,42 @@ def period_extract(spark: SparkSession, data_dir: str, period: Period = MAY) ->
 PERIOD_EXTRACT_SQL = f"""
     SELECT *, {WEEK} AS week_start
     FROM observations WHERE ts >= '2025-05-01' AND ts < '2025-06-01'"""
+
+
+def store_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the observations, trim, expire, compact and free space; return all the files hold."""
+    store = _stored(all_observations(spark, data_dir))
+    jobs.maintain(store, CUTOFF, AS_OF)
+    return store.read_files().select("*", jobs.is_compacted(store))
+
+
+STORE_MAINTENANCE_SQL = f"""
+    SELECT *, {WEEK} AS week_start, week_start + 7 <= TIMESTAMP '2025-10-29 12:00:00' AS compacted
+    FROM observations
+    WHERE ts < '2025-11-01' AND week_start + 7 > TIMESTAMP '2022-11-05 12:00:00'"""
+
+
+def three_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures per station from the relational, time-series and document models."""
+    return compare_models(Model.read(spark, data_dir), scratch_folder(spark, "models"), CUTOFF)
+
+
+THREE_MODEL_COMPARISON_SQL = f"""
+    WITH held AS (
+        SELECT 'relational' AS model_name, station_id, ts, value FROM observations
+        UNION ALL SELECT 'timeseries', station_id, ts, value FROM ({TIMESERIES_STORE_BUILD_SQL})
+        UNION ALL SELECT 'documents', station_id, ts, value
+        FROM observations JOIN stations USING (station_id) JOIN sensors USING (sensor_id)
+        WHERE value BETWEEN -100 AND 200 AND length(unit) >= 2
+          AND length(station_name) >= 3 AND length(sensor_name) >= 3
+    ), months AS (
+        SELECT unnest(['relational', 'timeseries', 'documents']) AS model_name, *
+        FROM (SELECT station_id, {MONTH} AS obs_month, count(*) AS given
+              FROM observations GROUP BY ALL)
+    )
+    SELECT model_name, station_id, obs_month, count(value) AS readings,
+           min(given) - count(value) AS left_out, min(value) AS min_value,
+           max(value) AS max_value, {half_away("avg(value)", 2)} AS mean_value
+    FROM months LEFT JOIN (SELECT *, {MONTH} AS obs_month FROM held)
+        USING (model_name, station_id, obs_month)
+    GROUP BY 1, 2, 3"""

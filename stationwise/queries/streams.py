@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationwise.jobs.lifecycle import catch_up
 from stationwise.jobs.refresh import StoredRollup
+from stationwise.jobs.store import is_compacted
 from stationwise.plans.scratch import scratch_folder
-from stationwise.queries.season import all_observations
+from stationwise.queries.season import AS_OF, all_observations
 from stationwise.queries.sql_parts import (
     FENCE_SIDE,
     LIMIT_KIND,
@@ -17,10 +19,11 @@ from stationwise.queries.sql_parts import (
     municipality_rollup,
     series_rollup,
 )
+from stationwise.schemas import READING
 from stationwise.sources.inputs import read_input
 from stationwise.streaming.alerts import read_alerts, watch_outliers
 from stationwise.streaming.gaps import read_gaps, watch_gaps
-from stationwise.streaming.ingest import ingest_feed, ingested
+from stationwise.streaming.ingest import ingest_feed, ingest_feed_lines, ingested
 from stationwise.streaming.replay import replay
 from stationwise.streaming.rollups import maintain_rollup
 
@@ -46,6 +49,22 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested(spark, folder).read()
 
 
+def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly store after the lines of the feed's CSV files have streamed into it."""
+    folder = scratch_folder(spark, "stream")
+    ingest_feed_lines(replay(read_input(spark, data_dir, "feed_lines")), folder).awaitTermination()
+    return ingested(spark, folder).read()
+
+
+def shared_store_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One store after the feed, compaction, the arrivals, the CSV lines and compaction again."""
+    feed, arrivals, lines = (
+        read_input(spark, data_dir, name) for name in ("raw_feed", "arrivals", "feed_lines")
+    )
+    store = catch_up(replay(feed), arrivals, replay(lines), scratch_folder(spark, "store"), AS_OF)
+    return store.read().select(*READING, "week_start", is_compacted(store))
+
+
 def stream_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series rollup after the arrivals have streamed into it."""
     rollup = StoredRollup.daily_series(spark, scratch_folder(spark, "rollup"))

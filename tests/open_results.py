@@ -4,13 +4,27 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from stationwise.functions.times import monday
 from stationwise.queries.loading import FEED_READINGS_SQL
-from stationwise.queries.sql_parts import AUDITED, INTERVALS, MONTH, PLACED, WEEK
+from stationwise.queries.quality import FEED_STATION_SCORES_SQL
+from stationwise.queries.sql_parts import (
+    AUDITED,
+    INTERVALS,
+    LOADABLE,
+    MESSAGES,
+    MONTH,
+    PLACED,
+    WEEK,
+)
+from tests.brute_force import feed_csv_import
+from tests.builders import arrow_table
 from tests.compare import assert_matches_sql, duck_rows, rows_of
 
 _PLAUSIBLE = f"(SELECT * FROM {AUDITED} WHERE value BETWEEN 0 AND 40)"
@@ -43,6 +57,43 @@ def stream_feed_ingest(result: DataFrame, data_dir: str) -> None:
     assert [row[:3] for row in stored] == sorted({row[:3] for row in offered})
 
 
+def _line_readings(data_dir: str) -> list[tuple]:
+    """The readings of the loadable lines among the feed's CSV lines."""
+    with duckdb.connect() as connection:
+        connection.register("raw_feed", arrow_table("raw_feed", feed_csv_import(data_dir)))
+        return connection.sql(FEED_READINGS_SQL).fetchall()
+
+
+def _assert_one_per_key(rows: list[tuple], *sources: list[tuple]) -> None:
+    """Every key is stored once, in its week, with a reading of the first source that has it."""
+    allowed, keys = set(), set()
+    for source in sources:
+        allowed |= {reading for reading in source if reading[:3] not in keys}
+        keys |= {reading[:3] for reading in source}
+    assert [row[:3] for row in rows] == sorted(keys)
+    assert all(row[:5] in allowed and row[5] == monday(row[2].date()) for row in rows)
+
+
+def stream_feed_files(result: DataFrame, data_dir: str) -> None:
+    _assert_one_per_key(rows_of(result), _line_readings(data_dir))
+
+
+def shared_store_lifecycle(result: DataFrame, data_dir: str) -> None:
+    winners = f"""
+        SELECT DISTINCT ON (station_id, sensor_id, ts) station_id, sensor_id, ts, value, unit
+        FROM {MESSAGES} ORDER BY received_at DESC, arrival_id DESC"""
+    sources = (duck_rows(data_dir, sql) for sql in (winners, FEED_READINGS_SQL))
+    rows = rows_of(result)
+    _assert_one_per_key(rows, *sources, _line_readings(data_dir))
+    assert all(compacted == (week <= date(2025, 10, 20)) for *_, week, compacted in rows)
+
+
+def feed_to_quality_audit(result: DataFrame, data_dir: str) -> None:
+    assert_matches_sql(result.drop("station_name"), data_dir, FEED_STATION_SCORES_SQL)
+    names = duck_rows(data_dir, f"SELECT DISTINCT station_id, station_name FROM {LOADABLE}")
+    assert set(rows_of(result, "station_id", "station_name")) <= set(names)
+
+
 def normal_value_sample(result: DataFrame, data_dir: str) -> None:
     eligible = duck_rows(
         data_dir, f"SELECT * EXCLUDE unit FROM {AUDITED} WHERE value BETWEEN 5 AND 35"

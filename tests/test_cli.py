@@ -51,9 +51,13 @@ def test_from_delivered_files_to_a_maintained_store(spark, run, tmp_path, folder
 
     run("build-store @/model @/store --cutoff 2026-01-01")
     run("trim @/store/readings --cutoff 2025-06-15")
+    assert "0 weeks" in run("compact @/store/readings --as-of 2025-06-20 --age 30")
     assert "1 weeks" in run("compact @/store/readings --as-of 2025-06-20")
     run("rollup daily-municipality @/store/readings @/days --model @/model")
     run("rollup daily-municipality @/store/readings @/days --model @/model --as-of 2025-06-12")
+    assert "2025-06-10" in run("latest daily-municipality @/days --model @/model --rows 1")
+    run("rollup daily-series @/store/readings @/few --as-of 2025-06-12 --open-days 9 --margin 48")
+    assert stored(spark, folder, "few").count() == 1
     assert stored(spark, folder, "days").count() == 3
     run("expire @/store/readings --as-of 2026-06-10 --years 1")
     assert "2025-06-02" not in run("inventory @/store/readings")
@@ -65,6 +69,8 @@ def test_from_delivered_files_to_a_maintained_store(spark, run, tmp_path, folder
     unused = files_in(run("folders @/store/readings --unused"))
     assert [file.parent.name for file in used] == ["week_start=2025-06-09"]
     assert sorted(used + unused) == files_in(f"{folder}/store/readings")
+    assert "1 rows" in run("maintain @/store/readings --cutoff 2025-06-15 --as-of 2025-06-20")
+    assert files_in(f"{folder}/store/readings") == used
 
 
 def test_exports_are_plain_files_that_other_tools_read(run, awkward_dir):
@@ -73,8 +79,8 @@ def test_exports_are_plain_files_that_other_tools_read(run, awkward_dir):
     assert len(folders) == 12
 
     def files(file_format):
-        [folder] = (path for path in folders if f"/{file_format}/stations/" in path)
-        return Path(folder).glob("part-*")
+        [folder] = (path for path in folders if path.endswith(f"/{file_format}/stations"))
+        return Path(folder).rglob("part-*")
 
     from_json, from_csv = [], []
     for file in files("json"):
@@ -136,6 +142,20 @@ def test_documents_are_migrated(run, awkward_dir):
     assert "metadata" in run(f"migrate {awkward_dir}/import_docs.parquet @")
 
 
+def test_documents_are_validated(run, awkward_dir):
+    assert "broken_rule" in run(f"validate-documents {awkward_dir}/store_docs.parquet")
+    with pytest.raises(ValidationError):
+        run(f"validate-documents {awkward_dir}/store_docs.parquet --strict")
+
+
+def test_a_feed_is_audited_and_its_models_compared(spark, run, folder):
+    table(spark, "raw_feed", [feed_row(value=250.0)]).write.parquet(f"{folder}/feed")
+    assert "excellent" in run("audit-feed @/feed @/out")
+    run("compare-models @/out/model @/models --cutoff 2026-01-01")
+    left_out = rows_of(stored(spark, folder, "models/comparison"), "model_name", "left_out")
+    assert left_out == [("documents", 1), ("relational", 0), ("timeseries", 0)]
+
+
 def test_the_audit_takes_thresholds(run, awkward_dir):
     printed = run(f"audit {awkward_dir} @ --start 2025-01-01 --max-gap-hours 99999")
     assert ["gaps", "|", "0"] in [line.split() for line in printed.splitlines()]
