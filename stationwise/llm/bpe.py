@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stationwise.llm.arrays import Texts, offsets_of, ranges
 from stationwise.llm.corpus import keyed, row_text, with_results
+from stationwise.plans.scratch import compute_once
 
 # How byte-level tokenizers cut a text into words, within which all merges happen.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -24,6 +25,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # Each distinct word of a part is merged only once, so large parts pay.
 _PART_BYTES = 6 << 20
 _LEAVES_PER_FOREST = 1 << 16
+_LISTS_AT_ONCE = 256
 # With fewer unfinished words than this, NumPy's overhead outweighs stepping them together.
 _MIN_TOGETHER = 24
 _NO_TOKEN = -1
@@ -64,6 +66,18 @@ class Vocabulary:
         byte_ids = np.array([ids[char] for char in spelled])
         return cls(Texts.of(tokens), byte_ids, np.array(merges, np.int32).reshape(-1, 3), added)
 
+    def spell(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of 32-bit ids stands for. Null and unknown ids have none."""
+        tokens = pa.concat_arrays([self.tokens.to_arrow(), pa.array([b""])])
+        nothing, texts = len(tokens) - 1, []
+        for first in range(0, len(lists), _LISTS_AT_ONCE):
+            part = lists[first : first + _LISTS_AT_ONCE]
+            ids = part.flatten().fill_null(nothing).to_numpy()
+            pieces = Texts.of(tokens.take(np.minimum(ids.view(np.uint32), nothing)))
+            edges = offsets_of(part.value_lengths().fill_null(0).to_numpy())
+            texts.append(Texts(pieces.data, pieces.offsets[edges]).to_arrow())
+        return pa.concat_arrays(texts)
+
 
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
@@ -93,8 +107,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            parts = Texts.of(texts).parts(_PART_BYTES)
-            yield pa.concat_arrays([encoder.encode(part) for _, part in parts])
+            for _, part in Texts.of(texts).parts(_PART_BYTES):
+                yield encoder.encode(part)
 
     return F.arrow_udf(to_ids, "array<int>")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -105,22 +119,34 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     Null and unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
 
-    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.concat_arrays([vocabulary.tokens.to_arrow(), pa.array([b""])])
-        nothing = len(tokens) - 1
-        for lists in batches:
-            texts = []
-            for first in range(0, len(lists), 256):
-                part = lists[first : first + 256]
-                flat = part.flatten().fill_null(nothing).to_numpy()
-                pieces = Texts.of(tokens.take(np.minimum(flat.view(np.uint32), nothing)))
-                edges = offsets_of(part.value_lengths().fill_null(0).to_numpy())
-                texts.append(Texts(pieces.data, pieces.offsets[edges]).to_arrow())
-            yield pa.concat_arrays(texts)
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        return vocabulary.spell(lists)
 
     return F.make_valid_utf8(F.arrow_udf(to_bytes, "binary")(ids.cast("array<int>")).cast("string"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode each whole text and decode its ids again, in one Python step.
+
+    Adds `packed_ids`, the ids as little-endian unsigned 32-bit integers, which is how training jobs
+    read them, and the `decoded` text. Both are empty for a null or empty text.
+    """
+
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for texts in batches:
+            for _, part in Texts.of(texts).parts(_PART_BYTES):
+                ids = encoder.encode(part)
+                octets = ids.values.to_numpy().astype("<u4").view(np.uint8)
+                packed = Texts(octets, 4 * ids.offsets.to_numpy()).to_arrow()
+                yield pa.StructArray.from_arrays([packed, vocabulary.spell(ids)], ["ids", "text"])
+
+    trip = F.arrow_udf(both_ways, "ids binary, text binary")(F.make_valid_utf8(row_text()))
+    rows = compute_once(keyed(docs), "trip", trip)
+    decoded = F.make_valid_utf8(F.col("trip.text").cast("string"))
+    return with_results(rows, packed_ids=F.col("trip.ids"), decoded=decoded)
+
+
 class Encoder:
     """Encodes texts within a task."""
 

@@ -6,13 +6,9 @@ report texts and token ids as digests, which keeps results small and easy to com
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,18 +154,11 @@ def production_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 def token_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Encode and decode each row: `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256`."""
-
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids = lists.values.to_numpy().astype("<i4", copy=False)
-            spans = pairwise(lists.offsets.to_pylist())
-            yield pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in spans], pa.string())
-
-    return bpe.tokenize(docs.select("doc_id", "text"), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.expr("octet_length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

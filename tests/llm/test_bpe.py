@@ -87,3 +87,12 @@ def test_the_query_on_the_sample(spark, sample_dir, library):
         digests = (hashlib.sha256(part).hexdigest() for part in (packed, decoded))
         wanted.append((doc_id, len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, sample_dir).collect()) == wanted
+
+
+def test_a_round_trip_of_odd_rows_in_many_small_parts(spark, encoder, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_PART_BYTES", 1_000)
+    rows = bpe.round_trip(frame(spark, corpora.odd_docs()), encoder.vocabulary).collect()
+    assert len(rows) == len(corpora.odd_docs())
+    for row in rows:
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        assert (row.packed_ids, row.decoded) == (struct.pack(f"<{len(ids)}I", *ids), row.text or "")
