@@ -29,6 +29,7 @@ _IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 # A feature needs this chi-squared against toxicity, which chance gives one in 100,000.
 _MIN_CHI_SQUARED = 19.5
 _MIN_EXAMPLES = 3
+_FAMILY_WORDS = 5
 _STEPS = 400
 _FEATURE_ROWS = "array<struct<column: int, value: float>>"
 
@@ -109,8 +110,9 @@ def fit_severity(
     Labels that only say toxic or not can be `split_into` that many grades above 0, of equal size,
     by how much toxic language a first, two-grade fit finds in each text.
 
-    Labels with a null id or a null or negative grade are ignored. An id or a text that is labelled
-    several times counts once, with its highest grade. Without toxic examples, nothing is toxic.
+    Labels with a null id or a null or negative grade are ignored. An id that is labelled several
+    times counts once, with its highest grade, and so does a text with its copies and most of its
+    near copies. Without toxic examples, nothing is toxic.
     """
     with scratch_scope():
         examples = _examples(docs, labels, max_examples)
@@ -180,8 +182,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labels = labels.join(keyed(docs).select("id").distinct(), "id", "semi")
     chosen = store(labels.orderBy(F.xxhash64("id"), "id").limit(max_examples))
     # At most `max_examples` pairs of numbers are broadcast.
-    labelled = keyed(docs).join(F.broadcast(chosen), "id").groupBy("version")
-    return store(labelled.agg(F.max("grade").alias("grade"), F.first(_valid_text()).alias("text")))
+    labelled = keyed(docs).join(F.broadcast(chosen), "id")
+    labelled = labelled.withColumn("family", per_text(_families, "long", row_text()))
+    example = F.struct("grade", "version", _valid_text().alias("text"))
+    return store(labelled.groupBy("family").agg(F.max(example).alias("one")).select("one.*"))
+
+
+def _families(texts: Texts) -> pa.Array:
+    """One MinHash of each text, which most of its near copies share.
+
+    Many near copies of one toxic text would otherwise make all its words look toxic.
+    """
+    starts, ends, offsets = texts.words()
+    row = owners(offsets)
+    last = np.minimum(np.arange(len(row)) + _FAMILY_WORDS, offsets[row + 1]) - 1
+    least = np.full(len(offsets) - 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, row, span_hasher(texts.data)(starts, ends[last]).view(np.int64))
+    return pa.array(least)
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:

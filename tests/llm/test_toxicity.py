@@ -74,3 +74,12 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     # Half of the junk that is labelled toxic holds no toxic word, so no model can find it all.
     assert mean(row.toxic for row in rows if row.label) > 0.9
     assert mean(row.toxic for row in rows if not row.label) < 0.005
+
+
+def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_real_evidence(spark):
+    docs, rant = list(graded_docs(600)), f"{prose(-1, 400)} blorf zibble"
+    docs += [(1_000 + n, corpora.edited(rant, n), 1) for n in range(300)]
+    labels = spark.createDataFrame([(doc_id, grade) for doc_id, _, grade in docs], LABELS)
+    model = fit_severity(frame(spark, [doc[:2] for doc in docs]), labels, max_features=30)
+    rows = score_severity(frame(spark, [(1, prose(-1, 400)), (2, "gnarx quomp")]), model).collect()
+    assert [row.toxic for row in sorted(rows)] == [False, True]
