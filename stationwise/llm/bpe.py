@@ -22,8 +22,8 @@ from stationwise.plans.scratch import compute_once
 # How byte-level tokenizers cut a text into words, within which all merges happen.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Each distinct word of a part is merged only once, so large parts pay.
-_PART_BYTES = 6 << 20
+# Each distinct word of a part is merged only once, so parts are as large as memory allows.
+_PART_BYTES = 3 << 20
 _LEAVES_PER_FOREST = 1 << 16
 _LISTS_AT_ONCE = 256
 # With fewer unfinished words than this, NumPy's overhead outweighs stepping them together.

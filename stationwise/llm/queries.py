@@ -152,19 +152,19 @@ def production_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def token_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """Encode and decode each row: `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256`."""
-    return bpe.round_trip(docs, vocabulary).select(
-        "doc_id",
+def token_digests() -> list[Column]:
+    """`n_tokens`, `ids_sha256` and `decoded_sha256` of a `bpe.round_trip`."""
+    return [
         F.expr("octet_length(packed_ids) DIV 4").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to."""
-    return token_digests(read_table(spark, data_dir), production_vocabulary())
+    encoded = bpe.round_trip(read_table(spark, data_dir), production_vocabulary())
+    return encoded.select("doc_id", *token_digests())
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
 
     wanted = (row[:2] for row in test_line_dedup.brute_force(texts(clean)))
     assert in_any_order(texts(stripped)) == in_any_order(wanted)
+    assert all(row.n_chars == len(row.text) for row in stripped)
 
     firsts = {first for _, _, first in test_simhash.brute_force(texts(stripped))}
     assert sorted(distinct) == sorted(row for row in stripped if row.doc_id in firsts)
