@@ -8,8 +8,9 @@ An empty table passes through as an empty table, and a null text counts as an em
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationwise.llm import line_dedup, mixing, queries, simhash, toxicity
+from stationwise.llm import bpe, line_dedup, mixing, queries, simhash, toxicity
 from stationwise.llm.corpus import keyed, stored_step, with_results
 
 
@@ -19,9 +20,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to the smallest `doc_id`. Every row stays, even if left empty."""
+    """Leave each shared line to the smallest `doc_id`. Every row stays, even if left empty.
+
+    Where a text gets shorter, `n_chars` follows it.
+    """
     cleaned = line_dedup.drop_common_lines(keyed(docs).select("row", "row.doc_id", "row.text"))
-    return with_results(cleaned, text=cleaned["text"])
+    changed = {"text": cleaned["text"]}
+    if kind := dict(docs.dtypes).get("n_chars"):
+        shortened = F.when(F.col("n_dropped") > 0, F.length("text").cast(kind))
+        changed["n_chars"] = shortened.otherwise(F.col("row.n_chars"))
+    return with_results(cleaned, **changed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row, repeated ones too, and report its token count and digests."""
-    return queries.token_digests(docs, queries.production_vocabulary())
+    """Every row's `packed_ids`, with their number and digests of them and of their decoding."""
+    encoded = bpe.round_trip(docs, queries.production_vocabulary())
+    return encoded.select("doc_id", *queries.token_digests(), "packed_ids")
 
 
 STAGES = [
