@@ -8,12 +8,13 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from stationwise.schemas import TABLES
-from tests.builders import arrow_table
+from tests.builders import arrow_table, feed_row
 
 TICK = timedelta(microseconds=1)
 
@@ -213,6 +214,8 @@ def _feed_lines(chance: random.Random) -> list[tuple]:
     lines = [_csv_line(chance, "tttdttttddtt", ",") for _ in range(300)]
     lines += [header, "\ufeff" + header, '"station_id","x"', "station_id", "station_id2" + "," * 11]
     lines += ["", "  ", "\ufeff42" + "," * 11, '"' + 'x""' * 30_000, "y" * 50_000 + "," * 11]
+    for time, value in product(("Jun 02 12:00:00 AM", "nov 3 1:30:00 pm", "Feb 30"), (20.5, -1.0)):
+        lines.append(",".join(map(str, feed_row(ts_text=f"2025 {time}", value=value))))
     lines += lines[:20]
     return [(index, f"feed_{index % 2}.csv", line) for index, line in enumerate(lines)]
 
