@@ -72,7 +72,8 @@ def _empty_model(spark: SparkSession) -> Model:
 
 
 def _last_id(table: DataFrame) -> int:
-    return table.agg(F.max(table.columns[0])).first()[0] or 0
+    # A table that is known to be empty says so without a job.
+    return 0 if table.isEmpty() else table.agg(F.max(table.columns[0])).first()[0]
 
 
 def _last_observation_id(stored: WeeklyStore) -> int:
@@ -81,7 +82,8 @@ def _last_observation_id(stored: WeeklyStore) -> int:
     spark.conf.set("spark.sql.sources.useV1SourceList", "")
     spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     files = spark.read.schema("observation_id long").option("recursiveFileLookup", "true")
-    return _last_id(files.parquet(*folders)) if (folders := stored.folders()) else 0
+    folders = stored.folders()
+    return files.parquet(*folders).agg(F.max("observation_id")).first()[0] if folders else 0
 
 
 def _new_places(described: DataFrame, model: Model) -> Places:

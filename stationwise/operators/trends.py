@@ -11,7 +11,7 @@ from stationwise.functions.aggregates import pooled_mean
 from stationwise.functions.rounding import round_half_away, settled
 from stationwise.functions.times import day_of, month_of
 from stationwise.model import Model
-from stationwise.plans.joins import with_keys
+from stationwise.plans.joins import attach
 
 
 def weekly_cycle(model: Model) -> DataFrame:
@@ -91,8 +91,8 @@ def monthly_trend(model: Model, department: str, zone: str) -> DataFrame:
         .join(departments, "department_id", "semi")
         .join(zones, "zone_id")
     )
-    readings = with_keys(model.observations, stations.select("station_id"))
-    inside = station_months(readings).join(stations, "station_id")
+    readings = attach(model.observations, stations, ["station_id"])
+    inside = station_months(readings, "zone_id", "zone_name")
     return month_over_month(inside, ["zone_id", "zone_name"]).select(
         "zone_id",
         "obs_month",

@@ -70,6 +70,8 @@ def wide_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     They come with their `centre`, the mean.
     """
+    # The counts of one split are checked without a shuffle.
+    counts = counts.coalesce(1) if sizes.is_one_split(counts) else counts
     groups = counts.groupBy(*keys).agg(
         pooled_mean("weight", "value").alias("centre"), F.count("*").alias("width")
     )

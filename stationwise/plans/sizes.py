@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationwise.sources import footers
+
 # A key or slice with more rows than this is split over several tasks. Results never depend on it.
 ROWS_PER_GROUP = 200_000
 # Likewise for the distinct values of a group, which an exact percentile holds in memory.
@@ -12,6 +14,8 @@ VALUES_PER_GROUP = 30_000
 # Decoded sizes by file names and stored size, so that a lookup is measured only once.
 _measured: dict[tuple, int] = {}
 _MEASURES_KEPT = 1_000
+# With more files than this, a job is quicker than reading one footer after the other.
+_FOOTERS_READ = 16
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -36,16 +40,24 @@ def _decoded_bytes(spark: SparkSession, source) -> int:
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     rows = DataFrame(datasets.ofRows(spark._jsparkSession, source), spark)
     files = tuple(rows.inputFiles())
+    if not files:
+        return _stored_bytes(source) if source.nodeName() == "Range" else _read_bytes(rows)
     key = (files, _stored_bytes(source))
-    if not files or (size := _measured.get(key)) is None:
-        cells = " + ".join(_cell_bytes(f"`{name}`", kind) for name, kind in rows.dtypes) or "0"
-        size = rows.coalesce(1).selectExpr(f"sum({cells})").collect()[0][0] or 0
+    if (size := _measured.get(key)) is None:
+        quick = len(files) <= _FOOTERS_READ and all(file.endswith(".parquet") for file in files)
+        recorded = [footers.decoded_bytes(spark, file) for file in files] if quick else [None]
+        size = _read_bytes(rows) if None in recorded else sum(recorded)
         if len(_measured) >= _MEASURES_KEPT:
             _measured.clear()
         _measured[key] = size
     return size
 
 
+def _read_bytes(rows: DataFrame) -> int:
+    cells = " + ".join(_cell_bytes(f"`{name}`", kind) for name, kind in rows.dtypes) or "0"
+    return rows.selectExpr(f"sum({cells})").collect()[0][0] or 0
+
+
 def _cell_bytes(column: str, kind: str) -> str:
     if kind in ("string", "binary") or "<" in kind:
         return f"8L + coalesce(octet_length(CAST({column} AS STRING)), 0)"
@@ -60,7 +72,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a table with no more rows than its sources may be broadcast.
 
     The limit is the session's `spark.sql.autoBroadcastJoinThreshold`. Sources whose files are
-    within it are read, to see whether their decoded rows are too.
+    within it are opened, to see whether their decoded rows are too.
     """
     limit, sources = _settings(lookup).autoBroadcastJoinThreshold(), _sources(lookup)
     if sum(map(_stored_bytes, sources)) > limit:

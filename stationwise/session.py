@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_QUICK_FORK = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 
 def local_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -26,7 +29,16 @@ def local_session(
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Listing local folders is faster than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Without Hadoop's native library, each file written starts a `chmod` process. These two
+        # make that start cheaper and spare the checksum file beside every data file.
+        "spark.driver.defaultJavaOptions": f"-XX:+UseParallelGC {_QUICK_FORK}",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Generated code is reused between stages and between the sessions that streams make.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Every plan is described for listeners at each adaptive step, web page or not.
+        "spark.sql.ui.explainMode": "simple",
         # Recording the Python call site of every column slows down building a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

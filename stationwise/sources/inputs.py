@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.schemas import TABLES, conform
+from stationwise.sources.footers import stored_schema
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,4 +13,11 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     A missing column is an error rather than a column of nulls, in which no check finds a fault.
     """
-    return conform(spark.read.parquet(f"{folder}/{name}.parquet"), TABLES[name])
+    path = f"{folder}/{name}.parquet"
+    declared = spark.read.schema(TABLES[name]).parquet(path)
+    files = declared._jdf.inputFiles()
+    found = stored_schema(spark, files[0]) if len(files) else ()
+    if set(declared.dtypes) <= {(field.name, field.dataType.simpleString()) for field in found}:
+        return declared
+    # Spark's own look at the table takes a job, but also sees columns that are folder names.
+    return conform(spark.read.parquet(path), TABLES[name])
