@@ -66,15 +66,17 @@ def check_unique_keys(model: Model, strict: bool = False, ids: bool = True) -> D
     false where they are unique by construction.
     """
 
+    def listed(sharing: DataFrame, table: str, key_name: str) -> DataFrame:
+        names = (F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"))
+        return sharing.select(*names, _row_id(model.table(table)), "copies")
+
     def shared_ids(table: str, rows: DataFrame) -> DataFrame:
-        return repeated(rows, rows.columns[0]).select(
-            F.lit(table).alias("table_name"), F.lit("id").alias("key_name"), _row_id(rows), "copies"
-        )
+        return listed(repeated(rows, rows.columns[0]), table, "id")
 
     def shared_keys(table: str, rows: DataFrame) -> DataFrame:
         key_name, key = UNIQUE_KEYS[table]
         sharing = attach(rows.select(rows.columns[0], *key), repeated(rows, *key), key)
-        return sharing.select(F.lit(table), F.lit(key_name), _row_id(rows), "copies")
+        return listed(sharing, table, key_name)
 
     tables = model.tables().items()
     checks = (shared_ids, shared_keys) if ids else (shared_keys,)

@@ -98,9 +98,9 @@ def test_maintenance_leaves_only_the_live_rows_in_the_files(store):
 
 def test_maintenance_reports_but_never_deletes_what_another_run_wrote(store, monkeypatch):
     monkeypatch.setitem(tables._own_writes, f"{store.path}/data", {})
-    earlier = store.folders()
+    [earlier] = {week.rpartition("/")[0] for week in store.folders()}
     report = jobs.maintain(store, datetime(2025, 6, 18), datetime(2028, 6, 10))
-    assert report.left_to_owner == earlier
+    assert report.left_to_owner == [earlier]
     assert (report.rows_after, store.read().count()) == (21 + 9, 9)
 
 
