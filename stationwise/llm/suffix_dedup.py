@@ -43,13 +43,13 @@ from stationwise.llm.corpus import (
 )
 from stationwise.llm.spans import cut_out, unite
 
-SUFFIXES_PER_SHARD = 400_000
-PIECES_PER_BATCH = 4_096
+SUFFIXES_PER_SHARD = 100_000
+PIECES_PER_BATCH = 2_048
 # A shard with more than this many times its share of the suffixes is dissolved.
-CROWDED = 4
+CROWDED = 16
 
 # Together with `CROWDED`, this keeps the list of dissolved shards under 64 MB for any input.
-_MAX_SHARDS = 1 << 26
+_MAX_SHARDS = 1 << 28
 _PIECES_PER_LOT = 250_000
 _SPANS = "id long, version long, start long, end long"
 
@@ -98,14 +98,16 @@ class IndexFamily:
         starts = ranges(pieces.offsets[:-1], past)
         piece = owners(offsets_of(past - pieces.offsets[:-1]))
         prefixes = self._prefixes(pieces.data, starts)
-        order = np.argsort(prefixes, kind="stable")
-        heads = run_heads(prefixes[order])
+        # Sorting the first eight bytes as numbers leaves the slow sort of strings little to do.
+        order = np.argsort(prefixes.astype("S8").view(">u8").astype(np.uint64), kind="stable")
+        order = order[np.argsort(prefixes.take(order), kind="stable")]
+        heads = run_heads(prefixes.take(order))
         distinct = order[heads]
         holders = ids[piece[distinct]]
 
         unseen = np.arange(len(distinct))
         for level in self.levels:
-            found, places = self._scan(level, prefixes[distinct[unseen]])
+            found, places = self._scan(level, prefixes.take(distinct[unseen]))
             holders[unseen[found]] = level.holders[places[found]]
             unseen = unseen[~found]
         if len(unseen):
@@ -125,7 +127,7 @@ class IndexFamily:
         """Where the sorted prefixes `wanted` merge into a level, and which meet their equal."""
         held = self._prefixes(level.text, level.suffixes)
         places = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-        return held[places] == wanted, places
+        return held.take(places) == wanted, places
 
     def _push(self, level: Level) -> None:
         while self.levels and _size_class(self.levels[-1]) <= _size_class(level):
