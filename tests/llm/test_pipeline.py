@@ -54,7 +54,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
 
     labels = queries.read_table(spark, sample_dir, "labels").collect()
     kept = {row.doc_id for row in clean}
-    assert sum((row.doc_id in kept) == bool(row.toxic) for row in labels) <= 0.01 * len(labels)
+    scored = queries.toxicity_severity(spark, sample_dir).collect()
+    assert kept == {row.doc_id for row in scored if not row.toxic} and len(kept) < len(scored)
+    assert kept >= {row.doc_id for row in labels if not row.toxic}
 
     wanted = (row[:2] for row in test_line_dedup.brute_force(texts(clean)))
     assert in_any_order(texts(stripped)) == in_any_order(wanted)
@@ -68,6 +70,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(tokens)
 
 
+def test_given_enough_labels_the_first_stage_agrees_with_them(spark, sample_dir):
+    folder = sample_dir.replace("sf0.01", "sf0.1")
+    clean = corpus_pipeline.drop_toxic(spark, queries.read_table(spark, folder), folder)
+    kept = {row.doc_id for row in clean.select("doc_id").collect()}
+    labels = queries.read_table(spark, folder, "labels").collect()
+    assert sum((row.doc_id in kept) == bool(row.toxic) for row in labels) <= 0.01 * len(labels)
+
+
 def test_odd_rows_pass_through_all_stages(spark, sample_dir):
     docs = [(*doc, [None, "web"][n % 2]) for n, doc in enumerate(corpora.odd_docs())]
     given = corpora.with_clashes(frame(spark, docs, "source"))
