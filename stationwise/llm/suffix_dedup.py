@@ -51,6 +51,7 @@ CROWDED = 16
 # Together with `CROWDED`, this keeps the list of dissolved shards under 64 MB for any input.
 _MAX_SHARDS = 1 << 28
 _PIECES_PER_LOT = 250_000
+_LOADS_PER_LOT = 4_000_000
 _SPANS = "id long, version long, start long, end long"
 
 
@@ -237,13 +238,18 @@ def _pieces(stretches: DataFrame, depth: int) -> DataFrame:
     def shard_of(hashes: np.ndarray) -> np.ndarray:
         return (mix(hashes) % shards).astype(np.int32)
 
-    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def piece_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in Texts.of(batch["text"]).parts():
                 runs = _runs(part, depth)
-                shard, place = np.unique(shard_of(runs.minimizer), return_inverse=True)
-                load = np.bincount(place, runs.end - runs.start - depth + 1).astype(np.int64)
-                yield pa.record_batch({"shard": shard, "load": load})
+                suffixes = runs.end - runs.start - depth + 1
+                yield pa.record_batch({"shard": shard_of(runs.minimizer), "load": suffixes})
+
+    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in in_lots(piece_loads(batches), _LOADS_PER_LOT):
+            per_shard = pa.Table.from_batches(lot).group_by("shard", use_threads=False)
+            summed = per_shard.aggregate([("load", "sum")])
+            yield from summed.rename_columns({"load_sum": "load"}).to_batches()
 
     totals = stretches.select("text").mapInArrow(loads, "shard int, load long").groupBy("shard")
     full = totals.agg(F.sum("load").alias("load")).where(F.col("load") > CROWDED * size / shards)
