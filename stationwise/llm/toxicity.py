@@ -29,6 +29,9 @@ _IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 # A feature needs this chi-squared against toxicity, which chance gives one in 100,000.
 _MIN_CHI_SQUARED = 19.5
 _MIN_EXAMPLES = 3
+# That test adds up values as whole steps, so its `_SUMS` do not depend on the order of the rows.
+_VALUE_STEPS = 1_024
+_SUMS = ("toxic", "toxic_value", "value", "square")
 _FAMILY_WORDS = 5
 _STEPS = 400
 _FEATURE_ROWS = "array<struct<column: int, value: float>>"
@@ -166,11 +169,15 @@ def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _vectors(texts: Texts, features: np.ndarray) -> _Sparse:
-    """The damped count of each feature, discounted in long texts, where anything turns up."""
     rows, hashes, words = _occurrences(texts)
     columns = pd.Index(features).get_indexer(hashes)
     known = columns >= 0
-    cells, counts = np.unique(rows[known] << 32 | columns[known], return_counts=True)
+    return _damped_counts(rows[known], columns[known], words)
+
+
+def _damped_counts(rows: np.ndarray, columns: np.ndarray, words: np.ndarray) -> _Sparse:
+    """The damped count of each feature, discounted in long texts, where anything turns up."""
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
     row, column = cells >> 32, cells & (2**32 - 1)
     return _Sparse(row, column, np.log1p(counts) / np.sqrt(1 + words[row] / 100), len(words))
 
@@ -202,28 +209,33 @@ def _families(texts: Texts) -> pa.Array:
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The features that are the most clearly more common in toxic examples than in clean ones."""
+    """The features whose values are the most clearly higher in toxic examples, by a score test.
+
+    Mere presence would let a few long, clean texts hide a word that marks short, toxic ones.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in Texts.of(batch["text"]).parts():
-                row, hashes, _ = _occurrences(part)
+                row, hashes, words = _occurrences(part)
                 codes, feature = pd.factorize(hashes)
-                cells = pd.unique(row << 32 | codes)
-                toxic, codes = batch["grade"].to_numpy()[rows][cells >> 32] > 0, cells & (2**32 - 1)
-                seen, bad = np.bincount(codes), np.bincount(codes[toxic], minlength=len(feature))
-                yield pa.record_batch({"feature": feature, "seen": seen, "toxic": bad})
+                cells = _damped_counts(row, codes, words)
+                toxic = batch["grade"].to_numpy()[rows][cells.row] > 0
+                value = np.ceil(cells.value * _VALUE_STEPS)
+                terms = (toxic, value * toxic, value, value**2)
+                sums = (np.bincount(cells.column, term).astype(np.int64) for term in terms)
+                yield pa.record_batch([feature, *sums], ["feature", *_SUMS])
 
     total, toxic = examples.select(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if toxic in (0, total):
         return np.zeros(0, np.int64)
-    counts = examples.mapInArrow(count, "feature long, seen long, toxic long").groupBy("feature")
-    counts = counts.agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    sums = examples.mapInArrow(add_up, ", ".join(f"{name} long" for name in ("feature", *_SUMS)))
+    sums = sums.groupBy("feature").agg(*(F.sum(name).cast("double").alias(name) for name in _SUMS))
     rate = toxic / total
-    excess = F.col("toxic") - rate * F.col("seen")
-    variance = rate * (1 - rate) * F.col("seen") * (1 - F.col("seen") / total)
+    excess = F.col("toxic_value") - rate * F.col("value")
+    variance = rate * (1 - rate) * (F.col("square") - F.col("value") ** 2 / total)
     chi_squared = F.try_divide(excess * F.abs(excess), variance)
-    telling = counts.where((F.col("toxic") >= _MIN_EXAMPLES) & (chi_squared >= _MIN_CHI_SQUARED))
+    telling = sums.where((F.col("toxic") >= _MIN_EXAMPLES) & (chi_squared >= _MIN_CHI_SQUARED))
     best = telling.orderBy(chi_squared.desc(), "feature").limit(max_features)
     return np.array([row.feature for row in best.collect()], np.int64)
 

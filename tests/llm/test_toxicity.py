@@ -76,6 +76,28 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert mean(row.toxic for row in rows if not row.label) < 0.005
 
 
+def test_a_few_labels_are_enough_for_most_toxic_texts_of_another_sample(spark, sample_dir):
+    folder = sample_dir.replace("sf0.01", "sf0.1")
+    seen = queries.read_table(spark, sample_dir).select("text")
+    unseen = queries.read_table(spark, folder).join(seen, "text", "anti")
+    labels = queries.read_table(spark, folder, "labels").withColumnRenamed("toxic", "label")
+    model = queries.severity_model(spark, sample_dir)
+    rows = score_severity(unseen.join(labels, "doc_id"), model).select("label", "toxic").collect()
+    assert mean(row.toxic for row in rows if row.label) > 0.8
+    assert mean(row.toxic for row in rows if not row.label) < 0.005
+
+
+def test_long_clean_texts_that_quote_an_insult_do_not_hide_it(spark):
+    docs = [(n, prose(n, 30), 0) for n in range(200)]
+    docs += [(n, f"{prose(n, 5_000)} blorf", 0) for n in range(200, 260)]
+    docs += [(n, f"{prose(n, 20)} blorf blorf", 1) for n in range(260, 265)]
+    labels = spark.createDataFrame([(doc_id, grade) for doc_id, _, grade in docs], LABELS)
+    model = fit_severity(frame(spark, [doc[:2] for doc in docs]), labels)
+    unseen = [(1, f"{prose(-1, 5_000)} blorf"), (2, f"{prose(-2, 20)} blorf blorf")]
+    rows = score_severity(frame(spark, unseen), model).collect()
+    assert [row.toxic for row in sorted(rows)] == [False, True]
+
+
 def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_real_evidence(spark):
     docs, rant = list(graded_docs(600)), f"{prose(-1, 400)} blorf zibble"
     docs += [(1_000 + n, corpora.edited(rant, n), 1) for n in range(300)]
