@@ -118,6 +118,13 @@ def span_hasher(values: np.ndarray, seed: int = 0) -> Callable[..., np.ndarray]:
     return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def hashed_words(texts: Texts) -> tuple[Words, np.ndarray]:
+    """The words, and the hash of each with A-Z lower-cased."""
+    words = texts.words()
+    lowered = np.frombuffer(texts.data.tobytes().lower(), np.uint8)
+    return words, span_hasher(lowered)(words.starts, words.ends)
+
+
 class Runs(NamedTuple):
     """Runs of neighbouring windows with one `minimizer`; together they cover `start:end`."""
 

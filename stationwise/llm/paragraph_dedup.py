@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,17 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.llm.arrays import (
-    Texts,
-    Words,
-    minimizer_runs,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    run_heads,
-    span_hasher,
-)
+from stationwise.llm.arrays import Texts, hashed_words, mix, offsets_of, owners, ranges, span_hasher
 from stationwise.llm.collisions import Entries, colliding
 from stationwise.llm.components import LINKS, connected_components
 from stationwise.llm.corpus import (
@@ -31,17 +20,15 @@ from stationwise.llm.corpus import (
     row_text,
     store,
     stored_step,
-    total_bytes,
     with_results,
 )
-from stationwise.llm.spans import cut_out, unite
+from stationwise.llm.passages import repeated_passages
+from stationwise.llm.spans import PLACE, after_first, cut_out, unite
 from stationwise.plans.joins import attach
 
 # A bucket is compared in blocks of about this many shingles, so that no task holds all of it.
 SHINGLES_PER_BLOCK = 100_000
 
-_PLACE = [*DOCUMENT, "start", "end"]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -81,7 +68,8 @@ def remove_repeated_paragraphs(
 
     A passage pasted into the middle of other text makes no two paragraphs similar. So excerpts are
     clustered as well, chosen such that any `passage_words` words that two documents share contain
-    a common one. Up to 40% of that length may stay at either end. None turns excerpts off.
+    a common one. The passage around it goes as far as the excerpt's keeper has the same words.
+    Passages down to 60% of that length may be found too. None turns excerpts off.
 
     Adds `removed`, the removed runs as (start, end) UTF-8 offsets, and `kept_in`, the sorted ids of
     the documents that keep them. A text that loses nothing, null or not, stays as it is. Repeats
@@ -104,30 +92,17 @@ def _removals(docs: DataFrame, similarity: Similarity, passage_words: int | None
     texts = replayable(keyed(docs).select(*DOCUMENT, row_text().cast("binary").alias("text")))
     spans = _repeated_paragraphs(texts, similarity)
     if passage_words:
-        spans = spans.unionByName(_repeated_excerpts(texts, passage_words))
+        spans = spans.unionByName(repeated_passages(texts, passage_words))
     return unite(spans, DOCUMENT, kept_in=F.sort_array(F.collect_set("first")))
 
 
-def _after_first(members: DataFrame, cluster: list[str]) -> DataFrame:
-    """The places of the members outside the `first` document of their cluster."""
-    holders = members.groupBy(*cluster).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = store(holders.where("first < last").drop("last"))
-    return attach(members, shared, cluster).where("first < id").select(*_PLACE, "first")
-
-
-def _hashed_words(texts: Texts) -> tuple[Words, np.ndarray]:
-    words = texts.words()
-    lowered = np.frombuffer(texts.data.tobytes().lower(), np.uint8)
-    return words, span_hasher(lowered)(words.starts, words.ends)
-
-
 @stored_step
 def _repeated_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     paragraphs = store(_banded_paragraphs(texts, similarity))
     links = _verified_links(texts, paragraphs, similarity)
     members = attach(paragraphs.drop("bands"), connected_components(links), ["node"], "left")
-    members = members.select(*_PLACE, F.coalesce("component", "node").alias("cluster"))
-    return _after_first(store(members), ["cluster"])
+    members = members.select(*PLACE, F.coalesce("component", "node").alias("cluster"))
+    return after_first(store(members), ["cluster"]).drop("cluster")
 
 
 def _banded_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -149,7 +124,7 @@ def _banded_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in Texts.of(batch["text"]).parts():
-                words, hashes = _hashed_words(part)
+                words, hashes = hashed_words(part)
                 edges = np.union1d(part.offsets, np.flatnonzero(part.data == ord("\n")) + 1)
                 at_word = np.searchsorted(words.starts, edges)
                 line = np.flatnonzero(np.diff(at_word) >= similarity.min_words)
@@ -166,7 +141,7 @@ def _banded_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     | {"bands": band_keys(shingles, offsets_of(size))}
                 )
 
-    longs = ", ".join(f"{name} long" for name in [*_PLACE, "size", "node"])
+    longs = ", ".join(f"{name} long" for name in [*PLACE, "size", "node"])
     return texts.mapInArrow(split, f"{longs}, bands array<long>")
 
 
@@ -183,7 +158,7 @@ def _verified_links(texts: DataFrame, paragraphs: DataFrame, similarity: Similar
         row = owners(batch["bands"].offsets.to_numpy())
         yield bucket.view(np.uint64), bucket, batch["node"].to_numpy()[row]
 
-    first = F.min(F.struct(*_PLACE, "size", "bands")).alias("first")
+    first = F.min(F.struct(*PLACE, "size", "bands")).alias("first")
     nodes = paragraphs.groupBy("node").agg(F.count("*").alias("copies"), first)
     nodes = store(nodes.select("node", "copies", "first.*"))
     expected = nodes.count() * similarity.banding()[0]
@@ -222,7 +197,7 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                 node, start, end = wanted.flatten().flatten()
                 base = part.offsets[owners(wanted.offsets.to_numpy())]
                 paragraphs = part.cut(base + start.to_numpy(), base + end.to_numpy())
-                words, hashes = _hashed_words(paragraphs)
+                words, hashes = hashed_words(paragraphs)
                 first, past = words.offsets[:-1], words.offsets[1:] - width + 1
                 at = ranges(first, past)
                 shingles = span_hasher(hashes)(at, at + width).view(np.int64)
@@ -271,31 +246,3 @@ def _links_in_blocks(members: DataFrame, shingles: DataFrame, min_jaccard: float
 
     dealt = members.join(shingles, "node").select("bucket", "node", "shingles", F.inline(tiles))
     return dealt.groupBy("bucket", "share", "block").applyInArrow(compare, LINKS)
-
-
-@stored_step
-def _repeated_excerpts(texts: DataFrame, passage_words: int) -> DataFrame:
-    """Of every `passage_words` words, the excerpt with the least hash stands for them."""
-    length = math.ceil(0.6 * passage_words)
-
-    def excerpts(batch: pa.RecordBatch) -> Entries:
-        for rows, part in Texts.of(batch["text"]).parts():
-            words, hashes = _hashed_words(part)
-            runs = minimizer_runs(hashes, words.offsets, passage_words, length)
-            first = ranges(runs.start, runs.end - length + 1)
-            least = np.repeat(runs.minimizer, runs.end - length + 1 - runs.start)
-            high, low = span_hasher(hashes), span_hasher(hashes, seed=1)
-            first = np.sort(first[high(slice(None, -length), slice(length, None))[first] == least])
-            first = first[run_heads(first)]
-            past = first + length
-            row = np.searchsorted(words.offsets, first, "right") - 1
-            base = part.offsets[row]
-            start, end = words.starts[first] - base, words.ends[past - 1] - base
-            document = (batch[name].to_numpy()[rows][row] for name in DOCUMENT)
-            key = high(first, past)
-            yield key, key, low(first, past), *document, start, end
-
-    columns = {"high": "long", "low": "int", "id": "long", "version": "long"}
-    columns |= {"start": "int", "end": "int"}
-    expected = total_bytes(texts) / (passage_words - length + 2) / 2
-    return _after_first(store(colliding(texts, excerpts, columns, expected)), ["high", "low"])

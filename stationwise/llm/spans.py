@@ -1,4 +1,4 @@
-"""Uniting byte spans per document, and cutting them out of the texts."""
+"""Choosing the byte spans to remove, uniting them per document, and cutting them out."""
 
 from __future__ import annotations
 
@@ -8,9 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.llm.corpus import DOCUMENT, keyed, row_text
+from stationwise.llm.corpus import DOCUMENT, keyed, row_text, store
+from stationwise.plans.joins import attach
 from stationwise.plans.scratch import compute_once
 
+PLACE = [*DOCUMENT, "start", "end"]
+
+
+def after_first(members: DataFrame, cluster: list[str]) -> DataFrame:
+    """The cluster and place of the members outside the `first` document of their cluster."""
+    holders = members.groupBy(*cluster).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = store(holders.where("first < last").drop("last"))
+    return attach(members, shared, cluster).where("first < id").select(*cluster, *PLACE, "first")
+
 
 def unite(spans: DataFrame, per: Sequence[str], **figures: Column) -> DataFrame:
     """One row `per` document, with the `starts` and `ends` of the runs that its spans cover.

@@ -9,6 +9,7 @@ import pytest
 
 from stationwise.llm import paragraph_dedup, queries
 from stationwise.llm.paragraph_dedup import Similarity, remove_repeated_paragraphs
+from stationwise.plans import sizes
 from tests.llm import corpora
 from tests.llm.corpora import edited, frame, in_any_order, prose, rank
 from tests.llm.graphs import smallest_reachable
@@ -97,9 +98,28 @@ def test_passages_inside_paragraphs_are_found_and_other_text_is_left_alone(spark
         if row.doc_id < 150:
             assert (row.text, row.removed, row.kept_in) == (docs[row.doc_id], [], [])
         else:
-            before, after = around(row.doc_id - 100, "|").split("|")
-            assert row.text.startswith(before) and row.text.endswith(after)
-            assert len(row.text.split()) <= 180 and row.kept_in == [row.doc_id - 50]
+            assert (row.text, row.kept_in) == (around(row.doc_id - 100, ""), [row.doc_id - 50])
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_passages_go_whole_wherever_they_stand(spark, monkeypatch, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr(sizes, "fits_broadcast", lambda rows: False)
+    one, other = prose(1, 64), prose(2, 130)
+    frames = {
+        2: "{one} " + prose(12, 90),
+        3: prose(13, 90) + " {one}",
+        4: prose(14, 90) + " {other} between {one} " + prose(15, 90),
+        5: prose(16, 90) + " {wrapped} " + prose(17, 90),
+        None: prose(18, 90) + " {one} twice {one} " + prose(19, 90),
+    }
+    passages = {"one": one, "other": other, "wrapped": one.replace(" ", "\n").replace("ta", "TA")}
+    source = (1, f"{one} {prose(11, 200)} {other}")
+    docs = [(doc_id, text.format(**passages)) for doc_id, text in frames.items()]
+    nothing = dict.fromkeys(passages, "")
+    wanted = [(doc_id, text.format(**nothing), [1]) for doc_id, text in frames.items()]
+    rows = remove_repeated_paragraphs(frame(spark, 2 * [source, *docs])).collect()
+    assert outcomes(rows) == in_any_order(2 * [(*source, []), *wanted])
 
 
 def test_paragraphs_of_the_sample(spark, sample_dir):
