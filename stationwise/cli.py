@@ -22,7 +22,7 @@ from stationwise.operators import catalog, documents, validation
 from stationwise.plans.scratch import scratch_scope
 from stationwise.queries import all_queries
 from stationwise.schemas import ARRIVALS, SERIES
-from stationwise.session import local_session
+from stationwise.session import command_session
 from stationwise.settings import ALL_TIME, DEFAULTS, Period, Thresholds
 from stationwise.sources import dimension_files, feed_files
 from stationwise.sources.database import Database, read_database
@@ -42,20 +42,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.run is _list_queries:
         return _list_queries()
     with scratch_scope():
-        result = options.run(_session(), options)
+        result = options.run(command_session(), options)
         if result is not None:
             result.show(options.rows, truncate=40, vertical=len(result.columns) > 15)
 
 
-def _session() -> SparkSession:
-    # spark-submit has started a JVM with the cluster's settings, and says so by this variable.
-    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.getOrCreate()
-    spark = local_session()
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
-
-
 def _open_model(spark: SparkSession, folder: str, period: Period = ALL_TIME) -> Model:
     if Table(spark, f"{folder}/observations").exists():
         return load.read_model(spark, folder, period)

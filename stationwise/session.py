@@ -44,3 +44,13 @@ def local_session(
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("stationwise")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def command_session() -> SparkSession:
+    """The session for a command: the one that is running or submitted, or else a local one."""
+    # spark-submit has started a JVM with the cluster's settings, and says so by this variable.
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    spark = local_session()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
