@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.llm.arrays import Texts, hashed_words, mix, offsets_of, owners, ranges, span_hasher
@@ -22,6 +22,7 @@ from stationwise.llm.corpus import (
     stored_step,
     with_results,
 )
+from stationwise.llm.crowds import meetings
 from stationwise.llm.passages import repeated_passages
 from stationwise.llm.spans import PLACE, after_first, cut_out, unite
 from stationwise.plans.joins import attach
@@ -150,7 +151,8 @@ def _verified_links(texts: DataFrame, paragraphs: DataFrame, similarity: Similar
     """Enough links to connect all similar paragraphs that share a bucket.
 
     Each member is first held against its bucket's pivot, the paragraph with the most copies. That
-    settles a crowd of near copies in linear time. Only those that fail meet the other members.
+    settles a crowd of near copies in linear time. Only those that fail meet other members, and in
+    a crowded bucket only those to which they might be similar.
     """
 
     def band_entries(batch: pa.RecordBatch) -> Entries:
@@ -171,7 +173,6 @@ def _verified_links(texts: DataFrame, paragraphs: DataFrame, similarity: Similar
     buckets = members.groupBy("bucket").agg(
         F.max(F.struct("copies", "node"))["node"].alias("other"),
         F.count("*").alias("members"),
-        F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("blocks"),
     )
     members = attach(members, buckets, ["bucket"]).where("node != other")
     members = store(members)
@@ -183,7 +184,9 @@ def _verified_links(texts: DataFrame, paragraphs: DataFrame, similarity: Similar
     verdicts = store(pairs.select("node", "other", near))
 
     rest = members.where("members > 2").join(verdicts, ["node", "other"])
-    more = _links_in_blocks(store(rest), shingles, similarity.min_jaccard)
+    rest = store(rest.select("bucket", "node", "size", "near"))
+    seats = meetings(rest, shingles, similarity.min_jaccard)
+    more = _links_in_blocks(seats, shingles, similarity.min_jaccard)
     return verdicts.where("near").drop("near").unionByName(more)
 
 
@@ -210,18 +213,25 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return found.withColumn("shingles", F.array_distinct("shingles"))
 
 
-def _links_in_blocks(members: DataFrame, shingles: DataFrame, min_jaccard: float) -> DataFrame:
-    """Hold the members that are not `near` their pivot against all others of their bucket."""
-    loose = members.where("NOT near")
-    shares = F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("shares")
-    members = attach(members, loose.groupBy("bucket").agg(shares), ["bucket"])
-    # A tile pairs one share of the loose members, its probes, with one block of the bucket.
+def _links_in_blocks(seats: DataFrame, shingles: DataFrame, min_jaccard: float) -> DataFrame:
+    """Hold the probes of each of the `meetings` against its other members."""
+
+    def parts(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("size"))) / SHINGLES_PER_BLOCK)
+
+    sizes = seats.groupBy("meeting").agg(
+        parts(F.col("probe")).alias("shares"),
+        parts(~F.col("probe")).alias("blocks"),
+        (F.min("node") < F.max("node")).alias("several"),
+    )
+    seats = attach(seats, sizes.where("several AND shares > 0 AND blocks > 0"), ["meeting"])
+    # A tile pairs one share of the probes with one block of the others.
     tiles = F.expr(
-        """concat(
+        """IF(probe,
+            transform(sequence(0, blocks - 1), block -> named_struct(
+                'share', pmod(node, shares), 'block', block)),
             transform(sequence(0, shares - 1), share -> named_struct(
-                'share', share, 'block', pmod(node, blocks), 'probe', false)),
-            IF(near, array(), transform(sequence(0, blocks - 1), block -> named_struct(
-                'share', pmod(node, shares), 'block', block, 'probe', true))))"""
+                'share', share, 'block', pmod(node, blocks))))"""
     )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -244,5 +254,6 @@ def _links_in_blocks(members: DataFrame, shingles: DataFrame, min_jaccard: float
         linked = nodes != nodes[group]
         return pa.table({"node": nodes[linked], "other": nodes[group[linked]]})
 
-    dealt = members.join(shingles, "node").select("bucket", "node", "shingles", F.inline(tiles))
-    return dealt.groupBy("bucket", "share", "block").applyInArrow(compare, LINKS)
+    seats = seats.join(shingles, "node")
+    dealt = seats.select("meeting", "node", "probe", "shingles", F.inline(tiles))
+    return dealt.groupBy("meeting", "share", "block").applyInArrow(compare, LINKS)
