@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import string
 from collections import defaultdict
 
@@ -19,6 +20,10 @@ _ALNUM = string.ascii_letters + string.digits
 _URL = _ALNUM + "-._~:/?#@!$&*+,;=%"
 # Parts of a web address that mark it as someone's own page or as carrying a login.
 _PERSONAL_URL = ("@", "/~", "/u/", "/in/", "/user", "/profile", "email=", "token=", "password=")
+# How North American phone and social security numbers are written, with 9 for any digit.
+_PHONE_LAYOUTS = ("(999) 999-9999", "(999)999-9999", "999-999-9999", "999.999.9999")
+_SOCIAL_SECURITY_LAYOUTS = ("999-99-9999",)
+_AS_LAYOUT = str.maketrans(dict.fromkeys(_DIGITS, "9"))
 
 # What a parser made of an anchor: start, end and whether it is valid; or None if it read nothing.
 # A parser gets the text, the anchor's start and end, and the end of what it read last.
@@ -129,6 +134,16 @@ def _digits(text: str) -> list[int]:
     return [int(char) for char in text if char in _DIGITS]
 
 
+def _laid_out(text: str, start: int, layouts: tuple[str, ...]) -> str:
+    """The number at `start` if it has one of the `layouts` and is no part of a longer code."""
+    for layout in layouts:
+        end = start + len(layout)
+        if text[start:end].translate(_AS_LAYOUT) == layout:
+            before, after = start - 1 - _is(text, start - 1, "-."), end + _is(text, end, "-.")
+            return "" if _is(text, before, _ALNUM) or _is(text, after, _ALNUM) else text[start:end]
+    return ""
+
+
 def _email(text: str, start: int, end: int, floor: int) -> Reading:
     first = _left(text, start, _ALNUM + "._%+-", floor)
     end, labels = _groups(text, end, _ALNUM + "-", ".")
@@ -153,6 +168,30 @@ def _phone(text: str, start: int, end: int, floor: int) -> Reading:
     return start, end, 9 <= len(_digits(text[start:end])) <= 15
 
 
+def _domestic_phone(text: str, start: int, end: int, floor: int) -> Reading:
+    """A number with a possible area code, and with no country code before it."""
+    if not (number := _laid_out(text, start, _PHONE_LAYOUTS)):
+        return None
+    international = text[max(0, start - 5) : start].rstrip(_DIGITS + " ").endswith("+")
+    return start, start + len(number), _digits(number)[0] > 1 and not international
+
+
+def _ipv6(text: str, start: int, end: int, floor: int) -> Reading:
+    """Three groups or more are asked for, as code such as `a[1::2]` reads like an address too."""
+    first = _left(text, start, _ALNUM, floor)
+    if start - first > 4 or text[first:start].strip(string.hexdigits):
+        return first, end, False
+    past = _right(text, end, _ALNUM + ":")
+    address = text[first:past]
+    if not address.endswith("::"):
+        address = address.removesuffix(":")
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return first, past, False
+    return first, first + len(address), len(address.replace(":", " ").split()) >= 3
+
+
 def _url(text: str, start: int, end: int, floor: int) -> Reading:
     end = _left(text, _right(text, end, _URL), ".,;:!?", end)
     address = text[start:end].lower()
@@ -200,6 +239,14 @@ def _account_number(text: str, start: int, end: int, floor: int) -> Reading:
     return first, past, 6 <= len(_digits(text[first:past])) <= 20
 
 
+def _social_security(text: str, start: int, end: int, floor: int) -> Reading:
+    """No part is ever all zeros, and the areas 666 and 900 to 999 are not given out."""
+    if not (number := _laid_out(text, start, _SOCIAL_SECURITY_LAYOUTS)):
+        return None
+    parts = [int(part) for part in number.split("-")]
+    return start, start + len(number), all(parts) and parts[0] != 666 and parts[0] < 900
+
+
 def _assigned_secret(text: str, start: int, end: int, floor: int) -> Reading:
     """A value after `=` or `:` that is no plain word."""
     sign = _right(text, end, " \"'")
@@ -215,6 +262,14 @@ def _prefixed_key(text: str, start: int, end: int, floor: int) -> Reading:
     return start, past, past - end >= 16 and not _is(text, start - 1, _ALNUM)
 
 
+def _private_key(text: str, start: int, end: int, floor: int) -> Reading:
+    """The base64 lines between the opening and the closing line of a PEM block."""
+    first = _right(text, end, string.whitespace)
+    closing = _right(text, first, _ALNUM + "+/=\\" + string.whitespace)
+    past = _left(text, closing, string.whitespace, first)
+    return (first, past, past - first >= 32) if text.startswith("-----END", closing) else None
+
+
 def _cues(*words: str) -> list[str]:
     cases = (str.lower, str.capitalize, str.title, str.upper)
     return [case(word) for word in words for case in cases]
@@ -226,12 +281,16 @@ _RULES = (
     ("ip", _ip, list(_DIGITS)),
     ("card", _card, list(_DIGITS)),
     ("phone", _phone, [f"+{digit}" for digit in _DIGITS]),
+    ("domestic_phone", _domestic_phone, [*_DIGITS, "("]),
+    ("ipv6", _ipv6, [":"]),
     ("url", _url, _cues("http://", "https://", "ftp://", "ssh://", "mailto:")),
     ("street", _street, [" Street", " Avenue", " Road", " Lane", " Drive", " Boulevard"]),
     ("account", _handle, ["@"]),
     ("account", _iban, _cues("iban")),
     ("account", _account_number, _cues("account", "account no", "account number", "acct", "ssn")),
+    ("account", _social_security, list(_DIGITS)),
     ("secret", _assigned_secret, _cues("password", "passwd", "secret", "token", "api_key")),
     ("secret", _prefixed_key, ["AKIA", "ghp_", "xoxb-", "sk_live_"]),
+    ("secret", _private_key, ["PRIVATE KEY-----"]),
 )
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _RULES))
