@@ -18,12 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.llm.arrays import Texts, offsets_of, owners, span_hasher
+from stationwise.llm.arrays import Texts, offsets_of, owners, ranges, span_hasher
 from stationwise.llm.corpus import keyed, per_text, row_text, store, with_results
 from stationwise.plans.scratch import compute_once, scratch_scope
 
 # Besides each word, its first so many bytes are features, so that inflections share evidence.
 STEM_BYTES = (4, 5, 6, 7)
+# A longer text is judged by its counts per so many words, and by windows of this length.
+WINDOW_WORDS = 400
 
 _IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 # A feature needs this chi-squared against toxicity, which chance gives one in 100,000.
@@ -71,12 +73,15 @@ def score_severity(docs: DataFrame, model: SeverityModel, max_chance: float = 0.
     That is `expected_severity`, the mean grade; `grade`, the median one; `p_toxic`, the chance of a
     grade above 0; and `toxic`, whether that exceeds `max_chance`. A null or empty text scores like
     any other without known features.
+
+    A long text scores by its share of toxic language, whatever its length, or by the mean odds of
+    its overlapping windows if those are higher, as they are when one passage is clearly toxic.
     """
     features, weights = np.array(model.features, np.int64), np.array(model.weights)
     thresholds = np.array(model.thresholds)
 
     def judge(texts: Texts) -> pa.Array:
-        above = _sigmoid(_vectors(texts, features).times(weights)[:, None] - thresholds)
+        above = _sigmoid(_scores(texts, features, weights)[:, None] - thresholds)
         verdict = {
             "expected_severity": above.sum(axis=1),
             "grade": (above > 0.5).sum(axis=1, dtype=np.int32),
@@ -155,31 +160,78 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the hash of every lower-cased word and stem, and each text's number of words."""
+    """The word number and hash of every lower-cased word and stem, and the texts' word offsets."""
     texts = Texts.of(pc.utf8_lower(texts.to_arrow().view(pa.string())))
     starts, ends, offsets = texts.words(_IN_WORD)
-    hash_bytes, row = span_hasher(texts.data), owners(offsets)
-    rows, hashes = [row], [~hash_bytes(starts, ends)]
+    hash_bytes, place = span_hasher(texts.data), np.arange(len(starts))
+    places, hashes = [place], [~hash_bytes(starts, ends)]
     for length in STEM_BYTES:
         long_enough = np.flatnonzero(ends - starts >= length)
-        row, starts, ends = row[long_enough], starts[long_enough], ends[long_enough]
-        rows.append(row)
+        place, starts, ends = place[long_enough], starts[long_enough], ends[long_enough]
+        places.append(place)
         hashes.append(hash_bytes(starts, starts + length))
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64), np.diff(offsets)
+    return np.concatenate(places), np.concatenate(hashes).view(np.int64), offsets
 
 
-def _vectors(texts: Texts, features: np.ndarray) -> _Sparse:
-    rows, hashes, words = _occurrences(texts)
+def _hits(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `_occurrences` of `features` in reading order, each with its column for its hash."""
+    places, hashes, offsets = _occurrences(texts)
     columns = pd.Index(features).get_indexer(hashes)
-    known = columns >= 0
-    return _damped_counts(rows[known], columns[known], words)
+    known = np.flatnonzero(columns >= 0)
+    known = known[np.argsort(places[known], kind="stable")]
+    return places[known], columns[known], offsets
+
+
+def _span_vectors(
+    places: np.ndarray, columns: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> _Sparse:
+    """One row for each run of words `start:end`, from the `_hits` in it. Runs may overlap."""
+    first, past = np.searchsorted(places, starts), np.searchsorted(places, ends)
+    rows = owners(offsets_of(past - first))
+    return _damped_counts(rows, columns[ranges(first, past)], ends - starts)
+
+
+def _vectors(texts: Texts, features: np.ndarray) -> _Sparse:
+    places, columns, offsets = _hits(texts, features)
+    return _span_vectors(places, columns, offsets[:-1], offsets[1:])
+
+
+def _windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of half-overlapping windows that cover each text, and their offsets by text.
+
+    A text's last window ends with it, so only a short text has a short window, its only one.
+    """
+    step = WINDOW_WORDS // 2
+    last = np.maximum(np.diff(offsets) - WINDOW_WORDS, 0)
+    by_text = offsets_of((last + step - 1) // step + 1)
+    row = owners(by_text)
+    starts = offsets[row] + np.minimum((np.arange(len(row)) - by_text[row]) * step, last[row])
+    return starts, np.minimum(starts + WINDOW_WORDS, offsets[row + 1]), by_text
+
+
+def _scores(texts: Texts, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The higher of each text's own score and the one that gives the mean odds of its windows.
+
+    Unlike the highest window's score, neither rises with length as stray words meet by chance.
+    """
+    places, columns, offsets = _hits(texts, features)
+    whole = _span_vectors(places, columns, offsets[:-1], offsets[1:]).times(weights)
+    starts, ends, by_text = _windows(offsets)
+    windows = _span_vectors(places, columns, starts, ends).times(weights)
+    total = np.logaddexp.reduceat(windows, by_text[:-1], dtype=float)
+    return np.maximum(whole, total - np.log(np.diff(by_text)))
 
 
 def _damped_counts(rows: np.ndarray, columns: np.ndarray, words: np.ndarray) -> _Sparse:
-    """The damped count of each feature, discounted in long texts, where anything turns up."""
+    """The damped count of each feature, discounted in longer texts, where anything turns up.
+
+    Past `WINDOW_WORDS` it is the count per that many words, so equal shares give equal values.
+    """
     cells, counts = np.unique(rows << 32 | columns, return_counts=True)
     row, column = cells >> 32, cells & (2**32 - 1)
-    return _Sparse(row, column, np.log1p(counts) / np.sqrt(1 + words[row] / 100), len(words))
+    length = np.minimum(words[row], WINDOW_WORDS)
+    value = np.log1p(counts * length / words[row]) / np.sqrt(1 + length / 100)
+    return _Sparse(row, column, value, len(words))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -217,9 +269,9 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in Texts.of(batch["text"]).parts():
-                row, hashes, words = _occurrences(part)
+                places, hashes, offsets = _occurrences(part)
                 codes, feature = pd.factorize(hashes)
-                cells = _damped_counts(row, codes, words)
+                cells = _damped_counts(owners(offsets)[places], codes, np.diff(offsets))
                 toxic = batch["grade"].to_numpy()[rows][cells.row] > 0
                 value = np.ceil(cells.value * _VALUE_STEPS)
                 terms = (toxic, value * toxic, value, value**2)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from itertools import cycle, islice
 from statistics import mean
 
 import pytest
@@ -105,3 +107,42 @@ def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_real_evidence(s
     model = fit_severity(frame(spark, [doc[:2] for doc in docs]), labels, max_features=30)
     rows = score_severity(frame(spark, [(1, prose(-1, 400)), (2, "gnarx quomp")]), model).collect()
     assert [row.toxic for row in sorted(rows)] == [False, True]
+
+
+@pytest.fixture(scope="module")
+def labelled(spark, sample_dir):
+    """The larger sample's model, and the readable texts it gets right, by language and label."""
+    folder = sample_dir.replace("sf0.01", "sf0.1")
+    model = queries.severity_model(spark, folder)
+    labels = queries.read_table(spark, folder, "labels").withColumnRenamed("toxic", "label")
+    scored = score_severity(queries.read_table(spark, folder).join(labels, "doc_id"), model)
+    texts = defaultdict(list)
+    for row in sorted(scored.where("quality = 1 AND toxic = (label = 1)").collect()):
+        texts[row.lang, row.toxic].append(row.text)
+    assert len(texts) == 8
+    return model, texts
+
+
+def repeated(text, words):
+    return " ".join(islice(cycle(text.split()), words))
+
+
+@pytest.mark.parametrize("words", [20_000, 500_000])
+def test_length_alone_changes_no_verdict_in_any_language(spark, labelled, words):
+    model, texts = labelled
+    cases = [
+        (lang, toxic, repeated(text, words))
+        for (lang, toxic), own in texts.items()
+        for text in (own[0], max(own, key=len), " ".join(own))
+    ]
+    docs = frame(spark, [(n, text, lang) for n, (lang, _, text) in enumerate(cases)], "lang")
+    rows = sorted(score_severity(docs, model).select("doc_id", "lang", "toxic").collect())
+    assert [row[1:] for row in rows] == [case[:2] for case in cases]
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark, model):
+    clean, rant = prose(0, 100_123).split(), ["xurgle", "jaxxon"] * 20
+    texts = [clean] + [clean[:at] + rant + clean[at:] for at in (0, 49_980, len(clean))]
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    rows = sorted(score_severity(docs, model).select("doc_id", "toxic").collect())
+    assert [row.toxic for row in rows] == [False, True, True, True]
