@@ -37,7 +37,7 @@ class Similarity:
 
     shingle_words: int = 5
     min_jaccard: float = 0.8
-    # Shorter paragraphs, such as headings, are left alone.
+    # Shorter lines are joined with their short neighbours. A lone one, such as a heading, stays.
     min_words: int = 20
     # The chance that a pair right at `min_jaccard` shares a band. Closer pairs do better.
     recall: float = 0.999
@@ -63,9 +63,10 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Remove from `text` the paragraphs that a document with a smaller id has too, or nearly.
 
-    A paragraph is a line; its words are compared with A-Z lower-cased. Paragraphs that share a
-    MinHash band are linked if their exact Jaccard similarity suffices, and each connected cluster
-    stays only in the smallest `doc_id` that has a member.
+    A paragraph is a line of `min_words` words, a run of shorter lines that has as many, or a whole
+    text with fewer. Its words are compared with A-Z lower-cased. Paragraphs that share a MinHash
+    band are linked if their exact Jaccard similarity suffices, and each connected cluster stays
+    only in the smallest `doc_id` that has a member.
 
     A passage pasted into the middle of other text makes no two paragraphs similar. So excerpts are
     clustered as well, chosen such that any `passage_words` words that two documents share contain
@@ -106,6 +107,37 @@ def _repeated_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return after_first(store(members), ["cluster"]).drop("cluster")
 
 
+def _paragraph_spans(
+    texts: Texts, word_starts: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where in `texts.data` each paragraph starts and ends.
+
+    Short lines are first joined up to a blank line, as in wrapped prose. What is still short is
+    then joined across blank lines, as in a widely spaced list.
+    """
+
+    def words_between(edges: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(word_starts, edges))
+
+    edges = np.union1d(texts.offsets, np.flatnonzero(texts.data == ord("\n")) + 1)
+    for least_to_join in (1, 0):
+        words = words_between(edges)
+        apart = np.flatnonzero((words >= min_words) | (words < least_to_join))
+        edges = np.union1d(texts.offsets, edges[np.append(apart, apart + 1)])
+    words, is_text_edge = words_between(edges), np.isin(edges, texts.offsets)
+    found = np.flatnonzero(words >= np.where(is_text_edge[:-1] & is_text_edge[1:], 1, min_words))
+    return edges[found], edges[found + 1]
+
+
+def _shingle_spans(
+    first: np.ndarray, past: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and number of the shingles of words `first:past`. Too few words make one."""
+    size = np.maximum(past - first - width + 1, 1)
+    starts = ranges(first, first + size)
+    return starts, np.minimum(starts + width, np.repeat(past, size)), size
+
+
 def _banded_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each paragraph's place, `size` in shingles, MinHash `bands`, and `node`: its words' hash."""
     bands, band_rows = similarity.banding()
@@ -126,18 +158,16 @@ def _banded_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in batches:
             for rows, part in Texts.of(batch["text"]).parts():
                 words, hashes = hashed_words(part)
-                edges = np.union1d(part.offsets, np.flatnonzero(part.data == ord("\n")) + 1)
-                at_word = np.searchsorted(words.starts, edges)
-                line = np.flatnonzero(np.diff(at_word) >= similarity.min_words)
-                first, past = at_word[line], at_word[line + 1]
+                start, end = _paragraph_spans(part, words.starts, similarity.min_words)
+                first, past = np.searchsorted(words.starts, [start, end])
                 hash_words = span_hasher(hashes)
-                at, size = ranges(first, past - width + 1), past - first - width + 1
-                row = np.searchsorted(part.offsets, edges[line], "right") - 1
-                shingles = hash_words(at, at + width).astype(np.uint32)
+                at, until, size = _shingle_spans(first, past, width)
+                row = np.searchsorted(part.offsets, start, "right") - 1
+                shingles = hash_words(at, until).astype(np.uint32)
                 yield pa.record_batch(
                     {name: batch[name][rows].take(row) for name in DOCUMENT}
-                    | {"start": edges[line] - part.offsets[row]}
-                    | {"end": edges[line + 1] - part.offsets[row]}
+                    | {"start": start - part.offsets[row]}
+                    | {"end": end - part.offsets[row]}
                     | {"size": size, "node": hash_words(first, past).view(np.int64)}
                     | {"bands": band_keys(shingles, offsets_of(size))}
                 )
@@ -201,10 +231,9 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                 base = part.offsets[owners(wanted.offsets.to_numpy())]
                 paragraphs = part.cut(base + start.to_numpy(), base + end.to_numpy())
                 words, hashes = hashed_words(paragraphs)
-                first, past = words.offsets[:-1], words.offsets[1:] - width + 1
-                at = ranges(first, past)
-                shingles = span_hasher(hashes)(at, at + width).view(np.int64)
-                shingles = pa.ListArray.from_arrays(offsets_of(past - first), shingles)
+                at, until, size = _shingle_spans(words.offsets[:-1], words.offsets[1:], width)
+                shingles = span_hasher(hashes)(at, until).view(np.int64)
+                shingles = pa.ListArray.from_arrays(offsets_of(size), shingles)
                 yield pa.record_batch({"node": node, "shingles": shingles})
 
     places = F.collect_list(F.struct("node", "start", "end")).alias("wanted")

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -18,17 +18,27 @@ from tests.llm.graphs import smallest_reachable
 def brute_force(docs):
     """Each row's id, remaining text and keepers, from all pairs that have a shingle in common."""
 
+    def words_of(piece):
+        return tuple(piece.encode().lower().split())
+
+    def joined(pieces, lengths):
+        for short, run in groupby(pieces, lambda piece: len(words_of(piece)) in lengths):
+            yield from ["".join(run)] if short else run
+
     def paragraphs(text):
+        """The pieces of a text, each with its words if it is a paragraph."""
         lines = re.split("(?<=\n)", text or "")
-        return [(line, tuple(line.encode().lower().split())) for line in lines]
+        pieces = list(joined(joined(lines, range(1, 20)), range(20)))
+        for piece, words in zip(pieces, map(words_of, pieces)):
+            yield piece, words if len(words) >= 20 or len(pieces) == 1 else ()
 
     holders, having = defaultdict(set), defaultdict(set)
     for doc_id, text in docs:
         for _, words in paragraphs(text):
-            if len(words) >= 20:
+            if words:
                 holders[words].add(rank(doc_id))
     node = {words: number for number, words in enumerate(holders)}
-    shingles = [{words[at : at + 5] for at in range(len(words) - 4)} for words in node]
+    shingles = [{words[at : at + 5] for at in range(max(len(words) - 4, 1))} for words in node]
     for number, own in enumerate(shingles):
         for shingle in own:
             having[shingle].add(number)
@@ -76,6 +86,28 @@ def test_similarity_is_exact_at_the_threshold_and_clusters_are_transitive(spark)
     ]
 
 
+def test_text_in_short_lines_and_short_texts_are_compared_too(spark):
+    def wrapped(text, width, gap="\n"):
+        words = text.split()
+        return gap.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    body, items, note, own = prose(1, 49), prose(2, 32), prose(3, 19), wrapped(prose(4, 40), 8)
+    sources = [wrapped(body, 9), wrapped(items, 4), note, "Title", " \n"]
+    copies = [
+        (10, f"Title\n\n{wrapped(edited(body, 25), 7)}\n\n{own}", f"Title\n\n\n{own}", [0]),
+        (11, f"Title\n{body}", "Title\n", [0]),
+        (12, wrapped(items, 4), "", [1]),
+        (13, wrapped(items, 4, "\r\n\r\n"), "", [1]),
+        (14, wrapped(edited(note, -1), 5), "", [2]),
+        (15, "TITLE\n", "", [3]),
+        (16, "Title two", "Title two", []),
+        (17, " \n", " \n", []),
+    ]
+    cases = [(doc_id, text, text, []) for doc_id, text in enumerate(sources)] + copies
+    rows = remove_repeated_paragraphs(frame(spark, [case[:2] for case in cases])).collect()
+    assert outcomes(rows) == in_any_order((doc_id, *wanted) for doc_id, _, *wanted in cases)
+
+
 def test_odd_rows_and_a_crowd_of_near_copies_in_tiny_blocks(spark, monkeypatch):
     monkeypatch.setattr(paragraph_dedup, "SHINGLES_PER_BLOCK", 1_000)
     chance, original = random.Random(0), prose(9, 60)
