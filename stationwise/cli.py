@@ -118,9 +118,11 @@ def _import_feed(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _import_dimensions(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read dimension files such as stations.csv, or with --json such as zones_2025.json."""
-    files = dimension_files.read_files(spark, options.files)
-    job = imports.import_json_arrays if options.json else imports.import_dimension_csv
-    return job(files, options.out)
+    if options.json:
+        files = dimension_files.read_files(spark, options.files)
+        return imports.import_json_arrays(files, options.out)
+    lines = dimension_files.read_csv_lines(spark, options.files)
+    return imports.import_dimension_csv(lines, options.out)
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -42,13 +42,26 @@ def with_fields(rows: DataFrame, text: Column, name: Column) -> DataFrame:
 
 
 def with_objects(rows: DataFrame, text: Column, name: Column) -> DataFrame:
-    """Add `objects`, the fields of each item; null unless `text` is one JSON array of objects."""
-    objects = F.transform(parse_whole(text, "array<variant>"), fields_of)
-    parsed = compute_once(rows, "objects", objects)
-    refused = F.when(F.col("objects").isNull(), text)
-    all_objects = F.when(~F.exists("objects", F.isnull), F.col("objects"))
-    again = _read_again(refused, name, is_array=True)
-    return compute_once(parsed, "objects", F.coalesce(all_objects, again))
+    """Add the array's `items` as variants, or their fields as `objects` if Spark refuses it.
+
+    Both are null unless `text` is one JSON array of objects.
+    """
+    parsed = compute_once(rows, "items", parse_whole(text, "array<variant>"))
+    refused = F.when(F.col("items").isNull(), text)
+    parsed = compute_once(parsed, "objects", _read_again(refused, name, is_array=True))
+    all_objects = F.forall("items", lambda item: item.try_cast("map<string,variant>").isNotNull())
+    return compute_once(parsed, "items", F.when(all_objects, F.col("items")))
+
+
+def explode_objects(arrays: DataFrame) -> DataFrame:
+    """A row with the `fields` of each object that `with_objects` found.
+
+    Typing the fields is costly, so the items of an array are first dealt out to all cores.
+    """
+    items = arrays.withColumn("fields", F.explode("items")).drop("items", "objects")
+    items = items.repartition(arrays.sparkSession.sparkContext.defaultParallelism)
+    read_again = arrays.withColumn("fields", F.explode("objects")).drop("items", "objects")
+    return compute_once(items, "fields", fields_of(F.col("fields"))).unionByName(read_again)
 
 
 def parse_whole(text: Column, schema: str = "variant") -> Column:

@@ -25,13 +25,12 @@ def import_feed(lines: DataFrame, folder: str) -> DataFrame:
     return written["staging"]
 
 
-def import_dimension_csv(files: DataFrame, folder: str) -> DataFrame:
+def import_dimension_csv(lines: DataFrame, folder: str) -> DataFrame:
     """Write one table per dimension and `malformed_lines`; return the records of all dimensions."""
-    files = spread(files)
     written = save_all(
         folder,
-        **{table: dimension_files.csv_records(files, table) for table in DIMENSIONS},
-        malformed_lines=dimension_files.malformed_csv_lines(files),
+        **{table: dimension_files.csv_records(lines, table) for table in DIMENSIONS},
+        malformed_lines=dimension_files.malformed_csv_lines(lines),
     )
     return reduce(
         lambda records, more: records.unionByName(more, allowMissingColumns=True),
@@ -49,7 +48,7 @@ def import_json_arrays(files: DataFrame, folder: str) -> DataFrame:
     belongs = {name: collection == name for name in DIMENSIONS}
     belongs["other"] = ~collection.isin(*DIMENSIONS)
     arrays = materialize(dimension_files.json_arrays(spread(files)))
-    records = dimension_files.json_records(arrays)
+    records = materialize(dimension_files.json_records(arrays))
     written = save_all(
         folder,
         **{name: records.where(condition) for name, condition in belongs.items()},

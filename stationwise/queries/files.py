@@ -11,8 +11,9 @@ from stationwise.jobs import imports
 from stationwise.jobs.export import export_model
 from stationwise.model import Model
 from stationwise.plans.scratch import scratch_folder
+from stationwise.plans.sizes import spread
 from stationwise.queries.catalog import NAMED_OBSERVATIONS_SQL
-from stationwise.sources import feed_files
+from stationwise.sources import dimension_files, feed_files
 from stationwise.sources.inputs import read_input
 from stationwise.sources.text_formats import TEXT_FORMATS
 
@@ -30,8 +31,8 @@ def feed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the semicolon CSV files of the five dimensions, and return all their records."""
-    files = read_input(spark, data_dir, "export_files")
-    return imports.import_dimension_csv(files, scratch_folder(spark, "dimensions"))
+    lines = dimension_files.csv_lines(spread(read_input(spark, data_dir, "export_files")))
+    return imports.import_dimension_csv(lines, scratch_folder(spark, "dimensions"))
 
 
 def json_array_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,65 @@
 """Dimension tables as other systems export them: semicolon CSV files and JSON arrays.
 
-The functions take one row per file, with `file_name`, `table_name`, `file_format` and `content`.
+`files` are one row per file, with `file_name`, `table_name`, `file_format` and `content`. `lines`
+are one row per CSV line, with `file_name`, `table_name`, `line_number` and `line_text`.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from stationwise.functions import json_fields
 from stationwise.functions.csv_lines import BYTE_ORDER_MARK, is_readable, read_fields
 from stationwise.functions.json_fields import INTEGER, OBJECT_ID, STRING, number_in, text_if
+from stationwise.plans.scratch import materialize
 from stationwise.schemas import DIMENSIONS, TABLES
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at `path`. A name like `stations_07.csv` tells its table and format."""
+def _file_columns() -> list[Column]:
     name = F.col("_metadata.file_name")
-    return spark.read.text(path, wholetext=True).select(
+    return [
         name.alias("file_name"),
         F.regexp_extract(name, "^[a-z]*", 0).alias("table_name"),
         F.lower(F.substring_index(name, ".", -1)).alias("file_format"),
-        F.col("value").alias("content"),
+    ]
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file at `path`. A name like `stations_07.csv` tells its table and format."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(*_file_columns(), F.col("value").alias("content"))
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the CSV files at `path`, which are read in splits and may be of any size."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        *_file_columns(),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
+    # Places are consecutive within a split, so each split needs one shift to number its lines.
+    lines = lines.where("file_format = 'csv'").withColumn("place", F.monotonically_increasing_id())
+    lines, split = materialize(lines), ["file_path", "file_block_start"]
+    splits = lines.groupBy(*split).agg(F.max("place").alias("last"), F.count("*").alias("lines"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = materialize(splits.select(*split, (so_far - F.col("last")).alias("shift")))
+    return lines.join(shifts, split).selectExpr(
+        "file_name", "table_name", "place + shift AS line_number", "line_text"
+    )
+
+
+def csv_lines(files: DataFrame) -> DataFrame:
+    """The lines of the CSV files among `files`."""
+    lines = F.posexplode(F.split("content", r"\r?\n")).alias("position", "line_text")
+    return (
+        files.where("file_format = 'csv'")
+        .select("file_name", "table_name", lines)
+        .selectExpr("file_name", "table_name", "position + 1L AS line_number", "line_text")
     )
 
 
@@ -34,38 +69,34 @@ def csv_schema(table: str) -> StructType:
     return StructType([*named, *TABLES[table].fields[2:]])
 
 
-def _csv_lines(files: DataFrame, table: str) -> DataFrame:
+def _judged_lines(lines: DataFrame, table: str) -> DataFrame:
     """The lines of one table's CSV files, without headers and empty lines, marked if `good`."""
-    lines = F.posexplode(F.split("content", r"\r?\n")).alias("position", "line_text")
     return (
-        files.where((F.col("file_format") == "csv") & (F.col("table_name") == table))
-        .select("file_name", "table_name", lines)
-        .where("position > 0 AND line_text != ''")
+        lines.where(F.col("table_name") == table)
+        .where("line_number > 1 AND line_text != ''")
         .withColumn("good", is_readable(F.col("line_text"), csv_schema(table), ";"))
     )
 
 
-def csv_records(files: DataFrame, table: str) -> DataFrame:
+def csv_records(lines: DataFrame, table: str) -> DataFrame:
     """One row per good line of the CSV files of `table`."""
     schema = csv_schema(table)
     fields = F.inline(F.array(read_fields(F.col("line_text"), schema, ";")))
-    good = _csv_lines(files, table).where("good")
+    good = _judged_lines(lines, table).where("good")
     return good.select("*", fields).select("file_name", "table_name", *schema.names)
 
 
-def malformed_csv_lines(files: DataFrame) -> DataFrame:
+def malformed_csv_lines(lines: DataFrame) -> DataFrame:
     """The lines of all dimensions' CSV files that cannot be read, with their `line_number`."""
-    lines = reduce(DataFrame.union, (_csv_lines(files, table) for table in DIMENSIONS))
-    return lines.where("NOT good").selectExpr(
-        "file_name", "table_name", "position + 1 AS line_number", "line_text"
-    )
+    judged = reduce(DataFrame.union, (_judged_lines(lines, table) for table in DIMENSIONS))
+    return judged.where("NOT good").drop("good")
 
 
 def json_arrays(files: DataFrame) -> DataFrame:
-    """The JSON files with their `objects`, which are null unless a file is one array of objects."""
+    """The JSON files with their `items` or `objects`; neither unless one array of objects."""
     text = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
     parsed = json_fields.with_objects(files.where("file_format = 'json'"), text, F.col("file_name"))
-    return parsed.select("file_name", "table_name", "objects")
+    return parsed.select("file_name", "table_name", "items", "objects")
 
 
 def json_records(arrays: DataFrame) -> DataFrame:
@@ -82,7 +113,7 @@ def json_records(arrays: DataFrame) -> DataFrame:
         text_if(fields[name], OBJECT_ID, STRING, INTEGER).alias(column)
         for column, name in ids.items()
     )
-    objects = arrays.withColumn("fields", F.explode("objects"))
+    objects = json_fields.explode_objects(arrays)
     return objects.select(
         "file_name",
         "table_name",
@@ -96,4 +127,4 @@ def json_records(arrays: DataFrame) -> DataFrame:
 
 def unreadable_json_files(arrays: DataFrame) -> DataFrame:
     """The `json_arrays` that are cut off or hold anything but one array of objects."""
-    return arrays.where("objects IS NULL").select("file_name", "table_name")
+    return arrays.where("items IS NULL AND objects IS NULL").select("file_name", "table_name")
