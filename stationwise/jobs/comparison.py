@@ -17,12 +17,13 @@ from stationwise.operators.documents import flatten_measurements
 from stationwise.plans.together import together
 from stationwise.schemas import DIMENSIONS, MODEL_TABLES
 from stationwise.sources.outputs import FileFormat, save
+from stationwise.sources.text_formats import gzipped
 
 MODELS = ("relational", "timeseries", "documents")
 _MONTH = ["station_id", "obs_month"]
 
 # Documents hold their times to the millisecond.
-_DOCUMENT_JSON = FileFormat("json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
+_DOCUMENT_JSON = gzipped(FileFormat("json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}))
 
 
 def compare_models(model: Model, folder: str, cutoff: datetime) -> DataFrame:
@@ -70,7 +71,7 @@ def _document_id(table: str, row_id: Column) -> Column:
 
 
 def _as_documents(model: Model, folder: str) -> DataFrame:
-    """Export the tables as JSON lines, and import each line as a document."""
+    """Export the tables as gzipped JSON lines, and import each line as a document."""
 
     def through_files(table: str) -> DataFrame:
         rows = model.table(table)

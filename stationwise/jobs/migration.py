@@ -7,14 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.operators import documents
+from stationwise.operators import documents, regular_documents
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.settings import Period
-from stationwise.sources.outputs import save_all
+from stationwise.sources.outputs import FileFormat, save, save_all
+
+# Object ids are random hex digits, which zstd halves and the default codec leaves as they are.
+_DENSE_PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 
 def _sort_out(judged: DataFrame, collections: Iterable[str]) -> dict[str, DataFrame]:
-    """The valid rows of `collections`, the `measurements` and the `quarantine`, by name.
+    """The valid rows of `collections` and the `quarantine`, by name.
 
     The documents are parsed once, into a scratch table with a partition for each destination.
     """
@@ -27,8 +30,7 @@ def _sort_out(judged: DataFrame, collections: Iterable[str]) -> dict[str, DataFr
         return stored.where(F.col("destination") == name).drop("destination")
 
     tables = {name: documents.valid_rows(bound_for(name), name) for name in collections}
-    measurements = documents.nest_measurements(tables["observations"])
-    return tables | {"measurements": measurements, "quarantine": bound_for("quarantine")}
+    return tables | {"quarantine": bound_for("quarantine")}
 
 
 @scratch_scope()
@@ -38,8 +40,14 @@ def migrate_documents(imported: DataFrame, folder: str) -> dict[str, DataFrame]:
     Writes the six collections, `measurements`, and a `quarantine` with each failing document's
     original body, its fields as far as they could be migrated, and its faults.
     """
-    judged = documents.migrate(imported, materialize(documents.parent_directory(imported)))
-    return save_all(folder, **_sort_out(judged, documents.COLLECTIONS))
+    directory = materialize(documents.parent_directory(imported))
+    valid, others = regular_documents.split_valid(imported, directory)
+    tables = _sort_out(documents.migrate(others, directory), documents.COLLECTIONS)
+    observations = tables.pop("observations").unionByName(valid)
+    flat = save(observations, f"{folder}/observations", _DENSE_PARQUET)
+    nested = save(documents.nest_measurements(flat), f"{folder}/measurements", _DENSE_PARQUET)
+    written = save_all(folder, **tables) | {"observations": flat, "measurements": nested}
+    return {name: written[name] for name in (*documents.COLLECTIONS, "measurements", "quarantine")}
 
 
 @scratch_scope()
@@ -53,9 +61,9 @@ def rebuild_measurements(
     """
     parsed = documents.parse(offered.where("collection_name = 'observations'"))
     tables = _sort_out(documents.with_faults(parsed), ["observations"])
-    if not keep_flat:
-        del tables["observations"]
-    return save_all(folder, **tables)
+    flat = {"observations": tables["observations"]} if keep_flat else {}
+    nested = documents.nest_measurements(tables["observations"])
+    return save_all(folder, **flat, measurements=nested, quarantine=tables["quarantine"])
 
 
 def agreed_station_means(flat: DataFrame, nested: DataFrame, period: Period) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from stationwise.functions.csv_lines import DOUBLED_QUOTES
 from stationwise.sources.outputs import FileFormat
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV = {"header": "true", "sep": ";", "lineSep": "\n", "encoding": "UTF-8", **DOUBLED_QUOTES}
+# A gzip file cannot be split, so each is kept small enough for one task to read.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
 
 JSON_LINES = FileFormat("json", _MICROSECONDS, {"mode": "FAILFAST"})
 
@@ -31,3 +34,8 @@ SEMICOLON_CSV = FileFormat(
 )
 
 TEXT_FORMATS = {"json": JSON_LINES, "csv": SEMICOLON_CSV}
+
+
+def gzipped(text_format: FileFormat) -> FileFormat:
+    """The same text in `.gz` files."""
+    return replace(text_format, write_options={**text_format.write_options, **_GZIP})

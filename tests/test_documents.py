@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from stationwise import Period
 from stationwise.jobs import migration
-from stationwise.operators import documents
+from stationwise.jobs.comparison import compare_models
+from stationwise.operators import documents, regular_documents
 from stationwise.operators.validation import ValidationError
+from stationwise.plans.scratch import materialize
 from stationwise.sources import dimension_files
 from stationwise.sources.inputs import read_input
-from tests.builders import stopped_before_commit, stored, table
-from tests.compare import rows_of
+from tests.builders import hourly, one_series, stopped_before_commit, stored, table
+from tests.compare import assert_same_rows, rows_of
 
 POSITION = {"latitude": 6, "longitude": 0}
 READING = {"station_id": "042", "sensor_id": "7", "value": 20, "unit": "°C"}
@@ -126,3 +128,49 @@ def test_nesting_beyond_any_parser_is_an_error_that_names_the_file(spark):
     files = table(spark, "export_files", [("deep.json", "zones", "json", content)])
     with pytest.raises(Exception, match="deep.json is nested too deeply"):
         dimension_files.json_arrays(files).collect()
+
+
+def test_a_comparison_keeps_no_bulky_copies_of_sound_readings(spark, folder, monkeypatch):
+    migrate, judged = documents.migrate, []
+
+    def noting(imported, directory):
+        judged.append(imported.where("collection_name = 'observations'").count())
+        return migrate(imported, directory)
+
+    monkeypatch.setattr(documents, "migrate", noting)
+    compared = compare_models(one_series(spark, hourly([20, 21, 999])), folder, datetime.max)
+    assert rows_of(compared, "model_name", "readings")[0] == ("documents", 2)
+    assert judged == [1]
+    files = spark.read.text(f"{folder}/json/observations").inputFiles()
+    assert files and all(file.endswith(".json.gz") for file in files)
+
+
+def test_typed_and_field_by_field_migration_agree(spark):
+    sound = {"id": "1", "station_id": '"042"', "sensor_id": '"7"', "value": "20.5", "unit": '"°C"'}
+    sound["ts"] = '"2025-05-01 10:00:00.250"'
+    spellings = {
+        "id": ['"a"', "null", "1.5", "[]", "01"],
+        "station_id": ['"42"', "42", '""', r'"\u003042"', "null", '{"$oid": "042"}'],
+        "sensor_id": ["7", '"8"', '"short"'],
+        "value": ["-0.0", "-0", "-0e0", "200", "200.000001", "-100", '"20"', "2e1", "NaN", "2."],
+        "unit": ['"C"', r'"\u00b0C"', r'"\ud800C"', r'"\x"', '"a\tb"', r'"\"\\"', '"😀"', "12"],
+        "ts": ['"0001-01-01T00:00:00+01:00"', '"9999-12-31T23:30:00-01:00"', '"2025-02-30"', "5"],
+    }
+    spellings["unit"].append('"' + r"a\n" * 50_000 + '"')
+    members = list(sound.items())
+    variants = [members, members[::-1], members[1:], members[:-1], [*members, ("x", "1")]]
+    variants += [[*members[1:], ("value", "7")], [*members[:-1], ("id", "2")]]
+    variants += [(sound | {name: text}).items() for name in sound for text in spellings[name]]
+    bodies = ["{" + ",\n".join(f'"{k}" : {v}' for k, v in found) + "}" for found in variants]
+    bodies += [f"{bodies[0]} x", f"[{bodies[0]}]", f" {bodies[0]}\n"]
+    parents = [*IMPORTED, ("sensors", {"id": "short", "name": "ab"})]
+    given = [(name, json.dumps(body)) for name, body in parents]
+    given += [("observations", body) for body in bodies] + [("zones", bodies[0])]
+    imported = table(spark, "import_docs", [(f"{n:024x}", *row) for n, row in enumerate(given)])
+
+    directory = materialize(documents.parent_directory(imported))
+    valid, others = regular_documents.split_valid(imported, directory)
+    expected = documents.valid_rows(documents.migrate(imported, directory), "observations")
+    assert valid.count() > 10
+    assert repr(rows_of(valid)) == repr(rows_of(expected.join(others, "doc_id", "anti")))
+    assert_same_rows(others, imported.join(valid, "doc_id", "anti"))
