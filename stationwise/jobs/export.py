@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 
 from stationwise.model import Model
 from stationwise.operators.catalog import with_parent_names
-from stationwise.plans.scratch import scratch_scope
+from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.together import together
 from stationwise.sources.outputs import save
-from stationwise.sources.text_formats import TEXT_FORMATS
+from stationwise.sources.text_formats import TEXT_FORMATS, gzipped
+
+# A table with more rows than this is exported in compressed files.
+PLAIN_ROWS = 1_000_000
 
 
 @scratch_scope()
@@ -19,12 +22,19 @@ def export_model(model: Model, folder: str) -> dict[tuple[str, str], DataFrame]:
     """Write all six tables, with their parents' names, as JSON lines and as semicolon CSV.
 
     Each goes to the plain folder `<folder>/<format>/<table>`, in place of the export before it.
+    The files of a table with over `PLAIN_ROWS` rows are gzipped, as every line repeats long names.
     Returns the rows as read back, by `(format, table)`.
     """
     tables = with_parent_names(model).tables()
+    counts = together(model.spark, *(model.table(table).count for table in tables))
+    large = [table for table, count in zip(tables, counts) if count > PLAIN_ROWS]
+    # The names are joined on once for both formats.
+    tables |= {table: materialize(tables[table]) for table in large}
     writes = {
-        (name, table): partial(save, rows, f"{folder}/{name}/{table}", file_format)
-        for name, file_format in TEXT_FORMATS.items()
+        (name, table): partial(
+            save, rows, f"{folder}/{name}/{table}", gzipped(plain) if table in large else plain
+        )
+        for name, plain in TEXT_FORMATS.items()
         for table, rows in tables.items()
     }
     return dict(zip(writes, together(model.spark, *writes.values())))
