@@ -34,6 +34,13 @@ def parsed(feed: DataFrame) -> DataFrame:
     return feed if _PARSED in feed.columns else compute_once(feed, _PARSED, ts)
 
 
+def parsed_readings(feed: DataFrame) -> DataFrame:
+    """As `parsed`, but a loadable row keeps only its reading, which makes it cheap to store."""
+    rejected = F.col(_PARSED).isNull()
+    others = (name for name in RAW_FEED.names if name not in READING)
+    return parsed(feed).withColumns({name: F.when(rejected, F.col(name)) for name in others})
+
+
 def _with_time(feed: DataFrame) -> DataFrame:
     """Add `ts`, which is null exactly for the rows that are not loadable."""
     return parsed(feed).drop("ts").withColumnRenamed(_PARSED, "ts")

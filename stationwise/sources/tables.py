@@ -158,9 +158,15 @@ class Table:
         """The space that those files take."""
         return Folder(self.spark, self._data).size()
 
-    def _swap(self, version: _Version, partitions: Iterable[object], rows: DataFrame) -> DataFrame:
+    def _swap(
+        self,
+        version: _Version,
+        partitions: Iterable[object],
+        rows: DataFrame,
+        arranged: bool = False,
+    ) -> DataFrame:
         self._require_fit(version, rows)
-        written = self._write(self._arrange(rows))
+        written = self._write(rows if arranged else self._arrange(rows))
         self._commit(version, rows.schema, version.split(partitions)[1] + written)
         return self._load(written, rows.schema)
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise.functions.times import WEEK, falls_on, midnight, week_of
-from stationwise.plans.sizes import broadcast_rows
-from stationwise.schemas import INSTANT
+from stationwise.plans import sizes
+from stationwise.plans.joins import KeyLoad
+from stationwise.plans.scratch import materialize, scratch_scope
+from stationwise.schemas import INSTANT, READING
 from stationwise.settings import ALL_TIME, Period
 from stationwise.sources.tables import Table
 
@@ -51,7 +53,7 @@ class WeeklyStore(Table):
         readings touch many weeks with a few rows each. Those weeks are sifted with a broadcast of
         the few keys, so that they do not go into the caller's join whole.
         """
-        busy, quiet, room = [], [], broadcast_rows(readings.select(*key))
+        busy, quiet, room = [], [], sizes.broadcast_rows(readings.select(*key))
         offered = with_week(readings)
         counts = dict(offered.groupBy("week_start").count().collect())
         for week in sorted(counts, key=counts.get):
@@ -71,3 +73,31 @@ class WeeklyStore(Table):
             # Columns that other jobs have added to the store, such as an upsert's, stay null.
             readings = readings.unionByName(self.read([]), allowMissingColumns=True)
         self.append(with_week(readings))
+
+    @scratch_scope()
+    def append_new_instants(self, readings: DataFrame) -> None:
+        """As `append_unseen` by series and time, taking the smallest of an instant's `readings`.
+
+        One shuffle and one sort drop the repeats, meet the stored keys and lay out the files.
+        The `readings` are measured beforehand, so they should be cheap to read again.
+        """
+        version, order = self._current(), ["week_start", *INSTANT]
+        smallest = F.min(F.struct("value", "unit")).alias("smallest")
+        offered = readings.select(*READING)
+        if offered.count() > sizes.ROWS_PER_GROUP and KeyLoad(offered, INSTANT).has_hot_keys():
+            # The rows of an instant meet in one task below, so a flood of them is reduced first.
+            reduced = offered.groupBy(*INSTANT).agg(smallest)
+            offered = materialize(reduced.select(*INSTANT, "smallest.*"))
+
+        both = offered.withColumn("stored", F.lit(False))
+        if version.number:
+            stored = self.candidates_for(offered, INSTANT).selectExpr(*INSTANT, "true AS stored")
+            both = both.unionByName(stored, allowMissingColumns=True)
+        instants = with_week(both).repartitionByRange(*order).groupBy(*order)
+        unseen = instants.agg(smallest, F.bool_or("stored").alias("stored")).where("NOT stored")
+        rows = unseen.select(*INSTANT, "smallest.*", "week_start").sortWithinPartitions(*order)
+        for column in version.schema or ():
+            if column.name not in rows.columns:
+                empty = F.lit(None).cast(column.dataType.simpleString())
+                rows = rows.withColumn(column.name, empty)
+        self._swap(version, [], rows, arranged=True)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationwise.operators.feed import loadable, rejects
+from stationwise.operators.feed import loadable, parsed_readings, rejects
 from stationwise.plans.scratch import materialize
 from stationwise.plans.together import together
-from stationwise.schemas import INSTANT, RAW_FEED, conform
+from stationwise.schemas import RAW_FEED, conform
 from stationwise.sources.feed_files import malformed_lines, staged_rows
 from stationwise.sources.weekly_store import WeeklyStore
 from stationwise.streaming.batches import set_aside, start
@@ -43,16 +42,15 @@ def ingest_feed_lines(
 
     def handle(batch: DataFrame, number: int) -> None:
         set_aside(malformed_lines(batch), f"{folder}/malformed_lines", number)
-        _ingest(store, folder, materialize(staged_rows(batch)), number)
+        _ingest(store, folder, staged_rows(batch), number)
 
     return start(lines, folder, handle, every)
 
 
 def _ingest(store: WeeklyStore, folder: str, batch: DataFrame, number: int) -> None:
-    first = loadable(batch).groupBy(*INSTANT).agg(F.expr("min(struct(value, unit)) AS first"))
-    readings = first.select(*INSTANT, "first.*")
+    batch = materialize(parsed_readings(batch))
     together(
         batch.sparkSession,
-        lambda: store.append_unseen(materialize(readings), INSTANT),
+        lambda: store.append_new_instants(loadable(batch)),
         lambda: set_aside(rejects(batch), f"{folder}/quarantine", number),
     )

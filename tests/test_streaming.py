@@ -11,10 +11,12 @@ from stationwise.jobs.refresh import MONTHLY, StoredRollup
 from stationwise.jobs.store import is_compacted
 from stationwise.operators.feed import rejects
 from stationwise.operators.rollups import monthly_series
+from stationwise.plans import sizes
 from stationwise.queries import streams
 from stationwise.queries.season import AS_OF
 from stationwise.schemas import ARRIVALS, RAW_FEED, READING
 from stationwise.sources.inputs import read_input
+from stationwise.sources.weekly_store import WeeklyStore
 from stationwise.streaming.alerts import read_alerts, watch_outliers
 from stationwise.streaming.gaps import read_gaps, watch_gaps
 from stationwise.streaming.ingest import ingest_feed, ingested
@@ -146,3 +148,23 @@ def test_jobs_that_share_a_store_resume_and_can_be_replayed(spark, arrivals, awk
     ingest_feed(feed, f"{folder}/again", store=store).awaitTermination()
     result = store.read().select(*READING, "week_start", is_compacted(store))
     open_results.shared_store_lifecycle(result, awkward_dir)
+
+
+@pytest.mark.parametrize("hot_from", [2, 1000], ids=["hot instants", "no hot instants"])
+def test_a_batch_reaches_the_store_in_one_shuffle(spark, folder, monkeypatch, hot_from):
+    write, plans = WeeklyStore._write, []
+
+    def noting(store, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(store, rows)
+
+    monkeypatch.setattr(WeeklyStore, "_write", noting)
+    monkeypatch.setattr(sizes, "ROWS_PER_GROUP", hot_from)
+    inbox, later = f"{folder}/inbox", "2025 Jun 02 01:00:00 AM"
+    first = [feed_row(value=value) for value in (25.0, 24.0, 25.0)]
+    second = [feed_row(value=1.0), *(feed_row(ts_text=later, value=v) for v in (9.0, 8.0, 9.0))]
+    for batch in (first, second):
+        table(spark, "raw_feed", batch).write.parquet(inbox, mode="append")
+        ingest_feed(spark.readStream.schema(RAW_FEED).parquet(inbox), folder).awaitTermination()
+    assert rows_of(ingested(spark, folder).read(), "value") == [(8,), (24,)]
+    assert [(plan.count("- Exchange"), plan.count("- Sort [")) for plan in plans] == [(1, 1)] * 2
