@@ -16,6 +16,7 @@ from stationwise.functions.aggregates import total
 from stationwise.functions.times import WEEK, add_months, falls_on, midnight
 from stationwise.model import Model
 from stationwise.operators.arrivals import is_complete
+from stationwise.plans.grouping import grouped
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.sizes import gather
@@ -62,7 +63,7 @@ def build_store(model: Model, folder: str, cutoff: datetime) -> WeeklyStore:
 def _judge_keys(model: Model, observations: DataFrame) -> DataFrame:
     """One row per key with its reading, its number of `copies`, and any `reason` to refuse it."""
     reading = F.struct("value", "unit")
-    keys = observations.groupBy(*INSTANT).agg(
+    keys = grouped(observations, *INSTANT).agg(
         F.min(reading).alias("reading"),
         (F.min(reading) != F.max(reading)).alias("conflict"),
         F.count("*").alias("copies"),

@@ -9,6 +9,7 @@ from stationwise.functions.aggregates import total
 from stationwise.functions.rounding import round_half_away
 from stationwise.functions.times import in_minutes
 from stationwise.model import Model
+from stationwise.plans.grouping import grouped
 from stationwise.plans.sequences import consecutive
 from stationwise.schemas import INSTANT, NAMED_SERIES, READING, SERIES
 from stationwise.settings import DEFAULTS, Thresholds
@@ -27,7 +28,7 @@ _AS_STAGED = (
 
 def repeated(rows: DataFrame, *columns: str) -> DataFrame:
     """The values of `columns` that two or more rows share, with their number of `copies`."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    return grouped(rows, *columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def raw_duplicates(feed: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def duplicates_by_series(model: Model, duplicates: DataFrame) -> DataFrame:
 
 def key_conflicts(observations: DataFrame) -> DataFrame:
     """Instants at which a series has several readings, and how far their values lie apart."""
-    instants = observations.groupBy(*INSTANT).agg(
+    instants = grouped(observations, *INSTANT).agg(
         F.count("*").alias("readings"),
         # Adding zero turns -0.0 into 0.0, which a set would keep apart.
         F.sort_array(F.collect_set(F.col("value") + 0.0)).alias("distinct_values"),
