@@ -55,3 +55,7 @@ def test_a_hot_key_is_counted_by_several_tasks(spark, portions):
 
 def test_exact_duplicates_are_found_in_portions(spark, awkward_dir, portions):
     assert_right_in_portions("exact_duplicates", spark, awkward_dir, portions)
+
+
+def test_unique_keys_are_checked_in_portions(spark, awkward_dir, portions):
+    assert_right_in_portions("check_unique_keys", spark, awkward_dir, portions)
