@@ -59,3 +59,7 @@ def test_exact_duplicates_are_found_in_portions(spark, awkward_dir, portions):
 
 def test_unique_keys_are_checked_in_portions(spark, awkward_dir, portions):
     assert_right_in_portions("check_unique_keys", spark, awkward_dir, portions)
+
+
+def test_duplicates_per_series_are_counted_in_portions(spark, awkward_dir, portions):
+    assert_right_in_portions("duplicates_by_series", spark, awkward_dir, portions)
