@@ -20,6 +20,7 @@ from stationwise.operators import feed as staged
 from stationwise.operators.catalog import register_views
 from stationwise.operators.trends import month_over_month, station_months
 from stationwise.operators.validation import check_foreign_keys, check_unique_keys
+from stationwise.plans.grouping import grouped
 from stationwise.plans.ranking import number_in_order, number_uniquely
 from stationwise.plans.scratch import materialize, scratch_scope
 from stationwise.plans.sizes import gather
@@ -196,7 +197,7 @@ def _unseen_readings(feed: DataFrame, stored: WeeklyStore) -> DataFrame:
     days = [day for (day,) in offered.select(day_of()).distinct().collect()]
     overlapping = stored.read(map(monday, days)).where(falls_on(days, "ts"))
     both = offered.union(overlapping.selectExpr(*READING, "true AS stored"))
-    readings = both.groupBy(*READING).agg(F.bool_or("stored").alias("stored"))
+    readings = grouped(both, *READING).agg(F.bool_or("stored").alias("stored"))
     return readings.where("NOT stored").drop("stored")
 
 

@@ -9,6 +9,7 @@ import pytest
 from stationwise.operators.duplicates import repeated
 from stationwise.plans import sizes
 from stationwise.queries import all_queries, equivalent_sql
+from tests import open_results
 from tests.compare import assert_matches_sql, rows_of
 
 PORTION = 100
@@ -63,3 +64,9 @@ def test_unique_keys_are_checked_in_portions(spark, awkward_dir, portions):
 
 def test_duplicates_per_series_are_counted_in_portions(spark, awkward_dir, portions):
     assert_right_in_portions("duplicates_by_series", spark, awkward_dir, portions)
+
+
+def test_a_feed_meets_the_stored_readings_in_portions(spark, awkward_dir, portions):
+    added = all_queries()["incremental_feed_load"](spark, awkward_dir)
+    open_results.incremental_feed_load(added, awkward_dir)
+    assert portions and max(portions) < 4 * PORTION
