@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from stationwise.functions.times import add_months, day_of, falls_on, midnight, monday, month_of
 from stationwise.operators import rollups
 from stationwise.plans.joins import attach, with_keys
-from stationwise.plans.scratch import scratch_scope
+from stationwise.plans.scratch import materialize, scratch_scope
+from stationwise.plans.sizes import is_one_split
 from stationwise.schemas import SERIES
 from stationwise.settings import Period
 from stationwise.sources.tables import Table
@@ -119,7 +120,9 @@ class StoredRollup:
     @scratch_scope()
     def rebuild(self, readings: DataFrame) -> None:
         """Replace all contents by the rollup of `readings`."""
-        self.table.overwrite(self._rows_for(readings))
+        rows = self._rows_for(readings)
+        # A large write samples its rows first, which would compute the rollup twice.
+        self.table.overwrite(rows if is_one_split(rows) else materialize(rows))
 
     def refresh(self, readings: DataFrame, as_of: datetime) -> None:
         """Recompute the buckets inside the refresh window; all others stay as they are."""

@@ -14,6 +14,7 @@ from stationwise.functions.rounding import round_half_away
 from stationwise.functions.times import day_of, full_hour_of, month_of
 from stationwise.operators.outliers import fences
 from stationwise.plans.distribution import describe, fence_side, value_counts
+from stationwise.plans.grouping import grouped
 from stationwise.plans.joins import attach
 from stationwise.plans.scratch import materialize
 from stationwise.schemas import INSTANT, SERIES
@@ -22,9 +23,9 @@ from stationwise.settings import DEFAULTS, Thresholds
 _SERIES_MONTH = ("obs_month", *SERIES)
 
 
-def _series_rollup(readings: DataFrame, bucket: Column) -> DataFrame:
+def _series_rollup(readings: DataFrame, name: str, bucket: Column) -> DataFrame:
     in_order = F.struct("ts", "value")
-    return readings.groupBy(bucket, *SERIES).agg(
+    return grouped(readings.withColumn(name, bucket), name, *SERIES).agg(
         F.count("*").alias("readings"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -37,12 +38,12 @@ def _series_rollup(readings: DataFrame, bucket: Column) -> DataFrame:
 
 def hourly_series(readings: DataFrame) -> DataFrame:
     """Statistics per hour and series, with the first and last value in `(ts, value)` order."""
-    return _series_rollup(readings, full_hour_of().alias("hour_start"))
+    return _series_rollup(readings, "hour_start", full_hour_of())
 
 
 def daily_series(readings: DataFrame) -> DataFrame:
     """Statistics per day and series, with the first and last value in `(ts, value)` order."""
-    return _series_rollup(readings, day_of().alias("obs_day"))
+    return _series_rollup(readings, "obs_day", day_of())
 
 
 def monthly_series(readings: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def cleaned_daily(readings: DataFrame, thresholds: Thresholds = DEFAULTS) -> Dat
     """
     agreed = F.min("value")
     plausible = agreed.between(thresholds.absolute_min, thresholds.absolute_max)
-    instants = readings.groupBy(*INSTANT).agg(
+    instants = grouped(readings, *INSTANT).agg(
         F.count("*").alias("copies"),
         F.when((agreed == F.max("value")) & plausible, agreed).alias("value"),
     )

@@ -70,3 +70,7 @@ def test_a_feed_meets_the_stored_readings_in_portions(spark, awkward_dir, portio
     added = all_queries()["incremental_feed_load"](spark, awkward_dir)
     open_results.incremental_feed_load(added, awkward_dir)
     assert portions and max(portions) < 4 * PORTION
+
+
+def test_a_daily_rollup_is_sorted_in_portions(spark, awkward_dir, portions):
+    assert_right_in_portions("daily_series_rollup", spark, awkward_dir, portions)
