@@ -74,3 +74,7 @@ def test_a_feed_meets_the_stored_readings_in_portions(spark, awkward_dir, portio
 
 def test_a_daily_rollup_is_sorted_in_portions(spark, awkward_dir, portions):
     assert_right_in_portions("daily_series_rollup", spark, awkward_dir, portions)
+
+
+def test_a_refreshed_rollup_is_sorted_in_portions(spark, awkward_dir, portions):
+    assert_right_in_portions("refresh_daily_series", spark, awkward_dir, portions)
