@@ -78,3 +78,7 @@ def test_a_daily_rollup_is_sorted_in_portions(spark, awkward_dir, portions):
 
 def test_a_refreshed_rollup_is_sorted_in_portions(spark, awkward_dir, portions):
     assert_right_in_portions("refresh_daily_series", spark, awkward_dir, portions)
+
+
+def test_duplicate_totals_are_counted_in_portions(spark, awkward_dir, portions):
+    assert_right_in_portions("exact_duplicates_totals", spark, awkward_dir, portions)
