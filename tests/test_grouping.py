@@ -82,3 +82,7 @@ def test_a_refreshed_rollup_is_sorted_in_portions(spark, awkward_dir, portions):
 
 def test_duplicate_totals_are_counted_in_portions(spark, awkward_dir, portions):
     assert_right_in_portions("exact_duplicates_totals", spark, awkward_dir, portions)
+
+
+def test_raw_duplicates_are_found_in_portions(spark, awkward_dir, portions):
+    assert_right_in_portions("raw_duplicates", spark, awkward_dir, portions)
