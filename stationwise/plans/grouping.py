@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, GroupedData
 
 from stationwise.plans import sizes
 from stationwise.plans.joins import KeyLoad
 
-# Up to this many tasks, a shuffle writes its rows straight out instead of sorting them in memory.
-# So portions may grow a few times over before their number goes beyond it.
-_UNBUFFERED_TASKS = 200
-_PORTION_GROWTH = 8
-
 
 def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     """As `groupBy`, for keys that are nearly unique or aggregates that need their rows sorted.
@@ -28,12 +21,7 @@ def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     load = KeyLoad(rows, keys)
     if load.total <= few:
         return rows.groupBy(*keys)
-    portions = math.ceil(load.total / sizes.ROWS_PER_TASK)
-    tasks = max(
-        rows.sparkSession.sparkContext.defaultParallelism,
-        min(portions, _UNBUFFERED_TASKS),
-        math.ceil(portions / _PORTION_GROWTH),
-    )
+    tasks = sizes.tasks_for(rows.sparkSession, load.total)
     if load.has_hot_keys():
         return load.salted(rows).repartition(tasks, *keys, "_salt").groupBy(*keys)
     return rows.repartition(tasks, *keys).groupBy(*keys)

@@ -1,13 +1,16 @@
-"""Large tables are grouped in bounded portions, with the results of a plain grouping."""
+"""Large tables are grouped and joined in bounded portions, with the results of the plain way."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 from stationwise.operators.duplicates import repeated
 from stationwise.plans import sizes
+from stationwise.plans.joins import attach
+from stationwise.plans.scratch import materialize
 from stationwise.queries import all_queries, equivalent_sql
 from tests import open_results
 from tests.compare import assert_matches_sql, rows_of
@@ -54,6 +57,35 @@ def test_a_hot_key_is_counted_by_several_tasks(spark, portions):
     assert max(portions) < 4 * PORTION
 
 
+@pytest.mark.parametrize("key", ["id DIV 2", "if(id < 2000, 0, id DIV 2)"], ids=["even", "hot"])
+def test_rows_meet_their_shared_keys_in_portions(without_broadcast, portions, key):
+    rows = without_broadcast.range(3000, numPartitions=1).selectExpr("id", f"{key} AS key")
+    sharing = attach(rows, repeated(rows, "key"), ["key"])
+    plan = sharing._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2, "Each side is shuffled once"
+    found = sharing.selectExpr("id", "copies", "spark_partition_id() AS task").collect()
+    expected = rows.selectExpr("id", "count(*) OVER (PARTITION BY key)").collect()
+    assert sorted((row.id, row.copies) for row in found) == sorted(map(tuple, expected))
+    assert max(Counter(row.task for row in found).values()) < 4 * PORTION
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_join_in_portions_takes_null_and_repeated_keys(without_broadcast, portions, how):
+    rows = without_broadcast.range(900).selectExpr("id", "nullif(greatest(id, 600) % 9, 1) AS key")
+    lookup = without_broadcast.range(14).selectExpr("nullif(id DIV 2, 2) AS key", "id AS found")
+    assert rows_of(attach(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    assert portions
+
+
+def test_wide_rows_are_joined_in_tasks_sized_by_bytes(spark, portions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    texts = materialize(session.range(900).selectExpr("id", "sha2(STRING(id), 512) AS text"))
+    assert attach(texts, session.range(0, 900, 2), ["id"]).count() == 450
+    assert not portions
+
+
 def test_exact_duplicates_are_found_in_portions(spark, awkward_dir, portions):
     assert_right_in_portions("exact_duplicates", spark, awkward_dir, portions)
 
